@@ -1,0 +1,193 @@
+"""The command line: one command per job, for a scheduler to call. A failure ends it with a non-zero status."""
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame
+
+from playa import folders
+from playa.config import Config
+from playa.jobs import counties, drought, full_run, gold, weather
+from playa.operators.columns import quoted
+from playa.registry import all_queries
+from playa.schemas import COUNTY_WEATHER, DROUGHT_RECORDS
+from playa.session import build_session
+from playa.sources.landing import stream_objects
+from playa.sources.raw import stream_raw
+from playa.streaming import alerts, silver, weeks
+from playa.tables import Lakehouse, Table, specs
+
+# Each streaming job and the inputs that it reads.
+_STREAMS = {
+    "drought": (silver.ingest_drought_objects, ["drought_objects"]),
+    "counties": (silver.ingest_county_archives, ["county_archives"]),
+    "weather": (silver.upsert_weather, ["county_weather"]),
+    "gold": (silver.maintain_gold, ["drought_records", "county_weather"]),
+    "running-weeks": (weeks.maintain_running_weeks, ["county_weather"]),
+    "closed-weeks": (weeks.publish_closed_weeks, ["county_weather"]),
+    "alerts": (alerts.raise_alerts, ["drought_records"]),
+}
+_STREAM_READERS = {
+    "drought_objects": (stream_objects, "json"),
+    "county_archives": (stream_objects, "zip"),
+    "drought_records": (stream_raw, DROUGHT_RECORDS),
+    "county_weather": (stream_raw, COUNTY_WEATHER),
+}
+
+
+class Commands:
+    """The commands. Each method's docstring is its help text."""
+
+    def __init__(self, options: argparse.Namespace):
+        self.options, self.spark = options, build_session()
+
+    def run(self) -> None:
+        """Run the configured steps, from delivered files to the gold view."""
+        config = self._config()
+        full_run.run(self.spark, replace(config, steps=self.options.steps or config.steps))
+
+    def load_history(self) -> None:
+        """Load the county snapshots, the drought history and the fetched weather into keyed silver."""
+        lake, records = self._lake(), self._feed("drought_records")
+        counties.load_attributes(lake, self._feed("county_attributes"))
+        drought.quarantine_records(lake, records)
+        gold.load_and_refresh(lake, records, self._feed("county_weather"))
+
+    def append_history(self) -> None:
+        """Append the drought history and the fetched weather, repeats included, to append-only silver."""
+        drought.append_history(self._lake(), self._feed("drought_records"))
+        weather.append_fetches(self._lake(), self._feed("county_weather"))
+
+    def append_newest(self) -> None:
+        """Append the newest bronze drought file of each state to append-only silver."""
+        lake = self._lake()
+        print(drought.load_newest_objects(lake, lake.table(specs.BRONZE_DROUGHT).read()))
+
+    def weather_daily(self) -> None:
+        """Add station weather for the window of ten to nine days before each given run time."""
+        feeds = self._feed("stations"), self._feed("station_days")
+        weather.load_run_windows(self._lake(), self.options.run_at, *feeds, self._county_table())
+
+    def weather_backfill(self) -> None:
+        """Add the station weather that silver lacks in a range of dates."""
+        feeds = self._feed("stations"), self._feed("station_days")
+        weather.backfill(self._lake(), self.options.start, self.options.end, *feeds, self._county_table())
+
+    def store_gold(self) -> None:
+        """Store gold afresh from the whole of keyed silver."""
+        gold.rebuild(self._lake())
+
+    def stream(self) -> None:
+        """Run a streaming job over the files that arrived since its last run."""
+        job, inputs = _STREAMS[self.options.job]
+        job(self._lake(), *map(self._stream, inputs))
+
+    def compact(self) -> None:
+        """Rewrite a table's small files."""
+        self._table().compact(self.options.years)
+
+    def delete(self) -> None:
+        """Delete the rows of a table that meet an SQL condition, and print their number."""
+        print(self._table().delete_where(self.options.where))
+
+    def truncate(self) -> None:
+        """Delete all rows of a table."""
+        self._table().truncate()
+
+    def superseded(self) -> None:
+        """List the folders that a table no longer reads."""
+        print(*self._table().superseded_folders(), sep="\n")
+
+    def sql(self) -> None:
+        """Run an SQL statement over the lakehouse's tables and gold views."""
+        lake = self._lake()
+        stored = {path.rpartition("/")[2] for path in folders.find(self.spark, lake.folder_of("*"))}
+        for source in stored & specs.BY_SOURCE.keys():
+            lake.table(specs.BY_SOURCE[source])
+        for view in gold.VIEW_SOURCES:
+            if not self.spark.catalog.tableExists(lake.name_of(view)):
+                gold.publish_view(lake, view)
+        reader = self.spark.newSession()
+        reader.sql(f"USE {quoted(lake.database)}")
+        self._emit(reader.sql(self.options.statement))
+
+    def query(self) -> None:
+        """Run a named query over a folder of raw feeds."""
+        self._emit(all_queries()[self.options.name](self.spark, self.options.data_dir))
+
+    def _config(self) -> Config:
+        return Config.from_file(self.options.config)
+
+    def _lake(self) -> Lakehouse:
+        return self._config().open_lakehouse(self.spark)
+
+    def _table(self) -> Table:
+        return self._lake().table(specs.BY_SOURCE[self.options.table])
+
+    def _county_table(self) -> specs.TableSpec:
+        return specs.BY_SOURCE[self.options.counties]
+
+    def _feed(self, name: str) -> DataFrame:
+        return self._config().feed(self.spark, name)
+
+    def _stream(self, name: str) -> DataFrame:
+        read, form = _STREAM_READERS[name]
+        return read(self.spark, self._config().path_of(name), form)
+
+    def _emit(self, result: DataFrame) -> None:
+        if self.options.output:
+            result.write.parquet(self.options.output)
+        else:
+            result.show(self.options.rows, truncate=False)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="playa", description="A lakehouse for county drought and weather.")
+    parser.add_argument("--config", default="config/lakehouse.toml", help="default: %(default)s")
+    subparsers = parser.add_subparsers(required=True, metavar="command")
+
+    def command(method: Callable[[Commands], None]) -> argparse.ArgumentParser:
+        name = method.__name__.replace("_", "-")
+        subparser = subparsers.add_parser(name, help=method.__doc__, description=method.__doc__)
+        subparser.set_defaults(command=method)
+        return subparser
+
+    command(Commands.run).add_argument("steps", nargs="*", help=f"only some of {', '.join(full_run.STEPS)}")
+    for method in (Commands.load_history, Commands.append_history, Commands.append_newest):
+        command(method)
+
+    daily, backfill = command(Commands.weather_daily), command(Commands.weather_backfill)
+    daily.add_argument("run_at", nargs="+", type=datetime.fromisoformat, help="such as 2026-04-17T05:00")
+    backfill.add_argument("start", type=date.fromisoformat)
+    backfill.add_argument("end", type=date.fromisoformat)
+    county_tables = [specs.COUNTY_RECORDS.source, specs.COUNTIES.source]
+    for subparser in (daily, backfill):
+        subparser.add_argument("--counties", choices=county_tables, default=county_tables[0])
+
+    command(Commands.store_gold)
+    command(Commands.stream).add_argument("job", choices=_STREAMS)
+
+    compact, delete = command(Commands.compact), command(Commands.delete)
+    for subparser in (compact, delete, command(Commands.truncate), command(Commands.superseded)):
+        subparser.add_argument("table", choices=specs.BY_SOURCE, metavar="table", help="one of %(choices)s")
+    compact.add_argument("--years", nargs="+", type=int, help="only these partitions")
+    delete.add_argument("--where", required=True)
+
+    sql, query = command(Commands.sql), command(Commands.query)
+    sql.add_argument("statement")
+    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of %(choices)s")
+    query.add_argument("data_dir")
+    for subparser in (sql, query):
+        subparser.add_argument("--output", help="write the whole result to this new Parquet folder")
+        subparser.add_argument("--rows", type=int, default=20, help="how many rows to print otherwise")
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("playa").setLevel(logging.INFO)
+    options.command(Commands(options))

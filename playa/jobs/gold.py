@@ -11,17 +11,20 @@ from playa.operators.columns import stack_by_name
 from playa.plans.drought import clean_records
 from playa.plans.gold import gold_statement, weekly_gold
 from playa.plans.weather import named_days
-from playa.tables import Lakehouse, TableSpec
-from playa.tables.specs import DROUGHT, GOLD, STALE_WEEKS, WEATHER
+from playa.tables import Lakehouse
+from playa.tables.specs import DROUGHT, DROUGHT_APPENDED, GOLD, STALE_WEEKS, WEATHER, WEATHER_APPENDED
 
 GOLD_VIEW = "gold_weekly"
+APPENDED_GOLD_VIEW = "gold_as_appended"
 
+# The silver tables under each gold view.
+VIEW_SOURCES = {GOLD_VIEW: (DROUGHT, WEATHER), APPENDED_GOLD_VIEW: (DROUGHT_APPENDED, WEATHER_APPENDED)}
 
-def publish_view(
-    lake: Lakehouse, view: str = GOLD_VIEW, drought: TableSpec = DROUGHT, weather: TableSpec = WEATHER
-) -> None:
-    """Define gold over two silver tables. Being a view, it shows later loads without a rebuild."""
-    lake.create_view(view, gold_statement(lake.table(drought).name, lake.table(weather).name))
+
+def publish_view(lake: Lakehouse, view: str = GOLD_VIEW) -> None:
+    """Define gold over the catalog names of its sources. A view shows later loads without a rebuild."""
+    drought, weather = (lake.table(spec).name for spec in VIEW_SOURCES[view])
+    lake.create_view(view, gold_statement(drought, weather))
 
 
 def extract_year(lake: Lakehouse, year: int) -> DataFrame:

@@ -206,13 +206,13 @@ def gold_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_as_appended(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold over append-only silver, where repeats count. The view is published before any row is loaded."""
     data, lake = Dataset(spark, data_dir), Lakehouse.scratch(spark)
-    gold.publish_view(lake, "gold_as_appended", specs.DROUGHT_APPENDED, specs.WEATHER_APPENDED)
+    gold.publish_view(lake, gold.APPENDED_GOLD_VIEW)
     run_together(
         spark,
         lambda: drought.append_history(lake, data["drought_records"]),
         lambda: weather.append_fetches(lake, data["county_weather"]),
     )
-    return lake.view("gold_as_appended")
+    return lake.view(gold.APPENDED_GOLD_VIEW)
 
 
 def gold_year_extract(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:

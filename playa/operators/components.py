@@ -77,7 +77,8 @@ def _label_by_stars(edges: DataFrame, group: Sequence[str]) -> DataFrame:
     while True:
         links = materialize(_small_star(materialize(_large_star(links, group)), group))
         if _all_stars(links, group):
-            return links.selectExpr(*group, "high AS node", "low AS component")
+            centres = links.selectExpr(*group, "low AS node", "low AS component").distinct()
+            return links.selectExpr(*group, "high AS node", "low AS component").unionByName(centres)
 
 
 def _large_star(links: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -5,11 +5,16 @@ that the statement reads as if they were tables.
 """
 
 import re
+from functools import cache
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def defined_names() -> set[str]:
+    return set(_files())
+
+
 def load_sql(name: str) -> str:
     """The definition called ``name``, as one statement over the raw tables."""
     return with_dependencies(_read(name))
@@ -31,6 +36,9 @@ def _dependencies(statement: str) -> dict[str, str]:
 
 
 def _read(name: str) -> str:
-    for path in Path(__file__).parent.glob(f"*/sql/{name}.sql"):
-        return path.read_text(encoding="utf-8")
-    raise KeyError(f"there is no SQL definition called {name!r}")
+    return _files()[name].read_text(encoding="utf-8")
+
+
+@cache
+def _files() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}

@@ -1,22 +1,19 @@
 """Helpers shared by the tests."""
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-RAW_TABLES = (
-    "county_archives",
-    "county_attributes",
-    "county_weather",
-    "drought_objects",
-    "drought_records",
-    "load_runs",
-    "station_days",
-    "stations",
-)
+from playa.sql_definitions import load_sql
+from playa.tables import Table
+from tests.builders import FEEDS
 
 _SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -33,13 +30,37 @@ _SPARK_TYPES = {
 def connect(data_dir: str | Path):
     """An in-process DuckDB connection with a view on each raw table."""
     connection = duckdb.connect()
-    for name in RAW_TABLES:
+    for name in FEEDS:
         connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
     return connection
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
-    return list(zip(*(column.to_pylist() for column in frame.toArrow().columns), strict=True))
+def defined(data_dir: str, name: str) -> pd.DataFrame:
+    """The rows of an SQL definition."""
+    return connect(data_dir).sql(load_sql(name)).df(date_as_object=True)
+
+
+def rows_of(rows: DataFrame | pa.Table) -> list[tuple]:
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
+
+
+def files_of(table: Table, *partitions: int) -> set[str]:
+    return set(table.read(partitions or None).inputFiles())
+
+
+def plan_of(rows: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+def stop(*_, **__):
+    raise Stop
 
 
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:
@@ -52,11 +73,11 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
-def assert_matches_sql(actual: DataFrame, connection, statement: str) -> None:
+def assert_matches_sql(dtypes: list[tuple[str, str]], actual: pa.Table, connection, statement: str) -> None:
     expected = connection.sql(statement)
     types = [_SPARK_TYPES[str(kind)] for kind in expected.types]
-    assert actual.dtypes == list(zip(expected.columns, types, strict=True))
-    assert_same_rows(actual, expected.fetchall())
+    assert dtypes == list(zip(expected.columns, types, strict=True))
+    assert_same_rows(rows_of(actual), expected.fetchall())
 
 
 def _order(row: tuple) -> tuple:
