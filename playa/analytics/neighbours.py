@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from playa.concurrency import run_together
 from playa.operators.components import connected_components
 from playa.operators.harmonic import harmonic_values
-from playa.operators.proximity import linked_patches, within_radius
+from playa.operators.neighbourhoods import neighbourhoods
+from playa.operators.proximity import linked_patches
 from playa.plans.counties import county_points
 from playa.plans.drought import MAX_DSCI, SEVERE_DSCI
 from playa.scratch import materialize
@@ -36,56 +37,30 @@ def severe_regions(drought: DataFrame, counties: DataFrame, radius_km: float = N
     return labelled.join(materialize(regions), ["map_date", "region"]).drop("region")
 
 
-def infill_temperature(
-    weather: DataFrame, counties: DataFrame, radius_km: float = NEIGHBOUR_RADIUS_KM
-) -> DataFrame:
+def infill_temperature(weather: DataFrame, counties: DataFrame, radius_km: float = NEIGHBOUR_RADIUS_KM) -> DataFrame:
     """A mean temperature for every county and week: ``observed``, ``estimated`` or ``missing``.
 
     An estimate is the mean of the county's neighbours, estimated ones included, so observations spread
-    along chains of any length. Counties on the same spot have the same neighbours and thus the same
-    estimate; they are solved as one *site* that weighs as much as they are many.
+    along chains of any length.
     """
-    points = county_points(counties)
-    weekly_means = weather.groupBy("map_date", "county_name").agg(F.avg("temperature_average").alias("observed"))
-    numbered = points.select("lat", "lon").distinct().withColumn("site", F.monotonically_increasing_id())
-    means, sites = run_together(
-        weather.sparkSession, lambda: materialize(weekly_means), lambda: materialize(numbered)
-    )
+    numbered = county_points(counties).withColumn("node", F.monotonically_increasing_id())
+    weekly_means = weather.groupBy("map_date", "county_name").agg(F.avg("temperature_average").alias("value"))
+    points, means = run_together(weather.sparkSession, lambda: materialize(numbered), lambda: materialize(weekly_means))
+
     # One entry per week of the calendar, however many counties there are.
-    weeks = means.select("map_date").distinct().agg(F.collect_list("map_date")).scalar()
-    county_weeks = materialize(
-        points.join(sites, ["lat", "lon"])
-        .select("county_name", "site", weeks.alias("weeks"))
-        .select("county_name", "site", F.explode("weeks").alias("map_date"))
+    weeks = means.agg(F.collect_set("map_date")).scalar()
+    county_weeks = (
+        points.select("county_name", "node", weeks.alias("weeks"))
+        .repartition("county_name")
+        .select("county_name", "node", F.explode("weeks").alias("map_date"))
         .join(means, ["map_date", "county_name"], "left")
     )
-    estimates = _estimate_sites(county_weeks, sites, radius_km)
-    origin = "CASE WHEN observed IS NOT NULL THEN 'observed' WHEN value IS NULL THEN 'missing' ELSE 'estimated' END"
-    return county_weeks.join(estimates, ["map_date", "site"], "left").selectExpr(
-        "county_name", "map_date", f"{origin} AS origin", "coalesce(observed, value) AS temperature"
+    county_weeks, surroundings = run_together(
+        weather.sparkSession, lambda: materialize(county_weeks), lambda: materialize(neighbourhoods(points, radius_km))
     )
 
-
-def _estimate_sites(county_weeks: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:
-    """The ``value`` of the unobserved counties of each week and site."""
-    site_weeks = county_weeks.groupBy("map_date", "site").agg(
-        F.expr("double(count_if(observed IS NULL)) AS unknown"),
-        F.count("observed").alias("known"),
-        F.expr("nvl(sum(observed), 0) AS known_total"),
-    )
-    # A site is among its own neighbours, since its observed counties pull on its unobserved ones.
-    neighbours = within_radius(sites.withColumnRenamed("site", "node"), "node", sites, "site", radius_km)
-    pulls = materialize(
-        site_weeks.where("unknown > 0")
-        .selectExpr("map_date", "site AS node", "unknown AS size")
-        .join(neighbours, "node")
-        .join(site_weeks, ["map_date", "site"])
-    )
-    nodes = pulls.groupBy("map_date", "node").agg(
-        F.expr("sum(size * known) AS anchor_weight"), F.expr("sum(size * known_total) AS anchor_total")
-    )
-    edges = pulls.where("node <> site AND unknown > 0").selectExpr(
-        "map_date", "node AS src", "site AS dst", "size * unknown AS weight"
+    estimates = harmonic_values(county_weeks, surroundings, ["map_date"], INFILL_TOLERANCE_DEGREES)
+    origin = F.when(F.isnotnull("value"), "observed").when(F.isnotnull("estimate"), "estimated").otherwise("missing")
+    return county_weeks.join(estimates.withColumnRenamed("value", "estimate"), ["map_date", "node"], "left").select(
+        "county_name", "map_date", origin.alias("origin"), F.coalesce("value", "estimate").alias("temperature")
     )
-    values = harmonic_values(nodes, edges, ["map_date"], INFILL_TOLERANCE_DEGREES)
-    return values.withColumnRenamed("node", "site")

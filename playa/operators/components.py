@@ -1,12 +1,13 @@
 """Connected components of many graphs at once, one graph per group."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playa.operators.sizing import split_by_size
 from playa.scratch import materialize
 
 EDGES_PER_TASK = 1_000_000
@@ -30,33 +31,21 @@ def connected_components(
     )
 
 
-def split_by_size(
-    rows: DataFrame,
-    oversized: DataFrame,
-    small: Callable[[DataFrame], DataFrame],
-    large: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Apply ``large`` to the rows of the groups listed in ``oversized`` and ``small`` to the others."""
-    if oversized.isEmpty():
-        return small(rows)
-    oversized = materialize(oversized)
-    return small(rows.join(oversized, oversized.columns, "left_anti")).unionByName(
-        large(rows.join(oversized, oversized.columns, "left_semi"))
-    )
-
-
 def _label_in_tasks(edges: DataFrame, group: Sequence[str]) -> DataFrame:
     def label(key, graph):
         nodes, ends = np.unique(graph[["src", "dst"]].to_numpy().ravel(), return_inverse=True)
-        roots = _smallest_reachable(ends.reshape(-1, 2), len(nodes))
+        roots = smallest_reachable(ends.reshape(-1, 2), len(nodes))
         return pd.DataFrame({**dict(zip(group, key, strict=True)), "node": nodes, "component": nodes[roots]})
 
     schema = edges.selectExpr(*group, "src AS node", "dst AS component").schema
     return edges.groupBy(*group).applyInPandas(label, schema)
 
 
-def _smallest_reachable(ends: np.ndarray, node_count: int) -> np.ndarray:
-    """Hook every tree under its smallest neighbouring tree and flatten, until no edge joins two trees."""
+def smallest_reachable(ends: np.ndarray, node_count: int) -> np.ndarray:
+    """For nodes numbered from 0 and an array of edges, the smallest node that each one can reach.
+
+    Every tree is hooked under its smallest neighbouring tree and flattened, until no edge joins two trees.
+    """
     root = np.arange(node_count)
     while len(ends):
         np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))

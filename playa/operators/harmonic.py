@@ -1,14 +1,16 @@
-"""Harmonic interpolation: give each unknown node the weighted mean of its neighbours' values.
+"""Harmonic interpolation: give each node without a value the mean of its neighbours' values.
 
-Known neighbours enter as a node's ``anchor_weight`` (their weights) and ``anchor_total`` (their
-weighted values). That gives one linear equation per unknown node ``i``::
+That is one linear equation per unknown node, over its neighbours and itself::
 
-    (anchor_weight[i] + sum(weight[i, j])) * value[i] - sum(weight[i, j] * value[j]) = anchor_total[i]
+    degree * value - sum(values of the unknown ones) = anchor_total, the sum of the known ones
 
-Each connected set of unknown nodes is a system of its own, which has one solution if any of its nodes
-has an anchor.
+Each connected set of unknown nodes is a *system*, which has one solution if any of its nodes has a known
+neighbour. All are solved by conjugate gradients, with the degrees as preconditioner: side by side within a
+task while they are small, and by joins beyond that. No entry of a system's inverse exceeds its number of
+nodes, so that number times the sum of the absolute residuals bounds the error of every value.
 """
 
+import sys
 from collections.abc import Sequence
 
 import numpy as np
@@ -16,111 +18,165 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playa.operators.components import connected_components, split_by_size
+from playa.operators.components import connected_components, smallest_reachable
+from playa.operators.sizing import split_by_size
 from playa.scratch import materialize
 
-NODES_PER_TASK = 2_000
+TERMS_PER_TASK = 1_000_000
+
+# Within a task a step costs so little that systems are solved almost to the last digit.
+_IN_TASK_TOLERANCE = 1e-10
 
 
 def harmonic_values(
     nodes: DataFrame,
-    edges: DataFrame,
+    neighbourhoods: DataFrame,
     group: Sequence[str],
     tolerance: float,
-    nodes_per_task: int = NODES_PER_TASK,
+    terms_per_task: int = TERMS_PER_TASK,
 ) -> DataFrame:
-    """The ``value``, within ``tolerance``, of each ``node`` from which an anchor can be reached.
+    """The ``value``, within ``tolerance``, of each unknown node from which a known one can be reached.
 
-    ``edges`` (``group``, ``src``, ``dst``, ``weight``) lists each link between unknown nodes in both
-    directions. Weights are at least 1. Systems are counted first: within ``nodes_per_task`` one task
-    solves a system directly, and larger ones are solved by joins.
+    ``nodes`` has ``group``, ``node`` and a ``value`` that is null where unknown. ``neighbourhoods`` holds for
+    every group and is laid out as in :mod:`playa.operators.neighbourhoods`. A system that borders on an
+    infinite value has no finite solution, and its values are null.
     """
-    edges = materialize(edges)
-    labels = connected_components(edges.where("src < dst"), group)
-    own_terms = nodes.selectExpr(*group, "node", "node AS other", "anchor_weight AS weight", "anchor_total")
-    link_terms = edges.selectExpr(*group, "src AS node", "dst AS other", "weight", "0D AS anchor_total")
-    terms = materialize(own_terms.unionByName(link_terms).join(labels, [*group, "node"], "left"))
-
-    lone = terms.where("component IS NULL AND weight > 0")
-    linked = terms.where("component IS NOT NULL")
-    sizes = linked.where("node = other").groupBy(*group, "component").count()
-    solved = split_by_size(
-        linked,
-        sizes.where(F.col("count") > nodes_per_task).drop("count"),
+    equations = materialize(_equations(nodes.join(neighbourhoods, "node"), group))
+    return split_by_size(
+        equations,
+        _sizes(equations, group).where(F.col("terms") > terms_per_task).select(*group),
+        small=lambda part: _solve_in_tasks(part.withColumn("bundle", F.lit(0)), group),
+        large=lambda part: _solve_by_system(part, group, tolerance, terms_per_task),
+    )
+
+
+def _equations(nodes: DataFrame, group: Sequence[str]) -> DataFrame:
+    """One row per unknown node. Its ``reaches`` keep only the cells that have unknown members."""
+    cells = (
+        nodes.withColumn("cell", F.explode("homes"))
+        .groupBy(*group, "cell")
+        .agg(F.count("*").alias("members"), F.count("value").alias("known"), F.sum("value").alias("total"))
+    )
+    return (
+        nodes.where("value IS NULL")
+        .withColumn("cell", F.explode("reaches"))
+        .join(cells, [*group, "cell"])
+        .groupBy("node", *group, "homes")
+        .agg(
+            F.sum("members").alias("degree"),
+            F.sum("known").alias("anchors"),
+            F.coalesce(F.sum("total"), F.lit(0.0)).alias("anchor_total"),
+            F.collect_list(F.when(F.col("members") > F.col("known"), F.col("cell"))).alias("reaches"),
+        )
+    )
+
+
+def _sizes(equations: DataFrame, key: Sequence[str]) -> DataFrame:
+    return equations.groupBy(*key).agg(F.sum(F.size("reaches")).alias("terms"))
+
+
+def _solve_by_system(equations: DataFrame, group: Sequence[str], tolerance: float, terms_per_task: int) -> DataFrame:
+    """Take oversized groups apart into their systems, and deal the small ones into bundles of about a task."""
+    system = [*group, "component"]
+    cells = F.array_union("reaches", "homes")
+    edges = equations.select(*group, F.col("node").alias("src"), F.explode(cells).alias("dst"))
+    bundles = _sizes(equations, group).select(*group, F.ceil(F.col("terms") / terms_per_task).alias("bundles"))
+    labelled = materialize(
+        equations.join(connected_components(edges.where("src <> dst"), group), [*group, "node"], "left")
+        .withColumn("component", F.coalesce("component", "node"))
+        .join(materialize(bundles), list(group))
+        .withColumn("bundle", F.pmod(F.xxhash64("component"), "bundles"))
+    )
+    return split_by_size(
+        labelled,
+        _sizes(labelled, system).where(F.col("terms") > terms_per_task).select(*system),
         small=lambda part: _solve_in_tasks(part, group),
-        large=lambda part: _solve_by_conjugate_gradients(part, group, tolerance),
+        large=lambda part: _solve_by_joins(part, group, tolerance),
     )
-    return lone.selectExpr(*group, "node", "anchor_total / weight AS value").unionByName(solved)
 
 
-def _solve_in_tasks(terms: DataFrame, group: Sequence[str]) -> DataFrame:
-    def solve(key, system):
-        nodes, row = np.unique(system["node"].to_numpy(), return_inverse=True)
-        column = np.searchsorted(nodes, system["other"].to_numpy())
-        weight, is_link = system["weight"].to_numpy(), row != column
-        if not weight[~is_link].any():
-            return pd.DataFrame()
-        matrix = np.diag(np.bincount(row, weight))
-        matrix[row[is_link], column[is_link]] = -weight[is_link]
-        values = np.linalg.solve(matrix, np.bincount(row, system["anchor_total"].to_numpy()))
-        return pd.DataFrame({**dict(zip(group, key[:-1], strict=True)), "node": nodes, "value": values})
+def _solve_in_tasks(equations: DataFrame, group: Sequence[str]) -> DataFrame:
+    def solve(bundle: pd.DataFrame) -> pd.DataFrame:
+        return _solve_bundle(bundle)[[*group, "node", "value"]]
 
-    schema = terms.selectExpr(*group, "node", "anchor_total AS value").schema
-    return terms.groupBy(*group, "component").applyInPandas(solve, schema)
+    schema = equations.select(*group, "node", F.col("anchor_total").alias("value")).schema
+    # A stated number of tasks keeps Spark from merging bundles, which are small in bytes but not in work.
+    tasks = int(equations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return equations.repartition(tasks, *group, "bundle").groupBy(*group, "bundle").applyInPandas(solve, schema)
 
 
-def _solve_by_conjugate_gradients(terms: DataFrame, group: Sequence[str], tolerance: float) -> DataFrame:
-    """Solve all systems side by side, by conjugate gradients with the diagonal as preconditioner.
+def _solve_bundle(equations: pd.DataFrame) -> pd.DataFrame:
+    """The equations of the anchored systems, with their ``value``."""
+    count, degree = len(equations), equations["degree"].to_numpy()
+    member, reacher = (np.repeat(np.arange(count), equations[name].map(len)) for name in ("homes", "reaches"))
+    cells, first, home = np.unique(np.concatenate(equations["homes"].tolist()), return_index=True, return_inverse=True)
+    reached = np.searchsorted(cells, np.concatenate(equations["reaches"].tolist()))
+    system = smallest_reachable(np.column_stack([reacher, member[first][reached]]), count)
 
-    No entry of a system's inverse exceeds its number of nodes, so that number times the sum of the
-    absolute residuals bounds the error of every value. A system stops as soon as that is small enough.
-    """
+    def system_sum(values: np.ndarray) -> np.ndarray:
+        return np.bincount(system, values)[system]
+
+    value, direction, last_energy = np.zeros(count), np.zeros(count), np.ones(count)
+    residual, size = equations["anchor_total"].to_numpy(), np.bincount(system)[system]
+    with np.errstate(all="ignore"):
+        while (is_open := size * system_sum(abs(residual)) > _IN_TASK_TOLERANCE).any():
+            energy = system_sum(residual * residual / degree)
+            direction = np.where(is_open, residual / degree + energy / last_energy * direction, 0)
+            effect = degree * direction - np.bincount(reacher, np.bincount(home, direction[member])[reached])
+            step = np.where(is_open, energy / system_sum(direction * effect), 0)
+            value, residual, last_energy = value + step * direction, residual - step * effect, energy
+    value[np.isnan(system_sum(residual))] = np.nan
+    return equations.assign(value=value)[system_sum(equations["anchors"].to_numpy()) > 0]
+
+
+def _solve_by_joins(equations: DataFrame, group: Sequence[str], tolerance: float) -> DataFrame:
+    """Step all systems at once; each one stops as soon as its error bound is small enough."""
     system, node = [*group, "component"], [*group, "node"]
-    anchored = terms.where("node = other AND weight > 0").select(*system).distinct()
-    terms = materialize(terms.join(materialize(anchored), system, "left_semi"))
-    links = terms.where("node <> other").select(*node, "other", "weight")
-    state = (
-        terms.groupBy(*system, "node")
-        .agg(F.sum("weight").alias("diagonal"), F.sum("anchor_total").alias("residual"))
-        .selectExpr("*", "0D AS value", "0D AS direction", "1D AS last_energy")
+    anchored = materialize(equations.where("anchors > 0").select(*system).distinct())
+    state = equations.join(anchored, system, "left_semi").selectExpr(
+        *system, "node", "degree", "anchor_total AS residual", "0D AS value", "0D AS direction", "1D AS last_energy"
     )
     solved = state.select(*node, "value").limit(0)
+    is_open = F.col("error_bound").between(tolerance, sys.float_info.max)
     while True:
         state = materialize(state)
         progress = materialize(
             state.groupBy(*system).agg(
-                F.expr("sum(residual * residual / diagonal) AS energy"),
-                (F.expr("count(*) * sum(abs(residual))")).alias("error_bound"),
+                F.expr("sum(residual * residual / degree)").alias("energy"),
+                F.expr("count(*) * sum(abs(residual))").alias("error_bound"),
             )
         )
-        # A system fed with an infinite value has no finite bound, and no better answer to wait for.
-        is_open = F.col("error_bound").between(tolerance, np.finfo(float).max.item())
-        if not progress.where(~is_open).isEmpty():
+        any_open, all_open = progress.agg(F.bool_or(is_open), F.bool_and(is_open)).first()
+        if not all_open:
+            value = F.when(F.col("error_bound") < tolerance, F.col("value"))
             finished = state.join(progress.where(~is_open), system)
-            value = F.when(F.col("error_bound") < tolerance, F.col("value")).otherwise(float("nan"))
             solved = solved.unionByName(finished.select(*node, value.alias("value")))
-        if progress.where(is_open).isEmpty():
+        if not any_open:
             return solved
-        state = _descend(state.join(progress.where(is_open), system), links, group)
+        state = _descend(state.join(progress.where(is_open), system), equations, group)
 
 
-def _descend(state: DataFrame, links: DataFrame, group: Sequence[str]) -> DataFrame:
+def _descend(state: DataFrame, equations: DataFrame, group: Sequence[str]) -> DataFrame:
     """Choose the next conjugate direction and move each system's values to the best point on it."""
     system, node = [*group, "component"], [*group, "node"]
-    state = materialize(
-        state.withColumn("direction", F.expr("residual / diagonal + energy / last_energy * direction"))
+    state = state.withColumn("direction", F.expr("residual / degree + energy / last_energy * direction"))
+    cell_totals = (
+        state.join(equations.select(*node, F.explode("homes").alias("cell")), node)
+        .groupBy(*group, "cell")
+        .agg(F.sum("direction").alias("total"))
     )
-    pull = (
-        links.join(state.select(*node, "direction"), node)
-        .groupBy(*group, F.col("other").alias("node"))
-        .agg(F.expr("sum(weight * direction) AS pull"))
+    pulls = (
+        equations.select(*node, F.explode("reaches").alias("cell"))
+        .join(materialize(cell_totals), [*group, "cell"])
+        .groupBy(*node)
+        .agg(F.sum("total").alias("pull"))
     )
-    state = materialize(state.join(pull, node).withColumn("effect", F.expr("diagonal * direction - pull")))
-    steps = state.groupBy(*system).agg(F.expr("max(energy) / sum(direction * effect) AS step"))
+    state = materialize(state.join(pulls, node).withColumn("effect", F.expr("degree * direction - pull")))
+    steps = state.groupBy(*system).agg(F.expr("max(energy) / sum(direction * effect)").alias("step"))
     return state.join(materialize(steps), system).selectExpr(
         *system,
         "node",
-        "diagonal",
+        "degree",
         "residual - step * effect AS residual",
         "value + step * direction AS value",
         "direction",

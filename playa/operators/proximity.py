@@ -1,4 +1,4 @@
-"""Exact distance searches on the globe, as equi-joins on a grid of cubes.
+"""Exact nearest-neighbour searches on the globe, over the cubes of :mod:`playa.operators.grid`.
 
 Input frames carry valid coordinates in the columns ``lat`` and ``lon``. A probe visits the few cubes
 that can hold a target within its radius. It is joined to a cube's targets only if these are few: a
@@ -9,22 +9,18 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playa.functions.geo import DISTANCE_DECIMALS, EARTH_RADIUS_KM, great_circle_km, position_km
+from playa.functions.geo import EARTH_RADIUS_KM
+from playa.operators import grid
 from playa.operators.columns import stack_by_name
+from playa.operators.grid import CUBE, PART, PROBE, SLACK_KM, TARGET
 from playa.operators.ranking import top_per_group
 from playa.scratch import materialize
 
 CUBE_CAPACITY = 256
 
-_AXES = ("x", "y", "z")
-_CUBE = ["cube_x", "cube_y", "cube_z"]
-_PARTS_PER_EDGE = 4
-# Distances are compared after rounding, so every bound leaves this much room.
-_SLACK_KM = 2 * 10**-DISTANCE_DECIMALS
-
 
 def nearest(
     probes: DataFrame,
@@ -40,23 +36,13 @@ def nearest(
     Equal distances go to the smaller ``target_id``.
     """
     search = _Search([probe_id], [], target_id, count, radius_km, cube_capacity)
-    edge_km = 2 * (radius_km + _SLACK_KM)
-    visits = _visit_surroundings(_placed(probes, [probe_id], "probe"), edge_km)
-    pairs = search.pairs(visits, _placed(targets, [target_id], "target"), edge_km)
+    edge_km = grid.edge_for(radius_km)
+    visits = grid.visit_surroundings(grid.placed(probes, [probe_id], "probe"), edge_km)
+    pairs = search.pairs(visits, grid.placed(targets, [target_id], "target"), edge_km)
     ranked = top_per_group(pairs, [probe_id], ["distance_km", target_id], count, "rank")
     return ranked.select(probe_id, "rank", target_id, "distance_km")
 
 
-def within_radius(
-    probes: DataFrame, probe_id: str, targets: DataFrame, target_id: str, radius_km: float
-) -> DataFrame:
-    """The ids of each probe and every target within its radius."""
-    edge_km = 2 * (radius_km + _SLACK_KM)
-    visits = _visit_surroundings(_placed(probes, [probe_id], "probe"), edge_km)
-    housed = _housed(_placed(targets, [target_id], "target"), "target", edge_km)
-    return _measured(visits.join(housed, _CUBE), radius_km).select(probe_id, target_id)
-
-
 def linked_patches(
     points: DataFrame, group: Sequence[str], radius_km: float, cube_capacity: int = CUBE_CAPACITY
 ) -> tuple[DataFrame, DataFrame]:
@@ -67,23 +53,23 @@ def linked_patches(
     between patches. To link two patches it is enough to find each point's nearest in the other one.
     """
     chord_km = 2 * EARTH_RADIUS_KM * math.sin(radius_km / (2 * EARTH_RADIUS_KM))
-    edge_km = (chord_km - _SLACK_KM) / math.sqrt(3)
+    edge_km = (chord_km - SLACK_KM) / math.sqrt(3)
     cubes_per_axis = 2 * math.ceil(EARTH_RADIUS_KM / edge_km) + 8
-    patch = F.expr(f"(cube_x * {cubes_per_axis} + cube_y) * {cubes_per_axis} + cube_z")
-    members = _housed(_placed(points, points.columns, "target"), "target", edge_km).withColumn("patch", patch)
+    x, y, z = map(F.col, CUBE)
+    patch = (x * cubes_per_axis + y) * cubes_per_axis + z
+    members = grid.housed(grid.placed(points, points.columns, "target"), edge_km).withColumn("patch", patch)
 
     # The radius is less than two edges, so linked patches are at most two cubes apart on each axis.
-    occupied = members.select("patch", *_CUBE).distinct()
+    occupied = members.select("patch", *CUBE).distinct()
     nearby = occupied.withColumnRenamed("patch", "src")
-    for name in _CUBE:
-        nearby = nearby.withColumn(name, F.expr(f"explode(sequence({name} - 2, {name} + 2))"))
-    nearby = nearby.withColumn("dst", patch).where("src < dst").join(occupied, _CUBE, "left_semi")
+    for name in CUBE:
+        nearby = nearby.withColumn(name, F.explode(F.sequence(F.col(name) - 2, F.col(name) + 2)))
+    nearby = nearby.withColumn("dst", patch).where("src < dst").join(occupied, CUBE, "left_semi")
 
-    probes = members.selectExpr(*group, "patch AS src", *(f"target_{a} AS probe_{a}" for a in _AXES))
-    visits = probes.distinct().join(nearby, "src")
-    targets = members.select(*group, "patch", *(f"target_{a}" for a in _AXES))
+    targets = members.select(*group, "patch", *TARGET)
+    probes = targets.toDF(*group, "src", *PROBE).distinct()
     search = _Search([*probes.columns, "dst"], group, "patch", 1, radius_km, cube_capacity)
-    edges = search.pairs(visits, targets, edge_km).select(*group, "src", "dst").distinct()
+    edges = search.pairs(probes.join(nearby, "src"), targets, edge_km).select(*group, "src", "dst").distinct()
     return members.select(*points.columns, "patch"), edges
 
 
@@ -100,73 +86,40 @@ class _Search:
 
     def pairs(self, visits: DataFrame, targets: DataFrame, edge_km: float) -> DataFrame:
         """Pairs within the radius, among which are each probe's nearest in the cubes that it visits."""
-        cube = [*self.group, *_CUBE]
-        targets = _housed(targets, "target", edge_km)
+        cube = [*self.group, *CUBE]
+        targets = grid.housed(targets, edge_km)
         found = []
-        while edge_km > _SLACK_KM:
+        while edge_km > SLACK_KM:
             crowded = targets.groupBy(*cube).count().where(F.col("count") > self.cube_capacity)
             if crowded.isEmpty():
                 break
             crowded = materialize(crowded)
             found.append(visits.join(targets.join(crowded, cube, "left_anti"), cube))
-            targets = materialize(self._thin_shared_sites(targets.join(crowded, cube, "left_semi")))
-            edge_km /= _PARTS_PER_EDGE
-            visits = materialize(self._follow_parts(visits, targets, edge_km))
-            targets = _housed(targets, "target", edge_km)
+            edge_km /= grid.PARTS_PER_EDGE
+            crowd = self._thin_shared_sites(targets.join(crowded, cube, "left_semi"))
+            crowd = materialize(grid.housed(crowd, edge_km, PART))
+            visits, targets = materialize(self._follow_parts(visits, crowd, edge_km)), grid.parts_as_cubes(crowd)
         found.append(visits.join(targets, cube))
-        return _measured(stack_by_name(found), self.radius_km)
+        return grid.within(stack_by_name(found), self.radius_km)
 
     def _thin_shared_sites(self, targets: DataFrame) -> DataFrame:
         """Targets on one spot tie for every probe, so only those with the smallest ids can be chosen."""
-        site = [*self.group, *(f"target_{axis}" for axis in _AXES)]
-        return top_per_group(targets, site, [self.target_id], self.count, "_place").drop("_place")
+        return top_per_group(targets, [*self.group, *TARGET], [self.target_id], self.count, "_place").drop("_place")
 
-    def _follow_parts(self, visits: DataFrame, targets: DataFrame, edge_km: float) -> DataFrame:
+    def _follow_parts(self, visits: DataFrame, crowd: DataFrame, edge_km: float) -> DataFrame:
         """Turn each visit of a divided cube into visits of those of its parts that still matter.
 
         A part with ``count`` targets bounds the distance to the probe's nearest ones. A part whose
         centre is more than a diagonal farther away cannot improve on it.
         """
-        cube = [*self.group, *_CUBE]
-        part = [F.expr(f"floor(target_{a} / {edge_km!r}D) AS part_{a}") for a in _AXES]
-        to_centre = _length([f"probe_{a} - (part_{a} + 0.5D) * {edge_km!r}D" for a in _AXES])
+        cube = [*self.group, *CUBE]
+        to_centre = grid.length(F.col(at) - (F.col(part) + 0.5) * edge_km for at, part in zip(PROBE, PART, strict=True))
         to_sufficient = F.when(F.col("count") >= self.count, F.col("to_centre"))
         bound = F.least(F.min(to_sufficient).over(Window.partitionBy(*self.probe)), F.lit(self.radius_km))
-        return (
-            visits.join(targets.groupBy(*cube, *part).count(), cube)
+        followed = (
+            visits.join(crowd.groupBy(*cube, *PART).count(), cube)
             .withColumn("to_centre", to_centre)
-            .withColumn("reach", bound + (edge_km * math.sqrt(3) + _SLACK_KM))
+            .withColumn("reach", bound + (edge_km * math.sqrt(3) + SLACK_KM))
             .where("to_centre <= reach")
-            .withColumns({f"cube_{axis}": F.col(f"part_{axis}") for axis in _AXES})
-            .select(*visits.columns)
         )
-
-
-def _placed(points: DataFrame, keep: Sequence[str], role: str) -> DataFrame:
-    position = zip(_AXES, position_km("lat", "lon"), strict=True)
-    return points.select(*keep, *(value.alias(f"{role}_{axis}") for axis, value in position))
-
-
-def _housed(points: DataFrame, role: str, edge_km: float) -> DataFrame:
-    return points.withColumns({f"cube_{a}": F.expr(f"floor({role}_{a} / {edge_km!r}D)") for a in _AXES})
-
-
-def _visit_surroundings(probes: DataFrame, edge_km: float) -> DataFrame:
-    """One row for each of the eight cubes that lie within half an edge of a probe."""
-    for axis in _AXES:
-        lower = f"floor(probe_{axis} / {edge_km!r}D - 0.5D)"
-        probes = probes.withColumn(f"cube_{axis}", F.expr(f"explode(array({lower}, {lower} + 1))"))
-    return probes
-
-
-def _measured(pairs: DataFrame, radius_km: float) -> DataFrame:
-    chord = _length([f"probe_{axis} - target_{axis}" for axis in _AXES])
-    return (
-        pairs.where(chord <= radius_km + _SLACK_KM)
-        .withColumn("distance_km", great_circle_km(chord))
-        .where(F.col("distance_km") <= radius_km)
-    )
-
-
-def _length(components: Sequence[str]) -> Column:
-    return F.sqrt(F.expr(" + ".join(f"pow({component}, 2)" for component in components)))
+        return grid.parts_as_cubes(followed).select(*visits.columns)

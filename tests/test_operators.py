@@ -4,6 +4,7 @@ import itertools
 import math
 import random
 import statistics
+from collections import defaultdict
 from datetime import timedelta
 
 import pytest
@@ -14,8 +15,9 @@ from playa.operators.columns import numbers_as_doubles, stack_labelled
 from playa.operators.components import connected_components
 from playa.operators.fuzzy import within_two_edits
 from playa.operators.harmonic import harmonic_values
+from playa.operators.neighbourhoods import neighbourhoods
 from playa.operators.ordered import median_of_positions, value_periods, value_positions, with_previous
-from playa.operators.proximity import linked_patches, nearest, within_radius
+from playa.operators.proximity import linked_patches, nearest
 from tests.brute_force import distance_km, edit_distance, groups_of, settle
 from tests.builders import at
 from tests.support import assert_same_rows, rows_of
@@ -61,11 +63,31 @@ def test_radius_is_applied_to_the_rounded_distance(frame):
     assert rows_of(found) == [(0, 1, 1, 35.0)]
 
 
-def test_within_radius_equals_brute_force(frame):
+def cell_members(rows: list[tuple]) -> dict[int, list[int]]:
+    members = defaultdict(list)
+    for node, _, homes in rows:
+        for cell in homes:
+            members[cell].append(node)
+    return members
+
+
+@pytest.mark.parametrize("cube_capacity", [1000, 6])
+def test_neighbourhoods_equal_brute_force(frame, cube_capacity):
     points = scatter(3)
-    left, right = (frame(points, f"{name} int, lat double, lon double") for name in "ab")
-    expected = [(a[0], b[0]) for a in points for b in points if distance_km(a[1:], b[1:]) <= 50]
-    assert_same_rows(within_radius(left, "a", right, "b", 50), expected)
+    rows = rows_of(neighbourhoods(frame(points, "node long, lat double, lon double"), 50, cube_capacity))
+    members = cell_members(rows)
+    near = [(a[0], b[0]) for a in points for b in points if distance_km(a[1:], b[1:]) <= 50]
+    assert_same_rows([(node, other) for node, reaches, _ in rows for cell in reaches for other in members[cell]], near)
+    assert {pair for nodes in members.values() for pair in itertools.combinations(nodes, 2)} <= set(near)
+
+
+def test_a_crowd_is_not_listed_pair_by_pair(frame):
+    chance = random.Random(3)
+    crowd = [(node, 35 + chance.random() / 10, -117 + chance.random() / 10) for node in range(5000)]
+    rows = rows_of(neighbourhoods(frame(crowd, "node long, lat double, lon double"), 50))
+    members = cell_members(rows)
+    assert {sum(len(members[cell]) for cell in reaches) for _, reaches, _ in rows} == {len(crowd)}
+    assert max(len(reaches) for _, reaches, _ in rows) <= 8
 
 
 @pytest.mark.parametrize("cube_capacity", [1000, 8])
@@ -95,26 +117,27 @@ def test_components_equal_brute_force(frame, edges_per_task):
     assert_same_rows(connected_components(edges, ["graph"], edges_per_task), expected)
 
 
-@pytest.mark.parametrize("nodes_per_task", [1000, 2])
-def test_harmonic_values_equal_brute_force(frame, nodes_per_task):
-    known = {"cold": 10.0, "warm": 80.0}
-    anchored = [("cold", 0), (0, 1), (1, 2), (2, 3), (1, 3), (3, "warm"), ("cold", 4), ("warm", 4), ("warm", 5)]
-    links = [*anchored, (5, 6), (7, 8), (8, 9), (10, 11)]
-    both_ways = links + [link[::-1] for link in links]
-    nodes = [
-        (1, node, float(len(anchors)), float(sum(anchors)))
-        for node in range(13)
-        for anchors in [[known[b] for a, b in both_ways if a == node and b in known]]
-    ]
-    edges = [(1, a, b, 1.0) for a, b in both_ways if a not in known and b not in known]
+@pytest.mark.parametrize("terms_per_task", [1000, 4])
+def test_harmonic_values_equal_brute_force(frame, terms_per_task):
+    """Nodes 1 to 3 are the crowded cell -1. Node 0 is a neighbour of its part -2, which holds 1 and 2."""
+    cold, warm = 20, 21
+    known = {cold: 10.0, warm: 80.0}
+    links = [(cold, 0), (3, warm), (cold, 4), (warm, 4), (warm, 5), (5, 6), (7, 8), (8, 9), (10, 11)]
+    nodes, both_ways = [*range(13), *known], links + [link[::-1] for link in links]
+    crowded = {0: ([0, -2], [0, -3]), 1: ([-1, -3], [1, -1, -2]), 2: ([-1, -3], [2, -1, -2]), 3: ([-1], [3, -1])}
+    cells = []
+    for node in nodes:
+        reaches, homes = crowded.get(node, ([node], [node]))
+        cells.append((node, reaches + [b for a, b in both_ways if a == node], homes))
     values = harmonic_values(
-        frame(nodes, "week int, node long, anchor_weight double, anchor_total double"),
-        frame(edges, "week int, src long, dst long, weight double"),
+        frame([(1, node, known.get(node)) for node in nodes], "week int, node long, value double"),
+        frame(cells, "node long, reaches array<long>, homes array<long>"),
         ["week"],
         tolerance=0.001,
-        nodes_per_task=nodes_per_task,
+        terms_per_task=terms_per_task,
     )
-    assert dict(rows_of(values.drop("week"))) == pytest.approx(settle(links, known), abs=0.001)
+    expected = settle([*links, (0, 1), (0, 2), (1, 2), (1, 3), (2, 3)], known)
+    assert dict(rows_of(values.drop("week"))) == pytest.approx(expected, abs=0.001)
 
 
 def test_edit_distance_join_equals_brute_force(frame):
