@@ -45,27 +45,27 @@ def continuous_temperature(weather: DataFrame, longest_gap_days: int = 7) -> Dat
     """One mean temperature per day of each county's span. Short gaps are bridged by a straight line."""
     in_order = Window.partitionBy("county_name").orderBy("date")
     up_to_here = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # Every stored day stands for itself and the absent days that follow it.
-    days = (
-        weather.withColumn("reading", F.expr("nvl2(temperature_average, (date, temperature_average), NULL)"))
-        .select(
-            "county_name",
-            "date",
-            F.last("reading", ignorenulls=True).over(up_to_here).alias("before"),
-            F.expr("lead(reading) IGNORE NULLS").over(in_order).alias("after"),
-            F.datediff(F.lead("date").over(in_order), "date").alias("days_to_next"),
-        )
-        .withColumn("offset", F.expr("explode(sequence(0, nvl(days_to_next, 1) - 1))"))
-        .withColumn("date", F.date_add("date", "offset"))
+    reading = F.when(F.isnotnull("temperature_average"), F.struct("date", F.col("temperature_average").alias("value")))
+    stored_days = weather.select(
+        "county_name",
+        "date",
+        F.last(reading, ignorenulls=True).over(up_to_here).alias("before"),
+        F.first(reading, ignorenulls=True).over(in_order.rowsBetween(1, longest_gap_days + 1)).alias("after"),
+        F.datediff(F.lead("date").over(in_order), "date").alias("days_to_next"),
     )
-    span = "datediff(after.date, before.date)"
-    origin = f"""CASE WHEN date = before.date THEN 'observed'
-                      WHEN {span} <= {longest_gap_days} + 1 THEN 'interpolated'
-                      ELSE 'missing' END"""
-    slope = f"(after.temperature_average - before.temperature_average) / {span}"
-    change = f"CASE origin WHEN 'observed' THEN 0 WHEN 'interpolated' THEN {slope} * datediff(date, before.date) END"
-    return days.withColumn("origin", F.expr(origin)).selectExpr(
-        "county_name", "date", f"before.temperature_average + {change} AS temperature_average", "origin"
+    # Every stored day stands for itself and the absent days that follow it.
+    offsets = F.sequence(F.lit(0), F.coalesce(F.col("days_to_next") - 1, F.lit(0)))
+    days = stored_days.withColumn("offset", F.explode(offsets)).withColumn("date", F.date_add("date", "offset"))
+
+    before, after = F.col("before"), F.col("after")
+    elapsed, span = F.datediff("date", before.date), F.datediff(after.date, before.date)
+    is_observed, is_bridged = elapsed == 0, span <= longest_gap_days + 1
+    on_the_line = before.value + (after.value - before.value) / span * elapsed
+    return days.select(
+        "county_name",
+        "date",
+        F.when(is_observed, before.value).when(is_bridged, on_the_line).alias("temperature_average"),
+        F.when(is_observed, "observed").when(is_bridged, "interpolated").otherwise("missing").alias("origin"),
     )
 
 

@@ -1,5 +1,7 @@
 """What is known about a county at the end of a panel week. No feature looks at a later week."""
 
+import math
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,9 +11,9 @@ from playa.operators.series import calendar_frame, value_at
 from playa.plans.drought import MAX_DSCI
 from playa.scratch import materialize
 
-# Weekly signals, and the numbers of weeks over which each is averaged.
-_INDEX_SIGNALS = {"step": (1, 2, 4, 8)}
-_WEATHER_SIGNALS = {"wetness": (1, 4, 13), "warmth": (1, 4, 13)}
+# Trailing means by name: the weekly signal, and the number of weeks over which it is averaged.
+_MOMENTUM = {f"step_{weeks}w": ("step", weeks) for weeks in (1, 2, 4, 8)}
+_WEATHER = {f"{signal}_{weeks}w": (signal, weeks) for signal in ("wetness", "warmth") for weeks in (1, 4, 13)}
 
 _LARGEST_PLAUSIBLE = 1e6
 
@@ -21,32 +23,42 @@ def examples(panel: DataFrame, horizon_weeks: int) -> DataFrame:
 
     The features are the index's level and momentum, the season, and how wet and warm recent weeks were
     for the county. Drought moves over whole regions, so the state's means are features too, and they
-    stand in for the weather of counties that have none.
+    stand in for the weather of counties that have none. A feature that is unknown or absurd is zero.
     """
     weeks = materialize(_county_signals(panel, horizon_weeks))
-    momentum, weather = list(_averages(_INDEX_SIGNALS)), list(_averages(_WEATHER_SIGNALS))
     states = weeks.groupBy("state", "map_date").agg(
-        *(F.avg(name).alias(f"state_{name}") for name in ("dsci", *momentum, *weather))
+        *(F.avg(name).alias(f"state_{name}") for name in ("dsci", *_MOMENTUM, *_WEATHER))
     )
-    season = "dayofyear(map_date) * 2 * pi() / 365.25"
-    features = [
-        *(f"{scope}{name}" for scope in ("", "state_") for name in ("dsci", *momentum)),
-        "dsci - usual_dsci",
-        "last_years_step",
-        f"sin({season})",
-        f"cos({season})",
-        # At either end of its scale the index hardly answers to the weather.
-        f"sqrt(dsci * ({MAX_DSCI} - dsci))",
-        "int(dsci = 0)",
-        f"int(dsci > 0.9 * {MAX_DSCI})",
-        *(f"if(dsci IN (0, {MAX_DSCI}), 0, nvl({name}, state_{name}))" for name in weather),
-    ]
-    usable = ", ".join(f"if(abs({value}) < {_LARGEST_PLAUSIBLE}, double({value}), 0)" for value in features)
+    features = [*_index_features(), *_season_features(), *_weather_features()]
+    usable = [F.when(F.abs(value) < _LARGEST_PLAUSIBLE, value).otherwise(0.0) for value in features]
     return weeks.join(states, ["state", "map_date"]).select(
-        "fips", "map_date", "dsci", "later_dsci", array_to_vector(F.expr(f"array({usable})")).alias("features")
+        "fips", "map_date", "dsci", "later_dsci", array_to_vector(F.array(*usable)).alias("features")
     )
 
 
+def _index_features() -> list[Column]:
+    dsci = F.col("dsci")
+    return [
+        *(F.col(f"{scope}{name}") for scope in ("", "state_") for name in ("dsci", *_MOMENTUM)),
+        dsci - F.col("usual_dsci"),
+        # The room that the index has to move in.
+        F.sqrt(dsci * (MAX_DSCI - dsci)),
+        (dsci == 0).cast("int"),
+        (dsci > 0.9 * MAX_DSCI).cast("int"),
+    ]
+
+
+def _season_features() -> list[Column]:
+    angle = F.dayofyear("map_date") * (2 * math.pi / 365.25)
+    return [F.sin(angle), F.cos(angle), F.col("last_years_step")]
+
+
+def _weather_features() -> list[Column]:
+    """At either end of its scale the index hardly answers to the weather, so none is given there."""
+    inside_scale = ~F.col("dsci").isin(0, MAX_DSCI)
+    return [F.when(inside_scale, F.coalesce(name, f"state_{name}")) for name in _WEATHER]
+
+
 def _county_signals(panel: DataFrame, horizon_weeks: int) -> DataFrame:
     so_far = Window.partitionBy("fips").orderBy(F.unix_date("map_date"))
 
@@ -57,15 +69,15 @@ def _county_signals(panel: DataFrame, horizon_weeks: int) -> DataFrame:
         frame = calendar_frame("fips", "map_date", DAYS_PER_WEEK * first_week, DAYS_PER_WEEK * last_week)
         return F.avg(signal).over(frame)
 
+    rain = F.col("precipitation")
     weeks_passed = F.datediff("map_date", F.lag("map_date").over(so_far)) / DAYS_PER_WEEK
     signals = panel.withColumns(
         {
             "step": (F.col("dsci") - F.lag("dsci").over(so_far)) / weeks_passed,
-            "wetness": unusualness(F.expr("sqrt(if(precipitation < 0, 0, precipitation))")),
+            "wetness": unusualness(F.sqrt(F.when(rain < 0, 0).otherwise(rain))),
             "warmth": unusualness(F.col("temperature")),
         }
     )
-    averages = _averages(_INDEX_SIGNALS | _WEATHER_SIGNALS)
     return signals.select(
         "fips",
         "map_date",
@@ -74,9 +86,5 @@ def _county_signals(panel: DataFrame, horizon_weeks: int) -> DataFrame:
         value_at("dsci", "fips", "map_date", DAYS_PER_WEEK * horizon_weeks).alias("later_dsci"),
         F.avg("dsci").over(so_far).alias("usual_dsci"),
         mean_over("step", -52, -49).alias("last_years_step"),
-        *(mean_over(signal, 1 - weeks, 0).alias(name) for name, (signal, weeks) in averages.items()),
+        *(mean_over(signal, 1 - weeks, 0).alias(name) for name, (signal, weeks) in (_MOMENTUM | _WEATHER).items()),
     )
-
-
-def _averages(signals: dict[str, tuple[int, ...]]) -> dict[str, tuple[str, int]]:
-    return {f"{signal}_{weeks}w": (signal, weeks) for signal, spans in signals.items() for weeks in spans}

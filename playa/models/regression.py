@@ -2,7 +2,7 @@
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playa.functions.dates import DAYS_PER_WEEK
@@ -14,6 +14,9 @@ FEWEST_EXAMPLES = 30
 # The predictors and the names of their coefficients.
 COEFFICIENTS = {"precipitation": "per_inch", "temperature": "per_degree", "dsci": "per_dsci"}
 
+_PREDICTORS = list(COEFFICIENTS)
+_VARIABLES = [*_PREDICTORS, "change"]
+
 # Predictors whose correlation matrix has a smaller determinant depend on each other.
 _SINGULAR = 1e-12
 
@@ -24,53 +27,55 @@ def weather_response(panel: DataFrame, fewest_examples: int = FEWEST_EXAMPLES) -
     Only complete weeks are examples. A state's examples reduce to means and covariances before the
     shuffle, and Cramer's rule solves the equations. The fit is null where it is not determined.
     """
-    predictors, variables = list(COEFFICIENTS), [*COEFFICIENTS, "change"]
-    moments = (
+    examples = (
         panel.withColumn("change", value_at("dsci", "fips", "map_date", DAYS_PER_WEEK) - F.col("dsci"))
         .where(F.col("day_count") == DAYS_PER_WEEK)
-        .dropna(subset=variables)
-        .groupBy("state")
-        .agg(
-            F.count("*").alias("example_count"),
-            *(F.avg(name).alias(f"mean_{name}") for name in variables),
-            *(F.when(varies(name), F.stddev_pop(name)).alias(f"sd_{name}") for name in variables),
-            *(F.covar_pop(a, b).alias(f"cov_{a}_{b}") for a, b in combinations(sorted(variables), 2)),
-        )
+        .dropna(subset=_VARIABLES)
+    )
+    fits = _with_standardised_slopes(_moments(examples), fewest_examples)
+
+    slopes = {name: F.col(f"beta_{name}") * F.col("sd_change") / F.col(f"sd_{name}") for name in _PREDICTORS}
+    intercept = F.col("mean_change") - sum(slopes[name] * F.col(f"mean_{name}") for name in _PREDICTORS)
+    r_squared = sum(F.col(f"beta_{name}") * _correlation(name, "change") for name in _PREDICTORS)
+    return fits.select(
+        "state",
+        "example_count",
+        intercept.alias("intercept"),
+        *(slopes[name].alias(coefficient) for name, coefficient in COEFFICIENTS.items()),
+        r_squared.alias("r_squared"),
+    )
+
+
+def _moments(examples: DataFrame) -> DataFrame:
+    """Each state's means, covariances and standard deviations; that of a constant variable is null."""
+    return examples.groupBy("state").agg(
+        F.count("*").alias("example_count"),
+        *(F.avg(name).alias(f"mean_{name}") for name in _VARIABLES),
+        *(F.when(varies(name), F.stddev_pop(name)).alias(f"sd_{name}") for name in _VARIABLES),
+        *(F.covar_pop(a, b).alias(f"cov_{a}_{b}") for a, b in combinations(sorted(_VARIABLES), 2)),
     )
-    determined = f"example_count >= {fewest_examples} AND determinant BETWEEN {_SINGULAR} AND 2"
-
-    def standardised_slope(name: str) -> str:
-        replaced = ["change" if column == name else column for column in predictors]
-        return f"if({determined}, {_determinant(predictors, replaced)} / determinant, NULL) AS beta_{name}"
-
-    slopes = [f"beta_{name} * sd_change / sd_{name} AS {slope}" for name, slope in COEFFICIENTS.items()]
-    at_means = " + ".join(f"{slope} * mean_{name}" for name, slope in COEFFICIENTS.items())
-    explained = " + ".join(f"beta_{name} * {_correlation(name, 'change')}" for name in predictors)
-    return (
-        moments.selectExpr("*", f"{_determinant(predictors, predictors)} AS determinant")
-        .selectExpr("*", *map(standardised_slope, predictors))
-        .selectExpr("*", *slopes)
-        .selectExpr(
-            "state",
-            "example_count",
-            f"mean_change - ({at_means}) AS intercept",
-            *COEFFICIENTS.values(),
-            f"{explained} AS r_squared",
-        )
+
+
+def _with_standardised_slopes(moments: DataFrame, fewest_examples: int) -> DataFrame:
+    determinant = F.nanvl(_determinant(_PREDICTORS), F.lit(None))
+    is_determined = (F.col("example_count") >= fewest_examples) & (F.col("determinant") >= _SINGULAR)
+
+    def slope(predictor: str) -> Column:
+        replaced = ["change" if name == predictor else name for name in _PREDICTORS]
+        return F.when(is_determined, _determinant(replaced) / F.col("determinant"))
+
+    return moments.withColumn("determinant", determinant).withColumns(
+        {f"beta_{name}": slope(name) for name in _PREDICTORS}
     )
 
 
-def _correlation(a: str, b: str) -> str:
-    return "1" if a == b else f"(cov_{min(a, b)}_{max(a, b)} / sd_{a} / sd_{b})"
+def _determinant(columns: list[str]) -> Column:
+    """The determinant of the correlations between the three predictors and ``columns``."""
+    (a, b, c), (d, e, f), (g, h, i) = ([_correlation(row, column) for column in columns] for row in _PREDICTORS)
+    return a * (e * i - f * h) - b * (d * i - f * g) + c * (d * h - e * g)
 
 
-def _determinant(rows: list[str], columns: list[str]) -> str:
-    """The determinant of the correlations between ``rows`` and ``columns``, expanded along its first row."""
-    if not rows:
-        return "1"
-    terms = [
-        f"{'-' if position % 2 else '+'} {_correlation(rows[0], column)}"
-        f" * {_determinant(rows[1:], columns[:position] + columns[position + 1 :])}"
-        for position, column in enumerate(columns)
-    ]
-    return f"({' '.join(terms)})"
+def _correlation(a: str, b: str) -> Column:
+    if a == b:
+        return F.lit(1.0)
+    return F.col(f"cov_{min(a, b)}_{max(a, b)}") / F.col(f"sd_{a}") / F.col(f"sd_{b}")

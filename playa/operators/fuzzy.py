@@ -8,7 +8,7 @@ takes two thirds of their characters, are compared.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_EDITS = 2
@@ -29,21 +29,24 @@ def within_two_edits(probes: DataFrame, candidates: DataFrame, group: Sequence[s
 
 def _signatures(texts: DataFrame, group: Sequence[str], text: str, shift: int) -> DataFrame:
     """Hash the text without pieces ``a`` and ``b``, each of which grew or shrank by up to ``shift``."""
+    a, b, growth_a, growth_b = map(F.col, ["a", "b", "growth_a", "growth_b"])
+    unedited_length = F.length(text) - growth_a - growth_b
 
-    def cut(piece: str) -> str:
-        return f"int(({piece}) * unedited_length div {_PIECES})"
+    def start_of(piece: Column) -> Column:
+        return (piece * unedited_length / _PIECES).cast("int")
 
-    head = f"left({text}, {cut('a')})"
-    middle = f"substr({text}, {cut('a + 1')} + growth_a + 1, {cut('b')} - {cut('a + 1')})"
-    tail = f"right({text}, unedited_length - {cut('b + 1')})"
-    growth = F.expr(f"explode(sequence(-{shift}, {shift}))")
+    def each(first: Column | int, last: int) -> Column:
+        return F.explode(F.sequence(F.lit(first), F.lit(last)))
+
+    head = F.left(text, start_of(a))
+    middle = F.substr(text, start_of(a + 1) + growth_a + 1, start_of(b) - start_of(a + 1))
+    tail = F.right(text, unedited_length - start_of(b + 1))
     return (
         texts.select(*group, text)
         .distinct()
-        .withColumn("growth_a", growth)
-        .withColumn("growth_b", growth)
-        .withColumn("unedited_length", F.expr(f"length({text}) - growth_a - growth_b"))
-        .withColumn("a", F.expr(f"explode(sequence(0, {_PIECES - 2}))"))
-        .withColumn("b", F.expr(f"explode(sequence(a + 1, {_PIECES - 1}))"))
-        .selectExpr(*group, text, f"xxhash64(unedited_length, a, b, {head}, {middle}, {tail}) AS signature")
+        .withColumn("growth_a", each(-shift, shift))
+        .withColumn("growth_b", each(-shift, shift))
+        .withColumn("a", each(0, _PIECES - 2))
+        .withColumn("b", each(a + 1, _PIECES - 1))
+        .select(*group, text, F.xxhash64(unedited_length, a, b, head, middle, tail).alias("signature"))
     )

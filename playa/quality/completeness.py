@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playa.functions.dates import DAYS_PER_WEEK, is_tuesday
@@ -89,19 +89,20 @@ def measure_profile(fetches: DataFrame) -> DataFrame:
     All measures are aggregated side by side in one pass; only the small result is turned into rows.
     """
 
-    def profile(code: str) -> str:
-        value = f"nanvl(double({code}), NULL)"
-        return f"""struct(
-            '{code}' AS measure,
-            count(*) - count({code}) AS null_count,
-            count({code}) - count({value}) AS nan_count,
-            count({value}) AS value_count,
-            min({value}) AS min_value,
-            max({value}) AS max_value)"""
+    def profile(code: str) -> Column:
+        value = F.nanvl(F.col(code).cast("double"), F.lit(None))
+        return F.struct(
+            F.lit(code).alias("measure"),
+            (F.count("*") - F.count(code)).alias("null_count"),
+            (F.count(code) - F.count(value)).alias("nan_count"),
+            F.count(value).alias("value_count"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+        )
 
     return (
         fetches.groupBy("county_name", F.year("obs_time").alias("year"))
-        .agg(F.expr(f"array({', '.join(map(profile, MEASURE_NAMES))}) AS profiles"))
+        .agg(F.array(*map(profile, MEASURE_NAMES)).alias("profiles"))
         .select("county_name", "year", F.inline("profiles"))
     )
 
