@@ -1,34 +1,39 @@
-"""Strict readers of feed text. Each gives null for what it cannot read, also in ANSI mode."""
+"""Strict readers of feed text. Each gives null for what it cannot read, also in ANSI mode.
+
+Spark's casts accept more than the feeds may send, such as ``2026-4``, ``1e2`` or a trailing line break, so a
+pattern decides what is readable and the cast only converts it. Outer spaces are ignored.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from playa.functions import ColumnOrName
 
-_LEADING_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d(?=[T ]|\z)"
-_WHOLE_PART = r"\A[+-]?\d++(?=(?:\.\d++)?\z)"
-_DECIMAL = r"\A[+-]?\d++(?:\.\d++)?\z"
+_DATE = r"\A *+(?!0000)\d{4}-\d\d-\d\d(?:[T ]|\z)"
+_DECIMAL = r"\A *+[+-]?\d++(?:\.\d++)? *+\z"
 
 
 def parse_date(text: ColumnOrName) -> Column:
     """A real ``yyyy-MM-dd`` date. A time or offset after it is ignored, so it cannot shift the day."""
-    return _match(text, _LEADING_DATE).try_cast("date")
+    day = F.substring(F.ltrim(text), 1, len("yyyy-MM-dd"))
+    return F.when(_matches(text, _DATE), day.try_cast("date"))
 
 
 def parse_truncated_int(text: ColumnOrName) -> Column:
     """A decimal number cut toward zero, if that fits 32 bits."""
-    return _match(text, _WHOLE_PART).try_cast("int")
+    whole_part = F.substring_index(text, ".", 1)
+    return F.when(_matches(text, _DECIMAL), whole_part.try_cast("int"))
 
 
 def parse_decimal(text: ColumnOrName) -> Column:
     """A number like ``+35.41``. Exponents, ``NaN``, decimal commas and units are unreadable."""
-    return _match(text, _DECIMAL).cast("double")
+    return F.when(_matches(text, _DECIMAL), F.trim(text).try_cast("double"))
 
 
 def is_malformed_decimal(text: ColumnOrName) -> Column:
     """True for text that is present but that :func:`parse_decimal` cannot read."""
-    return F.isnotnull(text) & F.isnull(_match(text, _DECIMAL))
+    return F.isnotnull(text) & ~_matches(text, _DECIMAL)
 
 
-def _match(text: ColumnOrName, pattern: str) -> Column:
-    return F.regexp_substr(F.trim(text), F.lit(pattern))
+def _matches(text: ColumnOrName, pattern: str) -> Column:
+    return F.rlike(text, F.lit(pattern))

@@ -3,7 +3,7 @@
 from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
@@ -59,6 +59,15 @@ def numbers_as_doubles(rows: DataFrame, keep: Collection[str] = ()) -> DataFrame
     return rows.selectExpr(*(coerced(name) if name in numeric else quoted(name) for name in rows.columns))
 
 
+def computed_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
+    """Like ``withColumns``, for costly columns that are filtered on afterwards.
+
+    Spark pushes a filter below a projection by copying the expressions into it, but not below ``inline``.
+    """
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select(*(quoted(name) for name in rows.columns if name not in columns), F.inline(F.array(values)))
+
+
 def stack_by_name(frames: Sequence[DataFrame]) -> DataFrame:
     """All rows of ``frames``, aligned by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

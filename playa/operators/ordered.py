@@ -72,6 +72,8 @@ def value_periods(rows: DataFrame, key: Sequence[str], time: str, value: str) ->
     across = Window.partitionBy(*key).orderBy("_slice")
     candidates = (
         rows.withColumn("_slice", F.unix_date(F.to_date(time)) * 24 + F.hour(time))
+        # Otherwise the join below adds this filter to only one of its sides, which then share no shuffle.
+        .where(" AND ".join(f"{name} IS NOT NULL" for name in in_slice))
         .withColumn("_before", F.lag(value).over(within))
         .where(f"NOT _before <=> {value}")
     )

@@ -13,18 +13,27 @@ from playa.functions import ColumnOrName
 
 
 def top_per_group(
-    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], limit: int, rank: str
+    rows: DataFrame, group: Sequence[ColumnOrName], order: Sequence[ColumnOrName], limit: int, rank: str
 ) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1 in the column ``rank``."""
     position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn(rank, position).where(f"{rank} <= {limit}")
+    return rows.withColumn(rank, position).where(F.col(rank) <= limit)
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+def first_per_key(rows: DataFrame, key: Sequence[ColumnOrName], order: Sequence[ColumnOrName]) -> DataFrame:
     """The whole row that sorts first for each key."""
     return top_per_group(rows, key, order, 1, "_position").drop("_position")
 
 
 def newest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """The whole row with the greatest ``version`` columns, compared in turn, for each key."""
-    return first_per_key(rows, key, [F.desc(name) for name in version])
+    return first_per_key(rows, led_by_hash(key), [F.desc(name) for name in version])
+
+
+def led_by_hash(key: Sequence[str]) -> list[ColumnOrName]:
+    """The same groups as ``key``, but about twice as fast to sort into.
+
+    Spark sorts on eight bytes of the first column and compares whole rows only where those tie. On a date
+    they nearly always do; on a hash of the key they hardly ever do.
+    """
+    return [F.xxhash64(*key), *key]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from playa.functions.dates import instant, is_tuesday
 from playa.functions.parsing import parse_date, parse_truncated_int
-from playa.operators.columns import require_columns
+from playa.operators.columns import computed_once, require_columns
 from playa.operators.ranking import newest_per_key
 from playa.schemas import DROUGHT_FIELDS
 from playa.tables.specs import DROUGHT
@@ -25,19 +25,15 @@ _PROVENANCE = ("landed_at", "object_key", "record_no")
 def clean_records(records: DataFrame) -> DataFrame:
     """Type the records in which all six fields are present and readable. Text stays exactly as given."""
     require_columns(records, DROUGHT_FIELDS)
-    typed = _typed_fields()
-    return (
-        records.withColumns({"mapdate": typed["mapdate"], "dsci": typed["dsci"]})
-        .dropna(subset=DROUGHT_FIELDS)
-        .selectExpr(
-            "county",
-            "state",
-            "fips",
-            "dsci",
-            "mapdate AS map_date",
-            "year(mapdate) AS year",
-            *_provenance(records),
-        )
+    typed = computed_once(records, mapdate=parse_date("mapdate"), dsci=parse_truncated_int("dsci"))
+    return typed.dropna(subset=DROUGHT_FIELDS).select(
+        "county",
+        "state",
+        "fips",
+        "dsci",
+        F.col("mapdate").alias("map_date"),
+        F.year("mapdate").alias("year"),
+        *_provenance(records),
     )
 
 
@@ -45,14 +41,11 @@ def rejected_records(records: DataFrame) -> DataFrame:
     """The records that :func:`clean_records` drops, with the first ``bad_field`` and its ``problem``."""
     require_columns(records, DROUGHT_FIELDS)
     faults = [
-        F.when(value.isNull(), F.expr(f"array('{name}', if({name} IS NULL, 'missing', 'unreadable'))"))
+        F.when(value.isNull(), F.struct(F.lit(name).alias("bad_field"), _problem_with(name).alias("problem")))
         for name, value in _typed_fields().items()
     ]
-    return (
-        records.withColumn("fault", F.coalesce(*faults))
-        .where("fault IS NOT NULL")
-        .selectExpr(*DROUGHT_FIELDS, *_provenance(records), "fault[0] AS bad_field", "fault[1] AS problem")
-    )
+    judged = computed_once(records, fault=F.coalesce(*faults))
+    return judged.where("fault IS NOT NULL").select(*DROUGHT_FIELDS, *_provenance(records), "fault.*")
 
 
 def current_index(clean: DataFrame) -> DataFrame:
@@ -80,5 +73,9 @@ def _typed_fields() -> dict[str, Column]:
     return {"mapdate": parse_date("mapdate"), "dsci": parse_truncated_int("dsci"), **as_given}
 
 
+def _problem_with(field: str) -> Column:
+    return F.when(F.isnull(field), "missing").otherwise("unreadable")
+
+
 def _provenance(records: DataFrame) -> list[str]:
     return [name for name in _PROVENANCE if name in records.columns]

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playa.functions.dates import DAYS_PER_WEEK
-from playa.operators.ranking import first_per_key
+from playa.operators.ranking import first_per_key, led_by_hash
 from playa.operators.series import as_of_join
 from playa.plans.drought import regular_weeks
 from playa.tables.specs import GOLD_MEASURES
@@ -27,9 +27,8 @@ SELECT d.county, d.map_date, d.dsci,
        w.weekly_percipitation * d.copies AS weekly_percipitation,
        w.weekly_avg_temperature, w.weekly_avg_winspeed, w.weekly_avg_pressure
 FROM (SELECT map_date, county, dsci, count(*) AS copies FROM {drought} GROUP BY map_date, county, dsci) d
-JOIN (SELECT date_add(map_date, {offset_days}) AS index_date, county_name, {figures}
-      FROM {weather} GROUP BY 1, 2) w
-  ON w.index_date = d.map_date AND w.county_name = d.county
+JOIN (SELECT map_date, county_name, {figures} FROM {weather} GROUP BY map_date, county_name) w
+  ON w.map_date = d.map_date AND w.county_name = d.county
 """
 
 
@@ -38,10 +37,9 @@ def gold_figures() -> list[Column]:
     return [F.expr(figure) for figure in _GOLD_FIGURES]
 
 
-def gold_statement(drought: str, weather: str, offset_weeks: int = 0) -> str:
+def gold_statement(drought: str, weather: str) -> str:
     """The SQL of gold over two silver tables; see :func:`weekly_gold`."""
-    offset_days, figures = DAYS_PER_WEEK * offset_weeks, ", ".join(_GOLD_FIGURES)
-    return _GOLD_SQL.format(drought=drought, weather=weather, offset_days=offset_days, figures=figures)
+    return _GOLD_SQL.format(drought=drought, weather=weather, figures=", ".join(_GOLD_FIGURES))
 
 
 def weekly_gold(drought: DataFrame, weather: DataFrame, offset_weeks: int = 0) -> DataFrame:
@@ -51,8 +49,9 @@ def weekly_gold(drought: DataFrame, weather: DataFrame, offset_weeks: int = 0) -
     doubles the rain. The pairs are never formed: each side is aggregated first, and the sum is scaled by
     the number of copies.
     """
-    statement = gold_statement("{drought}", "{weather}", offset_weeks)
-    return drought.sparkSession.sql(statement, drought=drought, weather=weather)
+    if offset_weeks:
+        weather = weather.withColumn("map_date", F.date_add("map_date", DAYS_PER_WEEK * offset_weeks))
+    return drought.sparkSession.sql(gold_statement("{drought}", "{weather}"), drought=drought, weather=weather)
 
 
 def week_panel(drought: DataFrame, weather: DataFrame) -> DataFrame:
@@ -71,7 +70,7 @@ def week_panel(drought: DataFrame, weather: DataFrame) -> DataFrame:
 
 def days_with_index(weather: DataFrame, drought: DataFrame) -> DataFrame:
     """Each county day with the latest index dated on or before it, however old."""
-    index = first_per_key(drought, ["map_date", "county"], ["fips"]).selectExpr(
+    index = first_per_key(drought, led_by_hash(["map_date", "county"]), ["fips"]).selectExpr(
         "county AS county_name", "map_date AS date", "map_date AS index_date", "dsci"
     )
     days = weather.select("county_name", "date", "precipitation", "temperature_average")

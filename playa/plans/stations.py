@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playa.functions.geo import is_valid_point
 from playa.functions.units import TO_IMPERIAL
 from playa.operators.proximity import nearest
-from playa.operators.ranking import first_per_key, newest_per_key
+from playa.operators.ranking import first_per_key, led_by_hash, newest_per_key
 from playa.plans.counties import county_points
 from playa.plans.weather import daily_readings, with_week_and_year
 from playa.tables.specs import WEATHER
@@ -38,7 +38,7 @@ def imperial_days(station_days: DataFrame) -> DataFrame:
 
 def best_station_days(ranked: DataFrame, days: DataFrame) -> DataFrame:
     """Silver weather rows: for each county and date, the whole row of the nearest station that has one."""
-    best = first_per_key(ranked.join(days, "station_id"), WEATHER.key, ["station_rank"])
+    best = first_per_key(ranked.join(days, "station_id"), led_by_hash(WEATHER.key), ["station_rank"])
     return with_week_and_year(best.drop("station_rank", "distance_km"))
 
 

@@ -12,6 +12,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every Column makes building a plan four times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With isolation, every streaming query gets a class loader and Python workers of its own.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # One run generates more classes than the default of 100, and would compile them again for each batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -1,6 +1,6 @@
 """Alerts when a county enters and leaves severe drought."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from playa.plans.drought import SEVERE_DSCI, clean_records, dsci_in_range
+from playa.schemas import INT, STRING, TIMESTAMP, struct_of
 from playa.scratch import cached
 from playa.streaming.runner import drain
 from playa.tables import Lakehouse
@@ -17,7 +18,7 @@ from playa.tables.specs import DROUGHT_ALERTS
 CALM_BELOW_DSCI = 200
 
 _STATE = "latest_day int, severe boolean"
-_ALERTS = "fips string, day int, dsci int, landed_at timestamp_ntz, alert string"
+_ALERTS = struct_of(fips=STRING, day=INT, dsci=INT, landed_at=TIMESTAMP, alert=STRING)
 
 
 def raise_alerts(lake: Lakehouse, records: DataFrame) -> None:
@@ -47,33 +48,32 @@ def raise_alerts(lake: Lakehouse, records: DataFrame) -> None:
     drain(lake, "drought_alerts", alerts, store)
 
 
-def _first_landings(chunks: Iterable[pd.DataFrame]) -> pd.DataFrame:
-    """The first delivery of each county week, in order of arrival."""
-
-    def firsts(weeks: pd.DataFrame) -> pd.DataFrame:
-        in_order = weeks.sort_values(["landed_at", "day", "dsci"], ascending=[True, True, False])
-        return in_order.drop_duplicates(["fips", "day"])
-
-    reduced = [firsts(chunk) for chunk in chunks]
-    return firsts(pd.concat(reduced, ignore_index=True)) if reduced else pd.DataFrame()
-
-
 def _drop_revisions(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Thin each input split before the shuffle, so that a much resent county is no hot group."""
-    if len(weeks := _first_landings(chunks)):
-        yield weeks
+    """Thin each chunk before the shuffle, so that a much resent county week is no hot group."""
+    for chunk in chunks:
+        yield chunk.sort_values(["landed_at", "dsci"], ascending=[True, False]).drop_duplicates(["fips", "day"])
 
 
-def _follow_county(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _follow_county(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     latest_day, severe = state.getOption or (None, False)
-    weeks, alerts = _first_landings(chunks), {}
-    for label, day, dsci in zip(weeks.index, weeks["day"].tolist(), weeks["dsci"].tolist(), strict=True):
+    alerts = []
+    for landed_at, day, dsci in _first_landings(chunks):
         if latest_day is not None and day <= latest_day:
             continue
         latest_day, was_severe = day, severe
         severe = dsci >= (CALM_BELOW_DSCI if was_severe else SEVERE_DSCI)
         if severe != was_severe:
-            alerts[label] = "enter" if severe else "leave"
+            alerts.append((*key, day, dsci, landed_at, "enter" if severe else "leave"))
     state.update((latest_day, severe))
     if alerts:
-        yield weeks.loc[list(alerts)].assign(alert=list(alerts.values()))
+        yield pd.DataFrame(alerts, columns=_ALERTS.names)
+
+
+def _first_landings(chunks: Iterator[pd.DataFrame]) -> list[tuple[pd.Timestamp, int, int]]:
+    """One county's first delivery of each week, in order of arrival. The calendar bounds their number."""
+    firsts = {}
+    for chunk in chunks:
+        for landed_at, day, dsci in zip(chunk["landed_at"], chunk["day"], chunk["dsci"], strict=True):
+            delivery = (landed_at, -dsci)
+            firsts[day] = min(delivery, firsts.get(day, delivery))
+    return sorted((landed_at, day, -negated_dsci) for day, (landed_at, negated_dsci) in firsts.items())

@@ -5,6 +5,7 @@ of that folder, on which the caller runs the job.
 """
 
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -45,9 +46,10 @@ def replay_objects(objects: DataFrame, extension: Extension, batches: int) -> It
 
 def _write_files(files: DataFrame, folder: str) -> None:
     """Write each ``payload`` from the executors. A retried task writes the same files again."""
+    arrow_uri = quote(folder.replace("s3a://", "s3://"), safe=":/@")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = FileSystem.from_uri(folder)
+        store, path = FileSystem.from_uri(arrow_uri)
         for batch in batches:
             for name, payload in zip(batch["file_name"], batch["payload"], strict=True):
                 with store.open_output_stream(f"{path}/{name}") as file:

@@ -1,11 +1,14 @@
 """Running a stream until it has caught up."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from playa.tables import Lakehouse
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def drain(
     lake: Lakehouse,
@@ -15,14 +18,28 @@ def drain(
     output_mode: str = "append",
 ) -> None:
     """Pass each available batch and its number to ``store``, resuming from the progress kept for ``job``."""
-    query = (
+    writer = (
         stream.writeStream.foreachBatch(store)
         .outputMode(output_mode)
         .option("checkpointLocation", lake.folder_of(f"progress/{job}"))
         .trigger(availableNow=True)
-        .start()
     )
+    with _one_listing_task_per_core(stream.sparkSession):
+        query = writer.start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+
+@contextmanager
+def _one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
+    """By default Spark starts a task for each file of a batch just to look up its size."""
+    if spark.conf.get(_LISTING_TASKS, None):
+        yield
+        return
+    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
     try:
-        query.awaitTermination()
+        yield
     finally:
-        query.stop()
+        spark.conf.unset(_LISTING_TASKS)

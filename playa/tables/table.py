@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from playa import folders
 from playa.operators.columns import conform, quoted
-from playa.operators.ranking import newest_per_key
+from playa.operators.ranking import first_per_key, newest_per_key
 
 COMPLETE_MARKER = "_COMPLETE"
 
@@ -65,7 +65,7 @@ class Table:
         stored = spark.table(name)
         conform(stored, spec.schema)
         self._stored_schema = stored.schema
-        self._register(self._current_folders())
+        self._update_catalog()
 
     def partitions(self) -> list[Partition]:
         return list(self._current_folders())
@@ -95,7 +95,7 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Add all ``rows``. A batch that does not fit the table's schema is refused before any write."""
         batch = self._laid_out(self._checked(rows))
-        self._register(self._current_folders())
+        self._update_catalog()
         batch.write.insertInto(self.name)
         self.spark.catalog.refreshTable(self.name)
 
@@ -109,16 +109,16 @@ class Table:
         The batch is reduced to one row per key first. After that no key is hot, and stored rows need only
         one shuffle, which both meets them with their rivals and lays them out.
         """
-        key, version = self.spec.key, self.spec.version
         batch = self._checked(rows)
         touched = self.partitions_of(batch)
-        merged = newest_per_key(batch, key, version)
-        if touched:
-            rivals = merged.unionByName(self.read(touched)).repartition(*self._clustering)
-            in_file_order = dict.fromkeys([*self._partitioning, *self.spec.sort_by, *key])
-            self._swap_in(self._sorted(newest_per_key(rivals, list(in_file_order), version)), touched)
-        else:
-            self._swap_in(self._laid_out(merged), touched)
+        incoming = newest_per_key(batch, self.spec.key, self.spec.version)
+        if not touched:
+            self._swap_in(self._laid_out(incoming), touched)
+            return
+        rivals = incoming.unionByName(self.read(touched)).repartition(*self._clustering)
+        key_in_file_order = list(dict.fromkeys([*self._partitioning, *self.spec.sort_by, *self.spec.key]))
+        winners = first_per_key(rivals, key_in_file_order, [F.desc(name) for name in self.spec.version])
+        self._swap_in(self._sorted(winners), touched)
 
     def replace(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
         """Replace the whole table, or the given partitions, by ``rows``."""
@@ -185,17 +185,26 @@ class Table:
             emptied = generation if value is None else f"{generation}/{self.spec.partition_by}={value}"
             folders.make_folder(self.spark, emptied)
         folders.touch(self.spark, f"{generation}/{COMPLETE_MARKER}")
-        self._register(self._current_folders())
+        self._update_catalog()
+
+    def _update_catalog(self) -> None:
+        """Point the catalog, and with it every view and SQL reader, at the current folders.
+
+        They are looked up again afterwards, or a reader that opens the table during a swap could undo it.
+        """
+        while (current := self._current_folders()) != self._registered:
+            self._register(current)
 
     def _register(self, current: dict[Partition, str]) -> None:
-        """Point the catalog, and with it every view and SQL reader, at the current folders."""
-        moved = {value: folder for value, folder in current.items() if self._registered.get(value) != folder}
-        clauses = {v: "" if v is None else f"PARTITION ({self.spec.partition_by} = {v})" for v in moved}
-        if added := [value for value in moved if value is not None and value not in self._registered]:
-            additions = " ".join(f"{clauses[value]} LOCATION ?" for value in added)
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {additions}", [moved[v] for v in added])
-        for value, folder in moved.items():
-            self.spark.sql(f"ALTER TABLE {self.name} {clauses[value]} SET LOCATION ?", [folder])
+        def clause(value: Partition) -> str:
+            return "" if value is None else f"PARTITION ({self.spec.partition_by} = {value})"
+
+        if new := [value for value in current if value is not None and value not in self._registered]:
+            additions = " ".join(f"{clause(value)} LOCATION ?" for value in new)
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {additions}", [current[value] for value in new])
+        for value, folder in current.items():
+            if self._registered.get(value) != folder:
+                self.spark.sql(f"ALTER TABLE {self.name} {clause(value)} SET LOCATION ?", [folder])
         self._registered = current
 
     def _current_folders(self) -> dict[Partition, str]:
