@@ -1,9 +1,10 @@
 """Each county's weather over time. All functions take keyed silver weather."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playa.functions.dates import water_year
+from playa.functions.plausibility import is_plausible
 from playa.operators.series import calendar_frame, run_id
 
 DRY_DAY_INCHES = 0.04
@@ -15,12 +16,22 @@ def long_dry_spells(weather: DataFrame, fewest_days: int = 14, dry_below: float
         weather.where(F.col("precipitation") < dry_below)
         .withColumn("spell", run_id("county_name", "date", 1))
         .groupBy("county_name", "spell")
-        .agg(
-            F.min("date").alias("start_date"),
-            F.max("date").alias("end_date"),
-            F.count("*").cast("int").alias("day_count"),
-            F.max("temperature_max").alias("hottest"),
-        )
+        .agg(*_spell_figures())
+        .where(F.col("day_count") >= fewest_days)
+        .drop("spell")
+    )
+
+
+def hot_spells(weather: DataFrame, fewest_days: int = 3, quantile: float = 0.95) -> DataFrame:
+    """Runs of consecutive days whose highest temperature exceeds that ``quantile`` of the county's own."""
+    threshold = F.percentile("temperature_max", quantile).over(Window.partitionBy("county_name"))
+    return (
+        weather.where(is_plausible("temperature_max"))
+        .withColumn("threshold", threshold)
+        .where("temperature_max > threshold")
+        .withColumn("spell", run_id("county_name", "date", 1))
+        .groupBy("county_name", "spell")
+        .agg(*_spell_figures(), F.max("threshold").alias("threshold"))
         .where(F.col("day_count") >= fewest_days)
         .drop("spell")
     )
@@ -91,3 +102,12 @@ def monthly_anomalies(weather: DataFrame, fewest_values: int = 20) -> DataFrame:
     return months.withColumns(
         {"normal_value": F.try_divide(total, years), "normal_years": years.cast("int")}
     ).withColumn("anomaly", F.expr("round(mean_value - normal_value, 9)"))
+
+
+def _spell_figures() -> list[Column]:
+    return [
+        F.min("date").alias("start_date"),
+        F.max("date").alias("end_date"),
+        F.count("*").cast("int").alias("day_count"),
+        F.max("temperature_max").alias("hottest"),
+    ]

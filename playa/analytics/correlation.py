@@ -7,11 +7,11 @@ from playa.functions.dates import DAYS_PER_WEEK
 from playa.functions.statistics import FEWEST_CORRELATION_PAIRS, correlation_from, pearson
 from playa.operators.ordered import median_of_positions, value_positions
 from playa.operators.series import calendar_frame
+from playa.plans.drought import dsci_band
 from playa.plans.gold import WEEKLY_FIGURES
 from playa.scratch import materialize
 
 MAX_LAG_WEEKS = 12
-BAND_WIDTH = 100
 
 
 def county_correlations(panel: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def weather_by_band(panel: DataFrame) -> DataFrame:
     group = ["month_no", "dsci_band"]
     rain_values = (
         panel.where(F.col("day_count") == DAYS_PER_WEEK)
-        .withColumns({"month_no": F.month("map_date"), "dsci_band": F.expr(f"int(dsci div {BAND_WIDTH})")})
+        .withColumns({"month_no": F.month("map_date"), "dsci_band": dsci_band()})
         .groupBy(*group, "precipitation")
         .agg(
             F.count("*").alias("weeks"),

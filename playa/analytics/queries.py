@@ -1,84 +1,100 @@
-"""The analyses, run over a folder of raw feeds."""
+"""The analyses, over a folder of raw feeds or a stored lakehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playa.analytics import climate, correlation, neighbours, severity, sketches
-from playa.plans.dataset import Dataset
+from playa.analytics import climate, correlation, neighbours, severity, sketches, water
+from playa.plans.dataset import Source, open_dataset
 
 
-def drought_weather_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def drought_weather_correlation(spark: SparkSession, source: Source) -> DataFrame:
     """Each county's correlation of the index with weekly rain, temperature, wind and pressure."""
-    return correlation.county_correlations(Dataset(spark, data_dir).panel)
+    return correlation.county_correlations(open_dataset(spark, source).panel)
 
 
-def lagged_precipitation_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def lagged_precipitation_correlation(spark: SparkSession, source: Source) -> DataFrame:
     """How many weeks rain takes to show in each county's index."""
-    return correlation.lagged_rain_correlations(Dataset(spark, data_dir).panel)
+    return correlation.lagged_rain_correlations(open_dataset(spark, source).panel)
 
 
-def drought_weather_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def drought_weather_rank_correlation(spark: SparkSession, source: Source) -> DataFrame:
     """The overall rank correlation of the index with each weekly figure."""
-    return correlation.rank_correlations(Dataset(spark, data_dir).panel)
+    return correlation.rank_correlations(open_dataset(spark, source).panel)
 
 
-def weather_by_drought_band(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_by_drought_band(spark: SparkSession, source: Source) -> DataFrame:
     """Typical weekly weather at each level of drought, month by month."""
-    return correlation.weather_by_band(Dataset(spark, data_dir).panel)
+    return correlation.weather_by_band(open_dataset(spark, source).panel)
 
 
-def state_area_weighted_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_area_weighted_index(spark: SparkSession, source: Source) -> DataFrame:
     """One weekly index per state, weighted by the land area of its counties."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, source)
     return severity.state_index(data.drought, data.counties)
 
 
-def fastest_worsening_counties(spark: SparkSession, data_dir: str) -> DataFrame:
+def fastest_worsening_counties(spark: SparkSession, source: Source) -> DataFrame:
     """Each week's ten steepest four-week rises of the index."""
-    return severity.fastest_worsening(Dataset(spark, data_dir).drought)
+    return severity.fastest_worsening(open_dataset(spark, source).drought)
 
 
-def drought_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def drought_episodes(spark: SparkSession, source: Source) -> DataFrame:
     """Each county's episodes of severe drought, with length, peak and rain."""
-    return severity.episodes(Dataset(spark, data_dir).panel)
+    return severity.episodes(open_dataset(spark, source).panel)
 
 
-def dry_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def drought_band_transitions(spark: SparkSession, source: Source, weeks: int = 4) -> DataFrame:
+    """How likely each level of drought is to ease, last or deepen within four weeks, per state."""
+    return severity.band_transitions(open_dataset(spark, source).drought, weeks)
+
+
+def weekly_water_balance(spark: SparkSession, source: Source) -> DataFrame:
+    """Each county week's rain against what could have evaporated, and the running total of the water year."""
+    data = open_dataset(spark, source)
+    return water.weekly_balance(data.weather, data.counties)
+
+
+def heat_waves(spark: SparkSession, source: Source) -> DataFrame:
+    """Each county's runs of three days or more that are among its hottest five percent."""
+    return climate.hot_spells(open_dataset(spark, source).weather)
+
+
+def dry_spells(spark: SparkSession, source: Source) -> DataFrame:
     """Each county's runs of two weeks or more without meaningful rain."""
-    return climate.long_dry_spells(Dataset(spark, data_dir).weather)
+    return climate.long_dry_spells(open_dataset(spark, source).weather)
 
 
-def rolling_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_precipitation(spark: SparkSession, source: Source) -> DataFrame:
     """Each county's rain over the last 30 and 90 days and since 1 October."""
-    return climate.trailing_rain(Dataset(spark, data_dir).weather)
+    return climate.trailing_rain(open_dataset(spark, source).weather)
 
 
-def weather_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_gap_fill(spark: SparkSession, source: Source) -> DataFrame:
     """Each county's daily temperature without holes in the calendar; gaps up to a week are interpolated."""
-    return climate.continuous_temperature(Dataset(spark, data_dir).weather)
+    return climate.continuous_temperature(open_dataset(spark, source).weather)
 
 
-def monthly_climate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_climate_anomalies(spark: SparkSession, source: Source) -> DataFrame:
     """How much warmer or wetter each county's month was than in its other years."""
-    return climate.monthly_anomalies(Dataset(spark, data_dir).weather)
+    return climate.monthly_anomalies(open_dataset(spark, source).weather)
 
 
-def approx_weather_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_weather_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """The estimated monthly spread of rain, temperature, wind and pressure across all counties."""
-    return sketches.monthly_quantiles(Dataset(spark, data_dir).weather)
+    return sketches.monthly_quantiles(open_dataset(spark, source).weather)
 
 
-def approx_reporting_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_reporting_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """The estimated number of counties and county days that the weather feed covers."""
-    return sketches.reporting_coverage(Dataset(spark, data_dir).appended_weather)
+    return sketches.reporting_coverage(open_dataset(spark, source).appended_weather)
 
 
-def drought_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+def drought_regions(spark: SparkSession, source: Source) -> DataFrame:
     """Each week's connected regions of counties in severe drought."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, source)
     return neighbours.severe_regions(data.drought, data.counties)
 
 
-def weekly_temperature_infill(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_temperature_infill(spark: SparkSession, source: Source) -> DataFrame:
     """Weekly temperatures for all counties, estimated from their neighbours where they have none."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, source)
     return neighbours.infill_temperature(data.weather, data.counties)

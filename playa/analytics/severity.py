@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playa.functions.dates import DAYS_PER_WEEK
 from playa.operators.ranking import top_per_group
 from playa.operators.series import run_id, value_at
-from playa.plans.drought import SEVERE_DSCI, dsci_in_range, regular_weeks
+from playa.plans.drought import SEVERE_DSCI, dsci_band, dsci_in_range, regular_weeks
 
 
 def state_index(drought: DataFrame, counties: DataFrame) -> DataFrame:
@@ -55,3 +55,17 @@ def episodes(panel: DataFrame, threshold: int = SEVERE_DSCI) -> DataFrame:
         )
         .drop("episode")
     )
+
+
+def band_transitions(drought: DataFrame, weeks: int = 4) -> DataFrame:
+    """Per state, how often a county at one level of drought stood at each level exactly ``weeks`` later."""
+    same_start = Window.partitionBy("state", "from_band")
+    return (
+        regular_weeks(drought)
+        .withColumn("from_band", dsci_band())
+        .withColumn("to_band", value_at("from_band", "fips", "map_date", DAYS_PER_WEEK * weeks))
+        .where("to_band IS NOT NULL")
+        .groupBy("state", "from_band", "to_band")
+        .agg(F.count("*").alias("county_weeks"))
+        .withColumn("share", F.col("county_weeks") / F.sum("county_weeks").over(same_start))
+    )

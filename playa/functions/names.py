@@ -1,4 +1,4 @@
-"""Folding of county names, so that spellings of one name become equal or nearly so."""
+"""Folding of county names and codes, so that the spellings of one become equal or nearly so."""
 
 import pandas as pd
 from pyspark.sql import Column
@@ -9,6 +9,7 @@ from playa.schemas import STRING
 
 # The words with which a full county name ends.
 COUNTY_SUFFIXES = ("county", "parish", "borough", "region")
+COUNTY_CODE_DIGITS = 5
 
 
 @F.pandas_udf(STRING)
@@ -22,3 +23,8 @@ def fold_name(name: ColumnOrName) -> Column:
     plain = F.lower(F.regexp_replace(_decompose(name), r"\p{M}", ""))
     spaced = F.trim(F.regexp_replace(plain, r"[ \t\r\n]+", " "))
     return F.regexp_replace(spaced, rf" (?:{'|'.join(COUNTY_SUFFIXES)})\z", "")
+
+
+def padded_code(code: ColumnOrName) -> Column:
+    """A county code with the leading zeros that it lost by passing through a number. Longer ones stay."""
+    return F.lpad(code, F.greatest(F.length(code), F.lit(COUNTY_CODE_DIGITS)), "0")

@@ -1,4 +1,4 @@
-"""Conversions from the stations' metric units to the imperial units of silver. None rounds."""
+"""Conversions between the stations' metric units and the imperial units of silver. None rounds."""
 
 from collections.abc import Callable
 
@@ -12,6 +12,10 @@ def celsius_to_fahrenheit(degrees: Column) -> Column:
     return degrees * 9 / 5 + 32
 
 
+def fahrenheit_to_celsius(degrees: Column) -> Column:
+    return (degrees - 32) * 5 / 9
+
+
 def millimetres_to_inches(depth: Column) -> Column:
     return depth / MILLIMETRES_PER_INCH
 

@@ -3,9 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playa.sources.landing import OBJECT_ORDER, listed_objects
 from playa.tables import Table
 
 
 def land_objects(bronze: Table, objects: DataFrame) -> None:
     """Append the objects whose key is new, broken ones included. A landed object is never changed."""
-    bronze.append_new(objects.withColumn("ingest_date", F.to_date("last_modified")))
+    bronze.append(new_objects(objects, bronze).withColumn("ingest_date", F.to_date("last_modified")))
+
+
+def new_objects(objects: DataFrame, ledger: Table) -> DataFrame:
+    """The objects that ``ledger``, any table keyed by ``object_key``, does not list yet."""
+    if not ledger.partitions():
+        return objects
+    return listed_objects(objects, ledger.unseen(objects.select(*OBJECT_ORDER)))

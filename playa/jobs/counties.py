@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playa.concurrency import run_together
+from playa.jobs.bronze import new_objects
 from playa.jobs.findings import report
 from playa.plans.counties import (
     archive_records,
@@ -58,7 +59,7 @@ def apply_archives(lake: Lakehouse, archives: DataFrame) -> int:
 def _check_new_archives(lake: Lakehouse, archives: DataFrame) -> DataFrame:
     """Unpack the archives that no earlier run has unpacked, and return all checked archives."""
     table = lake.table(COUNTY_ARCHIVES)
-    table.append(check_archives(table.unseen(archives)))
+    table.append(check_archives(new_objects(archives, table)))
     return table.read()
 
 

@@ -13,7 +13,7 @@ from playa.operators.columns import stack_labelled
 from playa.plans.drought import clean_records, index_as_of, rejected_records
 from playa.scratch import cached
 from playa.sources.drought_json import scan_drought_objects
-from playa.sources.landing import newest_objects, require_objects
+from playa.sources.landing import listed_objects, newest_objects, require_objects
 from playa.tables import Lakehouse
 from playa.tables.specs import CORRUPT_OBJECTS, DROUGHT, DROUGHT_APPENDED, DROUGHT_REJECTS
 
@@ -54,7 +54,7 @@ def read_as_of(lake: Lakehouse, moment: datetime) -> DataFrame:
 def load_newest_objects(lake: Lakehouse, bronze: DataFrame) -> ScanReport:
     """The weekly load: append the newest object of each folder. No older one stands in for a bad one."""
     require_objects(bronze, "drought")
-    return append_objects(lake, newest_objects(bronze))
+    return append_objects(lake, listed_objects(bronze, newest_objects(bronze.drop("payload"))))
 
 
 def append_objects(lake: Lakehouse, objects: DataFrame) -> ScanReport:

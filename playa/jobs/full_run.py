@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from playa.config import Config
 from playa.jobs import counties, drought, gold, weather
-from playa.jobs.bronze import land_objects
+from playa.jobs.bronze import land_objects, new_objects
 from playa.tables import Lakehouse
 from playa.tables.specs import BRONZE_COUNTIES, BRONZE_DROUGHT, COUNTY_RECORDS, MERGED_OBJECTS
 
@@ -49,7 +49,7 @@ def _land_drought(lake: Lakehouse, config: Config) -> None:
 def _load_drought(lake: Lakehouse, config: Config) -> None:
     """Parse only the objects that no earlier run has merged, and note them once they are."""
     merged = lake.table(MERGED_OBJECTS)
-    objects = merged.unseen(lake.table(BRONZE_DROUGHT).read())
+    objects = new_objects(lake.table(BRONZE_DROUGHT).read(), merged)
     drought.merge_objects(lake, objects)
     merged.append(objects.select("object_key"))
 

@@ -15,7 +15,7 @@ from playa.jobs.overlapping import SharedSilver
 from playa.operators.batches import arrival_batches, split_at
 from playa.operators.columns import stack_by_name, stack_labelled
 from playa.plans.dataset import Dataset
-from playa.plans.runs import runs_of
+from playa.plans.runs import successful_runs_of
 from playa.quality.storage import compare_layouts, table_extent
 from playa.schemas import DROUGHT_FIELDS
 from playa.scratch import materialize, new_folder
@@ -142,7 +142,7 @@ def weather_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver weather as all successful daily runs together fill it from the stations."""
     data, lake = Dataset(spark, data_dir), Lakehouse.scratch(spark)
     counties.load_attributes(lake, data["county_attributes"])
-    runs = runs_of(data["load_runs"], "weather").where("outcome = 'success'")
+    runs = successful_runs_of(data["load_runs"], "weather")
     weather.load_run_windows(lake, runs, data["stations"], data["station_days"])
     return lake.table(specs.WEATHER).read().select(*_STATION_DAY_COLUMNS)
 

@@ -1,4 +1,4 @@
-"""The models, fitted on a folder of raw feeds."""
+"""The models, fitted on a folder of raw feeds or a stored lakehouse."""
 
 from datetime import date
 
@@ -7,26 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 from playa.models.climate_types import climate_types, county_climates
 from playa.models.outlook import forecast_index, worsening_risk
 from playa.models.regression import weather_response
-from playa.plans.dataset import Dataset
+from playa.plans.dataset import Source, open_dataset
 
 TEST_FROM = date(2025, 10, 1)
 
 
-def dsci_weather_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def dsci_weather_regression(spark: SparkSession, source: Source) -> DataFrame:
     """Per state, how much an inch of rain or a degree of warmth moves next week's index."""
-    return weather_response(Dataset(spark, data_dir).panel)
+    return weather_response(open_dataset(spark, source).panel)
 
 
-def dsci_forecast(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:
+def dsci_forecast(spark: SparkSession, source: Source, test_from: date = TEST_FROM) -> DataFrame:
     """Two-week forecasts of each county's index for the weeks that the model has not seen."""
-    return forecast_index(Dataset(spark, data_dir).panel, test_from)
+    return forecast_index(open_dataset(spark, source).panel, test_from)
 
 
-def drought_worsening_classifier(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:
+def drought_worsening_classifier(spark: SparkSession, source: Source, test_from: date = TEST_FROM) -> DataFrame:
     """Each county's risk of a 50-point rise within four weeks, for the weeks that the model has not seen."""
-    return worsening_risk(Dataset(spark, data_dir).panel, test_from)
+    return worsening_risk(open_dataset(spark, source).panel, test_from)
 
 
-def county_climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def county_climate_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Each well-observed county's climate and its type, one of four."""
-    return climate_types(county_climates(Dataset(spark, data_dir).weather))
+    return climate_types(county_climates(open_dataset(spark, source).weather))

@@ -1,14 +1,20 @@
-"""A folder of raw feeds, seen as silver without storing anything."""
+"""What a report reads: the raw feeds and the silver tables, either stored or derived on the fly."""
 
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playa.plans.counties import current_counties
+from playa.config import Config
+from playa.operators.columns import conform
+from playa.plans.counties import county_points, current_counties
 from playa.plans.drought import clean_records, current_index
 from playa.plans.gold import week_panel
 from playa.plans.weather import current_days, fetched_days, named_days
 from playa.sources.raw import read_raw
+from playa.tables import TableSpec, specs
+
+# A folder of raw feeds, or the configuration of a stored lakehouse.
+Source = str | Config
 
 
 class Dataset:
@@ -20,7 +26,7 @@ class Dataset:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._feeds:
-            self._feeds[name] = read_raw(self.spark, self.data_dir, name)
+            self._feeds[name] = self._read_feed(name)
         return self._feeds[name]
 
     @cached_property
@@ -35,9 +41,14 @@ class Dataset:
     def drought(self) -> DataFrame:
         return current_index(self.appended_drought)
 
+    @cached_property
+    def weather_versions(self) -> DataFrame:
+        """Rows among which are those of ``weather``, for a reader that needs few and picks them itself."""
+        return named_days(self["county_weather"])
+
     @cached_property
     def weather(self) -> DataFrame:
-        return current_days(named_days(self["county_weather"]))
+        return current_days(self.weather_versions)
 
     @cached_property
     def counties(self) -> DataFrame:
@@ -46,3 +57,55 @@ class Dataset:
     @cached_property
     def panel(self) -> DataFrame:
         return week_panel(self.drought, self.weather)
+
+    def _read_feed(self, name: str) -> DataFrame:
+        return read_raw(self.spark, self.data_dir, name)
+
+
+class StoredDataset(Dataset):
+    """The silver tables of a lakehouse, which spare each report the cleaning and the de-duplication.
+
+    A lakehouse need not keep append-only tables; the keyed ones then stand in for them.
+    """
+
+    def __init__(self, spark: SparkSession, config: Config):
+        super().__init__(spark, config.location)
+        self.config, self.lake = config, config.open_lakehouse(spark)
+
+    @cached_property
+    def appended_drought(self) -> DataFrame:
+        return self._read(specs.DROUGHT_APPENDED) if self.lake.holds(specs.DROUGHT_APPENDED) else self.drought
+
+    @cached_property
+    def appended_weather(self) -> DataFrame:
+        return self._read(specs.WEATHER_APPENDED) if self.lake.holds(specs.WEATHER_APPENDED) else self.weather
+
+    @cached_property
+    def drought(self) -> DataFrame:
+        return self._read(specs.DROUGHT)
+
+    @cached_property
+    def weather_versions(self) -> DataFrame:
+        return self.weather
+
+    @cached_property
+    def weather(self) -> DataFrame:
+        return self._read(specs.WEATHER)
+
+    @cached_property
+    def counties(self) -> DataFrame:
+        """The keyed county table or, without one, just the names and points of the boundary archives."""
+        if self.lake.holds(specs.COUNTIES):
+            return self._read(specs.COUNTIES)
+        points = county_points(self._read(specs.COUNTY_RECORDS))
+        return conform(points, specs.COUNTIES.schema, optional=("state", "geoid", "aland"))
+
+    def _read(self, spec: TableSpec) -> DataFrame:
+        return self.lake.table(spec).read()
+
+    def _read_feed(self, name: str) -> DataFrame:
+        return self.config.feed(self.spark, name)
+
+
+def open_dataset(spark: SparkSession, source: Source) -> Dataset:
+    return StoredDataset(spark, source) if isinstance(source, Config) else Dataset(spark, source)

@@ -17,6 +17,7 @@ from playa.tables.specs import DROUGHT
 
 MAX_DSCI = 500
 SEVERE_DSCI = 300
+BAND_WIDTH = 100
 
 # Where a record came from; carried along as far as the input has it.
 _PROVENANCE = ("landed_at", "object_key", "record_no")
@@ -62,6 +63,11 @@ def dsci_in_range() -> Column:
     return F.col("dsci").between(0, MAX_DSCI)
 
 
+def dsci_band() -> Column:
+    """The level of drought, in whole hundreds of index points: 0 to 5."""
+    return F.floor(F.col("dsci") / BAND_WIDTH).cast("int")
+
+
 def regular_weeks(drought: DataFrame) -> DataFrame:
     """The rows fit for week-by-week analysis: dated on a Tuesday, with an index on its scale."""
     return drought.where(is_tuesday("map_date") & dsci_in_range())

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playa.functions.dates import DAYS_PER_WEEK
+from playa.functions.names import padded_code
 from playa.operators.ranking import first_per_key, led_by_hash
 from playa.operators.series import as_of_join
 from playa.plans.drought import regular_weeks
@@ -54,6 +55,22 @@ def weekly_gold(drought: DataFrame, weather: DataFrame, offset_weeks: int = 0) -
     return drought.sparkSession.sql(gold_statement("{drought}", "{weather}"), drought=drought, weather=weather)
 
 
+def weeks_recovered_by_code(drought: DataFrame, weather: DataFrame, counties: DataFrame) -> DataFrame:
+    """The index rows that gold loses to a spelling, with the weather of the name that their code has.
+
+    A row is lost if its own name has no weather that week. ``matched_name`` is the county table's.
+    """
+    weeks = weather.groupBy("county_name", "map_date").agg(*gold_figures())
+    names = counties.groupBy(padded_code("geoid").alias("code")).agg(F.min("county_name").alias("matched_name"))
+    return (
+        drought.join(names, padded_code("fips") == F.col("code"))
+        .where("county <> matched_name")
+        .join(weeks.selectExpr("county_name AS county", "map_date"), ["county", "map_date"], "left_anti")
+        .join(weeks.withColumnRenamed("county_name", "matched_name"), ["matched_name", "map_date"])
+        .select("fips", "map_date", "county", "matched_name", "dsci", *GOLD_MEASURES)
+    )
+
+
 def week_panel(drought: DataFrame, weather: DataFrame) -> DataFrame:
     """One row per county code and regular week, with or without weather, and its ``day_count``."""
     figures = [F.expr(sql).alias(name) for name, sql in WEEKLY_FIGURES.items()]

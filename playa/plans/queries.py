@@ -1,79 +1,84 @@
-"""Silver and gold results that are computed straight from a folder of raw feeds."""
+"""Views of silver and variants of gold, over a folder of raw feeds or a stored lakehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playa.plans import gold, runs, stations, weather
-from playa.plans.dataset import Dataset
+from playa.plans.dataset import Source, open_dataset
 from playa.schemas import MEASURE_NAMES, STATION_MEASURES
 from playa.tables.specs import WEATHER_COLUMNS
 
 
-def drought_run_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+def drought_run_slices(spark: SparkSession, source: Source) -> DataFrame:
     """What each drought run requested, the file it landed, and how many records that map has."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, source)
     return runs.drought_slices(runs.runs_of(data["load_runs"], "drought"), data.appended_drought)
 
 
-def weather_run_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_run_windows(spark: SparkSession, source: Source) -> DataFrame:
     """Each weather run's look-back window and how much was observed in it."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, source)
     return runs.window_contents(runs.runs_of(data["load_runs"], "weather"), data["county_weather"])
 
 
-def nearest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_stations(spark: SparkSession, source: Source) -> DataFrame:
     """The four nearest stations within 35 km of each county's centre point."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, source)
     return stations.rank_stations(data.counties, data["stations"])
 
 
-def station_days_imperial(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_days_imperial(spark: SparkSession, source: Source) -> DataFrame:
     """The current reading of each station day, in imperial units."""
-    days = stations.imperial_days(Dataset(spark, data_dir)["station_days"])
+    days = stations.imperial_days(open_dataset(spark, source)["station_days"])
     return days.select("station_id", "date", *STATION_MEASURES)
 
 
-def county_weather_interpolated(spark: SparkSession, data_dir: str) -> DataFrame:
+def county_weather_interpolated(spark: SparkSession, source: Source) -> DataFrame:
     """Daily weather at each county's centre point, blended from its nearest stations."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, source)
     ranked = stations.rank_stations(data.counties, data["stations"])
     return stations.blended_days(ranked, stations.imperial_days(data["station_days"]))
 
 
-def weather_union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_union_by_name(spark: SparkSession, source: Source) -> DataFrame:
     """The county feed and the station feed in one frame, each row labelled with its units."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, source)
     stacked = weather.stack_feeds({"imperial": data["county_weather"], "metric": data["station_days"]})
     return stacked.select("obs_time", *MEASURE_NAMES, "county_name", "station_id", "fetched_at", "units")
 
 
-def weather_preview(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+def weather_preview(spark: SparkSession, source: Source, count: int = 5) -> DataFrame:
     """The most recent rows of silver weather, in an order without ties."""
-    days = weather.named_days(Dataset(spark, data_dir)["county_weather"])
-    return weather.latest_days(days, count).select(*WEATHER_COLUMNS)
+    return weather.latest_days(open_dataset(spark, source).weather_versions, count).select(*WEATHER_COLUMNS)
 
 
-def weather_weekly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_weekly_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Weekly extremes, totals and prevailing wind of each county."""
-    return weather.weekly_rollup(Dataset(spark, data_dir).weather)
+    return weather.weekly_rollup(open_dataset(spark, source).weather)
 
 
-def gold_preceding_week(spark: SparkSession, data_dir: str, offset_weeks: int = 1) -> DataFrame:
+def gold_preceding_week(spark: SparkSession, source: Source, offset_weeks: int = 1) -> DataFrame:
     """Each index beside the weather that led up to it, rather than the weather that followed."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, source)
     return gold.weekly_gold(data.drought, data.weather, offset_weeks)
 
 
-def county_week_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_recovered_by_code(spark: SparkSession, source: Source) -> DataFrame:
+    """The weeks that gold loses to a misspelt county name, recovered through the county's code."""
+    data = open_dataset(spark, source)
+    return gold.weeks_recovered_by_code(data.drought, data.weather, data.counties)
+
+
+def county_week_panel(spark: SparkSession, source: Source) -> DataFrame:
     """The base of the analyses: one row per county code and week, also where weather is missing."""
-    return Dataset(spark, data_dir).panel
+    return open_dataset(spark, source).panel
 
 
-def daily_weather_with_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_weather_with_index(spark: SparkSession, source: Source) -> DataFrame:
     """Each county day with the index in force on it and that index's age."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, source)
     return gold.days_with_index(data.weather, data.drought)
 
 
-def dashboard_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Drought and weather by year, state and county, with subtotals."""
-    return gold.drill_down_totals(Dataset(spark, data_dir).panel)
+    return gold.drill_down_totals(open_dataset(spark, source).panel)

@@ -1,10 +1,11 @@
 """What a scheduled run asks its source for. A run's time is always data, never the clock."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playa.functions.dates import days, map_tuesday
 from playa.functions.object_keys import file_name_at
+from playa.plans.weather import observed_between
 
 # The weather feed is complete only after some days, so a run looks from ten to nine days back.
 LOOK_BACK_DAYS = 10
@@ -20,6 +21,10 @@ def runs_of(load_runs: DataFrame, job_name: str) -> DataFrame:
     return load_runs.where(F.col("job_name") == job_name)
 
 
+def successful_runs_of(load_runs: DataFrame, job_name: str) -> DataFrame:
+    return runs_of(load_runs, job_name).where(F.col("outcome") == "success")
+
+
 def drought_slices(runs: DataFrame, clean: DataFrame) -> DataFrame:
     """Each drought run's request for the day before, its file name, and the size of that day's map."""
     requested = F.date_sub(F.to_date("started_at"), 1)
@@ -46,18 +51,18 @@ def covered_by_runs(observations: DataFrame, runs: DataFrame) -> DataFrame:
     """The observations inside the window of at least one run.
 
     A window lasts 24 hours, so it covers the end of one date and the start of the next. All runs thus
-    reduce to two limits per date, and overlapping runs do not multiply rows.
+    reduce to two limits per date, and overlapping runs do not multiply rows. The span of all windows goes
+    to the scan, so that one daily run does not read the whole history.
     """
-    limits = (
-        _window_dates(runs)
-        .groupBy("obs_date")
-        .agg(
-            F.expr("min(window_start) FILTER (WHERE to_date(window_start) = obs_date) AS covered_from"),
-            F.expr("max(window_end) FILTER (WHERE to_date(window_end) = obs_date) AS covered_until"),
-        )
-    )
-    covered = "to_date(obs_time) = obs_date AND (obs_time >= covered_from OR obs_time <= covered_until)"
-    return observations.join(limits, F.expr(covered), "left_semi")
+    start, end = with_windows(runs).agg(F.min("window_start"), F.max("window_end")).first()
+    if start is None:
+        return observations.limit(0)
+    return observed_between(observations, start, end).join(_daily_limits(runs), _is_covered(), "left_semi")
+
+
+def missed_by_runs(observations: DataFrame, runs: DataFrame) -> DataFrame:
+    """The observations that :func:`covered_by_runs` leaves out."""
+    return observations.join(_daily_limits(runs), _is_covered(), "left_anti")
 
 
 def window_contents(runs: DataFrame, observations: DataFrame) -> DataFrame:
@@ -81,6 +86,16 @@ def window_contents(runs: DataFrame, observations: DataFrame) -> DataFrame:
     return per_run.select("run_id", *_WINDOW, *counts).fillna(0, counts)
 
 
+def _daily_limits(runs: DataFrame) -> DataFrame:
+    """For each date, the time until which one window covers it, and that from which another does."""
+    start, end = (F.when(F.to_date(limit) == F.col("obs_date"), F.col(limit)) for limit in _WINDOW)
+    return _window_dates(runs).groupBy("obs_date").agg(F.min(start).alias("since"), F.max(end).alias("until"))
+
+
+def _is_covered() -> Column:
+    return F.expr("to_date(obs_time) = obs_date AND (obs_time <= until OR obs_time >= since)")
+
+
 def _window_dates(runs: DataFrame) -> DataFrame:
     """One row for each of the two dates of each distinct window."""
     dates = F.array(*map(F.to_date, _WINDOW))

@@ -14,7 +14,7 @@ from playa.tables.specs import WEATHER
 STATIONS_PER_COUNTY = 4
 STATION_RADIUS_KM = 35.0
 
-_BLENDED_MEASURES = ("temperature_average", "precipitation", "wind_speed", "pressure")
+BLENDED_MEASURES = ("temperature_average", "precipitation", "wind_speed", "pressure")
 
 
 def rank_stations(
@@ -55,5 +55,5 @@ def blended_days(ranked: DataFrame, days: DataFrame) -> DataFrame:
         ranked.withColumn("weight", F.expr("1 / pow(greatest(distance_km, 1), 2)"))
         .join(days, "station_id")
         .groupBy("county_name", "date")
-        .agg(F.count("*").cast("int").alias("station_count"), *map(blend, _BLENDED_MEASURES))
+        .agg(F.count("*").cast("int").alias("station_count"), *map(blend, BLENDED_MEASURES))
     )

@@ -11,7 +11,7 @@ from playa.operators.columns import stack_by_name, stack_labelled
 from playa.operators.series import gaps
 from playa.plans.counties import accepted_snapshots, current_counties, snapshot_rows
 from playa.plans.drought import clean_records
-from playa.plans.runs import LOOK_BACK_DAYS
+from playa.plans.runs import LOOK_BACK_DAYS, missed_by_runs
 from playa.plans.weather import named_days
 from playa.schemas import MEASURE_NAMES, MEASURES
 from playa.tables.specs import DROUGHT, WEATHER
@@ -83,6 +83,15 @@ def series_gaps(weather: DataFrame, drought: DataFrame) -> DataFrame:
     )
 
 
+def days_missed_by_runs(station_days: DataFrame, runs: DataFrame) -> DataFrame:
+    """The dates with station readings that lie in the window of none of ``runs``, and how many there are."""
+    return (
+        missed_by_runs(station_days, runs)
+        .groupBy(F.to_date("obs_time").alias("date"))
+        .agg(F.count("*").alias("reading_count"), F.count_distinct("station_id").alias("station_count"))
+    )
+
+
 def measure_profile(fetches: DataFrame) -> DataFrame:
     """Nulls, NaNs and the range of values of every raw measure, per county and year.
 

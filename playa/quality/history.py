@@ -7,6 +7,9 @@ from playa.operators.ordered import value_periods
 from playa.operators.ranking import first_per_key
 from playa.plans.counties import SNAPSHOT, accepted_snapshots, snapshot_rows
 
+# Sums of the same values in another order differ by far less than this.
+_SAME_RAIN_INCHES = 1e-9
+
 
 def index_versions(clean: DataFrame) -> DataFrame:
     """Every value that a county's weekly index has had, and when. Resending a value starts no version."""
@@ -22,6 +25,21 @@ def index_versions(clean: DataFrame) -> DataFrame:
     )
 
 
+def repeat_effects(appended_gold: DataFrame, keyed_gold: DataFrame) -> DataFrame:
+    """The rows of append-only gold that keyed gold has ``superseded``, or whose rain repeats have ``distorted``."""
+    key = ["county", "map_date", "dsci"]
+    appended, keyed = F.col("precipitation_as_appended"), F.col("precipitation_keyed")
+    is_same = appended.eqNullSafe(keyed) | (F.abs(appended - keyed) < _SAME_RAIN_INCHES)
+    effect = F.when(F.isnull("is_current"), "superseded").when(is_same, None).otherwise("distorted")
+    current = keyed_gold.selectExpr(*key, "weekly_percipitation AS precipitation_keyed", "true AS is_current")
+    return (
+        appended_gold.selectExpr(*key, "weekly_percipitation AS precipitation_as_appended")
+        .join(current, key, "left")
+        .select(*key, effect.alias("effect"), appended, keyed)
+        .where("effect IS NOT NULL")
+    )
+
+
 def snapshot_changes(attributes: DataFrame) -> DataFrame:
     """The counties added, removed, renamed or moved between each state's consecutive accepted snapshots."""
     in_order = Window.partitionBy("state").orderBy("snapshot_at")

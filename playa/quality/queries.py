@@ -1,76 +1,114 @@
-"""The data-quality checks, run over a folder of raw feeds."""
+"""The data-quality checks, over a folder of raw feeds or a stored lakehouse."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playa.plans.dataset import Dataset
-from playa.quality import completeness, history, names
+from playa.plans.dataset import Source, open_dataset
+from playa.plans.gold import weekly_gold
+from playa.plans.runs import successful_runs_of
+from playa.plans.stations import imperial_days, rank_stations
+from playa.plans.weather import current_days, named_days
+from playa.quality import completeness, history, names, sensors
 
 
-def silver_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_freshness(spark: SparkSession, source: Source) -> DataFrame:
     """The latest weather date and the latest map date in silver."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, source)
     return completeness.freshness(data.appended_weather, data.appended_drought)
 
 
-def weather_daily_counts(spark: SparkSession, data_dir: str, since: date = date(2026, 4, 14)) -> DataFrame:
+def weather_daily_counts(spark: SparkSession, source: Source, since: date = date(2026, 4, 14)) -> DataFrame:
     """Weather rows per recent date, in which a missed or doubled load stands out."""
-    return completeness.daily_counts(Dataset(spark, data_dir).appended_weather, since)
+    return completeness.daily_counts(open_dataset(spark, source).appended_weather, since)
 
 
-def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_row_counts(spark: SparkSession, source: Source) -> DataFrame:
     """How many raw rows of each feed were rejected, superseded and kept."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, source)
     feeds = data["drought_records"], data["county_weather"], data["county_attributes"]
     return completeness.reconcile_layers(*feeds)
 
 
-def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The keys that append-only silver holds more than once, and in how many versions."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, source)
     return completeness.repeated_keys(data.appended_drought, data.appended_weather)
 
 
-def partial_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+def partial_weeks(spark: SparkSession, source: Source) -> DataFrame:
     """The county weeks whose rain total in gold rests on fewer than seven values."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, source)
     return completeness.incomplete_weeks(data.drought, data.weather)
 
 
-def missing_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_periods(spark: SparkSession, source: Source) -> DataFrame:
     """The date ranges to backfill in the weather and drought series."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, source)
     return completeness.series_gaps(data.weather, data.drought)
 
 
-def weather_measure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_measure_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Missing readings and extremes of each raw measure, which reveal absent or faulty sensors."""
-    return completeness.measure_profile(Dataset(spark, data_dir)["county_weather"])
+    return completeness.measure_profile(open_dataset(spark, source)["county_weather"])
 
 
-def weather_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_arrival_lag(spark: SparkSession, source: Source) -> DataFrame:
     """How long county days take to arrive, and how many come too late for the daily load."""
-    return completeness.arrival_lag(Dataset(spark, data_dir)["county_weather"])
+    return completeness.arrival_lag(open_dataset(spark, source)["county_weather"])
 
 
-def unmatched_counties(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmatched_counties(spark: SparkSession, source: Source) -> DataFrame:
     """The county names that are not in all three silver tables."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, source)
     return names.unmatched_names(data.drought, data.weather, data.counties)
 
 
-def county_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+def county_name_suggestions(spark: SparkSession, source: Source) -> DataFrame:
     """The county probably meant by each unknown name in the drought feed."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, source)
     return names.suggest_names(data.drought, data.counties)
 
 
-def drought_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def drought_revision_history(spark: SparkSession, source: Source) -> DataFrame:
     """Every published version of each weekly index, with the period in which it was current."""
-    return history.index_versions(Dataset(spark, data_dir).appended_drought)
+    return history.index_versions(open_dataset(spark, source).appended_drought)
 
 
-def county_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def county_snapshot_changes(spark: SparkSession, source: Source) -> DataFrame:
     """What each monthly snapshot changed in the county table."""
-    return history.snapshot_changes(Dataset(spark, data_dir)["county_attributes"])
+    return history.snapshot_changes(open_dataset(spark, source)["county_attributes"])
+
+
+def gold_repeat_effects(spark: SparkSession, source: Source) -> DataFrame:
+    """The rows that change when a report moves from append-only gold to keyed gold."""
+    data = open_dataset(spark, source)
+    as_appended = weekly_gold(data.appended_drought, data.appended_weather)
+    return history.repeat_effects(as_appended, weekly_gold(data.drought, data.weather))
+
+
+def weather_missed_days(spark: SparkSession, source: Source) -> DataFrame:
+    """The dates with station readings that no successful daily run covered, and that a backfill would load."""
+    data = open_dataset(spark, source)
+    return completeness.days_missed_by_runs(data["station_days"], successful_runs_of(data["load_runs"], "weather"))
+
+
+def implausible_readings(spark: SparkSession, source: Source) -> DataFrame:
+    """The values in silver weather that no working sensor could have reported."""
+    return sensors.faulty_readings(open_dataset(spark, source).weather)
+
+
+def station_reliability(spark: SparkSession, source: Source) -> DataFrame:
+    """Each station's days and gaps, and the counties that rely on it."""
+    data = open_dataset(spark, source)
+    ranked = rank_stations(data.counties, data["stations"])
+    return sensors.station_records(data["stations"], ranked, imperial_days(data["station_days"]))
+
+
+def station_substitution_error(spark: SparkSession, source: Source) -> DataFrame:
+    """The error to expect when a station at some distance stands in for a county's fetched weather."""
+    data = open_dataset(spark, source)
+    ranked = rank_stations(data.counties, data["stations"])
+    # Stored silver may itself hold station days, which would be compared with themselves.
+    fetched = current_days(named_days(data["county_weather"]))
+    return sensors.substitution_errors(ranked, imperial_days(data["station_days"]), fetched)

@@ -1,19 +1,32 @@
-"""The queries by name: functions of a session and a folder of raw feeds that return a DataFrame."""
+"""The queries by name: the public functions of the packages' ``queries`` modules.
+
+Each takes a session and a folder of raw feeds, and returns a DataFrame. A *report* stores no table, and
+also accepts the configuration of a lakehouse in place of the folder.
+"""
 
 import importlib
 import inspect
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-
-Query = Callable[[SparkSession, str], DataFrame]
+from pyspark.sql import DataFrame
 
-_PACKAGES = ("sources", "jobs", "plans", "quality", "analytics", "models", "streaming")
+Query = Callable[..., DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
-    """Every public function of the packages' ``queries`` modules."""
-    modules = [importlib.import_module(f"playa.{package}.queries") for package in _PACKAGES]
+    return _queries_of("sources", "jobs", "streaming") | reports()
+
+
+def reports() -> dict[str, Query]:
+    return _queries_of("plans", "quality", "analytics", "models")
+
+
+def summary_of(query: Query) -> str:
+    return inspect.getdoc(query).partition("\n")[0]
+
+
+def _queries_of(*packages: str) -> dict[str, Query]:
+    modules = [importlib.import_module(f"playa.{package}.queries") for package in packages]
     return {
         name: function
         for module in modules

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from playa.folders import qualified
+from playa.functions.dates import instant
 from playa.functions.object_keys import file_time, folder_of
 from playa.operators.ordered import with_previous
 from playa.operators.ranking import newest_per_key
@@ -44,7 +45,8 @@ def _objects(reader: DataFrameReader | DataStreamReader, folder: str, extension:
         .options(recursiveFileLookup=True, pathGlobFilter=f"*.{extension}")
         .load(folder)
     )
-    since_epoch = "INTERVAL 1 MICROSECOND * unix_micros(modificationTime)"
+    # A filter on the file's metadata, unlike one on the column modificationTime, keeps Spark from opening it.
+    since_epoch = "INTERVAL 1 MICROSECOND * unix_micros(_metadata.file_modification_time)"
     return files.selectExpr(
         f"substr(path, {len(folder) + 2}) AS object_key",
         f"TIMESTAMP_NTZ '1970-01-01' + {since_epoch} AS last_modified",
@@ -62,6 +64,18 @@ def newest_objects(objects: DataFrame) -> DataFrame:
     return newest_per_key(objects.withColumn("folder", folder_of("object_key")), ["folder"], OBJECT_ORDER)
 
 
+def listed_objects(objects: DataFrame, listing: DataFrame) -> DataFrame:
+    """Those of ``objects`` that a listing of keys and times names.
+
+    A load wants a few recent objects out of many. Choosing them without their payloads, and telling the scan
+    the oldest time among them, leaves all older payloads unread.
+    """
+    (oldest,) = listing.agg(F.min("last_modified")).first()
+    if oldest is None:
+        return objects.limit(0)
+    return objects.where(F.col("last_modified") >= instant(oldest)).join(listing, "object_key", "left_semi")
+
+
 def summarise_folders(objects: DataFrame) -> DataFrame:
     """Each folder's newest object, its number of objects and of empty ones, and its size."""
     size = F.octet_length("payload")

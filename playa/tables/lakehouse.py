@@ -6,7 +6,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playa.folders import qualified
+from playa import folders
 from playa.operators.columns import quoted
 from playa.scratch import new_folder
 from playa.tables.table import Table, TableSpec
@@ -23,7 +23,7 @@ class Lakehouse:
         self, spark: SparkSession, database: str, location: str, table_names: Mapping[str, str] | None = None
     ):
         self.spark, self.database = spark, database
-        self.location = qualified(spark, location)
+        self.location = folders.qualified(spark, location)
         self._table_names = dict(table_names or {})
         self._open_tables: dict[str, Table] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION ?", [self.location])
@@ -47,6 +47,14 @@ class Lakehouse:
             self._open_tables[spec.source] = table
         return self._open_tables[spec.source]
 
+    def stored_sources(self) -> set[str]:
+        """The names of the lakehouse's folders, whether or not the catalog knows their tables."""
+        return {path.rpartition("/")[2] for path in folders.find(self.spark, self.folder_of("*"))}
+
+    def holds(self, spec: TableSpec) -> bool:
+        """Whether the table exists and has rows."""
+        return spec.source in self.stored_sources() and not self.table(spec).read().isEmpty()
+
     def create_view(self, source: str, statement: str, replace: bool = True) -> None:
         """Define a view. Replacing one makes it vanish for an instant, which a reader may notice."""
         command = "CREATE OR REPLACE VIEW" if replace else "CREATE VIEW IF NOT EXISTS"

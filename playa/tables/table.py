@@ -38,7 +38,7 @@ class TableSpec:
         schema: its columns.
         partition_by: a non-null integer column with few values that follows from the key, like the year.
         sort_by: the order of rows in a file. Rows equal in its first column are stored together.
-        key: the columns that identify a row for ``append_new`` and ``merge``.
+        key: the non-null columns that identify a row for ``append_new`` and ``merge``.
         version: of two rows with one key, ``merge`` keeps the one that is greater in these columns.
         optional: columns that a batch may lack.
     """
@@ -87,10 +87,20 @@ class Table:
         return [value for (value,) in rows.select(*self._partitioning).distinct().collect() if value in stored]
 
     def unseen(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` whose key the table lacks."""
-        if not (touched := self.partitions_of(rows)):
+        """Those of ``rows`` whose key the table lacks.
+
+        Only the stored keys in the range of the rows' first key column take part, so that the load of one
+        day does not shuffle those of a whole year.
+        """
+        if not self.partitions():
             return rows
-        return rows.join(self.read(touched).select(*self.spec.key).distinct(), [*self.spec.key], "left_anti")
+        key = list(self.spec.key)
+        spans = rows.groupBy(self._partition_value()).agg(F.min(key[0]), F.max(key[0])).collect()
+        if not spans:
+            return rows
+        touched, lowest, highest = zip(*spans, strict=True)
+        stored = self.read(touched).where(F.col(key[0]).between(min(lowest), max(highest)))
+        return rows.join(stored.select(*key).distinct(), key, "left_anti")
 
     def append(self, rows: DataFrame) -> None:
         """Add all ``rows``. A batch that does not fit the table's schema is refused before any write."""
@@ -133,8 +143,7 @@ class Table:
     def delete_where(self, condition: Column | str) -> int:
         """Delete the rows for which ``condition`` is true, not merely unknown, and return their number."""
         matches = F.expr(condition) if isinstance(condition, str) else condition
-        partition = self.spec.partition_by or F.lit(None)
-        counts = dict(self.read().where(matches).groupBy(partition).count().collect())
+        counts = dict(self.read().where(matches).groupBy(self._partition_value()).count().collect())
         if counts:
             self.replace(self.read(counts).where(~matches.eqNullSafe(True)), counts)
         deleted = sum(counts.values())
@@ -158,6 +167,9 @@ class Table:
             if value in current and generation < self._parse(current[value])[0]
         ]
 
+    def _partition_value(self) -> Column:
+        return F.col(self.spec.partition_by) if self.spec.partition_by else F.lit(None)
+
     def _checked(self, rows: DataFrame) -> DataFrame:
         batch = conform(rows, self._stored_schema, self.spec.optional)
         for name in self._partitioning:

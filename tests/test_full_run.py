@@ -1,19 +1,16 @@
-"""The complete run, from the library and from the command line."""
+"""The complete run, from delivered files to gold."""
 
-import uuid
 from dataclasses import replace
-from datetime import date
 from pathlib import Path
 
 import pytest
 
-from playa import cli
 from playa.config import ALL_STEPS, Config
 from playa.jobs import full_run, gold, queries
 from playa.sql_definitions import load_sql
 from playa.tables import specs
 from tests.awkward_feeds import COUNTIES
-from tests.builders import FEEDS, county_zip, drought_file, fetch, reading, record, write_feeds
+from tests.builders import FEEDS
 from tests.support import assert_same_rows, connect, rows_of
 
 
@@ -81,42 +78,4 @@ def test_a_bad_step_list_is_refused_before_any_work(spark, tmp_path, steps):
 def test_the_example_configuration_is_complete():
     config = Config.from_file(Path(__file__).parents[1] / "config" / "lakehouse.toml")
     assert tuple(config.steps) == ALL_STEPS == tuple(full_run.STEPS)
-    assert config.inputs.keys() == FEEDS.keys() - {"load_runs"}
-
-
-def test_command_line_from_delivered_files_to_sql(spark, tmp_path, capsys):
-    (tmp_path / "landing" / "AA").mkdir(parents=True)
-    (tmp_path / "landing/AA/1.json").write_text(drought_file(record("2026-01-06", 250)))
-    (tmp_path / "landing/AA/1.zip").write_bytes(county_zip(("Ash County", "35", "-117")))
-    write_feeds(
-        tmp_path,
-        stations=[(1, None, 35.1, -117.0, None)],
-        station_days=[reading(1, f"2026-01-0{day}", prcp=25.4) for day in (6, 7, 8)],
-        county_weather=[fetch("2026-04-20")],
-    )
-    database = f"cli_{uuid.uuid4().hex}"
-    (tmp_path / "lakehouse.toml").write_text(f"""
-        database = "{database}"
-        location = "{tmp_path}/lake"
-        table_names.gold_weekly = "report"
-        [inputs]
-        drought_objects = "{tmp_path}/landing"
-        county_archives = "{tmp_path}/landing"
-        stations = "{tmp_path}/stations.parquet"
-        station_days = "{tmp_path}/station_days.parquet"
-    """)
-
-    def playa(*arguments):
-        """Run a command with an empty catalog, as a new process without a metastore would."""
-        for table in spark.catalog.listTables(database) if spark.catalog.databaseExists(database) else []:
-            spark.sql(f"DROP {'VIEW' if table.tableType == 'VIEW' else 'TABLE'} {database}.{table.name}")
-        cli.main(["--config", str(tmp_path / "lakehouse.toml"), *arguments])
-        return capsys.readouterr().out
-
-    playa("run")
-    assert playa("delete", "silver_weather", "--where", "date > '2026-01-06'") == "2\n"
-    playa("weather-daily", "2026-01-16T05:00")
-    statement = "SELECT map_date, dsci, weekly_percipitation FROM report"
-    playa("sql", statement, "--output", str(tmp_path / "result"))
-    assert rows_of(spark.read.parquet(str(tmp_path / "result"))) == [(date(2026, 1, 6), 250, 2.0)]
-    assert "2026-04-20" in playa("query", "silver_freshness", str(tmp_path))
+    assert config.inputs.keys() == FEEDS.keys()

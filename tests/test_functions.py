@@ -6,7 +6,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from playa.functions import dates, geo, names, object_keys, parsing, statistics, units
+from playa.functions import dates, evaporation, geo, names, object_keys, parsing, statistics, units
 from tests.builders import at
 from tests.support import rows_of
 
@@ -69,6 +69,27 @@ def test_unit_conversions(evaluate):
     assert evaluate(units.kmh_to_mph, "double", [100.0]) == {100: pytest.approx(62.1371)}
 
 
+@pytest.mark.parametrize(
+    ("lat", "day", "radiation"),
+    [(-20.0, date(2025, 9, 3), 32.2), (45.72, date(2025, 7, 15), 40.6), (90.0, date(2025, 12, 21), 0)],
+    ids=["published southern example", "published northern example", "polar night"],
+)
+def test_sunlight_at_the_top_of_the_atmosphere(evaluate, lat, day, radiation):
+    found = evaluate(lambda value: evaporation.extraterrestrial_radiation(value, F.lit(day)), "double", [lat])
+    assert found[lat] == pytest.approx(radiation, abs=0.05)
+
+
+def test_evapotranspiration_follows_the_published_example_and_stops_in_deep_frost(frame):
+    days = frame([(14.8, 26.6), (-40.0, -30.0)], "low double, high double")
+    demand = evaporation.hargreaves_millimetres(F.col("low"), F.col("high"), F.lit(40.6))
+    assert rows_of(days.select(F.round(demand, 1))) == [(5.0,), (0.0,)]
+
+
+def test_codes_are_padded_but_never_cut(evaluate):
+    expected = {"1003": "01003", "01003": "01003", "1234567": "1234567", None: None}
+    assert evaluate(names.padded_code, "string", expected) == expected
+
+
 def test_folder_is_the_key_before_its_last_slash(evaluate):
     expected = {"a/b/c.json": "a/b", "c.json": "", "/c.json": "", "a//c": "a/", "a\nb/": "a\nb"}
     assert evaluate(object_keys.folder_of, "string", expected) == expected

@@ -3,6 +3,7 @@
 All payloads, the damaged ones included, are made up for the tests.
 """
 
+import os
 from datetime import date
 
 import pytest
@@ -11,7 +12,7 @@ from playa.jobs import counties, drought, queries, weather
 from playa.jobs.bronze import land_objects
 from playa.operators.columns import SchemaMismatchError
 from playa.schemas import COUNTY_WEATHER, DROUGHT_RECORDS
-from playa.sources.landing import EmptyBronzeError
+from playa.sources.landing import EmptyBronzeError, read_objects
 from playa.sql_definitions import load_sql
 from playa.tables import specs
 from tests.builders import (
@@ -41,6 +42,20 @@ def test_landing_never_changes_a_landed_object(lake, frame):
     assert_same_rows(stored, [("a", date(2026, 1, 2), "first"), ("b", date(2027, 1, 1), "")])
 
 
+def test_landing_does_not_open_older_files_again(spark, lake, setting, tmp_path):
+    bronze = lake.table(specs.BRONZE_DROUGHT)
+    (tmp_path / "old.json").write_text(" " * 1000)
+    os.utime(tmp_path / "old.json", (0, 86_400))
+    land_objects(bronze, read_objects(spark, str(tmp_path), "json"))
+
+    # From here on, Spark fails if it opens the old file.
+    setting("spark.sql.sources.binaryFile.maxLength", "100")
+    (tmp_path / "new.json").write_text("[]")
+    for _ in range(2):
+        land_objects(bronze, read_objects(spark, str(tmp_path), "json"))
+    assert_same_rows(bronze.read().select("object_key"), [("old.json",), ("new.json",)])
+
+
 def test_weekly_load_takes_each_newest_object_once(lake, frame):
     good = record("2026-01-06", 120)
     objects = [

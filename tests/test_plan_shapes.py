@@ -6,7 +6,9 @@ import pytest
 
 from playa.plans.dataset import Dataset
 from playa.plans.gold import weekly_gold
+from playa.plans.runs import covered_by_runs
 from playa.registry import all_queries
+from tests.builders import at
 from tests.support import plan_of
 
 QUERIES = all_queries()
@@ -39,7 +41,13 @@ def test_a_time_range_reaches_the_scan(spark, sample_dir):
     assert "GreaterThanOrEqual(obs_time,2026-04-14" in plan_of(QUERIES["weather_daily_counts"](spark, sample_dir))
 
 
-@pytest.mark.parametrize("name", ["dry_spells", "rolling_precipitation", "weather_gap_fill"])
+def test_one_daily_run_scans_only_its_window(spark, sample_dir, frame):
+    run = frame([(at("2026-04-17 05:00"),)], "started_at timestamp_ntz")
+    plan = plan_of(covered_by_runs(Dataset(spark, sample_dir)["station_days"], run))
+    assert "GreaterThanOrEqual(obs_time,2026-04-07T05:00), LessThanOrEqual(obs_time,2026-04-08T05:00)" in plan
+
+
+@pytest.mark.parametrize("name", ["dry_spells", "heat_waves", "rolling_precipitation", "weather_gap_fill"])
 def test_series_analyses_shuffle_silver_once(spark, sample_dir, name):
     assert operators(QUERIES[name](spark, sample_dir)).count("Exchange") <= 2
 

@@ -13,6 +13,7 @@ from playa import folders
 from playa.operators.columns import SchemaMismatchError
 from playa.schemas import INT, STRING, struct_of
 from playa.tables import Lakehouse, Table, TableSpec
+from playa.tables.export import export_table
 from tests.support import Stop, assert_same_rows, files_of, plan_of, stop
 
 NOTES = TableSpec(
@@ -123,6 +124,19 @@ def test_a_stop_during_the_swap_is_completed_on_opening(table, notes, monkeypatc
     assert_holds(reopened(table), MERGED)
 
 
+def test_opening_a_table_during_a_swap_does_not_undo_it(table, notes, monkeypatch):
+    register = Table._register
+
+    def overtaken_by_a_merge(reader, current):
+        monkeypatch.undo()
+        table.merge(notes(BATCH))
+        register(reader, current)
+
+    monkeypatch.setattr(Table, "_register", overtaken_by_a_merge)
+    reopened(table)
+    assert_holds(table, MERGED)
+
+
 def test_a_failing_replacement_leaves_the_table_readable(table):
     with pytest.raises(PySparkException, match="lost input"):
         table.replace(table.read().withColumn("text", F.raise_error("lost input").cast("string")))
@@ -186,3 +200,9 @@ def test_source_names_resolve_to_configured_names(spark, notes, tmp_path):
     lake.table(NOTES).append(notes(BATCH))
     assert spark.sql("SELECT * FROM renamed.remarks").count() == len(STORED + BATCH)
     assert_holds(lake.table(NOTES), STORED + BATCH)
+
+
+def test_an_export_has_the_rows_and_the_partitions(spark, lake, table):
+    export_table(table, lake.name_of("exported"), "parquet")
+    assert_same_rows(lake.view("exported").select(*NOTES.schema.names), STORED)
+    assert_same_rows(spark.sql(f"SHOW PARTITIONS {lake.name_of('exported')}"), [("year=2024",), ("year=2025",)])
