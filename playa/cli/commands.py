@@ -168,7 +168,7 @@ class Commands:
 
     def _stream(self, name: str) -> DataFrame:
         read, form = _STREAM_READERS[name]
-        return read(self._spark, self._config.path_of(name), form)
+        return read(self._spark, self._config.path_of(name), form, self._config.stream_batch_bytes)
 
     def _restore_catalog(self) -> None:
         """Without a metastore, each process starts with an empty catalog and fills it from the folders."""

@@ -23,6 +23,7 @@ class Config:
     inputs: Mapping[str, str]
     steps: Sequence[str] = ALL_STEPS
     table_names: Mapping[str, str] = field(default_factory=dict)
+    stream_batch_bytes: int | None = None
 
     @classmethod
     def from_file(cls, path: str | Path) -> Self:

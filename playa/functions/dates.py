@@ -9,12 +9,24 @@ from playa.functions import ColumnOrName
 
 DAYS_PER_WEEK = 7
 
+_SECONDS_PER_DAY = 86_400
+
 
 def map_tuesday(day: ColumnOrName) -> Column:
     """The Tuesday on or before ``day``: the date of the drought map in force on that day."""
     return F.next_day(F.date_sub(day, DAYS_PER_WEEK), "Tue")
 
 
+def map_week(timestamp: ColumnOrName) -> Column:
+    """The week of :func:`map_tuesday` as a time window. Windows count from the epoch, which was a Thursday."""
+    return F.window(timestamp, "7 days", startTime="5 days")
+
+
+def utc_midnight(day: ColumnOrName) -> Column:
+    """The start of ``day`` in UTC, as the zoned timestamp that a watermark needs."""
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * _SECONDS_PER_DAY)
+
+
 def is_tuesday(day: ColumnOrName) -> Column:
     return F.weekday(day) == 1
 

@@ -11,7 +11,8 @@ from playa.operators.columns import stack_by_name
 from playa.plans.drought import clean_records
 from playa.plans.gold import gold_statement, weekly_gold
 from playa.plans.weather import named_days
-from playa.tables import Lakehouse
+from playa.scratch import cached
+from playa.tables import Lakehouse, Table
 from playa.tables.specs import DROUGHT, DROUGHT_APPENDED, GOLD, STALE_WEEKS, WEATHER, WEATHER_APPENDED
 
 GOLD_VIEW = "gold_weekly"
@@ -47,15 +48,10 @@ def load_and_refresh(lake: Lakehouse, records: DataFrame, fetches: DataFrame) ->
     The county weeks at stake are noted before silver changes. A revision may respell a county, and
     after the merge nothing else would tell which gold row carries the former name.
     """
-    drought, weather = lake.table(DROUGHT), lake.table(WEATHER)
-    indexes, days = clean_records(records), named_days(fetches)
-    contested = drought.read(drought.partitions_of(indexes)).join(
-        indexes.select(*DROUGHT.key).distinct(), [*DROUGHT.key], "left_semi"
-    )
-    at_stake = [indexes, contested, days.withColumnRenamed("county_name", "county")]
-    weeks = stack_by_name([rows.select("county", "map_date") for rows in at_stake]).distinct()
-    lake.table(STALE_WEEKS).append(_with_year(weeks))
-    run_together(lake.spark, lambda: drought.merge(indexes), lambda: weather.merge(days))
+    drought, weather, days = lake.table(DROUGHT), lake.table(WEATHER), named_days(fetches)
+    with cached(clean_records(records)) as indexes:
+        lake.table(STALE_WEEKS).append(_weeks_at_stake(drought, indexes, days))
+        run_together(lake.spark, lambda: drought.merge(indexes), lambda: weather.merge(days))
     refresh(lake)
 
 
@@ -76,5 +72,13 @@ def refresh(lake: Lakehouse) -> None:
     notes.truncate()
 
 
+def _weeks_at_stake(drought: Table, indexes: DataFrame, days: DataFrame) -> DataFrame:
+    """The county weeks of incoming rows, and of the stored index rows that they may displace."""
+    key = list(DROUGHT.key)
+    contested = drought.read(drought.partitions_of(indexes)).join(indexes.select(*key).distinct(), key, "left_semi")
+    at_stake = [indexes, contested, days.withColumnRenamed("county_name", "county")]
+    return _with_year(stack_by_name([rows.select("county", "map_date") for rows in at_stake]).distinct())
+
+
 def _with_year(weeks: DataFrame) -> DataFrame:
     return weeks.withColumn("year", F.year("map_date"))

@@ -11,6 +11,7 @@ from playa.functions.dates import instant
 from playa.functions.object_keys import file_time, folder_of
 from playa.operators.ordered import with_previous
 from playa.operators.ranking import newest_per_key
+from playa.sources.raw import file_stream
 
 Extension = Literal["json", "zip"]
 
@@ -32,10 +33,9 @@ def read_objects(spark: SparkSession, folder: str, extension: Extension) -> Data
     return _objects(spark.read, qualified(spark, folder), extension)
 
 
-def stream_objects(spark: SparkSession, folder: str, extension: Extension) -> DataFrame:
-    """:func:`read_objects` as a stream, which takes every new file however old its time stamp is."""
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return _objects(reader, qualified(spark, folder), extension)
+def stream_objects(spark: SparkSession, folder: str, extension: Extension, batch_bytes: int | None = None) -> DataFrame:
+    """:func:`read_objects` as a stream."""
+    return _objects(file_stream(spark, batch_bytes), qualified(spark, folder), extension)
 
 
 def _objects(reader: DataFrameReader | DataStreamReader, folder: str, extension: Extension) -> DataFrame:

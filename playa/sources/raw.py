@@ -1,6 +1,7 @@
 """Raw feeds stored as Parquet."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 
@@ -12,6 +13,15 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_raw(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+def stream_raw(spark: SparkSession, folder: str, schema: StructType, batch_bytes: int | None = None) -> DataFrame:
     """The rows of the Parquet files that arrive in ``folder``, as a stream."""
-    return spark.readStream.schema(schema).parquet(folder)
+    return file_stream(spark, batch_bytes).schema(schema).parquet(folder)
+
+
+def file_stream(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
+    """A reader that takes every new file; by default Spark ignores those a week older than the newest.
+
+    With ``batch_bytes``, a backlog is worked off oldest first in batches of about that size.
+    """
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader

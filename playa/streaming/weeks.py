@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playa.concurrency import run_together
-from playa.functions.dates import DAYS_PER_WEEK
+from playa.functions.dates import DAYS_PER_WEEK, map_week, utc_midnight
 from playa.plans.gold import gold_figures
 from playa.plans.weather import current_days, named_days
 from playa.scratch import cached
@@ -15,13 +15,20 @@ from playa.tables.specs import CLOSED_WEEKS, LATE_WEATHER, OPEN_DAYS, RUNNING_WE
 WAIT_DAYS = 14
 
 
-def maintain_running_weeks(lake: Lakehouse, fetches: DataFrame) -> None:
-    """Publish the county weeks that each batch changes. Every fetch counts, however late or repeated."""
+def maintain_running_weeks(lake: Lakehouse, fetches: DataFrame, forget_after_days: int | None = None) -> None:
+    """Publish the county weeks that each batch changes. Every fetch counts, however late or repeated.
+
+    That takes a row of state for every county week. ``forget_after_days`` bounds it by a watermark: a week
+    that ended that long before the latest observed day is forgotten, and later fetches of it are ignored.
+    """
+    days = named_days(fetches).withColumn("midnight", utc_midnight("date"))
+    if forget_after_days is not None:
+        days = days.withWatermark("midnight", f"{forget_after_days} days")
     weeks = (
-        named_days(fetches)
-        .groupBy("county_name", "map_date")
+        days.groupBy("county_name", "map_date", map_week("midnight"))
         .agg(F.count("*").alias("row_count"), *gold_figures())
         .withColumn("year", F.year("map_date"))
+        .drop("window")
     )
 
     def store(updated: DataFrame, _: int) -> None:

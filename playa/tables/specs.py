@@ -110,6 +110,7 @@ DROUGHT_REJECTS = TableSpec(
         record_no=INT,
         fingerprint=STRING,
     ),
+    sort_by=("fingerprint",),
     key=("fingerprint",),
     optional=("object_key", "record_no"),
 )

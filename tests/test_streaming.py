@@ -15,6 +15,7 @@ from playa.schemas import COUNTY_WEATHER, DROUGHT_RECORDS
 from playa.sources.landing import stream_objects
 from playa.sources.raw import stream_raw
 from playa.streaming import alerts, queries, silver, weeks
+from playa.streaming.runner import drain
 from playa.tables import specs
 from tests.awkward_feeds import COUNTIES
 from tests.builders import arrow_table, county_zip, drought_file, fetch, record
@@ -120,6 +121,24 @@ def test_running_weeks_count_a_replayed_batch_once(lake, deliver_rows, with_repl
     assert totals() == [(date(2025, 12, 30), 3, 2.5)]
 
 
+def test_running_weeks_can_forget_old_weeks(lake, deliver_rows):
+    for days in (["2026-01-05", "2026-01-06", "2026-01-26"], ["2026-01-05", "2026-01-12"]):
+        weeks.maintain_running_weeks(lake, deliver_rows(COUNTY_WEATHER, *map(fetch, days)), forget_after_days=14)
+    counts = lake.table(specs.RUNNING_WEEKS).read().select("map_date", "row_count")
+    assert_same_rows(counts, [(date(2025, 12, 30), 1), (date(2026, 1, 6), 2), (date(2026, 1, 20), 1)])
+
+
+def test_a_backlog_of_old_files_is_taken_in_batches(spark, lake, tmp_path):
+    sizes = []
+    for days in ([20_000], [2, 1]):
+        for day in days:
+            pq.write_table(arrow_table([fetch("2026-01-06")] * day, COUNTY_WEATHER), tmp_path / f"{day}.parquet")
+            os.utime(tmp_path / f"{day}.parquet", (0, day * 86_400))
+        fetches = stream_raw(spark, str(tmp_path), COUNTY_WEATHER, batch_bytes=1)
+        drain(lake, "sizes", fetches, lambda batch, _: sizes.append(batch.count()))
+    assert sizes == [20_000, 1, 2]
+
+
 def test_a_week_closes_at_midnight_and_never_changes(lake, deliver_rows, with_replay):
     closed, waiting = lake.table(specs.CLOSED_WEEKS), lake.table(specs.OPEN_DAYS)
     first = [fetch("2026-01-06", "2026-01-15", prcp=8.0), fetch("2026-01-07", "2026-01-16", prcp=2.0)]
