@@ -39,7 +39,7 @@ def county_bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the boundary archives and list them, marking downloads that brought nothing new."""
     data, bronze = Dataset(spark, data_dir), Lakehouse.scratch(spark).table(specs.BRONZE_COUNTIES)
     land_objects(bronze, data["county_archives"])
-    return flag_repeats(materialize(describe_objects(bronze.read(), "zip"))).drop("last_modified")
+    return flag_repeats(describe_objects(bronze.read(), "zip")).drop("last_modified")
 
 
 def drought_history_load(spark: SparkSession, data_dir: str) -> DataFrame:

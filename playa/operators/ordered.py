@@ -1,7 +1,7 @@
 """Exact order-dependent results for groups too large to sort in one task.
 
-Each group is cut into consecutive slices. A window runs within every slice; a second window, over
-one summary row per slice, carries the results across the cuts.
+Each group is cut into consecutive slices of about equal size. A window runs within every slice; a second
+window, over one summary row per slice, carries the results across the cuts. Group columns are never null.
 """
 
 from collections.abc import Sequence
@@ -12,15 +12,9 @@ from pyspark.sql import functions as F
 from playa.scratch import materialize
 
 
-def with_previous(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], slice_of: Column, value: str, name: str
-) -> DataFrame:
-    """Add as ``name`` the non-null ``value`` of the group's preceding row, like ``lag``.
-
-    ``slice_of`` must not decrease along ``order``: the day of a timestamp, for example.
-    """
-    sliced = rows.withColumn("_slice", slice_of)
-    in_slice = [*group, "_slice"]
+def with_previous(rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add as ``name`` the non-null ``value`` of the group's preceding row, like ``lag``."""
+    sliced, in_slice = _sliced(rows, group, order), [*group, "_slice"]
     carried = (
         sliced.groupBy(*in_slice)
         .agg(F.max_by(value, F.struct(*order)).alias("_last"))
@@ -34,12 +28,8 @@ def value_positions(counts: DataFrame, group: Sequence[str], value: str) -> Data
     """Place each value of a histogram (``group``, ``value``, ``count``) in its group's sorted order.
 
     Adds ``below``, the number of occurrences of smaller values, and ``total``, that of all values.
-    The slices are Spark's range partitions; they come from sampling, so they are written down once.
     """
-    sliced = materialize(
-        counts.repartitionByRange(*group, value).withColumn("_slice", F.spark_partition_id())
-    )
-    in_slice = [*group, "_slice"]
+    sliced, in_slice = _sliced(counts, group, [value]), [*group, "_slice"]
     whole_group = Window.partitionBy(*group)
     offsets = (
         sliced.groupBy(*in_slice)
@@ -71,13 +61,12 @@ def value_periods(rows: DataFrame, key: Sequence[str], time: str, value: str) ->
     within = Window.partitionBy(*in_slice).orderBy(time)
     across = Window.partitionBy(*key).orderBy("_slice")
     candidates = (
-        rows.withColumn("_slice", F.unix_date(F.to_date(time)) * 24 + F.hour(time))
-        # Otherwise the join below adds this filter to only one of its sides, which then share no shuffle.
-        .where(" AND ".join(f"{name} IS NOT NULL" for name in in_slice))
+        _sliced(rows, key, [time])
         .withColumn("_before", F.lag(value).over(within))
-        .where(f"NOT _before <=> {value}")
+        .where(~F.col("_before").eqNullSafe(F.col(value)))
     )
     # A slice's first row starts a period only if it differs from the last value of the slice before.
+    continues = F.col("_carried").eqNullSafe(F.col("_first"))
     slices = (
         candidates.groupBy(*in_slice)
         .agg(
@@ -88,8 +77,8 @@ def value_periods(rows: DataFrame, key: Sequence[str], time: str, value: str) ->
             F.count("_before").alias("_changes"),
         )
         .withColumn("_carried", F.lag("_last").over(across))
-        .withColumn("_starts", F.expr("_changes + if(_carried <=> _first, 0, 1)"))
-        .withColumn("_start_at", F.expr("if(_carried <=> _first, _first_change_at, _first_at)"))
+        .withColumn("_starts", F.col("_changes") + F.when(continues, 0).otherwise(1))
+        .withColumn("_start_at", F.when(continues, F.col("_first_change_at")).otherwise(F.col("_first_at")))
         .select(
             *in_slice,
             "_carried",
@@ -100,7 +89,7 @@ def value_periods(rows: DataFrame, key: Sequence[str], time: str, value: str) ->
     return (
         candidates.join(slices, in_slice)
         .withColumn("previous_value", F.coalesce("_before", "_carried"))
-        .where(f"NOT previous_value <=> {value}")
+        .where(~F.col("previous_value").eqNullSafe(F.col(value)))
         .select(
             *key,
             (F.col("_earlier_starts") + F.row_number().over(within)).cast("int").alias("version_no"),
@@ -110,3 +99,8 @@ def value_periods(rows: DataFrame, key: Sequence[str], time: str, value: str) ->
             F.coalesce(F.lead(time).over(within), "_next_start_at").alias("valid_to"),
         )
     )
+
+
+def _sliced(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Number Spark's range partitions as ``_slice``. They come from sampling, so they are written down once."""
+    return materialize(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))

@@ -11,6 +11,7 @@ from playa.functions.dates import instant
 from playa.functions.object_keys import file_time, folder_of
 from playa.operators.ordered import with_previous
 from playa.operators.ranking import newest_per_key
+from playa.scratch import materialize
 from playa.sources.raw import file_stream
 
 Extension = Literal["json", "zip"]
@@ -104,7 +105,6 @@ def describe_objects(bronze: DataFrame, extension: Extension) -> DataFrame:
 
 def flag_repeats(inventory: DataFrame) -> DataFrame:
     """Add ``same_as_previous``: whether an object has the bytes of the one before it in its folder."""
-    compared = with_previous(
-        inventory, ["folder"], OBJECT_ORDER, F.to_date("last_modified"), "sha256", "previous_sha256"
-    )
+    # Written down first, or the sampling of slices would read and hash every payload a second time.
+    compared = with_previous(materialize(inventory), ["folder"], OBJECT_ORDER, "sha256", "previous_sha256")
     return compared.selectExpr(*inventory.columns, "sha256 <=> previous_sha256 AS same_as_previous")

@@ -8,7 +8,6 @@ from collections import defaultdict
 from datetime import timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from playa.operators.batches import arrival_batches
 from playa.operators.columns import numbers_as_doubles, stack_labelled
@@ -160,16 +159,20 @@ def test_edit_distance_join_equals_brute_force(frame):
     assert_same_rows(found, [(1, a, b, edits) for a, b in similar if (edits := edit_distance(a, b)) <= 2])
 
 
-def test_previous_value_crosses_slices(frame):
+@pytest.fixture
+def many_slices(setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    setting("spark.sql.shuffle.partitions", "40")
+
+
+def test_previous_value_crosses_slices(frame, many_slices):
     rows = [(group, time, time * time) for group in "ab" for time in (1, 2, 3, 15, 40, 41)]
-    found = with_previous(
-        frame(rows, "g string, time int, v int"), ["g"], ["time"], F.expr("time div 10"), "v", "previous"
-    )
+    found = with_previous(frame(rows, "g string, time int, v int"), ["g"], ["time"], "v", "previous")
     previous = dict(zip((1, 2, 3, 15, 40, 41), (None, 1, 4, 9, 225, 1600), strict=True))
     assert_same_rows(found, [(*row, previous[row[1]]) for row in rows])
 
 
-def test_periods_cross_slices(frame):
+def test_periods_cross_slices(frame, many_slices):
     chance = random.Random(8)
     times = [at("2026-01-01") + timedelta(minutes=minute) for minute in sorted(chance.sample(range(3000), 150))]
     rows = [("key", time, chance.choice([1, 1, 1, 2])) for time in times]
@@ -183,8 +186,7 @@ def test_periods_cross_slices(frame):
     assert_same_rows(value_periods(timeline, ["k"], "time", "v"), expected)
 
 
-def test_median_is_exact_across_slices(frame, setting):
-    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def test_median_is_exact_across_slices(frame, many_slices):
     chance = random.Random(9)
     samples = {size: [float(chance.randrange(size)) for _ in range(size)] for size in (1, 2, 3, 4, 200, 201)}
     rows = frame([(size, value) for size in samples for value in samples[size]], "size int, v double")

@@ -1,5 +1,7 @@
 """Reports give the same rows from a loaded lakehouse as from the raw feeds."""
 
+from dataclasses import replace
+
 import pytest
 
 from playa.concurrency import run_together
@@ -32,8 +34,7 @@ def config(spark, awkward_dir):
     "name", ["county_week_panel", "drought_revision_history", "duplicate_keys", "unmatched_counties", "weather_preview"]
 )
 def test_a_report_reads_only_stored_tables(spark, config, awkward_dir, name):
-    result = reports()[name](spark, config)
-    assert all(config.location.removeprefix("file:") in file for file in result.inputFiles())
+    result = reports()[name](spark, replace(config, inputs={}))
     assert_matches_sql(result.dtypes, result.toArrow(), connect(awkward_dir), load_sql(name))
 
 
