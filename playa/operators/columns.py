@@ -27,11 +27,8 @@ def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
             raise SchemaMismatchError(name, "is missing")
 
 
-def conform(rows: DataFrame, schema: StructType, optional: Collection[str] = ()) -> DataFrame:
-    """Arrange ``rows`` as ``schema``, matching columns by name; absent ``optional`` ones become null.
-
-    Nothing is cast or dropped: any other difference raises :class:`SchemaMismatchError`.
-    """
+def require_schema(rows: DataFrame, schema: StructType, optional: Collection[str] = ()) -> None:
+    """Check that ``rows`` has the columns and types of ``schema``, in any order, and no others."""
     expected = {field.name: field.dataType.simpleString() for field in schema}
     for name, kind in rows.dtypes:
         if name not in expected:
@@ -41,12 +38,16 @@ def conform(rows: DataFrame, schema: StructType, optional: Collection[str] = ())
         if rows.columns.count(name) > 1:
             raise SchemaMismatchError(name, "is given twice")
     require_columns(rows, (name for name in expected if name not in optional))
-    return rows.selectExpr(
-        *(
-            quoted(name) if name in rows.columns else f"CAST(NULL AS {kind}) AS {quoted(name)}"
-            for name, kind in expected.items()
-        )
-    )
+
+
+def conform(rows: DataFrame, schema: StructType, optional: Collection[str] = ()) -> DataFrame:
+    """Arrange ``rows`` as ``schema``, matching columns by name; absent ``optional`` ones become null.
+
+    Nothing is cast or dropped: any other difference raises :class:`SchemaMismatchError`.
+    """
+    require_schema(rows, schema, optional)
+    absent = {field.name: F.lit(None).cast(field.dataType) for field in schema if field.name not in rows.columns}
+    return rows.withColumns(absent).selectExpr(*map(quoted, schema.names))
 
 
 def numbers_as_doubles(rows: DataFrame, keep: Collection[str] = ()) -> DataFrame:

@@ -16,7 +16,8 @@ from playa.operators.columns import conform
 from playa.operators.ranking import newest_per_key
 from playa.schemas import STRING
 from playa.tables.lakehouse import Lakehouse
-from playa.tables.table import COMPLETE_MARKER, TableSpec, create_table
+from playa.tables.partitions import COMPLETE_MARKER
+from playa.tables.table import TableSpec, create_table
 
 _MERGED_MARKER = "_MERGED"
 

@@ -1,15 +1,13 @@
 """Appends, keyed merges and deletes on an external Parquet table in Spark's catalog.
 
-An append is a plain ``insertInto``. Everything else follows the usual partition swap: the affected
-partitions are written to a new folder ``generation=<n>``, the folder is marked complete, and ``ALTER
-TABLE ... SET LOCATION`` points the catalog at it. Stored files are never changed or removed, so a job
-may stop anywhere without losing a row, and a running reader keeps the files that it started with.
+An append is a plain ``insertInto``. Everything else rewrites the affected partitions and swaps them in; see
+:mod:`playa.tables.partitions`.
 
-A table takes one writer at a time; loads that may overlap go through :mod:`playa.tables.inbox`.
+A table takes one writer at a time, and a writer that notices another one fails. Loads that are meant to
+overlap go through :mod:`playa.tables.inbox`.
 """
 
 import logging
-import re
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -17,14 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playa import folders
-from playa.operators.columns import conform, quoted
+from playa.folders import qualified
+from playa.operators.columns import conform, quoted, require_schema
 from playa.operators.ranking import first_per_key, newest_per_key
-
-COMPLETE_MARKER = "_COMPLETE"
-
-# The value of a partition column; None stands for the whole of an unpartitioned table.
-Partition = int | None
+from playa.tables.partitions import Partition, PartitionFolders
 
 logger = logging.getLogger(__name__)
 
@@ -57,22 +51,24 @@ class Table:
 
     def __init__(self, spark: SparkSession, spec: TableSpec, name: str, location: str):
         self.spark, self.spec, self.name = spark, spec, name
-        self.location = folders.qualified(spark, location)
+        self.location = qualified(spark, location)
+        self._folders = PartitionFolders(spark, name, self.location, spec.partition_by)
         self._partitioning = [spec.partition_by] if spec.partition_by else []
         self._clustering = [*self._partitioning, *spec.sort_by[:1]]
-        self._registered: dict[Partition, str] = {}
-        create_table(spark, name, spec.schema, self._partitioning, f"{self.location}/generation=0")
+
+        create_table(spark, name, spec.schema, self._partitioning, self._folders.first_generation)
         stored = spark.table(name)
-        conform(stored, spec.schema)
+        require_schema(stored, spec.schema)
+        # The catalog puts the partition column last, and an insert goes by position.
         self._stored_schema = stored.schema
-        self._update_catalog()
+        self._folders.update_catalog()
 
     def partitions(self) -> list[Partition]:
-        return list(self._current_folders())
+        return list(self._folders.current())
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The table, or some of its partitions, as it stands now. Later writes leave the frame as it is."""
-        current = self._current_folders()
+        current = self._folders.current()
         wanted = [folder for value, folder in current.items() if partitions is None or value in partitions]
         if not wanted:
             return self.spark.table(self.name).select(*self.spec.schema.names).limit(0)
@@ -105,8 +101,9 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Add all ``rows``. A batch that does not fit the table's schema is refused before any write."""
         batch = self._laid_out(self._checked(rows))
-        self._update_catalog()
-        batch.write.insertInto(self.name)
+        with self._folders.appending():
+            batch.write.insertInto(self.name)
+        # The batch of a stream belongs to a session of its own, so this one has not seen the insert.
         self.spark.catalog.refreshTable(self.name)
 
     def append_new(self, rows: DataFrame) -> None:
@@ -152,7 +149,8 @@ class Table:
 
     def truncate(self) -> None:
         """Delete every row and keep the definition. No data is read or written."""
-        self._publish(self._next_generation(), self.partitions())
+        with self._folders.swapping(self.partitions()):
+            logger.info("emptying %s", self.name)
 
     def compact(self, partitions: Collection[Partition] | None = None) -> None:
         """Rewrite the small files that appends leave into few sorted ones of Spark's advisory size."""
@@ -160,12 +158,7 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """The folders that the table no longer reads, which may expire once no older query is running."""
-        current = self._current_folders()
-        return [
-            folder
-            for generation, value, folder in self._all_folders()
-            if value in current and generation < self._parse(current[value])[0]
-        ]
+        return self._folders.superseded()
 
     def _partition_value(self) -> Column:
         return F.col(self.spec.partition_by) if self.spec.partition_by else F.lit(None)
@@ -185,58 +178,8 @@ class Table:
         return rows.sortWithinPartitions(*order) if order else rows
 
     def _swap_in(self, rows: DataFrame, replaced: Collection[Partition]) -> None:
-        generation = self._next_generation()
-        rows.write.partitionBy(*self._partitioning).parquet(generation)
-        self._publish(generation, replaced)
-
-    def _publish(self, generation: str, replaced: Collection[Partition]) -> None:
-        written = {value for _, value, folder in self._all_folders() if folder.startswith(f"{generation}/")}
-        if strays := written.intersection(self.partitions()).difference(replaced):
-            raise ValueError(f"rows fall into partitions of {self.name} that are not replaced: {strays}")
-        for value in set(replaced) - written:
-            emptied = generation if value is None else f"{generation}/{self.spec.partition_by}={value}"
-            folders.make_folder(self.spark, emptied)
-        folders.touch(self.spark, f"{generation}/{COMPLETE_MARKER}")
-        self._update_catalog()
-
-    def _update_catalog(self) -> None:
-        """Point the catalog, and with it every view and SQL reader, at the current folders.
-
-        They are looked up again afterwards, or a reader that opens the table during a swap could undo it.
-        """
-        while (current := self._current_folders()) != self._registered:
-            self._register(current)
-
-    def _register(self, current: dict[Partition, str]) -> None:
-        def clause(value: Partition) -> str:
-            return "" if value is None else f"PARTITION ({self.spec.partition_by} = {value})"
-
-        if new := [value for value in current if value is not None and value not in self._registered]:
-            additions = " ".join(f"{clause(value)} LOCATION ?" for value in new)
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {additions}", [current[value] for value in new])
-        for value, folder in current.items():
-            if self._registered.get(value) != folder:
-                self.spark.sql(f"ALTER TABLE {self.name} {clause(value)} SET LOCATION ?", [folder])
-        self._registered = current
-
-    def _current_folders(self) -> dict[Partition, str]:
-        """Each partition's folder in the latest complete generation that has one."""
-        markers = folders.find(self.spark, f"{self.location}/generation=*/{COMPLETE_MARKER}")
-        complete = {0, *(self._parse(marker)[0] for marker in markers)}
-        return {value: folder for generation, value, folder in self._all_folders() if generation in complete}
-
-    def _all_folders(self) -> list[tuple[int, Partition, str]]:
-        levels = [f"{name}=*" for name in ("generation", *self._partitioning)]
-        found = folders.find(self.spark, "/".join([self.location, *levels]))
-        return sorted((*self._parse(folder), folder) for folder in found)
-
-    def _next_generation(self) -> str:
-        begun = folders.find(self.spark, f"{self.location}/generation=*")
-        return f"{self.location}/generation={max((self._parse(path)[0] for path in begun), default=0) + 1}"
-
-    def _parse(self, path: str) -> tuple[int, Partition]:
-        generation, value = re.match(r"/generation=(\d+)(?:/\w+=(-?\d+))?", path[len(self.location) :]).groups()
-        return int(generation), None if value is None else int(value)
+        with self._folders.swapping(replaced) as folder:
+            rows.write.partitionBy(*self._partitioning).parquet(folder)
 
 
 def create_table(

@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from playa import folders
@@ -14,6 +15,7 @@ from playa.operators.columns import SchemaMismatchError
 from playa.schemas import INT, STRING, struct_of
 from playa.tables import Lakehouse, Table, TableSpec
 from playa.tables.export import export_table
+from playa.tables.partitions import ConcurrentWriteError, PartitionFolders
 from tests.support import Stop, assert_same_rows, files_of, plan_of, stop
 
 NOTES = TableSpec(
@@ -117,26 +119,60 @@ def test_a_stop_before_the_swap_changes_nothing(table, notes, monkeypatch):
 
 
 def test_a_stop_during_the_swap_is_completed_on_opening(table, notes, monkeypatch):
-    monkeypatch.setattr(table, "_register", stop)
-    with pytest.raises(Stop):
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(PartitionFolders, "update_catalog", stop)
         table.merge(notes(BATCH))
     assert table.spark.table(table.name).count() == len(STORED)
     assert_holds(reopened(table), MERGED)
 
 
 def test_opening_a_table_during_a_swap_does_not_undo_it(table, notes, monkeypatch):
-    register = Table._register
+    register = PartitionFolders._register
 
     def overtaken_by_a_merge(reader, current):
         monkeypatch.undo()
         table.merge(notes(BATCH))
         register(reader, current)
 
-    monkeypatch.setattr(Table, "_register", overtaken_by_a_merge)
+    monkeypatch.setattr(PartitionFolders, "_register", overtaken_by_a_merge)
     reopened(table)
     assert_holds(table, MERGED)
 
 
+@pytest.fixture
+def after_next_write(monkeypatch):
+    """Lets another job run at the moment when a writer has written its files."""
+
+    def arrange(method, other_job):
+        write = getattr(DataFrameWriter, method)
+
+        def write_and_be_overtaken(*arguments):
+            monkeypatch.undo()
+            write(*arguments)
+            other_job()
+
+        monkeypatch.setattr(DataFrameWriter, method, write_and_be_overtaken)
+
+    return arrange
+
+
+@pytest.mark.parametrize("write", [Table.append, Table.merge])
+def test_a_compaction_fails_rather_than_lose_rows_written_meanwhile(table, notes, after_next_write, write):
+    meanwhile = [("z", 2025, 1, None)]
+    after_next_write("parquet", lambda: write(reopened(table), notes(meanwhile)))
+    with pytest.raises(ConcurrentWriteError):
+        table.compact()
+    assert_holds(table, STORED + meanwhile)
+
+
+def test_an_append_overtaken_by_a_swap_fails_and_can_be_repeated(table, notes, after_next_write):
+    after_next_write("insertInto", reopened(table).compact)
+    with pytest.raises(ConcurrentWriteError):
+        table.append_new(notes(BATCH))
+    table.append_new(notes(BATCH))
+    assert_holds(table, [*STORED, BATCH[-1]])
+
+
 def test_a_failing_replacement_leaves_the_table_readable(table):
     with pytest.raises(PySparkException, match="lost input"):
         table.replace(table.read().withColumn("text", F.raise_error("lost input").cast("string")))
