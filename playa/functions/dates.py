@@ -10,6 +10,7 @@ from playa.functions import ColumnOrName
 DAYS_PER_WEEK = 7
 
 _SECONDS_PER_DAY = 86_400
+_EPOCH = datetime(1970, 1, 1)
 
 
 def map_tuesday(day: ColumnOrName) -> Column:
@@ -43,6 +44,16 @@ def instant(moment: datetime) -> Column:
     return F.lit(moment.isoformat(" ")).cast("timestamp_ntz")
 
 
+def to_micros(timestamp: str) -> Column:
+    """A zoneless timestamp as microseconds since 1970. ``unix_micros`` would pass through the session's zone."""
+    seconds = (F.col(timestamp) - instant(_EPOCH)).cast("decimal(19, 6)")
+    return (seconds * 1_000_000).cast("bigint")
+
+
+def from_micros(micros: Column) -> Column:
+    return instant(_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * micros
+
+
 def days(count: int) -> Column:
     """An interval of whole days, which keeps the time of day of a timestamp."""
     return F.make_dt_interval(F.lit(count))

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playa.concurrency import run_together
@@ -19,6 +19,7 @@ _TRAITS = {
     "mean_precipitation": "avg(precipitation)",
     "mean_wind": "avg(wind_speed)",
 }
+_LARGEST_SQUARABLE = 1e150
 
 
 def county_climates(weather: DataFrame, fewest_days: int = FEWEST_DAYS) -> DataFrame:
@@ -38,10 +39,7 @@ def climate_types(climates: DataFrame, count: int = 4, starts: int = 4) -> DataF
     K-means can settle in a poor optimum, so it is run from several starts at once and the best is kept.
     """
     climates = materialize(climates)
-    means, spreads = climates.agg(
-        F.array(*map(F.avg, _TRAITS)), F.array(*(F.when(varies(name), F.stddev_pop(name)) for name in _TRAITS))
-    ).first()
-    scores = [(F.col(n) - mean) / spread for n, mean, spread in zip(_TRAITS, means, spreads, strict=True) if spread]
+    scores = _standard_scores(climates)
     if not scores:
         return climates.withColumn("cluster_id", F.lit(0))
     with cached(climates.withColumn("features", array_to_vector(F.array(*scores)))) as points:
@@ -51,3 +49,16 @@ def climate_types(climates: DataFrame, count: int = 4, starts: int = 4) -> DataF
     centres = [tuple(centre) for centre in best.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     return best.transform(points).select(*climates.columns, numbers[F.col("prediction")].alias("cluster_id"))
+
+
+def _standard_scores(climates: DataFrame) -> list[Column]:
+    """Each trait that varies, in standard deviations from its mean. One that is not finite counts as average."""
+    traits = [F.when(F.abs(name) < _LARGEST_SQUARABLE, F.col(name)) for name in _TRAITS]
+    means, spreads = climates.agg(
+        F.array(*map(F.avg, traits)), F.array(*(F.when(varies(trait), F.stddev_pop(trait)) for trait in traits))
+    ).first()
+    return [
+        F.zeroifnull((trait - mean) / spread)
+        for trait, mean, spread in zip(traits, means, spreads, strict=True)
+        if spread
+    ]

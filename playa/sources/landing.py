@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from playa.folders import qualified
-from playa.functions.dates import instant
+from playa.functions.dates import from_micros, instant
 from playa.functions.object_keys import file_time, folder_of
 from playa.operators.ordered import with_previous
 from playa.operators.ranking import newest_per_key
@@ -47,11 +47,11 @@ def _objects(reader: DataFrameReader | DataStreamReader, folder: str, extension:
         .load(folder)
     )
     # A filter on the file's metadata, unlike one on the column modificationTime, keeps Spark from opening it.
-    since_epoch = "INTERVAL 1 MICROSECOND * unix_micros(_metadata.file_modification_time)"
-    return files.selectExpr(
-        f"substr(path, {len(folder) + 2}) AS object_key",
-        f"TIMESTAMP_NTZ '1970-01-01' + {since_epoch} AS last_modified",
-        "string(content) AS payload" if extension == "json" else "content AS payload",
+    modified = from_micros(F.unix_micros("_metadata.file_modification_time"))
+    return files.select(
+        F.substr("path", F.lit(len(f"{folder}/") + 1)).alias("object_key"),
+        modified.alias("last_modified"),
+        F.col("content").cast("string" if extension == "json" else "binary").alias("payload"),
     )
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from playa.functions.dates import from_micros, to_micros
 from playa.plans.drought import SEVERE_DSCI, clean_records, dsci_in_range
-from playa.schemas import INT, STRING, TIMESTAMP, struct_of
+from playa.schemas import BIGINT, INT, STRING, struct_of
 from playa.scratch import cached
 from playa.streaming.runner import drain
 from playa.tables import Lakehouse
@@ -18,7 +19,7 @@ from playa.tables.specs import DROUGHT_ALERTS
 CALM_BELOW_DSCI = 200
 
 _STATE = "latest_day int, severe boolean"
-_ALERTS = struct_of(fips=STRING, day=INT, dsci=INT, landed_at=TIMESTAMP, alert=STRING)
+_ALERTS = struct_of(fips=STRING, day=INT, dsci=INT, landed_at=BIGINT, alert=STRING)
 
 
 def raise_alerts(lake: Lakehouse, records: DataFrame) -> None:
@@ -27,16 +28,17 @@ def raise_alerts(lake: Lakehouse, records: DataFrame) -> None:
     Only a week newer than all that the county has had can raise an alert. Revisions and late weeks are
     ignored, so no alert is ever withdrawn. The state is two values per county.
     """
+    # Times pass through pandas as whole numbers, since its own types end in the year 2262.
     weeks = (
         clean_records(records)
         .where(dsci_in_range())
-        .select("fips", F.unix_date("map_date").alias("day"), "dsci", "landed_at")
+        .select("fips", F.unix_date("map_date").alias("day"), "dsci", to_micros("landed_at").alias("landed_at"))
     )
     alerts = (
         weeks.mapInPandas(_drop_revisions, weeks.schema)
         .groupBy("fips")
         .applyInPandasWithState(_follow_county, _ALERTS, _STATE, "append", GroupStateTimeout.NoTimeout)
-        .withColumn("map_date", F.date_from_unix_date("day"))
+        .withColumns({"map_date": F.date_from_unix_date("day"), "landed_at": from_micros(F.col("landed_at"))})
         .withColumn("year", F.year("map_date"))
         .drop("day")
     )
@@ -69,7 +71,7 @@ def _follow_county(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
         yield pd.DataFrame(alerts, columns=_ALERTS.names)
 
 
-def _first_landings(chunks: Iterator[pd.DataFrame]) -> list[tuple[pd.Timestamp, int, int]]:
+def _first_landings(chunks: Iterator[pd.DataFrame]) -> list[tuple[int, int, int]]:
     """One county's first delivery of each week, in order of arrival. The calendar bounds their number."""
     firsts = {}
     for chunk in chunks:

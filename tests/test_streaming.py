@@ -185,3 +185,11 @@ def test_alert_state_survives_restarts(lake, deliver_rows, with_replay):
     with_replay(lambda: alerts.raise_alerts(lake, records), table, "append_new")
     expected = [("enter", 300, "2026-01-16 00:00:00"), ("leave", 199, "2026-03-08 02:30:00")]
     assert_same_rows(table.read().selectExpr("alert", "dsci", "string(landed_at)"), expected)
+
+
+def test_alerts_keep_the_times_of_any_year(lake, deliver_rows):
+    times = ["0001-01-01 00:00:00", "9999-12-31 23:59:59.999999"]
+    records = record("2026-01-06", 300, times[0]), record("2026-01-13", 0, times[1])
+    alerts.raise_alerts(lake, deliver_rows(DROUGHT_RECORDS, *records))
+    stored = lake.table(specs.DROUGHT_ALERTS).read().selectExpr("alert", "string(landed_at)")
+    assert_same_rows(stored, zip(["enter", "leave"], times, strict=True))
