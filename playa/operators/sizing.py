@@ -1,11 +1,22 @@
-"""Choosing a method by the measured size of a group, so that no task is handed more than it can hold."""
+"""Choosing a method by the measured size of its input, so that no task is handed more than it can hold."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playa.scratch import materialize
 
+BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_few(rows: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark narrow rows of fixed width for broadcast if a count shows that they are few.
+
+    Left to itself, Spark would learn their size only after it has begun to shuffle the other side of the join.
+    """
+    return F.broadcast(rows) if rows.count() <= most_rows else rows
+
 
 def split_by_size(
     rows: DataFrame,

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from playa.functions.dates import days, map_tuesday
 from playa.functions.object_keys import file_name_at
+from playa.operators.sizing import broadcast_if_few
 from playa.plans.weather import observed_between
 
 # The weather feed is complete only after some days, so a run looks from ten to nine days back.
@@ -89,7 +90,8 @@ def window_contents(runs: DataFrame, observations: DataFrame) -> DataFrame:
 def _daily_limits(runs: DataFrame) -> DataFrame:
     """For each date, the time until which one window covers it, and that from which another does."""
     start, end = (F.when(F.to_date(limit) == F.col("obs_date"), F.col(limit)) for limit in _WINDOW)
-    return _window_dates(runs).groupBy("obs_date").agg(F.min(start).alias("since"), F.max(end).alias("until"))
+    dates = _window_dates(runs).groupBy("obs_date")
+    return broadcast_if_few(dates.agg(F.min(start).alias("since"), F.max(end).alias("until")))
 
 
 def _is_covered() -> Column:

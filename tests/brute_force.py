@@ -27,8 +27,9 @@ def groups_of(links: Iterable[tuple[Hashable, Hashable]]) -> set[frozenset]:
     """The connected sets of nodes."""
     group: dict[Hashable, frozenset] = {}
     for a, b in links:
-        joined = group.get(a, frozenset([a])) | group.get(b, frozenset([b]))
-        group |= dict.fromkeys(joined, joined)
+        if b not in group.get(a, ()):
+            joined = group.get(a, frozenset([a])) | group.get(b, frozenset([b]))
+            group |= dict.fromkeys(joined, joined)
     return set(group.values())
 
 

@@ -1,5 +1,7 @@
 """The analyses that have no SQL definition, against brute force or their error bounds."""
 
+import itertools
+import random
 import re
 import unicodedata
 
@@ -9,10 +11,13 @@ import pytest
 from playa.analytics import queries
 from playa.analytics.neighbours import infill_temperature
 from playa.quality.queries import county_name_suggestions
-from tests.brute_force import edit_distance, settle
+from tests.brute_force import distance_km, edit_distance, settle
 from tests.builders import at
 from tests.support import assert_same_rows, defined, rows_of
 
+POINTS = "county_name string, lat double, lon double"
+WEEKS = "county_name string, map_date date, temperature_average double"
+
 
 def fold(name):
     letters = (c for c in unicodedata.normalize("NFD", name) if not unicodedata.category(c).startswith("M"))
@@ -49,14 +54,26 @@ def test_infill_runs_straight_along_a_long_chain(frame):
     week, last = at("2026-01-06").date(), 400
     chain = [(str(place), 0.0, place * 0.4) for place in range(last + 1)]
     ends = [("0", week, 0.0), (str(last), week, float(last))]
-    filled = infill_temperature(
-        frame(ends, "county_name string, map_date date, temperature_average double"),
-        frame(chain, "county_name string, lat double, lon double"),
-    )
+    filled = infill_temperature(frame(ends, WEEKS), frame(chain, POINTS))
     found = dict(rows_of(filled.select("county_name", "temperature")))
     assert found == pytest.approx({name: float(name) for name, _, _ in chain}, abs=0.01)
 
 
+def test_infill_is_exact_in_and_around_a_crowd(frame):
+    """The circles of the scattered counties cut through the crowd, so that its cells are divided."""
+    chance, week = random.Random(2), at("2026-01-06").date()
+    spots = [(35 + chance.uniform(-size, size), -117 + chance.uniform(-size, size)) for size in [0.06] * 500 + [1] * 80]
+    points = {str(number): spot for number, spot in enumerate(spots + spots[:1] * 100)}
+    known = {name: chance.uniform(20, 90) for name in chance.sample(sorted(points)[400:], 12)}
+    links = [(a, b) for a, b in itertools.combinations(points, 2) if distance_km(points[a], points[b]) <= 50]
+    filled = infill_temperature(
+        frame([(name, week, known[name]) for name in known], WEEKS),
+        frame([(name, *points[name]) for name in points], POINTS),
+    )
+    estimates = filled.where("origin = 'estimated'").select("county_name", "temperature")
+    assert_same_rows(estimates, settle(links, known).items())
+
+
 def test_quantiles_are_real_values_of_about_the_right_rank(spark, data_dir):
     weather = defined(data_dir, "weather_silver_upsert")
     weather["month"] = [day.replace(day=1) for day in weather.date]

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from playa.operators.sizing import broadcast_if_few
 from playa.plans.dataset import Dataset
 from playa.plans.gold import weekly_gold
 from playa.plans.runs import covered_by_runs
@@ -58,3 +59,9 @@ def test_series_analyses_shuffle_silver_once(spark, sample_dir, name):
 def test_inexact_matches_are_equi_joins_without_forced_broadcasts(spark, sample_dir, setting, name):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert not re.search("Cartesian|Broadcast|SinglePartition", plan_of(QUERIES[name](spark, sample_dir)))
+
+
+@pytest.mark.parametrize(("most_rows", "join"), [(5, "BroadcastHashJoin"), (4, "SortMergeJoin")])
+def test_only_few_rows_are_broadcast(spark, setting, most_rows, join):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert join in operators(spark.range(100).join(broadcast_if_few(spark.range(5), most_rows), "id"))

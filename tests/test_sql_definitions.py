@@ -50,6 +50,12 @@ def test_matches_definition(results, request, feeds, name):
     assert_matches_sql(*outcome.result(), connection, load_sql(SAME_AS.get(name, name)))
 
 
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - {*NAMES, "counties_monthly_load", "lakehouse_full_run"}))
+def test_the_other_queries_give_no_rows_for_empty_feeds(spark, empty_dir, name):
+    """The two that are left out need a landed archive, and fail without one."""
+    assert QUERIES[name](spark, empty_dir).isEmpty()
+
+
 def test_unknown_definition_is_named():
     with pytest.raises(KeyError, match="rainbows"):
         load_sql("rainbows")
