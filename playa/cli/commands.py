@@ -50,7 +50,8 @@ class Commands:
 
     def run(self) -> None:
         """Run the configured steps, from delivered files to the gold view."""
-        full_run.run(self._spark, replace(self._config, steps=self.options.steps or self._config.steps))
+        config = replace(self._config, steps=self.options.steps or self._config.steps)
+        full_run.run(self._spark, config)
 
     def load_history(self) -> None:
         """Load the county snapshots, the drought history and the fetched weather into keyed silver."""

@@ -39,6 +39,7 @@ def run(spark: SparkSession, config: Config) -> Lakehouse:
             STEPS[step](lake, config)
         except Exception as error:
             raise StepFailedError(step, error) from error
+    logger.info("all %d steps are complete", len(config.steps))
     return lake
 
 

@@ -77,4 +77,5 @@ def substitution_errors(ranked: DataFrame, days: DataFrame, weather: DataFrame)
             F.avg(F.abs("error")).alias("mean_absolute_error"),
             F.sqrt(F.avg(F.pow("error", 2))).alias("root_mean_squared_error"),
         )
+        .orderBy("measure", "from_km")
     )

@@ -33,23 +33,29 @@ def replay_objects(objects: DataFrame, extension: Extension, batches: int) -> It
 
     Not every key is a valid path, and not every store lets a file's time be set. So the files are named
     by a digest of their key, and the stream looks up each one's key and time.
+
+    Spark has no sink for single files, so Arrow writes them. On a store that Arrow cannot reach, the objects
+    are delivered as rows instead, which gives the same stream.
     """
     spark = objects.sparkSession
     folder = qualified(spark, new_folder(spark, "replay"))
+    try:
+        store, path = FileSystem.from_uri(quote(folder, safe=":/@"))
+    except (OSError, ValueError):
+        yield from replay_rows(objects, objects.schema, "last_modified", batches)
+        return
     make_folder(spark, folder)
     named = objects.withColumn("file_name", F.concat(F.sha2("object_key", 256), F.lit(f".{extension}")))
     for batch in arrival_batches(named, "last_modified", batches):
-        _write_files(batch, folder)
+        _write_files(batch, store, path)
         files = stream_objects(spark, folder, extension).selectExpr("object_key AS file_name", "payload")
         yield files.join(named.drop("payload"), "file_name").select(*objects.columns)
 
 
-def _write_files(files: DataFrame, folder: str) -> None:
+def _write_files(files: DataFrame, store: FileSystem, path: str) -> None:
     """Write each ``payload`` from the executors. A retried task writes the same files again."""
-    arrow_uri = quote(folder.replace("s3a://", "s3://"), safe=":/@")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = FileSystem.from_uri(arrow_uri)
         for batch in batches:
             for name, payload in zip(batch["file_name"], batch["payload"], strict=True):
                 with store.open_output_stream(f"{path}/{name}") as file:

@@ -14,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 from playa.schemas import COUNTY_WEATHER, DROUGHT_RECORDS
 from playa.sources.landing import stream_objects
 from playa.sources.raw import stream_raw
-from playa.streaming import alerts, queries, silver, weeks
+from playa.streaming import alerts, queries, replay, silver, weeks
 from playa.streaming.runner import drain
 from playa.tables import specs
 from tests.awkward_feeds import COUNTIES
@@ -91,7 +91,10 @@ def test_only_a_newer_accepted_archive_replaces_its_folder(lake, deliver_file):
     assert files_of(table) == files
 
 
-def test_replayed_archives_end_in_each_newest_accepted_one(spark, awkward_dir):
+@pytest.mark.parametrize("store", ["file", "unknown to Arrow"])
+def test_replayed_archives_end_in_each_newest_accepted_one(spark, awkward_dir, monkeypatch, store):
+    if store != "file":
+        monkeypatch.setattr(replay, "qualified", lambda _, path: f"viewfs://cluster{path}")
     in_force = {"AA": "counties/AA/20260301_030000_data.zip", "BB": "counties/BB/copy.zip"}
     in_force[""] = "20260101_030000_data.zip"
     expected = [
