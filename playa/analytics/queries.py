@@ -32,6 +32,12 @@ def state_area_weighted_index(spark: SparkSession, source: Source) -> DataFrame:
     return severity.state_index(data.drought, data.counties)
 
 
+def state_area_by_band(spark: SparkSession, source: Source) -> DataFrame:
+    """How much of each state's land lies at each level of drought, week by week."""
+    data = open_dataset(spark, source)
+    return severity.area_by_band(data.drought, data.counties)
+
+
 def fastest_worsening_counties(spark: SparkSession, source: Source) -> DataFrame:
     """Each week's ten steepest four-week rises of the index."""
     return severity.fastest_worsening(open_dataset(spark, source).drought)
@@ -39,7 +45,12 @@ def fastest_worsening_counties(spark: SparkSession, source: Source) -> DataFrame
 
 def drought_episodes(spark: SparkSession, source: Source) -> DataFrame:
     """Each county's episodes of severe drought, with length, peak and rain."""
-    return severity.episodes(open_dataset(spark, source).panel)
+    return severity.severe_episodes(open_dataset(spark, source).panel)
+
+
+def drought_duration_curve(spark: SparkSession, source: Source) -> DataFrame:
+    """How long severe droughts last, by the season of their onset, allowing for those that have not ended."""
+    return severity.duration_curve(severity.severe_episodes(open_dataset(spark, source).panel))
 
 
 def drought_band_transitions(spark: SparkSession, source: Source, weeks: int = 4) -> DataFrame:

@@ -6,19 +6,14 @@ from pyspark.sql import functions as F
 from playa.functions.dates import DAYS_PER_WEEK
 from playa.operators.ranking import top_per_group
 from playa.operators.series import run_id, value_at
-from playa.plans.drought import SEVERE_DSCI, dsci_band, dsci_in_range, regular_weeks
+from playa.plans.drought import BAND_WIDTH, MAX_DSCI, SEVERE_DSCI, dsci_band, dsci_in_range, regular_weeks
 
 
 def state_index(drought: DataFrame, counties: DataFrame) -> DataFrame:
     """Each state's weekly index, as the plain mean of its counties and weighted by their land area."""
-    areas = (
-        counties.where("aland > 0")
-        .groupBy(F.col("geoid").alias("fips"))
-        .agg(F.max("aland").cast("double").alias("area"))
-    )
     return (
         drought.where(dsci_in_range())
-        .join(areas, "fips", "left")
+        .join(_land_areas(counties), "fips", "left")
         .groupBy("state", "map_date")
         .agg(
             F.count("*").alias("county_count"),
@@ -29,6 +24,23 @@ def state_index(drought: DataFrame, counties: DataFrame) -> DataFrame:
     )
 
 
+def area_by_band(drought: DataFrame, counties: DataFrame) -> DataFrame:
+    """The share of each state's land at each level of drought, week by week, over the counties with a known area."""
+    bands = [f"share_band_{band}" for band in range(MAX_DSCI // BAND_WIDTH + 1)]
+    areas = (
+        regular_weeks(drought)
+        .join(_land_areas(counties), "fips")
+        .withColumn("band", F.lit(bands)[dsci_band()])
+        .groupBy("state", "map_date")
+        .pivot("band", bands)
+        .sum("area")
+        .fillna(0.0, bands)
+    )
+    land = sum(map(F.col, bands))
+    shares = [(F.col(band) / land).alias(band) for band in bands]
+    return areas.select("state", "map_date", (land / 1e6).alias("land_km2"), *shares)
+
+
 def fastest_worsening(drought: DataFrame, weeks: int = 4, count: int = 10) -> DataFrame:
     """For each week, the ``count`` counties whose index rose most since exactly ``weeks`` before."""
     earlier = value_at("dsci", "fips", "map_date", -DAYS_PER_WEEK * weeks)
@@ -37,7 +49,7 @@ def fastest_worsening(drought: DataFrame, weeks: int = 4, count: int = 10) -> Da
     return ranked.select("map_date", "rise_rank", "fips", "county", "state", "dsci", "dsci_rise")
 
 
-def episodes(panel: DataFrame, threshold: int = SEVERE_DSCI) -> DataFrame:
+def severe_episodes(panel: DataFrame, threshold: int = SEVERE_DSCI) -> DataFrame:
     """Each county's unbroken runs of severe weeks. A missing week ends an episode."""
     return (
         panel.withColumn("last_week", F.max("map_date").over(Window.partitionBy("fips")))
@@ -57,6 +69,25 @@ def episodes(panel: DataFrame, threshold: int = SEVERE_DSCI) -> DataFrame:
     )
 
 
+def duration_curve(episodes: DataFrame) -> DataFrame:
+    """The share of episodes that outlast each length, by the quarter of the year in which they began.
+
+    This is the Kaplan-Meier estimate: an ongoing episode counts for the weeks that it has outlasted, and no
+    further. Treating it as ended, or leaving it out, would make droughts look shorter than they are.
+    """
+    by_length = Window.partitionBy("start_quarter").orderBy("week_count")
+    longer = by_length.rowsBetween(1, Window.unboundedFollowing)
+    going_on = F.col("continued") / (F.col("continued") + F.col("ended"))
+    return (
+        episodes.groupBy(F.quarter("start_date").alias("start_quarter"), "week_count")
+        .agg(F.count_if(~F.col("ongoing")).alias("ended"), F.count("*").alias("episodes"))
+        .withColumn("continued", F.zeroifnull(F.sum("episodes").over(longer)))
+        .where("ended > 0")
+        .withColumn("share_lasting_longer", F.product(going_on).over(by_length))
+        .drop("episodes")
+    )
+
+
 def band_transitions(drought: DataFrame, weeks: int = 4) -> DataFrame:
     """Per state, how often a county at one level of drought stood at each level exactly ``weeks`` later."""
     same_start = Window.partitionBy("state", "from_band")
@@ -69,3 +100,9 @@ def band_transitions(drought: DataFrame, weeks: int = 4) -> DataFrame:
         .agg(F.count("*").alias("county_weeks"))
         .withColumn("share", F.col("county_weeks") / F.sum("county_weeks").over(same_start))
     )
+
+
+def _land_areas(counties: DataFrame) -> DataFrame:
+    """Each county code's ``area`` in square metres."""
+    by_code = counties.where("aland > 0").groupBy(F.col("geoid").alias("fips"))
+    return by_code.agg(F.max("aland").cast("double").alias("area"))

@@ -3,19 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playa.schemas import MAIN_MEASURES
+
 # A rank error of 1 / 1000, and 2 ** 14 registers for a standard error of 0.8 percent.
 QUANTILE_ACCURACY = 1_000
 HLL_REGISTER_BITS = 14
 
 _QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
-_MEASURES = ["precipitation", "temperature_average", "wind_speed", "pressure"]
 
 
 def monthly_quantiles(weather: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """The 5th, 50th and 95th percentile of each month's daily values. Each estimate is a real value."""
     return (
         weather.withColumn("month_start", F.trunc("date", "month"))
-        .unpivot("month_start", _MEASURES, "measure", "value")
+        .unpivot("month_start", list(MAIN_MEASURES), "measure", "value")
         .where("value IS NOT NULL")
         .groupBy("month_start", "measure")
         .agg(

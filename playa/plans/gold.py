@@ -12,6 +12,7 @@ from playa.functions.names import padded_code
 from playa.operators.ranking import first_per_key, led_by_hash
 from playa.operators.series import as_of_join
 from playa.plans.drought import regular_weeks
+from playa.schemas import MAIN_MEASURES
 from playa.tables.specs import GOLD_MEASURES
 
 # The four weekly figures, by their plain names. Gold publishes them as GOLD_MEASURES.
@@ -50,9 +51,12 @@ def weekly_gold(drought: DataFrame, weather: DataFrame, offset_weeks: int = 0) -
     doubles the rain. The pairs are never formed: each side is aggregated first, and the sum is scaled by
     the number of copies.
     """
+    # Projections are passed, since ``sql`` drops the cache of a frame that it is given.
+    indexes = drought.select("county", "map_date", "dsci")
+    days = weather.select("county_name", "map_date", *MAIN_MEASURES)
     if offset_weeks:
-        weather = weather.withColumn("map_date", F.date_add("map_date", DAYS_PER_WEEK * offset_weeks))
-    return drought.sparkSession.sql(gold_statement("{drought}", "{weather}"), drought=drought, weather=weather)
+        days = days.withColumn("map_date", F.date_add("map_date", DAYS_PER_WEEK * offset_weeks))
+    return drought.sparkSession.sql(gold_statement("{indexes}", "{days}"), indexes=indexes, days=days)
 
 
 def weeks_recovered_by_code(drought: DataFrame, weather: DataFrame, counties: DataFrame) -> DataFrame:
@@ -93,30 +97,3 @@ def days_with_index(weather: DataFrame, drought: DataFrame) -> DataFrame:
     days = weather.select("county_name", "date", "precipitation", "temperature_average")
     joined = as_of_join(days, index, "county_name", "date")
     return joined.withColumn("index_age_days", F.datediff("date", "index_date"))
-
-
-def drill_down_totals(panel: DataFrame) -> DataFrame:
-    """Totals by county, state, year and overall. Subtotals add up sums and counts, never means."""
-    county_years = panel.groupBy(F.year("map_date").alias("year"), "state", "fips").agg(
-        F.max("dsci").alias("max_dsci"),
-        *(
-            aggregate(name).alias(f"{name}_{label}")
-            for name in ("dsci", "precipitation", "temperature")
-            for label, aggregate in (("sum", F.sum), ("count", F.count))
-        ),
-    )
-
-    def mean(name: str) -> Column:
-        return F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count"))
-
-    level = F.expr("array('county', 'state', 'year', 'all')[bit_count(grouping_id())]")
-    totals = county_years.rollup("year", "state", "fips").agg(
-        F.sum("dsci_count").alias("county_weeks"),
-        F.count_distinct("fips").alias("county_count"),
-        mean("dsci").alias("mean_dsci"),
-        F.max("max_dsci").alias("max_dsci"),
-        mean("precipitation").alias("mean_weekly_precipitation"),
-        mean("temperature").alias("mean_temperature"),
-        level.alias("level"),
-    )
-    return totals.select("level", *totals.columns[:-1])

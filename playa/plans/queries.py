@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playa.plans import gold, runs, stations, weather
+from playa.plans import dashboard, gold, runs, stations, weather
 from playa.plans.dataset import Source, open_dataset
 from playa.schemas import MEASURE_NAMES, STATION_MEASURES
 from playa.tables.specs import WEATHER_COLUMNS
@@ -81,4 +81,10 @@ def daily_weather_with_index(spark: SparkSession, source: Source) -> DataFrame:
 
 def dashboard_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Drought and weather by year, state and county, with subtotals."""
-    return gold.drill_down_totals(open_dataset(spark, source).panel)
+    return dashboard.drill_down_totals(open_dataset(spark, source).panel)
+
+
+def county_current_conditions(spark: SparkSession, source: Source) -> DataFrame:
+    """For a map: each county's latest index, how unusual it is, and the change and rain of four weeks."""
+    data = open_dataset(spark, source)
+    return dashboard.latest_conditions(data.panel, data.counties)

@@ -9,13 +9,12 @@ from playa.operators.proximity import nearest
 from playa.operators.ranking import first_per_key, led_by_hash, newest_per_key
 from playa.plans.counties import county_points
 from playa.plans.weather import daily_readings, with_week_and_year
+from playa.schemas import MAIN_MEASURES
 from playa.tables.specs import WEATHER
 
 STATIONS_PER_COUNTY = 4
 STATION_RADIUS_KM = 35.0
 
-BLENDED_MEASURES = ("temperature_average", "precipitation", "wind_speed", "pressure")
-
 
 def rank_stations(
     counties: DataFrame,
@@ -55,5 +54,5 @@ def blended_days(ranked: DataFrame, days: DataFrame) -> DataFrame:
         ranked.withColumn("weight", F.expr("1 / pow(greatest(distance_km, 1), 2)"))
         .join(days, "station_id")
         .groupBy("county_name", "date")
-        .agg(F.count("*").cast("int").alias("station_count"), *map(blend, BLENDED_MEASURES))
+        .agg(F.count("*").cast("int").alias("station_count"), *map(blend, MAIN_MEASURES))
     )

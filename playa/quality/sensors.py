@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playa.functions.plausibility import PLAUSIBLE_RANGES, if_plausible
-from playa.plans.stations import BLENDED_MEASURES
+from playa.schemas import MAIN_MEASURES
 
 DISTANCE_BAND_KM = 10
 
@@ -61,14 +61,14 @@ def substitution_errors(ranked: DataFrame, days: DataFrame, weather: DataFrame)
 
     ``bias`` is the mean of the station's value less the county's. Implausible values take no part.
     """
-    at_station = days.select("station_id", "date", *(if_plausible(m).alias(f"station_{m}") for m in BLENDED_MEASURES))
+    at_station = days.select("station_id", "date", *(if_plausible(m).alias(f"station_{m}") for m in MAIN_MEASURES))
     band = F.floor(F.col("distance_km") / DISTANCE_BAND_KM).cast("int") * DISTANCE_BAND_KM
-    errors = [(F.col(f"station_{measure}") - if_plausible(measure)).alias(measure) for measure in BLENDED_MEASURES]
+    errors = [(F.col(f"station_{measure}") - if_plausible(measure)).alias(measure) for measure in MAIN_MEASURES]
     return (
         ranked.join(at_station, "station_id")
-        .join(weather.select("county_name", "date", *BLENDED_MEASURES), ["county_name", "date"])
+        .join(weather.select("county_name", "date", *MAIN_MEASURES), ["county_name", "date"])
         .select(band.alias("from_km"), *errors)
-        .unpivot("from_km", list(BLENDED_MEASURES), "measure", "error")
+        .unpivot("from_km", list(MAIN_MEASURES), "measure", "error")
         .where("error IS NOT NULL")
         .groupBy("measure", "from_km")
         .agg(

@@ -25,6 +25,8 @@ MEASURE_NAMES = {
 }
 MEASURES = tuple(MEASURE_NAMES.values())
 STATION_MEASURES = tuple(name for name in MEASURES if name != "snow")
+# The measures that gold reports.
+MAIN_MEASURES = ("temperature_average", "precipitation", "wind_speed", "pressure")
 
 # The members of a record of the drought service and the raw columns that hold them.
 DROUGHT_MEMBERS = {

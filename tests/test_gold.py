@@ -11,7 +11,11 @@ from playa import folders
 from playa.concurrency import run_together
 from playa.jobs import drought, gold, queries, weather
 from playa.jobs.overlapping import SharedSilver
+from playa.plans.drought import clean_records
+from playa.plans.gold import weekly_gold
+from playa.plans.weather import named_days
 from playa.schemas import COUNTY_WEATHER, DROUGHT_RECORDS
+from playa.scratch import cached
 from playa.tables import Lakehouse, specs
 from tests.builders import fetch, record
 from tests.support import Stop, assert_same_rows, files_of, rows_of, stop
@@ -50,6 +54,12 @@ def test_gold_comes_in_order_of_map_date(spark, awkward_dir):
     assert weeks == sorted(weeks)
 
 
+def test_gold_leaves_its_callers_cache_alone(records, fetches):
+    with cached(clean_records(records(*RECORDS))) as indexes, cached(named_days(fetches(*FETCHES))) as days:
+        assert weekly_gold(indexes, days).count() == 2
+        assert indexes.storageLevel.useMemory and days.storageLevel.useMemory
+
+
 def test_an_extract_reads_only_the_years_of_its_weeks(lake, records, fetches):
     drought.upsert_records(lake, records(*RECORDS))
     weather.upsert_fetches(lake, fetches(*FETCHES, fetch("2018-12-31"), fetch("2019-01-01")))
