@@ -34,13 +34,15 @@ def scan_drought_objects(objects: DataFrame) -> DataFrame:
 
     An unreadable object gives a single row with ``corrupt`` set, null fields and its ``raw_text``.
     """
+    # Bytes that are not UTF-8 are neither plain nor unusual, and never reach Python, which could not take them.
+    is_plain = F.when(F.is_valid_utf8("payload"), F.col("payload").rlike(_PLAIN_FILE))
     unusual = F.when(~F.col("is_plain"), F.col("payload"))
     plain_text = F.when(F.col("is_plain"), F.col("payload")).otherwise(_rewrite_as_plain(unusual))
     records = F.coalesce(F.from_json("plain_text", FILE_SCHEMA), F.array(F.lit(None)))
     return (
-        objects.withColumn("is_plain", F.col("payload").rlike(_PLAIN_FILE))
+        objects.withColumn("is_plain", is_plain)
         .withColumn("plain_text", plain_text)
-        .withColumn("raw_text", F.expr("if(plain_text IS NULL, payload, NULL)"))
+        .withColumn("raw_text", F.when(F.isnull("plain_text"), F.make_valid_utf8("payload")))
         .select("object_key", "last_modified", "raw_text", F.posexplode(records).alias("position", "record"))
         .selectExpr(
             "object_key",

@@ -79,6 +79,15 @@ def test_randomly_damaged_json_is_judged_like_a_strict_decoder(scan_json):
     assert_same_rows(scan_json(texts).select("object_key", "corrupt", "dsci"), expected)
 
 
+def test_a_file_that_is_not_utf8_is_corrupt(spark, tmp_path):
+    files = {"page.json": "<html>Cañon", "records.json": '[{"county": "Cañon"}]'}
+    for name, text in files.items():
+        (tmp_path / name).write_text(text, encoding="latin-1")
+    scanned = scan_drought_objects(read_objects(spark, str(tmp_path), "json"))
+    expected = [(name, True, text.replace("ñ", "\N{REPLACEMENT CHARACTER}")) for name, text in files.items()]
+    assert_same_rows(scanned.select("object_key", "corrupt", "raw_text"), expected)
+
+
 def test_a_large_file_is_read_whole(frame):
     payload = json.dumps([{"county": "x\\" * 10, "dsci": number} for number in range(50_000)])
     scanned = scan_drought_objects(frame([("large", LANDED, payload)], DROUGHT_OBJECTS))
