@@ -27,6 +27,7 @@ STREAMS = {
     "drought": (silver.ingest_drought_objects, ["drought_objects"]),
     "counties": (silver.ingest_county_archives, ["county_archives"]),
     "weather": (silver.upsert_weather, ["county_weather"]),
+    "weather-inbox": (silver.submit_weather, ["county_weather"]),
     "gold": (silver.maintain_gold, ["drought_records", "county_weather"]),
     "running-weeks": (weeks.maintain_running_weeks, ["county_weather"]),
     "closed-weeks": (weeks.publish_closed_weeks, ["county_weather"]),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playa.jobs import counties, drought, gold, weather
+from playa.jobs.overlapping import SharedSilver
 from playa.operators.columns import stack_labelled
 from playa.scratch import cached
 from playa.streaming.runner import drain
@@ -30,6 +31,12 @@ def upsert_weather(lake: Lakehouse, fetches: DataFrame) -> None:
     drain(lake, "weather_upsert", fetches, lambda batch, _: weather.upsert_fetches(lake, batch))
 
 
+def submit_weather(lake: Lakehouse, fetches: DataFrame) -> None:
+    """Like :func:`upsert_weather`, through the inbox: a batch costs its own size, however large the table is."""
+    shared = SharedSilver(lake)
+    drain(lake, "weather_inbox", fetches, lambda batch, _: shared.load_weather(batch))
+
+
 def maintain_gold(lake: Lakehouse, records: DataFrame, fetches: DataFrame) -> None:
     """Keep keyed silver and stored gold current from both feeds, whichever of them is ahead.
 

@@ -21,11 +21,12 @@ def maintain_running_weeks(lake: Lakehouse, fetches: DataFrame, forget_after_day
     That takes a row of state for every county week. ``forget_after_days`` bounds it by a watermark: a week
     that ended that long before the latest observed day is forgotten, and later fetches of it are ignored.
     """
-    days = named_days(fetches).withColumn("midnight", utc_midnight("date"))
+    days, week = named_days(fetches), ["county_name", "map_date"]
     if forget_after_days is not None:
-        days = days.withWatermark("midnight", f"{forget_after_days} days")
+        days = days.withColumn("midnight", utc_midnight("date")).withWatermark("midnight", f"{forget_after_days} days")
+        week.append(map_week("midnight"))
     weeks = (
-        days.groupBy("county_name", "map_date", map_week("midnight"))
+        days.groupBy(*week)
         .agg(F.count("*").alias("row_count"), *gold_figures())
         .withColumn("year", F.year("map_date"))
         .drop("window")

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from playa.jobs.overlapping import SharedSilver
 from playa.schemas import COUNTY_WEATHER, DROUGHT_RECORDS
 from playa.sources.landing import stream_objects
 from playa.sources.raw import stream_raw
@@ -111,6 +112,16 @@ def test_an_older_fetch_arriving_later_changes_nothing(lake, deliver_rows):
     assert rows_of(lake.table(specs.WEATHER).read().select("temperature_average")) == [(2.0,)]
 
 
+def test_a_stream_into_the_inbox_leaves_the_table_to_one_merge(lake, deliver_rows):
+    table = lake.table(specs.WEATHER)
+    for fetched, tavg in [("2026-02-01", 2.0), ("2026-01-15", 1.0)]:
+        silver.submit_weather(lake, deliver_rows(COUNTY_WEATHER, fetch("2026-01-06", fetched, tavg=tavg)))
+    assert rows_of(lake.view("silver_weather_live").select("temperature_average")) == [(2.0,)]
+    assert table.partitions() == []
+    SharedSilver(lake).merge_pending()
+    assert rows_of(table.read().select("temperature_average")) == [(2.0,)]
+
+
 def test_running_weeks_count_a_replayed_batch_once(lake, deliver_rows, with_replay):
     table, day = lake.table(specs.RUNNING_WEEKS), fetch("2026-01-01", prcp=1.0)
 
