@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playa.concurrency import run_together
 from playa.operators.components import connected_components
 from playa.operators.harmonic import harmonic_values
 from playa.operators.neighbourhoods import neighbourhoods
 from playa.operators.proximity import linked_patches
 from playa.plans.counties import county_points
 from playa.plans.drought import MAX_DSCI, SEVERE_DSCI
-from playa.scratch import materialize
+from playa.scratch import materialize, materialize_together
 
 NEIGHBOUR_RADIUS_KM = 50.0
 INFILL_TOLERANCE_DEGREES = 0.01
@@ -45,7 +44,7 @@ def infill_temperature(weather: DataFrame, counties: DataFrame, radius_km: float
     """
     numbered = county_points(counties).withColumn("node", F.monotonically_increasing_id())
     weekly_means = weather.groupBy("map_date", "county_name").agg(F.avg("temperature_average").alias("value"))
-    points, means = run_together(weather.sparkSession, lambda: materialize(numbered), lambda: materialize(weekly_means))
+    points, means = materialize_together(numbered, weekly_means)
 
     # One entry per week of the calendar, however many counties there are.
     weeks = means.agg(F.collect_set("map_date")).scalar()
@@ -55,9 +54,7 @@ def infill_temperature(weather: DataFrame, counties: DataFrame, radius_km: float
         .select("county_name", "node", F.explode("weeks").alias("map_date"))
         .join(means, ["map_date", "county_name"], "left")
     )
-    county_weeks, surroundings = run_together(
-        weather.sparkSession, lambda: materialize(county_weeks), lambda: materialize(neighbourhoods(points, radius_km))
-    )
+    county_weeks, surroundings = materialize_together(county_weeks, neighbourhoods(points, radius_km))
 
     estimates = harmonic_values(county_weeks, surroundings, ["map_date"], INFILL_TOLERANCE_DEGREES)
     origin = F.when(F.isnotnull("value"), "observed").when(F.isnotnull("estimate"), "estimated").otherwise("missing")

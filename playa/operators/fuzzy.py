@@ -20,10 +20,9 @@ def within_two_edits(probes: DataFrame, candidates: DataFrame, group: Sequence[s
     return (
         _signatures(probes, group, "probe", shift=1)
         .join(_signatures(candidates, group, "candidate", shift=0), [*group, "signature"])
-        .select(*group, "probe", "candidate")
-        .distinct()
-        .withColumn("edit_count", F.levenshtein("probe", "candidate", MAX_EDITS))
+        .select(*group, "probe", "candidate", F.levenshtein("probe", "candidate", MAX_EDITS).alias("edit_count"))
         .where("edit_count >= 0")
+        .distinct()
     )
 
 

@@ -7,6 +7,7 @@ from playa.functions.names import fold_name
 from playa.operators.columns import stack_labelled
 from playa.operators.fuzzy import within_two_edits
 from playa.operators.ranking import first_per_key
+from playa.scratch import materialize_together
 
 
 def unmatched_names(drought: DataFrame, weather: DataFrame, counties: DataFrame) -> DataFrame:
@@ -44,7 +45,12 @@ def suggest_names(drought: DataFrame, counties: DataFrame) -> DataFrame:
         .groupBy("state", "candidate")
         .agg(F.min("county_name").alias("suggested_name"))
     )
-    matches = within_two_edits(unknown, known, ["state"]).join(known, ["state", "candidate"])
+    unknown, known = materialize_together(unknown, known)
+
+    # Most spellings fold to a known name, and need no search.
+    same_fold = known.selectExpr("state", "candidate AS probe", "candidate", "0 AS edit_count")
+    near_fold = within_two_edits(unknown.join(same_fold, ["state", "probe"], "left_anti"), known, ["state"])
+    matches = same_fold.unionByName(near_fold).join(known, ["state", "candidate"])
     best = first_per_key(matches, ["state", "probe"], ["edit_count", "suggested_name"])
     suggested = unknown.join(best, ["state", "probe"], "left")
     return suggested.select("state", "county", "suggested_name", "edit_count")

@@ -4,9 +4,12 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playa.concurrency import run_together
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -37,6 +40,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_together(*frames: DataFrame) -> list[DataFrame]:
+    """:func:`materialize` independent frames at the same time."""
+    return run_together(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for several actions. Lineage is kept, so lost blocks are recomputed."""
