@@ -20,6 +20,11 @@ def count_files(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(location).getFileCount()
 
 
+def count_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, location = _resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _resolve(spark, path)
     file_system.mkdirs(location)

@@ -59,13 +59,16 @@ def refresh(lake: Lakehouse) -> None:
     """Recompute the county weeks noted as stale. The notes are cleared last, so a stop only repeats work."""
     notes = lake.table(STALE_WEEKS)
     stale = notes.read()
-    years = {year for (year,) in stale.select("year").distinct().collect()}
-    if not years:
+    map_dates = [map_date for (map_date,) in stale.select("map_date").distinct().collect()]
+    if not map_dates:
         return
-    drought = lake.table(DROUGHT).read(years).join(stale, ["map_date", "county"], "left_semi")
+    # The dates go to the scans, so that the joins shuffle only those weeks. A week may end in the next year.
+    years, in_weeks = {map_date.year for map_date in map_dates}, F.col("map_date").isin(map_dates)
+    drought = lake.table(DROUGHT).read(years).where(in_weeks).join(stale, ["map_date", "county"], "left_semi")
     weather = (
         lake.table(WEATHER)
         .read(years | {year + 1 for year in years})
+        .where(in_weeks)
         .join(stale.withColumnRenamed("county", "county_name"), ["map_date", "county_name"], "left_semi")
     )
     lake.table(GOLD).replace_groups(stale, _with_year(weekly_gold(drought, weather)))
@@ -75,7 +78,7 @@ def refresh(lake: Lakehouse) -> None:
 def _weeks_at_stake(drought: Table, indexes: DataFrame, days: DataFrame) -> DataFrame:
     """The county weeks of incoming rows, and of the stored index rows that they may displace."""
     key = list(DROUGHT.key)
-    contested = drought.read(drought.partitions_of(indexes)).join(indexes.select(*key).distinct(), key, "left_semi")
+    contested = drought.read_near(indexes).join(indexes.select(*key).distinct(), key, "left_semi")
     at_stake = [indexes, contested, days.withColumnRenamed("county_name", "county")]
     return _with_year(stack_by_name([rows.select("county", "map_date") for rows in at_stake]).distinct())
 

@@ -48,6 +48,13 @@ class PartitionFolders:
         complete = {0, *(marker.generation for marker in self._find(f"/{COMPLETE_MARKER}"))}
         return {folder.partition: folder.path for folder in self._all() if folder.generation in complete}
 
+    def paths(self, partitions: Collection[Partition] | None = None) -> list[str]:
+        """The current folders of the given partitions, or of all."""
+        return [path for partition, path in self.current().items() if partitions is None or partition in partitions]
+
+    def size_of(self, partitions: Collection[Partition]) -> int:
+        return sum(folders.count_bytes(self.spark, path) for path in self.paths(partitions))
+
     def superseded(self) -> list[str]:
         """The folders that are older than their partition's current one."""
         latest = {partition: self._parse(path).generation for partition, path in self.current().items()}
@@ -94,8 +101,7 @@ class PartitionFolders:
 
     def _contents(self, partitions: Collection[Partition]) -> dict[str, int]:
         """A swap changes a partition's folder, and an append its number of files."""
-        paths = [path for partition, path in self.current().items() if partition in partitions]
-        return {path: folders.count_files(self.spark, path) for path in paths}
+        return {path: folders.count_files(self.spark, path) for path in self.paths(partitions)}
 
     def _register(self, current: dict[Partition, str]) -> None:
         def clause(partition: Partition) -> str:

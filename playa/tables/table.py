@@ -10,6 +10,8 @@ overlap go through :mod:`playa.tables.inbox`.
 import logging
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +20,12 @@ from pyspark.sql.types import StructType
 from playa.folders import qualified
 from playa.operators.columns import conform, quoted, require_schema
 from playa.operators.ranking import first_per_key, newest_per_key
+from playa.scratch import materialize
 from playa.tables.partitions import Partition, PartitionFolders
 
+# Up to this size, rewriting partitions costs less than finding out whether they need it.
+CHEAP_REWRITE_BYTES = 2**30
+
 logger = logging.getLogger(__name__)
 
 
@@ -68,13 +74,22 @@ class Table:
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The table, or some of its partitions, as it stands now. Later writes leave the frame as it is."""
-        current = self._folders.current()
-        wanted = [folder for value, folder in current.items() if partitions is None or value in partitions]
+        wanted = self._folders.paths(partitions)
         if not wanted:
             return self.spark.table(self.name).select(*self.spec.schema.names).limit(0)
         reader = self.spark.read.schema(self._stored_schema).option("basePath", self.location)
         return reader.parquet(*wanted).select(*self.spec.schema.names)
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that may share a key with ``rows``, so that one day is not compared with a whole year.
+
+        They are those that lie, partition by partition, in the range of the rows' first key column.
+        """
+        first = F.col(self.spec.key[0])
+        spans = rows.groupBy(self._partition_value()).agg(F.min(first), F.max(first)).collect()
+        in_a_span = reduce(or_, (first.between(lowest, highest) for _, lowest, highest in spans), F.lit(False))
+        return self.read([partition for partition, _, _ in spans]).where(in_a_span)
+
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The stored partitions into which some of ``rows`` fall."""
         stored = self.partitions()
@@ -83,20 +98,11 @@ class Table:
         return [value for (value,) in rows.select(*self._partitioning).distinct().collect() if value in stored]
 
     def unseen(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` whose key the table lacks.
-
-        Only the stored keys in the range of the rows' first key column take part, so that the load of one
-        day does not shuffle those of a whole year.
-        """
+        """Those of ``rows`` whose key the table lacks."""
         if not self.partitions():
             return rows
         key = list(self.spec.key)
-        spans = rows.groupBy(self._partition_value()).agg(F.min(key[0]), F.max(key[0])).collect()
-        if not spans:
-            return rows
-        touched, lowest, highest = zip(*spans, strict=True)
-        stored = self.read(touched).where(F.col(key[0]).between(min(lowest), max(highest)))
-        return rows.join(stored.select(*key).distinct(), key, "left_anti")
+        return rows.join(self.read_near(rows).select(*key).distinct(), key, "left_anti")
 
     def append(self, rows: DataFrame) -> None:
         """Add all ``rows``. A batch that does not fit the table's schema is refused before any write."""
@@ -113,19 +119,21 @@ class Table:
     def merge(self, rows: DataFrame) -> None:
         """Keep the greatest version of each key. The order and repetition of batches do not matter.
 
-        The batch is reduced to one row per key first. After that no key is hot, and stored rows need only
-        one shuffle, which both meets them with their rivals and lays them out.
+        A large partition is rewritten only if the batch revises one of its rows. New keys are appended to the
+        others, and a batch that brings nothing new writes nothing.
         """
         batch = self._checked(rows)
         touched = self.partitions_of(batch)
         incoming = newest_per_key(batch, self.spec.key, self.spec.version)
-        if not touched:
-            self._swap_in(self._laid_out(incoming), touched)
+        if not self._partitioning or self._folders.size_of(touched) <= CHEAP_REWRITE_BYTES:
+            self._rewrite_with(incoming, touched)
             return
-        rivals = incoming.unionByName(self.read(touched)).repartition(*self._clustering)
-        key_in_file_order = list(dict.fromkeys([*self._partitioning, *self.spec.sort_by, *self.spec.key]))
-        winners = first_per_key(rivals, key_in_file_order, [F.desc(name) for name in self.spec.version])
-        self._swap_in(self._sorted(winners), touched)
+        changes = materialize(self._changes(incoming, self.read_near(batch)))
+        revised = self.partitions_of(changes.where("is_revision"))
+        changes, in_revised = changes.drop("is_revision"), self._partition_value().isin(revised)
+        if revised:
+            self._rewrite_with(changes.where(in_revised), revised)
+        self.append(changes.where(~in_revised))
 
     def replace(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
         """Replace the whole table, or the given partitions, by ``rows``."""
@@ -160,6 +168,28 @@ class Table:
         """The folders that the table no longer reads, which may expire once no older query is running."""
         return self._folders.superseded()
 
+    def _changes(self, incoming: DataFrame, stored: DataFrame) -> DataFrame:
+        """The incoming rows whose key is new or, marked ``is_revision``, whose version is."""
+        key, version = list(self.spec.key), F.struct(*self.spec.version)
+        return (
+            incoming.join(stored.select(*key, version.alias("stored_version")), key, "left")
+            .where(F.isnull("stored_version") | (version > F.col("stored_version")))
+            .select(*incoming.columns, F.isnotnull("stored_version").alias("is_revision"))
+        )
+
+    def _rewrite_with(self, incoming: DataFrame, touched: Collection[Partition]) -> None:
+        """Merge rows with distinct keys by rewriting the ``touched`` partitions.
+
+        No key is hot any more, so one shuffle both meets the stored rows with their rivals and lays them out.
+        """
+        if not touched:
+            self._swap_in(self._laid_out(incoming), touched)
+            return
+        rivals = incoming.unionByName(self.read(touched)).repartition(*self._clustering)
+        key_in_file_order = list(dict.fromkeys([*self._partitioning, *self.spec.sort_by, *self.spec.key]))
+        winners = first_per_key(rivals, key_in_file_order, [F.desc(name) for name in self.spec.version])
+        self._swap_in(self._sorted(winners), touched)
+
     def _partition_value(self) -> Column:
         return F.col(self.spec.partition_by) if self.spec.partition_by else F.lit(None)
 

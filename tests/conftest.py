@@ -79,3 +79,9 @@ def setting(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     yield change
     for name, value in former.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def large_tables(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Makes merges treat every stored partition as too large to rewrite without need."""
+    monkeypatch.setattr("playa.tables.table.CHEAP_REWRITE_BYTES", 0)

@@ -29,7 +29,7 @@ from tests.builders import (
     record,
     write_feeds,
 )
-from tests.support import assert_same_rows, connect, files_of, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, connect, files_of, rows_of
 
 ASH, BIRCH = ("Ash County", "+35.0", "-117.0"), ("Birch County", "40", "-100")
 
@@ -106,6 +106,12 @@ def test_ties_between_batches_are_broken_as_within_one(lake, frame):
     assert rows_of(stored) == [(1.0, None)]
 
 
+@pytest.mark.parametrize("name", ["drought_incremental_merge", "gold_incremental_refresh", "weather_silver_upsert"])
+def test_merges_into_large_tables_give_the_same_rows(spark, awkward_dir, large_tables, name):
+    merged = getattr(queries, name)(spark, awkward_dir)
+    assert_matches_sql(merged.dtypes, merged.toArrow(), connect(awkward_dir), load_sql(name))
+
+
 def test_a_later_load_does_not_change_the_past(lake, frame):
     for dsci, landed in [(100, "2026-01-09"), (200, "2026-02-01")]:
         drought.append_history(lake, frame([record("2026-01-06", dsci, landed)], DROUGHT_RECORDS))

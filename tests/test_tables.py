@@ -108,6 +108,28 @@ def test_merge_leaves_other_years_and_earlier_reads_alone(table, notes):
     assert_same_rows(earlier, STORED)
 
 
+def test_a_large_year_is_rewritten_only_for_a_revision(table, notes, large_tables):
+    stale, late = ("a", 2024, 0, "stale"), ("z", 2024, 1, "new")
+    only_added_to, revised = files_of(table, 2024), files_of(table, 2025)
+    table.merge(notes([*BATCH, stale, late]))
+    assert_holds(table, [*MERGED, late])
+    assert files_of(table, 2024) > only_added_to
+    assert not files_of(table, 2025) & revised
+
+    files = files_of(table)
+    table.merge(notes([*STORED, *BATCH, late]))
+    assert files_of(table) == files
+
+
+def test_a_large_merge_that_stops_halfway_is_completed_by_a_rerun(table, notes, large_tables, monkeypatch):
+    monkeypatch.setattr(table, "append", stop)
+    with pytest.raises(Stop):
+        table.merge(notes(BATCH))
+    assert_holds(table, MERGED[:-1])
+    reopened(table).merge(notes(BATCH))
+    assert_holds(table, MERGED)
+
+
 def test_a_stop_before_the_swap_changes_nothing(table, notes, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(folders, "touch", stop)
