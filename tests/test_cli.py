@@ -83,6 +83,14 @@ def test_history_backfill_and_maintenance(playa, result_of):
     assert result_of("sql", statement) == [(200, 1.5, 0)]
 
 
+def test_silver_drought_is_rebuilt_once_its_ledger_is_emptied_too(playa, result_of):
+    playa("run", "land_drought", "load_drought")
+    for table, expected in [("silver_drought", []), ("bronze_drought_merged", [(250,)])]:
+        playa("truncate", table)
+        playa("run", "load_drought")
+        assert result_of("sql", "SELECT dsci FROM silver_drought") == expected
+
+
 def test_append_only_loads_and_the_past(playa, result_of):
     playa("append-history")
     playa("run", "land_drought")
