@@ -59,11 +59,12 @@ def refresh(lake: Lakehouse) -> None:
     """Recompute the county weeks noted as stale. The notes are cleared last, so a stop only repeats work."""
     notes = lake.table(STALE_WEEKS)
     stale = notes.read()
-    map_dates = [map_date for (map_date,) in stale.select("map_date").distinct().collect()]
-    if not map_dates:
+    year_of_week = dict(stale.select(F.col("map_date").cast("string"), "year").distinct().collect())
+    if not year_of_week:
         return
     # The dates go to the scans, so that the joins shuffle only those weeks. A week may end in the next year.
-    years, in_weeks = {map_date.year for map_date in map_dates}, F.col("map_date").isin(map_dates)
+    years = set(year_of_week.values())
+    in_weeks = F.col("map_date").isin([F.lit(week).cast("date") for week in year_of_week])
     drought = lake.table(DROUGHT).read(years).where(in_weeks).join(stale, ["map_date", "county"], "left_semi")
     weather = (
         lake.table(WEATHER)

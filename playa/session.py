@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Otherwise a filter reaches Parquet through Java's old calendar, which lacks ten days of October 1582.
+    "spark.sql.datetime.java8API.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     # Split the hot key of a join even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

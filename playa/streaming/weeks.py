@@ -58,10 +58,10 @@ def close_weeks(lake: Lakehouse, fetches: DataFrame, batch_id: int, wait_days: i
     Closed weeks are published before their days leave the table of open days, so a stop loses neither.
     """
     closed, waiting, late = lake.table(CLOSED_WEEKS), lake.table(OPEN_DAYS), lake.table(LATE_WEATHER)
-    (today,) = fetches.agg(F.to_date(F.max("fetched_at"))).first()
+    (today,) = fetches.agg(F.to_date(F.max("fetched_at")).cast("string")).first()
     if today is None:
         return
-    (last_published,) = closed.read().where(F.col("batch_id") < batch_id).agg(F.max("map_date")).first()
+    (last_published,) = closed.read().where(F.col("batch_id") < batch_id).agg(F.max("map_date").cast("string")).first()
     closing_day = F.date_add("map_date", DAYS_PER_WEEK + wait_days)
     is_late = F.to_date("fetched_at") >= closing_day
     if last_published:

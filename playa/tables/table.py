@@ -86,7 +86,9 @@ class Table:
         They are those that lie, partition by partition, in the range of the rows' first key column.
         """
         first = F.col(self.spec.key[0])
-        spans = rows.groupBy(self._partition_value()).agg(F.min(first), F.max(first)).collect()
+        # The bounds come back as text, since not every date survives the way through Python's own type.
+        bounds = F.min(first).cast("string"), F.max(first).cast("string")
+        spans = rows.groupBy(self._partition_value()).agg(*bounds).collect()
         in_a_span = reduce(or_, (first.between(lowest, highest) for _, lowest, highest in spans), F.lit(False))
         return self.read([partition for partition, _, _ in spans]).where(in_a_span)
 

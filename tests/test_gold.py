@@ -92,6 +92,14 @@ def test_a_stopped_refresh_still_removes_a_respelt_county(lake, records, fetches
     assert lake.table(specs.STALE_WEEKS).read().isEmpty()
 
 
+def test_a_refresh_takes_weeks_of_any_year(lake, records, fetches, large_tables):
+    tuesdays = ["0001-01-09", "1582-10-12"]
+    for dsci in (100, 200):
+        gold.load_and_refresh(lake, records(*(record(day, dsci) for day in tuesdays)), fetches(*map(fetch, tuesdays)))
+    stored = lake.table(specs.GOLD).read().selectExpr("string(map_date)", "dsci")
+    assert_same_rows(stored, [(day, 200) for day in tuesdays])
+
+
 def test_overlapping_loads_are_seen_whole_or_not_at_all(spark, lake, records, fetches):
     """Each batch adds its own amount of rain to weeks of three years, so a partial batch would show."""
     tuesdays = ["2023-06-06", "2024-06-04", "2025-06-03"]
