@@ -1,8 +1,31 @@
 """Folder operations through Hadoop's file systems, which reach every store that Spark can write to."""
 
+import uuid
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
+class OwnFolders:
+    """Hands out paths that nothing else uses. It can remove those, and no others."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def new(self, parent: str, prefix: str) -> str:
+        folder = qualified(self._spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self._made.add(folder)
+        return folder
+
+    def release(self, keep: Iterable[str] = ()) -> None:
+        """Remove the folders handed out so far, except those in ``keep``."""
+        for folder in self._made - set(keep):
+            file_system, location = _resolve(self._spark, folder)
+            file_system.delete(location, True)
+            self._made.remove(folder)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` made absolute and given its scheme, as Spark reports the paths of files."""
     file_system, location = _resolve(spark, path)

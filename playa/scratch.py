@@ -1,17 +1,20 @@
 """Intermediate results that outlive the executor that computed them."""
 
 import tempfile
-import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import partial
+from contextvars import ContextVar
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playa.concurrency import run_together
+from playa.folders import OwnFolders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_owner: ContextVar[OwnFolders | None] = ContextVar("owner of new scratch folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -26,7 +29,32 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return (_owner.get() or OwnFolders(spark)).new(shared_folder(spark), purpose)
+
+
+@contextmanager
+def own_scratch(spark: SparkSession) -> Iterator[OwnFolders]:
+    """Collect the scratch folders made inside the block, for the caller to release once they have been read."""
+    owner = OwnFolders(spark)
+    token = _owner.set(owner)
+    try:
+        yield owner
+    finally:
+        _owner.reset(token)
+
+
+def leaves_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator on a DataFrame store its result, and remove the stages that it wrote on the way."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        with own_scratch(rows.sparkSession) as stages:
+            result = operator(rows, *args, **kwargs)
+        result = materialize(result)
+        stages.release()
+        return result
+
+    return run
 
 
 def materialize(rows: DataFrame) -> DataFrame:
