@@ -14,7 +14,7 @@ from playa.scratch import materialize
 
 def with_previous(rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
     """Add as ``name`` the non-null ``value`` of the group's preceding row, like ``lag``."""
-    sliced, in_slice = _sliced(rows, group, order), [*group, "_slice"]
+    sliced, in_slice = in_slices(rows, group, order), [*group, "_slice"]
     carried = (
         sliced.groupBy(*in_slice)
         .agg(F.max_by(value, F.struct(*order)).alias("_last"))
@@ -24,12 +24,29 @@ def with_previous(rows: DataFrame, group: Sequence[str], order: Sequence[str], v
     return sliced.join(carried, in_slice).select(*rows.columns, previous.alias(name))
 
 
+def with_latest(rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add as ``name`` the last non-null ``value`` of the group up to and including the row."""
+    sliced = in_slices(rows, group, order)
+    known = F.struct(F.struct(*group).alias("group"), F.struct(*order).alias("order"), F.col(value).alias("value"))
+    earlier_slices = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    # Only a slice's last group can go on in the next, so this has one row for each shuffle partition.
+    carried = (
+        sliced.groupBy("_slice")
+        .agg(F.max(F.when(F.isnotnull(value), known)).alias("_last"))
+        .select("_slice", F.last("_last", ignorenulls=True).over(earlier_slices).alias("_carried"))
+    )
+    so_far = Window.partitionBy(*group, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    inherited = F.when(F.col("_carried.group") == F.struct(*group), F.col("_carried.value"))
+    latest = F.coalesce(F.last(value, ignorenulls=True).over(so_far), inherited)
+    return sliced.join(F.broadcast(carried), "_slice").select(*rows.columns, latest.alias(name))
+
+
 def value_positions(counts: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Place each value of a histogram (``group``, ``value``, ``count``) in its group's sorted order.
 
     Adds ``below``, the number of occurrences of smaller values, and ``total``, that of all values.
     """
-    sliced, in_slice = _sliced(counts, group, [value]), [*group, "_slice"]
+    sliced, in_slice = in_slices(counts, group, [value]), [*group, "_slice"]
     whole_group = Window.partitionBy(*group)
     offsets = (
         sliced.groupBy(*in_slice)
@@ -61,7 +78,7 @@ def value_periods(rows: DataFrame, key: Sequence[str], time: str, value: str) ->
     within = Window.partitionBy(*in_slice).orderBy(time)
     across = Window.partitionBy(*key).orderBy("_slice")
     candidates = (
-        _sliced(rows, key, [time])
+        in_slices(rows, key, [time])
         .withColumn("_before", F.lag(value).over(within))
         .where(~F.col("_before").eqNullSafe(F.col(value)))
     )
@@ -101,6 +118,6 @@ def value_periods(rows: DataFrame, key: Sequence[str], time: str, value: str) ->
     )
 
 
-def _sliced(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+def in_slices(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Number Spark's range partitions as ``_slice``. They come from sampling, so they are written down once."""
     return materialize(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
