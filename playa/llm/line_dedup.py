@@ -60,7 +60,7 @@ class LineIndex:
 
     def repeated(self) -> DataFrame:
         """The hash of each repeated line, with the id of its ``keeper``."""
-        holders = self._largest_holders(self.runs.read(*self.runs.live()))
+        holders = self._largest_holders(self.runs.read_together(self.runs.live()))
         lines = holders.groupBy(*_HASH).agg(F.max("doc_id").alias("keeper"), F.max("place").alias("holders"))
         return materialize(lines.where(F.col("holders") == self.rule.min_documents).drop("holders"))
 

@@ -4,7 +4,6 @@ import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,9 +47,19 @@ class SortedRuns:
                 live.append(run)
         return live
 
-    def read(self, *runs: Run) -> DataFrame:
-        frames = [self._read(run) for run in runs] or [self._spark.createDataFrame([], self._schema)]
-        return reduce(DataFrame.unionByName, frames)
+    def read(self, run: Run) -> DataFrame:
+        """One run with its buckets, so that a join on the key does not shuffle it."""
+        key, location = ", ".join(self._key), run.folder.replace("'", r"\'")
+        with self._table_name() as name:
+            self._spark.sql(
+                f"CREATE TABLE {name} ({self._schema}) USING parquet "
+                f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {run.buckets} BUCKETS LOCATION '{location}'"
+            )
+            return self._spark.table(name)
+
+    def read_together(self, runs: Sequence[Run]) -> DataFrame:
+        """As plain files. Spark 4.1 takes a union of bucketed scans to be bucketed, yet leaves equal keys apart."""
+        return self._spark.read.schema(self._schema).parquet(*(run.folder for run in runs))
 
     def append(self, rows: DataFrame) -> None:
         live = self.live()
@@ -61,7 +70,8 @@ class SortedRuns:
     def compact(self, merge: Callable[[DataFrame], DataFrame]) -> None:
         """Replace each full level by ``merge`` of its rows. Replaced runs that this object wrote are removed."""
         while len(full := self.live()[-self._fan_in :]) == self._fan_in and full[0].level == full[-1].level:
-            self._write(merge(self.read(*full)), full[0].level + 1, full[0].first, full[-1].last, full[0].buckets)
+            merged = merge(self.read_together(full))
+            self._write(merged, full[0].level + 1, full[0].first, full[-1].last, full[0].buckets)
             self._written.release(keep=[run.folder for run in self.live()])
 
     def _write(self, rows: DataFrame, level: int, first: int, last: int, buckets: int) -> None:
@@ -70,15 +80,6 @@ class SortedRuns:
         with self._table_name() as name:
             writer.option(_WRITE_MARKER, True).saveAsTable(name, "parquet", path=folder)
 
-    def _read(self, run: Run) -> DataFrame:
-        key, location = ", ".join(self._key), run.folder.replace("'", r"\'")
-        with self._table_name() as name:
-            self._spark.sql(
-                f"CREATE TABLE {name} ({self._schema}) USING parquet "
-                f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {run.buckets} BUCKETS LOCATION '{location}'"
-            )
-            return self._spark.table(name)
-
     @contextmanager
     def _table_name(self) -> Iterator[str]:
         """Spark learns of buckets only through its catalog. The entry is external, so the files outlive it."""
