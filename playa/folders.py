@@ -1,13 +1,13 @@
 """Folder operations through Hadoop's file systems, which reach every store that Spark can write to."""
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import SparkSession
 
 
 class OwnFolders:
-    """Hands out paths that nothing else uses. It can remove those, and no others."""
+    """The folders that one job has made itself. It can remove those, and no others."""
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
@@ -18,8 +18,11 @@ class OwnFolders:
         self._made.add(folder)
         return folder
 
+    def note_written(self, folders: Iterable[str]) -> None:
+        self._made.update(folders)
+
     def release(self, keep: Iterable[str] = ()) -> None:
-        """Remove the folders handed out so far, except those in ``keep``."""
+        """Remove the folders made so far, except those in ``keep``."""
         for folder in self._made - set(keep):
             file_system, location = _resolve(self._spark, folder)
             file_system.delete(location, True)
@@ -35,17 +38,26 @@ def qualified(spark: SparkSession, path: str) -> str:
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The qualified paths that match a glob pattern."""
     file_system, location = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+    if not (found := file_system.globStatus(location)):
+        return []
+    # Joined in the JVM, since fetching them one by one takes several calls each.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    return getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
 
 
-def count_files(spark: SparkSession, folder: str) -> int:
+def empty_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
+    """The qualified path and the time in epoch milliseconds of each file of zero bytes, at any depth."""
     file_system, location = _resolve(spark, folder)
-    return file_system.getContentSummary(location).getFileCount()
+    for status in file_system.listStatus(location):
+        if status.isDirectory():
+            yield from empty_files(spark, status.getPath().toString())
+        elif not status.getLen():
+            yield status.getPath().toString(), status.getModificationTime()
 
 
-def count_bytes(spark: SparkSession, folder: str) -> int:
+def count_files(spark: SparkSession, folder: str) -> int:
     file_system, location = _resolve(spark, folder)
-    return file_system.getContentSummary(location).getLength()
+    return file_system.getContentSummary(location).getFileCount()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from playa.concurrency import run_together
 from playa.plans.drought import clean_records
-from playa.plans.gold import gold_statement
+from playa.plans.gold import gold_statement, weekly_gold
 from playa.plans.weather import named_days
 from playa.tables import Lakehouse
 from playa.tables.inbox import Inbox
@@ -29,7 +29,8 @@ class SharedSilver:
         self.weather.submit(named_days(fetches))
 
     def gold(self) -> DataFrame:
-        return self.lake.view(LIVE_GOLD_VIEW)
+        """The live view's rows as they are now, without its shuffle of all of silver."""
+        return weekly_gold(self.drought.read(), self.weather.read())
 
     def merge_pending(self) -> None:
         """Move the submitted batches into the keyed tables. Gold reads the same before and after."""

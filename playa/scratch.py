@@ -43,6 +43,16 @@ def own_scratch(spark: SparkSession) -> Iterator[OwnFolders]:
         _owner.reset(token)
 
 
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, for a job whose results are stored by then."""
+    with own_scratch(spark) as stages:
+        try:
+            yield
+        finally:
+            stages.release()
+
+
 def leaves_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make an operator on a DataFrame store its result, and remove the stages that it wrote on the way."""
 

@@ -18,6 +18,10 @@ SESSION_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # One run generates more classes than the default of 100, and would compile them again for each batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # By default Spark starts a task for each file of a stream's batch just to look up its size.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # Ten years of monthly folders are listed faster directly than by a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 
 

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 from playa import folders
-from playa.operators.columns import conform
-from playa.operators.ranking import newest_per_key
+from playa.operators.columns import quoted
 from playa.schemas import STRING
 from playa.tables.lakehouse import Lakehouse
 from playa.tables.partitions import COMPLETE_MARKER
@@ -36,6 +35,7 @@ class Inbox:
 
     def __init__(self, lake: Lakehouse, spec: TableSpec):
         self.spark, self.table = lake.spark, lake.table(spec)
+        spec = self.table.spec
         self.name = lake.name_of(f"{spec.source}_inbox")
         self.location = lake.folder_of(f"{spec.source}_inbox")
         self.live_source = f"{spec.source}_live"
@@ -44,9 +44,9 @@ class Inbox:
         for load_id in self.pending_loads():
             self._show(load_id)
         statement = _NEWEST_VERSIONS_SQL.format(
-            columns=", ".join(spec.schema.names),
+            columns=", ".join(map(quoted, spec.schema.names)),
             key=", ".join(spec.key),
-            newest_first=", ".join(f"{name} DESC" for name in spec.version),
+            newest_first=", ".join(f"{value} DESC" for value in spec.ranking),
             inbox=self.name,
             table=self.table.name,
         )
@@ -54,12 +54,24 @@ class Inbox:
 
     def submit(self, rows: DataFrame) -> None:
         """Store a batch and show it to readers. Any number of writers may do so at once."""
-        spec, load_id = self.table.spec, uuid.uuid4().hex
-        batch = newest_per_key(conform(rows, spec.schema, spec.optional), spec.key, spec.version)
-        batch.write.parquet(self._folder(load_id))
+        load_id = uuid.uuid4().hex
+        self.table.spec.winners(rows).write.parquet(self._folder(load_id))
         folders.touch(self.spark, f"{self._folder(load_id)}/{COMPLETE_MARKER}")
         self._show(load_id)
 
+    def read(self) -> DataFrame:
+        """The rows of the live view as they are now, ranking only the keys that are in the inbox.
+
+        The view cannot do so: it would list the inbox once for each use, and might see a load in only one of them.
+        """
+        pending = self.pending_loads()
+        stored, key = self.table.read(), list(self.table.spec.key)
+        if not pending:
+            return stored
+        loads = self._rows_of(pending)
+        contested = self.table.spec.winners(stored.join(loads, key, "left_semi").unionByName(loads))
+        return contested.unionByName(stored.join(loads, key, "left_anti"))
+
     def pending_loads(self) -> set[str]:
         """The complete loads that are not yet merged into the table."""
         return self._loads_marked(COMPLETE_MARKER) - self._loads_marked(_MERGED_MARKER)
@@ -74,10 +86,13 @@ class Inbox:
         for (partition,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect():
             if (load_id := partition.removeprefix("load_id=")) in merged_earlier:
                 self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION (load_id = '{load_id}')")
-        if pending := [self._folder(load_id) for load_id in self.pending_loads()]:
-            self.table.merge(self.spark.read.schema(self.table.spec.schema).parquet(*pending))
-        for folder in pending:
-            folders.touch(self.spark, f"{folder}/{_MERGED_MARKER}")
+        if pending := self.pending_loads():
+            self.table.merge(self._rows_of(pending))
+        for load_id in pending:
+            folders.touch(self.spark, f"{self._folder(load_id)}/{_MERGED_MARKER}")
+
+    def _rows_of(self, load_ids: set[str]) -> DataFrame:
+        return self.spark.read.schema(self.table.spec.schema).parquet(*map(self._folder, load_ids))
 
     def _show(self, load_id: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS PARTITION (load_id = '{load_id}')")

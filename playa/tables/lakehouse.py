@@ -12,6 +12,10 @@ from playa.scratch import new_folder
 from playa.tables.table import Table, TableSpec
 
 
+class MissingTableError(LookupError):
+    """A report needs a table that no load has written."""
+
+
 class Lakehouse:
     """A database and its folder, both created on first use.
 
@@ -44,16 +48,21 @@ class Lakehouse:
         """Open a table, creating it if it is missing."""
         if spec.source not in self._open_tables:
             table = Table(self.spark, spec, self.name_of(spec.source), self.folder_of(spec.source))
-            self._open_tables[spec.source] = table
+            self._open_tables.setdefault(spec.source, table)
         return self._open_tables[spec.source]
 
     def stored_sources(self) -> set[str]:
         """The names of the lakehouse's folders, whether or not the catalog knows their tables."""
         return {path.rpartition("/")[2] for path in folders.find(self.spark, self.folder_of("*"))}
 
-    def holds(self, spec: TableSpec) -> bool:
-        """Whether the table exists and has rows."""
-        return spec.source in self.stored_sources() and not self.table(spec).read().isEmpty()
+    def require(self, spec: TableSpec) -> None:
+        """Fail unless some load has written the table, if only with no rows."""
+        if spec.source not in self.stored_sources():
+            raise MissingTableError(f"no load has written {spec.source} in {self.location} yet")
+
+    def read(self, spec: TableSpec) -> DataFrame:
+        self.require(spec)
+        return self.table(spec).read()
 
     def create_view(self, source: str, statement: str, replace: bool = True) -> None:
         """Define a view. Replacing one makes it vanish for an instant, which a reader may notice."""

@@ -1,14 +1,14 @@
 """The folders of a table's partitions, and the usual partition swap that replaces them safely.
 
 New contents are written to ``<table>/generation=<n>``, that folder is marked complete, and ``ALTER TABLE ...
-SET LOCATION`` points the catalog at it. Stored files are never changed or removed, so a job may stop anywhere
-without losing a row, and a running reader keeps the files that it started with.
+SET LOCATION`` points the catalog at it. Stored files are never changed, so a job may stop anywhere without losing
+a row, and a running reader keeps the files that it started with.
 """
 
 import re
-from collections.abc import Collection, Iterator
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -16,10 +16,12 @@ from playa import folders
 
 COMPLETE_MARKER = "_COMPLETE"
 
-# The value of a partition column; None stands for the whole of an unpartitioned table.
-Partition = int | None
+# The values of the partition columns, such as (2026, 4); none for an unpartitioned table.
+Partition = tuple[int, ...]
+# Partitions, or values of the first partition column, such as whole years. None selects all.
+Selection = Collection[Partition | int] | None
 
-_BELOW_TABLE = re.compile(r"/generation=(\d+)(?:/\w+=(-?\d+))?")
+_FOLDER_VALUE = re.compile(r"/\w+=(-?\d+)")
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -29,36 +31,36 @@ class ConcurrentWriteError(RuntimeError):
         super().__init__(f"another job wrote to {table} at the same time")
 
 
-class _Folder(NamedTuple):
-    generation: int
-    partition: Partition
-    path: str
-
-
 class PartitionFolders:
     """Where each partition of the catalog table ``name`` lies below ``location``."""
 
-    def __init__(self, spark: SparkSession, name: str, location: str, column: str | None):
-        self.spark, self.name, self.location, self.column = spark, name, location, column
-        self.first_generation = f"{location}/generation=0"
+    def __init__(self, spark: SparkSession, name: str, location: str, columns: Sequence[str]):
+        self.spark, self.name, self.location, self.columns = spark, name, location, columns
+        self.first_generation = self._folder(0)
+        self._complete: set[int] = set()
+        self._swapped: dict[Partition, int] = {}
         self._registered: dict[Partition, str] = {}
-
-    def current(self) -> dict[Partition, str]:
-        """Each partition's folder in the latest complete generation that has one."""
-        complete = {0, *(marker.generation for marker in self._find(f"/{COMPLETE_MARKER}"))}
-        return {folder.partition: folder.path for folder in self._all() if folder.generation in complete}
-
-    def paths(self, partitions: Collection[Partition] | None = None) -> list[str]:
-        """The current folders of the given partitions, or of all."""
-        return [path for partition, path in self.current().items() if partitions is None or partition in partitions]
-
-    def size_of(self, partitions: Collection[Partition]) -> int:
-        return sum(folders.count_bytes(self.spark, path) for path in self.paths(partitions))
+        self._own = folders.OwnFolders(spark)
+
+    def current(self, selection: Selection = None) -> dict[Partition, str]:
+        """Each selected partition's folder in the latest complete generation that has one."""
+        self._notice_swaps()
+        generations = {partition: 0 for _, partition in self._partitions_in(0)} | self._swapped
+        return {
+            partition: self._folder(generation, partition)
+            for partition, generation in sorted(generations.items())
+            if selection is None or partition in selection or any(value in selection for value in partition[:1])
+        }
 
     def superseded(self) -> list[str]:
         """The folders that are older than their partition's current one."""
-        latest = {partition: self._parse(path).generation for partition, path in self.current().items()}
-        return [folder.path for folder in self._all() if folder.generation < latest.get(folder.partition, 0)]
+        self._notice_swaps()
+        stored = sorted(self._partitions_in("*"))
+        return [self._folder(number, part) for number, part in stored if number < self._swapped.get(part, 0)]
+
+    def release_superseded(self) -> None:
+        """Remove those superseded folders that this very object wrote."""
+        self._own.release(keep=self.current().values())
 
     def update_catalog(self) -> None:
         """Point the catalog, and with it every view and SQL reader, at the current folders.
@@ -72,58 +74,79 @@ class PartitionFolders:
     def appending(self) -> Iterator[None]:
         """Around an insert through the catalog: fail if a swap may have left its files behind."""
         self.update_catalog()
-        before = self._registered
+        before, swaps_before = self._registered, self._swapped
         yield
         after = self.current()
-        swapped = {path for path in after.values() if not f"{path}/".startswith(f"{self.first_generation}/")}
-        if swapped - set(before.values()):
+        if self._swapped != swaps_before:
             raise ConcurrentWriteError(self.name)
+        self._own.note_written(after[partition] for partition in after.keys() - before.keys())
         # Spark has registered the partitions that the insert created.
         self._registered = after
 
     @contextmanager
-    def swapping(self, replaced: Collection[Partition]) -> Iterator[str]:
+    def swapping(self, replaced: Selection) -> Iterator[str]:
         """Yield a new folder to write to, then put its contents in the place of the ``replaced`` partitions."""
         before = self._contents(replaced)
-        generation = max((folder.generation for folder in self._find("")), default=0) + 1
-        path = f"{self.location}/generation={generation}"
-        yield path
+        generation = max(self._generations(), default=0) + 1
+        yield self._folder(generation)
 
-        written = {folder.partition for folder in self._all() if folder.generation == generation}
-        if strays := written.intersection(self.current()).difference(replaced):
-            raise ValueError(f"rows fall into partitions of {self.name} that are not replaced: {strays}")
-        for emptied in set(replaced) - written:
-            folders.make_folder(self.spark, path if emptied is None else f"{path}/{self.column}={emptied}")
+        written = {partition for _, partition in self._partitions_in(generation)}
         if self._contents(replaced) != before:
             raise ConcurrentWriteError(self.name)
-        folders.touch(self.spark, f"{path}/{COMPLETE_MARKER}")
+        if strays := written.intersection(self.current()).difference(before):
+            raise ValueError(f"rows fall into partitions of {self.name} that are not replaced: {strays}")
+        for emptied in before.keys() - written:
+            folders.make_folder(self.spark, self._folder(generation, emptied))
+        folders.touch(self.spark, f"{self._folder(generation)}/{COMPLETE_MARKER}")
+        self._own.note_written(self._folder(generation, partition) for partition in written)
         self.update_catalog()
 
-    def _contents(self, partitions: Collection[Partition]) -> dict[str, int]:
+    def _notice_swaps(self) -> None:
+        """A complete generation never changes, so each is looked into once, however many commits follow."""
+        if not (unknown := self._generations() - self._complete - {0}):
+            return
+        pattern = f"{{{','.join(map(str, unknown))}}}"
+        markers = folders.find(self.spark, f"{self._folder(pattern)}/{COMPLETE_MARKER}")
+        complete, swapped = {self._values(marker)[0] for marker in markers}, dict(self._swapped)
+        for generation, partition in self._partitions_in(pattern):
+            if generation in complete:
+                swapped[partition] = max(generation, swapped.get(partition, 0))
+        self._swapped, self._complete = swapped, self._complete | complete
+
+    def _contents(self, selection: Selection) -> dict[Partition, tuple[str, int]]:
         """A swap changes a partition's folder, and an append its number of files."""
-        return {path: folders.count_files(self.spark, path) for path in self.paths(partitions)}
+        return {part: (path, folders.count_files(self.spark, path)) for part, path in self.current(selection).items()}
 
     def _register(self, current: dict[Partition, str]) -> None:
-        def clause(partition: Partition) -> str:
-            return "" if partition is None else f"PARTITION ({self.column} = {partition})"
-
-        new = {partition: path for partition, path in current.items() if partition not in self._registered}
-        if new and self.column:
-            additions = " ".join(f"{clause(partition)} LOCATION ?" for partition in new)
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {additions}", list(new.values()))
-        for partition, path in current.items():
-            if self._registered.get(partition) != path:
-                self.spark.sql(f"ALTER TABLE {self.name} {clause(partition)} SET LOCATION ?", [path])
+        moved = {partition: path for partition, path in current.items() if self._registered.get(partition) != path}
+        if self.columns and moved.keys() - self._registered.keys():
+            listed = {self._numbers(f"/{name}") for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+            if new := {partition: moved.pop(partition) for partition in moved.keys() - listed}:
+                additions = " ".join(f"{self._clause(partition)} LOCATION ?" for partition in new)
+                self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {additions}", list(new.values()))
+        for partition, path in moved.items():
+            self.spark.sql(f"ALTER TABLE {self.name} {self._clause(partition)} SET LOCATION ?", [path])
         self._registered = current
 
-    def _all(self) -> list[_Folder]:
-        """The partition folders of all generations, oldest first."""
-        return sorted(self._find(f"/{self.column}=*" if self.column else ""))
+    def _generations(self) -> set[int]:
+        return {self._values(path)[0] for path in folders.find(self.spark, self._folder("*"))}
+
+    def _partitions_in(self, generations: int | str) -> list[tuple[int, Partition]]:
+        paths = folders.find(self.spark, self._folder(generations, "*" * len(self.columns)))
+        return [(values[0], values[1:]) for values in map(self._values, paths)]
+
+    def _folder(self, generation: int | str, partition: Sequence = ()) -> str:
+        return "/".join([self.location, f"generation={generation}", *self._settings(partition)])
+
+    def _clause(self, partition: Partition) -> str:
+        return f"PARTITION ({', '.join(self._settings(partition))})" if partition else ""
+
+    def _settings(self, partition: Sequence) -> list[str]:
+        return [f"{column}={value}" for column, value in zip(self.columns, partition, strict=False)]
 
-    def _find(self, below_generation: str) -> list[_Folder]:
-        paths = folders.find(self.spark, f"{self.location}/generation=*{below_generation}")
-        return [self._parse(path) for path in paths]
+    def _values(self, path: str) -> tuple[int, ...]:
+        return self._numbers(path.removeprefix(self.location))
 
-    def _parse(self, path: str) -> _Folder:
-        generation, partition = _BELOW_TABLE.match(path, len(self.location)).groups()
-        return _Folder(int(generation), None if partition is None else int(partition), path)
+    @staticmethod
+    def _numbers(path: str) -> tuple[int, ...]:
+        return tuple(map(int, _FOLDER_VALUE.findall(path)))

@@ -1,10 +1,13 @@
 """Every stored table of the lakehouse.
 
-Large tables are partitioned by year only. Counties are kept together by the order of rows, since a
-folder per county and year would turn each daily load into thousands of tiny files.
+Large tables are partitioned by year, and those whose rows get revised also by month, which is what a revision
+rewrites. Counties are kept together by the order of rows, since a folder per county would turn each daily load
+into thousands of tiny files.
 """
 
-from pyspark.sql.types import ArrayType
+from dataclasses import replace
+
+from pyspark.sql.types import ArrayType, StructType
 
 from playa.schemas import (
     BIGINT,
@@ -34,6 +37,7 @@ WEATHER_COLUMNS = dict(
 )
 _OBJECT_COLUMNS = dict(object_key=STRING, last_modified=TIMESTAMP)
 _POINT_COLUMNS = dict(county_name=STRING, lat=DOUBLE, lon=DOUBLE)
+_COUNTY_COLUMNS = dict(county_name=STRING, state=STRING, geoid=STRING, lat=DOUBLE, lon=DOUBLE, aland=BIGINT)
 _FETCH_COLUMNS = dict(fetched_at=TIMESTAMP, obs_time=TIMESTAMP)
 _GOLD_COLUMNS = dict.fromkeys(GOLD_MEASURES, DOUBLE)
 
@@ -51,6 +55,7 @@ DROUGHT = TableSpec(
     "silver_drought",
     struct_of(**DROUGHT_COLUMNS, landed_at=TIMESTAMP),
     partition_by="year",
+    month_of="map_date",
     sort_by=("fips", "map_date"),
     key=("map_date", "fips"),
     version=("landed_at", "dsci", "county", "state"),
@@ -59,14 +64,34 @@ WEATHER = TableSpec(
     "silver_weather",
     struct_of(**WEATHER_COLUMNS, **_FETCH_COLUMNS, station_id=BIGINT),
     partition_by="year",
+    month_of="date",
     sort_by=("county_name", "date"),
     key=("date", "county_name"),
+    precedence=("station_id IS NULL",),
     version=("fetched_at", "obs_time"),
     optional=("snow", "station_id"),
 )
-COUNTIES = TableSpec(
-    "silver_counties",
-    struct_of(county_name=STRING, state=STRING, geoid=STRING, lat=DOUBLE, lon=DOUBLE, aland=BIGINT),
+COUNTIES = TableSpec("silver_counties", struct_of(**_COUNTY_COLUMNS, object_key=STRING))
+
+# Every version of the index, for reads as of an earlier time, and the time before which versions have expired.
+DROUGHT_VERSIONS = replace(
+    DROUGHT, source="silver_drought_versions", key=(*DROUGHT.key, "landed_at"), version=DROUGHT.version[1:]
+)
+DROUGHT_HORIZON = TableSpec("silver_drought_horizon", struct_of(horizon=TIMESTAMP))
+
+# What the station estimates in silver weather were computed from.
+STATION_DAYS = TableSpec(
+    "silver_station_days",
+    StructType([field for field in WEATHER.schema if field.name != "county_name"]),
+    partition_by="year",
+    month_of="date",
+    sort_by=("station_id", "date"),
+    key=("date", "station_id"),
+    version=WEATHER.version,
+    optional=("snow",),
+)
+COUNTY_STATIONS = TableSpec(
+    "silver_county_stations", struct_of(county_name=STRING, station_rank=INT, station_id=BIGINT)
 )
 
 # Append-only silver: every readable row as it was delivered, repeats included.
@@ -86,10 +111,13 @@ WEATHER_APPENDED = TableSpec(
     optional=("snow",),
 )
 
-# Each boundary archive, unpacked once, and the records of the archives in force.
+# Each state's latest accepted snapshot, each boundary archive unpacked once, and the records of those in force.
+COUNTY_SNAPSHOTS = TableSpec("silver_county_snapshots", struct_of(**_COUNTY_COLUMNS))
 COUNTY_ARCHIVES = TableSpec(
     "silver_county_archives",
-    struct_of(**_OBJECT_COLUMNS, refusal=STRING, counties=ArrayType(struct_of(**_POINT_COLUMNS))),
+    struct_of(
+        **_OBJECT_COLUMNS, refusal=STRING, counties=ArrayType(struct_of(**_POINT_COLUMNS, geoid=STRING, aland=BIGINT))
+    ),
     key=("object_key",),
 )
 COUNTY_RECORDS = TableSpec(
@@ -126,13 +154,23 @@ LATE_WEATHER = TableSpec(
     key=("batch_id", "county_name", "obs_time", "fetched_at"),
     optional=("snow",),
 )
+FORGOTTEN_WEEK_DAYS = replace(LATE_WEATHER, source="quarantine_forgotten_weeks")
+
+# Findings of each job's latest run.
+REFUSED_SNAPSHOTS = TableSpec(
+    "findings_refused_snapshots", struct_of(state=STRING, snapshot_at=TIMESTAMP, bad_rows=BIGINT)
+)
+SKIPPED_BY_LOOKUP = TableSpec("findings_skipped_by_lookup", struct_of(county_name=STRING))
+SKIPPED_BY_DAILY_LOAD = replace(SKIPPED_BY_LOOKUP, source="findings_skipped_by_daily_load")
+COUNTIES_WITHOUT_WEATHER = replace(SKIPPED_BY_LOOKUP, source="findings_counties_without_weather")
 
 # Stored gold, and the county weeks in which it is behind silver.
 GOLD = TableSpec(
     "gold_weekly_stored",
     struct_of(county=STRING, map_date=DATE, dsci=INT, **_GOLD_COLUMNS, year=INT),
     partition_by="year",
-    sort_by=("map_date", "county"),
+    month_of="map_date",
+    sort_by=("county", "map_date"),
 )
 STALE_WEEKS = TableSpec("gold_stale_weeks", struct_of(county=STRING, map_date=DATE, year=INT))
 
@@ -141,6 +179,7 @@ RUNNING_WEEKS = TableSpec(
     "gold_running_weeks",
     struct_of(county_name=STRING, map_date=DATE, row_count=BIGINT, **_GOLD_COLUMNS, year=INT),
     partition_by="year",
+    month_of="map_date",
     sort_by=("county_name", "map_date"),
     key=("map_date", "county_name"),
     version=("row_count",),

@@ -9,22 +9,21 @@ overlap go through :mod:`playa.tables.inbox`.
 
 import logging
 from collections.abc import Collection
-from dataclasses import dataclass
-from functools import reduce
-from operator import or_
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, IntegerType, StructField, StructType
 
-from playa.folders import qualified
-from playa.operators.columns import conform, quoted, require_schema
-from playa.operators.ranking import first_per_key, newest_per_key
-from playa.scratch import materialize
-from playa.tables.partitions import Partition, PartitionFolders
+from playa.folders import find, qualified
+from playa.operators.columns import SchemaMismatchError, conform, quoted, require_schema
+from playa.operators.ranking import first_per_key, led_by_hash
+from playa.scratch import materialize, temporary_scratch
+from playa.tables.partitions import Partition, PartitionFolders, Selection
 
-# Up to this size, rewriting partitions costs less than finding out whether they need it.
-CHEAP_REWRITE_BYTES = 2**30
+# A month is written by one task for every so many shuffle partitions, or by more if it is large.
+_PARTITIONS_PER_MONTH_WRITER = 64
 
 logger = logging.getLogger(__name__)
 
@@ -37,8 +36,10 @@ class TableSpec:
         source: the name by which jobs and views ask for the table.
         schema: its columns.
         partition_by: a non-null integer column with few values that follows from the key, like the year.
+        month_of: a date in the key whose month divides each partition further. The table fills that column itself.
         sort_by: the order of rows in a file. Rows equal in its first column are stored together.
         key: the non-null columns that identify a row for ``append_new`` and ``merge``.
+        precedence: SQL expressions that ``merge`` compares before ``version``, such as the rank of a source.
         version: of two rows with one key, ``merge`` keeps the one that is greater in these columns.
         optional: columns that a batch may lack.
     """
@@ -46,11 +47,27 @@ class TableSpec:
     source: str
     schema: StructType
     partition_by: str | None = None
+    month_of: str | None = None
     sort_by: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
+    precedence: tuple[str, ...] = ()
     version: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
 
+    @property
+    def ranking(self) -> list[str]:
+        """What decides between two rows of one key. It ends with all other columns, so only copies can tie."""
+        others = [quoted(name) for name in self.schema.names if name not in (*self.key, *self.version)]
+        return [*self.precedence, *self.version, *others]
+
+    def winners(self, rows: DataFrame) -> DataFrame:
+        """The highest-ranking row of each key, in the table's columns."""
+        order = [F.expr(value).desc() for value in self.ranking]
+        return first_per_key(conform(rows, self.schema, self.optional), led_by_hash(self.key), order)
+
+    def widened(self, added: StructType) -> Self:
+        return replace(self, schema=StructType([*self.schema, *added]), optional=(*self.optional, *added.names))
+
 
 class Table:
     """A stored table. Opening it creates it if it is missing and completes an interrupted swap."""
@@ -58,46 +75,45 @@ class Table:
     def __init__(self, spark: SparkSession, spec: TableSpec, name: str, location: str):
         self.spark, self.spec, self.name = spark, spec, name
         self.location = qualified(spark, location)
-        self._folders = PartitionFolders(spark, name, self.location, spec.partition_by)
-        self._partitioning = [spec.partition_by] if spec.partition_by else []
-        self._clustering = [*self._partitioning, *spec.sort_by[:1]]
+        self._partitioning = {spec.partition_by: spec.partition_by} if spec.partition_by else {}
+        self._partitioning |= {"month": f"month({spec.month_of})"} if spec.month_of else {}
+        self._folders = PartitionFolders(spark, name, self.location, list(self._partitioning))
+        for note in sorted(find(spark, f"{self.location}/added_columns/*/*.parquet")):
+            self.spec = self.spec.widened(spark.read.parquet(note).schema)
 
-        create_table(spark, name, spec.schema, self._partitioning, self._folders.first_generation)
+        create_table(spark, name, self._physical_schema(), self._partitioning, self._folders.first_generation)
         stored = spark.table(name)
-        require_schema(stored, spec.schema)
-        # The catalog puts the partition column last, and an insert goes by position.
+        require_schema(stored, self._physical_schema())
+        # The catalog puts the partition columns last, and an insert goes by position.
         self._stored_schema = stored.schema
         self._folders.update_catalog()
 
     def partitions(self) -> list[Partition]:
         return list(self._folders.current())
 
-    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+    def read(self, partitions: Selection = None) -> DataFrame:
         """The table, or some of its partitions, as it stands now. Later writes leave the frame as it is."""
-        wanted = self._folders.paths(partitions)
-        if not wanted:
-            return self.spark.table(self.name).select(*self.spec.schema.names).limit(0)
+        columns = [quoted(name) for name in self.spec.schema.names]
+        if not (wanted := self._folders.current(partitions)):
+            return self.spark.table(self.name).selectExpr(columns).limit(0)
         reader = self.spark.read.schema(self._stored_schema).option("basePath", self.location)
-        return reader.parquet(*wanted).select(*self.spec.schema.names)
+        return reader.parquet(*wanted.values()).selectExpr(columns)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that may share a key with ``rows``, so that one day is not compared with a whole year.
+        """The stored rows that may share a key with ``rows``, so that one day is not compared with a whole month.
 
         They are those that lie, partition by partition, in the range of the rows' first key column.
         """
         first = F.col(self.spec.key[0])
         # The bounds come back as text, since not every date survives the way through Python's own type.
         bounds = F.min(first).cast("string"), F.max(first).cast("string")
-        spans = rows.groupBy(self._partition_value()).agg(*bounds).collect()
-        in_a_span = reduce(or_, (first.between(lowest, highest) for _, lowest, highest in spans), F.lit(False))
-        return self.read([partition for partition, _, _ in spans]).where(in_a_span)
+        spans = rows.groupBy(self._partition_values()).agg(*bounds).collect()
+        in_spans = [first.between(lowest, highest) for _, lowest, highest in spans]
+        return self.read([tuple(partition) for partition, _, _ in spans]).where(_any_of(in_spans))
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
-        """The stored partitions into which some of ``rows`` fall."""
-        stored = self.partitions()
-        if not stored or not self._partitioning:
-            return stored
-        return [value for (value,) in rows.select(*self._partitioning).distinct().collect() if value in stored]
+        """The partitions, stored or not, into which some of ``rows`` fall."""
+        return [tuple(values) for (values,) in rows.select(self._partition_values()).distinct().collect()]
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key the table lacks."""
@@ -106,9 +122,19 @@ class Table:
         key = list(self.spec.key)
         return rows.join(self.read_near(rows).select(*key).distinct(), key, "left_anti")
 
+    def changes(self, rows: DataFrame) -> DataFrame:
+        """What :meth:`merge` would store: the winners among ``rows`` that are new or outrank the stored row."""
+        incoming = self.spec.winners(rows)
+        if not self.partitions():
+            return incoming
+        key, rank = list(self.spec.key), F.struct(*map(F.expr, self.spec.ranking))
+        stored = self.read_near(rows).select(*key, rank.alias("_stored_rank"))
+        compared = incoming.join(stored, key, "left")
+        return compared.where(F.isnull("_stored_rank") | (rank > F.col("_stored_rank"))).drop("_stored_rank")
+
     def append(self, rows: DataFrame) -> None:
         """Add all ``rows``. A batch that does not fit the table's schema is refused before any write."""
-        batch = self._laid_out(self._checked(rows))
+        batch = self._laid_out(rows)
         with self._folders.appending():
             batch.write.insertInto(self.name)
         # The batch of a stream belongs to a session of its own, so this one has not seen the insert.
@@ -119,97 +145,101 @@ class Table:
         self.append(self.unseen(rows))
 
     def merge(self, rows: DataFrame) -> None:
-        """Keep the greatest version of each key. The order and repetition of batches do not matter.
+        """Keep the highest-ranking row of each key. The order and repetition of batches do not matter.
 
-        A large partition is rewritten only if the batch revises one of its rows. New keys are appended to the
-        others, and a batch that brings nothing new writes nothing.
+        Only partitions in which a row changes are rewritten, all in one swap. A repeated batch writes nothing.
         """
-        batch = self._checked(rows)
-        touched = self.partitions_of(batch)
-        incoming = newest_per_key(batch, self.spec.key, self.spec.version)
-        if not self._partitioning or self._folders.size_of(touched) <= CHEAP_REWRITE_BYTES:
-            self._rewrite_with(incoming, touched)
+        if not self.partitions():
+            self.replace(self.changes(rows))
             return
-        changes = materialize(self._changes(incoming, self.read_near(batch)))
-        revised = self.partitions_of(changes.where("is_revision"))
-        changes, in_revised = changes.drop("is_revision"), self._partition_value().isin(revised)
-        if revised:
-            self._rewrite_with(changes.where(in_revised), revised)
-        self.append(changes.where(~in_revised))
-
-    def replace(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
+        with temporary_scratch(self.spark):
+            changes = materialize(self.changes(rows))
+            self.replace_groups(changes, changes, on=self.spec.key)
+
+    def replace(self, rows: DataFrame, partitions: Selection = None) -> None:
         """Replace the whole table, or the given partitions, by ``rows``."""
-        replaced = self.partitions() if partitions is None else partitions
-        self._swap_in(self._laid_out(self._checked(rows)), replaced)
+        self._swap_in(self._laid_out(rows), partitions)
 
-    def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
-        """Replace the stored rows that match a row of ``groups``, in all its columns, by ``rows``."""
-        touched = self.partitions_of(groups)
-        self.replace(self.read(touched).join(groups, groups.columns, "left_anti").unionByName(rows), touched)
+    def replace_groups(self, groups: DataFrame, rows: DataFrame, on: Collection[str] = ()) -> None:
+        """Replace the stored rows that match a row of ``groups``, ``on`` some or else all its columns, by ``rows``.
+
+        Few groups are broadcast, so that the other rows of their partitions are copied without a shuffle.
+        """
+        if touched := self.partitions_of(groups):
+            kept = self.read(touched).join(groups, list(on or groups.columns), "left_anti")
+            self._swap_in(self._sorted(self._checked(kept).union(self._clustered(rows))), touched)
 
     def delete_where(self, condition: Column | str) -> int:
         """Delete the rows for which ``condition`` is true, not merely unknown, and return their number."""
         matches = F.expr(condition) if isinstance(condition, str) else condition
-        counts = dict(self.read().where(matches).groupBy(self._partition_value()).count().collect())
-        if counts:
-            self.replace(self.read(counts).where(~matches.eqNullSafe(True)), counts)
-        deleted = sum(counts.values())
+        counts = self.read().where(matches).groupBy(self._partition_values()).count().collect()
+        if touched := [tuple(partition) for partition, _ in counts]:
+            self.replace(self.read(touched).where(~matches.eqNullSafe(True)), touched)
+        deleted = sum(count for _, count in counts)
         logger.info("deleted %d rows from %s", deleted, self.name)
         return deleted
 
     def truncate(self) -> None:
         """Delete every row and keep the definition. No data is read or written."""
-        with self._folders.swapping(self.partitions()):
+        with self._folders.swapping(None):
             logger.info("emptying %s", self.name)
 
-    def compact(self, partitions: Collection[Partition] | None = None) -> None:
+    def compact(self, partitions: Selection = None) -> None:
         """Rewrite the small files that appends leave into few sorted ones of Spark's advisory size."""
         self.replace(self.read(partitions), partitions)
 
+    def add_column(self, name: str, kind: DataType) -> None:
+        """Add a column, which is null in the stored rows and in batches that lack it. No row is rewritten."""
+        if name.lower() in map(str.lower, self._stored_schema.names):
+            raise SchemaMismatchError(name, "is in the table already")
+        added = StructType([StructField(name, kind)])
+        # An empty file with the column's definition, for processes that start without a metastore.
+        note = f"{self.location}/added_columns/{len(self.spec.schema):05d}"
+        self.spark.range(0, numPartitions=1).select(F.lit(None).cast(kind).alias(name)).write.parquet(note)
+        self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({quoted(name)} {kind.simpleString()})")
+        self.spec, self._stored_schema = self.spec.widened(added), self.spark.table(self.name).schema
+
     def superseded_folders(self) -> list[str]:
         """The folders that the table no longer reads, which may expire once no older query is running."""
         return self._folders.superseded()
 
-    def _changes(self, incoming: DataFrame, stored: DataFrame) -> DataFrame:
-        """The incoming rows whose key is new or, marked ``is_revision``, whose version is."""
-        key, version = list(self.spec.key), F.struct(*self.spec.version)
-        return (
-            incoming.join(stored.select(*key, version.alias("stored_version")), key, "left")
-            .where(F.isnull("stored_version") | (version > F.col("stored_version")))
-            .select(*incoming.columns, F.isnotnull("stored_version").alias("is_revision"))
-        )
-
-    def _rewrite_with(self, incoming: DataFrame, touched: Collection[Partition]) -> None:
-        """Merge rows with distinct keys by rewriting the ``touched`` partitions.
+    def release_superseded(self) -> None:
+        """Remove those superseded folders that were written through this object. Frames read from them then fail."""
+        self._folders.release_superseded()
 
-        No key is hot any more, so one shuffle both meets the stored rows with their rivals and lays them out.
-        """
-        if not touched:
-            self._swap_in(self._laid_out(incoming), touched)
-            return
-        rivals = incoming.unionByName(self.read(touched)).repartition(*self._clustering)
-        key_in_file_order = list(dict.fromkeys([*self._partitioning, *self.spec.sort_by, *self.spec.key]))
-        winners = first_per_key(rivals, key_in_file_order, [F.desc(name) for name in self.spec.version])
-        self._swap_in(self._sorted(winners), touched)
+    def _physical_schema(self) -> StructType:
+        derived = [StructField(name, IntegerType()) for name in self._partitioning if name != self.spec.partition_by]
+        return StructType([*self.spec.schema, *derived])
 
-    def _partition_value(self) -> Column:
-        return F.col(self.spec.partition_by) if self.spec.partition_by else F.lit(None)
+    def _partition_values(self) -> Column:
+        return F.expr(f"array({', '.join(self._partitioning.values())})")
 
     def _checked(self, rows: DataFrame) -> DataFrame:
-        batch = conform(rows, self._stored_schema, self.spec.optional)
-        for name in self._partitioning:
-            batch = batch.withColumn(name, F.coalesce(name, F.raise_error(f"{name} is null in {self.name}")))
-        return batch
+        batch = conform(rows, self.spec.schema, self.spec.optional)
+        values = {
+            name: F.coalesce(F.expr(value), F.raise_error(f"{value} is null in {self.name}"))
+            for name, value in self._partitioning.items()
+        }
+        return batch.withColumns(values).selectExpr(*map(quoted, self._stored_schema.names))
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Unlike ``repartition``, a rebalance lets Spark spread a hot value over several files."""
+        batch, together = self._checked(rows), self.spec.sort_by[:1]
+        if not self.spec.month_of:
+            return batch.hint("rebalance", *self._partitioning, *together)
+        # Otherwise every task would write a small file for every month.
+        writers = int(self.spark.conf.get("spark.sql.shuffle.partitions")) // _PARTITIONS_PER_MONTH_WRITER + 1
+        dealt = batch.withColumn("_writer", F.pmod(F.xxhash64(*together or self.spec.key), writers))
+        return dealt.hint("rebalance", *self._partitioning, "_writer").drop("_writer")
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Unlike ``repartition``, a rebalance lets Spark spread a hot value over several files."""
-        return self._sorted(rows.hint("rebalance", *self._clustering))
+        return self._sorted(self._clustered(rows))
 
     def _sorted(self, rows: DataFrame) -> DataFrame:
         order = [*self._partitioning, *self.spec.sort_by]
         return rows.sortWithinPartitions(*order) if order else rows
 
-    def _swap_in(self, rows: DataFrame, replaced: Collection[Partition]) -> None:
+    def _swap_in(self, rows: DataFrame, replaced: Selection) -> None:
         with self._folders.swapping(replaced) as folder:
             rows.write.partitionBy(*self._partitioning).parquet(folder)
 
@@ -221,3 +251,10 @@ def create_table(
     columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
     layout = f"PARTITIONED BY ({', '.join(partitioning)})" if partitioning else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {layout} LOCATION ?", [location])
+
+
+def _any_of(conditions: list[Column]) -> Column:
+    """As a balanced tree, which stays shallow for decades of months."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(False)
+    return _any_of(conditions[::2]) | _any_of(conditions[1::2])

@@ -50,6 +50,7 @@ LOAD_RUNS = struct_of(run_id=BIGINT, job_name=STRING, started_at=TIMESTAMP, atte
 FEEDS = {
     "county_archives": COUNTY_ARCHIVES,
     "county_attributes": COUNTY_ATTRIBUTES,
+    "county_rain_history": struct_of(obs_time=TIMESTAMP, prcp=DOUBLE, county_name=STRING, fetched_at=TIMESTAMP),
     "county_weather": COUNTY_WEATHER,
     "drought_objects": DROUGHT_OBJECTS,
     "drought_records": DROUGHT_RECORDS,
@@ -131,3 +132,13 @@ def county_zip(*counties: tuple[str, str, str]) -> bytes:
     """A zipped shapefile of (name, latitude, longitude) records."""
     records = [(f"{number:05d}", *county) for number, county in enumerate(counties)]
     return zip_of({"counties.shp": b"", "counties.dbf": dbase_table(records)})
+
+
+def coded_zip(*counties: tuple[str, str, str, str, str]) -> bytes:
+    """A zipped shapefile of (code, name, latitude, longitude, land area) records."""
+    return zip_of({"counties.shp": b"", "counties.dbf": dbase_table(counties, (*ATTRIBUTE_FIELDS, "ALAND"))})
+
+
+def county(geoid: str, name: str, lat: object, lon: object, state: str = "AA", aland: int = 1, day: str = "2025-12-01"):
+    """A row of the monthly attribute snapshots."""
+    return geoid, state, name, aland, 0, str(lat), str(lon), at(day)

@@ -45,7 +45,7 @@ def rows_of(rows: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
-def files_of(table: Table, *partitions: int) -> set[str]:
+def files_of(table: Table, *partitions: int | tuple[int, int]) -> set[str]:
     return set(table.read(partitions or None).inputFiles())
 
 

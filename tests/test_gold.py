@@ -10,7 +10,7 @@ import pytest
 from playa import folders
 from playa.concurrency import run_together
 from playa.jobs import drought, gold, queries, weather
-from playa.jobs.overlapping import SharedSilver
+from playa.jobs.overlapping import LIVE_GOLD_VIEW, SharedSilver
 from playa.plans.drought import clean_records
 from playa.plans.gold import weekly_gold
 from playa.plans.weather import named_days
@@ -18,7 +18,7 @@ from playa.schemas import COUNTY_WEATHER, DROUGHT_RECORDS
 from playa.scratch import cached
 from playa.tables import Lakehouse, specs
 from tests.builders import fetch, record
-from tests.support import Stop, assert_same_rows, files_of, rows_of, stop
+from tests.support import Stop, assert_same_rows, files_of, plan_of, rows_of, stop
 
 NEW_YEAR_WEEK = date(2025, 12, 30)
 RECORDS = [record("2023-06-06", 1), record("2025-12-30", 100)]
@@ -92,7 +92,7 @@ def test_a_stopped_refresh_still_removes_a_respelt_county(lake, records, fetches
     assert lake.table(specs.STALE_WEEKS).read().isEmpty()
 
 
-def test_a_refresh_takes_weeks_of_any_year(lake, records, fetches, large_tables):
+def test_a_refresh_takes_weeks_of_any_year(lake, records, fetches):
     tuesdays = ["0001-01-09", "1582-10-12"]
     for dsci in (100, 200):
         gold.load_and_refresh(lake, records(*(record(day, dsci) for day in tuesdays)), fetches(*map(fetch, tuesdays)))
@@ -119,7 +119,8 @@ def test_overlapping_loads_are_seen_whole_or_not_at_all(spark, lake, records, fe
 
     def read():
         while not done.is_set():
-            seen.append([row[-1] for row in rain(reader.gold())])
+            for read_gold in (reader.gold, partial(lake.view, LIVE_GOLD_VIEW)):
+                seen.append([row[-1] for row in rain(read_gold())])
 
     run_together(spark, write, read)
     assert all(totals == totals[:1] * 3 for totals in seen)
@@ -142,3 +143,12 @@ def test_a_new_catalog_shows_only_completed_loads(spark, lake, records, fetches,
         silver.load_weather(fetches(FETCHES[2]))
     restarted = SharedSilver(Lakehouse(spark, f"{lake.database}_2", lake.location))
     assert_same_rows(rain(restarted.gold()), [("Ash County", NEW_YEAR_WEEK, 100, 1.0)])
+
+
+def test_an_empty_inbox_costs_its_readers_no_shuffle(lake, fetches):
+    silver = SharedSilver(lake)
+    silver.load_weather(fetches(*FETCHES))
+    silver.merge_pending()
+    assert "Exchange" not in plan_of(silver.weather.read())
+    silver.load_weather(fetches(fetch("2026-01-05", "2026-06-01", prcp=4.0)))
+    assert_same_rows(silver.weather.read().select("precipitation"), [(8.0,), (1.0,), (4.0,)])

@@ -2,6 +2,7 @@
 
 import itertools
 from dataclasses import replace
+from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -11,11 +12,14 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from playa import folders
+from playa.jobs.weather import upsert_fetches
 from playa.operators.columns import SchemaMismatchError
-from playa.schemas import INT, STRING, struct_of
-from playa.tables import Lakehouse, Table, TableSpec
+from playa.schemas import COUNTY_WEATHER, INT, STRING, struct_of
+from playa.scratch import shared_folder
+from playa.tables import Lakehouse, Table, TableSpec, specs
 from playa.tables.export import export_table
-from playa.tables.partitions import ConcurrentWriteError, PartitionFolders
+from playa.tables.partitions import COMPLETE_MARKER, ConcurrentWriteError, PartitionFolders
+from tests.builders import fetch
 from tests.support import Stop, assert_same_rows, files_of, plan_of, stop
 
 NOTES = TableSpec(
@@ -108,28 +112,84 @@ def test_merge_leaves_other_years_and_earlier_reads_alone(table, notes):
     assert_same_rows(earlier, STORED)
 
 
-def test_a_large_year_is_rewritten_only_for_a_revision(table, notes, large_tables):
-    stale, late = ("a", 2024, 0, "stale"), ("z", 2024, 1, "new")
-    only_added_to, revised = files_of(table, 2024), files_of(table, 2025)
-    table.merge(notes([*BATCH, stale, late]))
-    assert_holds(table, [*MERGED, late])
-    assert files_of(table, 2024) > only_added_to
-    assert not files_of(table, 2025) & revised
+def test_a_merge_rewrites_only_years_that_change(table, notes):
+    stale, untouched = ("a", 2024, 0, "stale"), files_of(table, 2024)
+    table.merge(notes([*BATCH, stale]))
+    assert_holds(table, MERGED)
+    assert files_of(table, 2024) == untouched
 
     files = files_of(table)
-    table.merge(notes([*STORED, *BATCH, late]))
+    table.merge(notes([*STORED, *BATCH]))
     assert files_of(table) == files
 
 
-def test_a_large_merge_that_stops_halfway_is_completed_by_a_rerun(table, notes, large_tables, monkeypatch):
-    monkeypatch.setattr(table, "append", stop)
-    with pytest.raises(Stop):
-        table.merge(notes(BATCH))
-    assert_holds(table, MERGED[:-1])
-    reopened(table).merge(notes(BATCH))
+def test_a_revised_day_leaves_the_other_months_alone(lake, frame):
+    days = ["2025-04-10", "2026-03-31", "2026-04-09", "2026-04-10", "2026-05-01"]
+    upsert_fetches(lake, frame([fetch(day, prcp=1.0) for day in days], COUNTY_WEATHER))
+    table = lake.table(specs.WEATHER)
+    others, april = files_of(table, 2025, (2026, 3), (2026, 5)), files_of(table, (2026, 4))
+    upsert_fetches(lake, frame([fetch("2026-04-10", "2026-06-01", prcp=2.0)], COUNTY_WEATHER))
+    assert files_of(table) - files_of(table, (2026, 4)) == others and len(others) == 3
+    assert not files_of(table) & april
+    by_sql = lake.view(specs.WEATHER.source).selectExpr("string(date)", "precipitation")
+    assert_same_rows(by_sql, zip(days, [1.0, 1.0, 1.0, 2.0, 1.0], strict=True))
+
+
+@pytest.mark.parametrize("batches", [["ab"], ["ba"], ["a", "b"], ["b", "a"]], ids=str)
+def test_equal_versions_have_the_same_winner_in_any_order(lake, notes, batches):
+    for texts in batches:
+        lake.table(NOTES).merge(notes([("place", 2025, 1, text) for text in texts]))
+    assert_holds(lake.table(NOTES), [("place", 2025, 1, "b")])
+
+
+def test_a_commit_looks_only_into_its_own_generation(table, monkeypatch):
+    find, found = folders.find, []
+
+    def folders_seen_by_a_commit():
+        found.clear()
+        with monkeypatch.context() as patch:
+            patch.setattr(folders, "find", lambda *arguments: found.extend(find(*arguments)) or find(*arguments))
+            table.truncate()
+        return len([path for path in found if "/" in path.partition("generation=")[2]])
+
+    early = folders_seen_by_a_commit()
+    for generation in range(2, 400):
+        folder = Path(urlparse(table.location).path, f"generation={generation}")
+        (folder / "year=2025").mkdir(parents=True)
+        (folder / COMPLETE_MARKER).touch()
+    table.truncate()
+    assert folders_seen_by_a_commit() == early
+
+
+def test_a_merge_leaves_no_scratch_behind(spark, table, notes):
+    before = set(folders.find(spark, f"{shared_folder(spark)}/stage-*"))
+    table.merge(notes(BATCH))
+    assert set(folders.find(spark, f"{shared_folder(spark)}/stage-*")) == before
+
+
+def test_only_superseded_folders_of_the_same_run_are_released(table, notes):
+    later_run = reopened(table)
+    later_run.merge(notes(BATCH))
+    later_run.compact()
+    later_run.release_superseded()
+    assert table.superseded_folders() == [f"{table.location}/generation=0/year={year}" for year in (2024, 2025)]
+    table.release_superseded()
+    assert table.superseded_folders() == []
     assert_holds(table, MERGED)
 
 
+def test_an_added_column_needs_no_rewrite_and_reaches_a_new_catalog(spark, lake, table, notes):
+    files = files_of(table)
+    table.add_column("odd.name", INT)
+    table.append(notes(BATCH[-1:]).withColumn("odd.name", F.lit(7)))
+    assert files < files_of(table)
+    elsewhere = Lakehouse(spark, f"{lake.database}_2", lake.location).table(NOTES)
+    elsewhere.merge(notes(BATCH))
+    assert_same_rows(elsewhere.read(), [(*row, None) for row in MERGED[:-1]] + [(*MERGED[-1], 7)])
+    with pytest.raises(SchemaMismatchError, match="already"):
+        table.add_column("Text", INT)
+
+
 def test_a_stop_before_the_swap_changes_nothing(table, notes, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(folders, "touch", stop)
