@@ -20,6 +20,7 @@ from playa.schemas import STRING, TIMESTAMP, struct_of
 
 # The attributes that are read; the table names them in upper case.
 ATTRIBUTES = ("geoid", "namelsad", "intptlat", "intptlon")
+OPTIONAL_ATTRIBUTES = ("aland",)
 
 # What a shapefile's code-page member may say, and the codec it means. Anything else is UTF-8.
 CODE_PAGES = {b"ISO-8859-1": "latin-1", b"1252": "cp1252"}
@@ -28,7 +29,7 @@ _DECODED = struct_of(
     object_key=STRING,
     last_modified=TIMESTAMP,
     problem=STRING,
-    records=ArrayType(struct_of(**dict.fromkeys(ATTRIBUTES, STRING))),
+    records=ArrayType(struct_of(**dict.fromkeys(ATTRIBUTES + OPTIONAL_ATTRIBUTES, STRING))),
 )
 
 # A dBASE III header is one block of (record count, header size, record size) and one of (name, width)
@@ -80,7 +81,7 @@ def scan_county_archives(archives: DataFrame) -> DataFrame:
             "object_key",
             "if(record IS NULL, 0, position + 1) AS record_no",
             "record IS NOT NULL AS readable",
-            "record.*",
+            *(f"record.{name}" for name in ATTRIBUTES),
         )
     )
 
@@ -104,8 +105,9 @@ def _read_dbase(table: bytes, encoding: str) -> list[dict[str, str | None]]:
     if end > len(table):
         raise ValueError("the attribute table is cut off")
     records = (table[start : start + record_size] for start in range(header_size, end, record_size))
+    errors = {name: "strict" if name in ATTRIBUTES else "replace" for name in spans}
     return [
-        {name: record[span].decode(encoding).strip(" ") or None for name, span in spans.items()}
+        {name: record[span].decode(encoding, errors[name]).strip(" ") or None for name, span in spans.items()}
         for record in records
         if not record.startswith(_DELETED)
     ]
@@ -124,4 +126,4 @@ def _attribute_spans(header: bytes, record_size: int) -> dict[str, slice]:
         raise ValueError("the fields are wider than a record")
     if missing := [name.upper() for name in ATTRIBUTES if name.upper() not in spans]:
         raise ValueError(f"the attribute table lacks {', '.join(missing)}")
-    return {name: spans[name.upper()] for name in ATTRIBUTES}
+    return {name: spans[name.upper()] for name in ATTRIBUTES + OPTIONAL_ATTRIBUTES if name.upper() in spans}

@@ -1,12 +1,13 @@
 """Folders of landed files, and listings of their objects."""
 
-from typing import Literal
+from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from playa.folders import qualified
+from playa.folders import empty_files, qualified
 from playa.functions.dates import from_micros, instant
 from playa.functions.object_keys import file_time, folder_of
 from playa.operators.ordered import with_previous
@@ -26,17 +27,36 @@ class EmptyBronzeError(RuntimeError):
     """A load that needs at least one landed object found none."""
 
 
+class ObjectStream(NamedTuple):
+    """Spark's file sources skip files of zero bytes, so those stand beside the stream of the others."""
+
+    arrivals: DataFrame
+    empty: DataFrame
+
+
 def read_objects(spark: SparkSession, folder: str, extension: Extension) -> DataFrame:
-    """Every file with that extension at any depth of ``folder``, keyed by its path below it.
+    """Every file with that extension at any depth of ``folder``, empty ones too, keyed by its path below it.
 
-    JSON payloads are text and zip payloads bytes. Spark's file sources skip files of zero bytes.
+    JSON payloads are text and zip payloads bytes.
     """
-    return _objects(spark.read, qualified(spark, folder), extension)
+    folder = qualified(spark, folder)
+    return _objects(spark.read, folder, extension).unionByName(_empty_objects(spark, folder, extension))
 
 
-def stream_objects(spark: SparkSession, folder: str, extension: Extension, batch_bytes: int | None = None) -> DataFrame:
+def stream_objects(
+    spark: SparkSession, folder: str, extension: Extension, batch_bytes: int | None = None
+) -> ObjectStream:
     """:func:`read_objects` as a stream."""
-    return _objects(file_stream(spark, batch_bytes), qualified(spark, folder), extension)
+    folder = qualified(spark, folder)
+    arrivals = _objects(file_stream(spark, batch_bytes), folder, extension)
+    return ObjectStream(arrivals, _empty_objects(spark, folder, extension))
+
+
+def _empty_objects(spark: SparkSession, folder: str, extension: Extension) -> DataFrame:
+    times = {path: time for path, time in empty_files(spark, folder) if path.endswith(f".{extension}")}
+    listed = pa.table({"path": pa.array(times.keys(), pa.string()), "time": pa.array(times.values(), pa.int64())})
+    files = spark.createDataFrame(listed).withColumn("content", F.lit(b""))
+    return _as_objects(files, folder, extension, F.col("time") * 1000)
 
 
 def _objects(reader: DataFrameReader | DataStreamReader, folder: str, extension: Extension) -> DataFrame:
@@ -47,10 +67,13 @@ def _objects(reader: DataFrameReader | DataStreamReader, folder: str, extension:
         .load(folder)
     )
     # A filter on the file's metadata, unlike one on the column modificationTime, keeps Spark from opening it.
-    modified = from_micros(F.unix_micros("_metadata.file_modification_time"))
+    return _as_objects(files, folder, extension, F.unix_micros("_metadata.file_modification_time"))
+
+
+def _as_objects(files: DataFrame, folder: str, extension: Extension, modified_micros: Column) -> DataFrame:
     return files.select(
         F.substr("path", F.lit(len(f"{folder}/") + 1)).alias("object_key"),
-        modified.alias("last_modified"),
+        from_micros(modified_micros).alias("last_modified"),
         F.col("content").cast("string" if extension == "json" else "binary").alias("payload"),
     )
 

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playa.operators.columns import stack_labelled
 from playa.schemas import DROUGHT_FIELDS
+from playa.scratch import materialize
 from playa.sources.county_zip import scan_county_archives
 from playa.sources.drought_json import scan_drought_objects
 from playa.sources.landing import summarise_folders
 from playa.sources.raw import read_raw
+from playa.tables import Lakehouse
+from playa.tables.specs import CORRUPT_OBJECTS
 
 
 def newest_bronze_objects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,8 +23,10 @@ def newest_bronze_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drought_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The untyped records of all drought files, and a marked row for each corrupt file."""
-    records = scan_drought_objects(read_raw(spark, data_dir, "drought_objects"))
+    """The untyped records of all drought files, and a marked row for each corrupt file, whose text is quarantined."""
+    records = materialize(scan_drought_objects(read_raw(spark, data_dir, "drought_objects")))
+    corrupt = records.where("corrupt").select(*CORRUPT_OBJECTS.schema.names)
+    Lakehouse.scratch(spark).table(CORRUPT_OBJECTS).append_new(corrupt)
     return records.select("object_key", "corrupt", *DROUGHT_FIELDS)
 
 

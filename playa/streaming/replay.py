@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from playa.folders import make_folder, qualified
 from playa.operators.batches import arrival_batches
 from playa.scratch import new_folder
-from playa.sources.landing import Extension, stream_objects
+from playa.sources.landing import Extension, ObjectStream, stream_objects
 from playa.sources.raw import stream_raw
 
 
@@ -28,7 +28,7 @@ def replay_rows(rows: DataFrame, schema: StructType, arrival: str, batches: int)
         yield stream_raw(rows.sparkSession, folder, schema)
 
 
-def replay_objects(objects: DataFrame, extension: Extension, batches: int) -> Iterator[DataFrame]:
+def replay_objects(objects: DataFrame, extension: Extension, batches: int) -> Iterator[ObjectStream]:
     """Deliver stored objects as one file each, oldest first.
 
     Not every key is a valid path, and not every store lets a file's time be set. So the files are named
@@ -42,14 +42,19 @@ def replay_objects(objects: DataFrame, extension: Extension, batches: int) -> It
     try:
         store, path = FileSystem.from_uri(quote(folder, safe=":/@"))
     except (OSError, ValueError):
-        yield from replay_rows(objects, objects.schema, "last_modified", batches)
+        for arrivals in replay_rows(objects, objects.schema, "last_modified", batches):
+            yield ObjectStream(arrivals, objects.limit(0))
         return
     make_folder(spark, folder)
     named = objects.withColumn("file_name", F.concat(F.sha2("object_key", 256), F.lit(f".{extension}")))
+
+    def looked_up(files: DataFrame) -> DataFrame:
+        contents = files.selectExpr("object_key AS file_name", "payload")
+        return contents.join(named.drop("payload"), "file_name").select(*objects.columns)
+
     for batch in arrival_batches(named, "last_modified", batches):
         _write_files(batch, store, path)
-        files = stream_objects(spark, folder, extension).selectExpr("object_key AS file_name", "payload")
-        yield files.join(named.drop("payload"), "file_name").select(*objects.columns)
+        yield ObjectStream(*map(looked_up, stream_objects(spark, folder, extension)))
 
 
 def _write_files(files: DataFrame, store: FileSystem, path: str) -> None:

@@ -1,14 +1,11 @@
 """Running a stream until it has caught up."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from playa.tables import Lakehouse
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 def drain(
     lake: Lakehouse,
@@ -24,22 +21,8 @@ def drain(
         .option("checkpointLocation", lake.folder_of(f"progress/{job}"))
         .trigger(availableNow=True)
     )
-    with _one_listing_task_per_core(stream.sparkSession):
-        query = writer.start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
-
-
-@contextmanager
-def _one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
-    """By default Spark starts a task for each file of a batch just to look up its size."""
-    if spark.conf.get(_LISTING_TASKS, None):
-        yield
-        return
-    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    query = writer.start()
     try:
-        yield
+        query.awaitTermination()
     finally:
-        spark.conf.unset(_LISTING_TASKS)
+        query.stop()

@@ -7,23 +7,28 @@ from playa.jobs import counties, drought, gold, weather
 from playa.jobs.overlapping import SharedSilver
 from playa.operators.columns import stack_labelled
 from playa.scratch import cached
+from playa.sources.landing import ObjectStream
 from playa.streaming.runner import drain
 from playa.tables import Lakehouse
 
 
-def ingest_drought_objects(lake: Lakehouse, objects: DataFrame) -> None:
-    """Append the records of every new drought file once. Corrupt files go to quarantine."""
-    drain(lake, "drought_objects", objects, lambda batch, _: drought.append_objects(lake, batch))
+def ingest_drought_objects(lake: Lakehouse, objects: ObjectStream) -> None:
+    """Append the records of every new drought file once. Corrupt and empty files go to quarantine."""
+    drain(lake, "drought_objects", objects.arrivals, lambda batch, _: drought.append_objects(lake, batch))
+    if not objects.empty.isEmpty():
+        drought.append_objects(lake, objects.empty)
 
 
-def ingest_county_archives(lake: Lakehouse, archives: DataFrame) -> None:
+def ingest_county_archives(lake: Lakehouse, archives: ObjectStream) -> None:
     """Replace a folder's county records whenever a newer accepted archive arrives for it."""
 
     def store(batch: DataFrame, _: int) -> None:
         with cached(batch):
             counties.apply_archives(lake, batch)
 
-    drain(lake, "county_archives", archives, store)
+    drain(lake, "county_archives", archives.arrivals, store)
+    if not archives.empty.isEmpty():
+        counties.apply_archives(lake, archives.empty)
 
 
 def upsert_weather(lake: Lakehouse, fetches: DataFrame) -> None:

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from playa.concurrency import run_together
 from playa.functions.dates import DAYS_PER_WEEK, map_week, utc_midnight
+from playa.operators.columns import stack_by_name
 from playa.plans.gold import gold_figures
 from playa.plans.weather import current_days, named_days
 from playa.scratch import cached
 from playa.streaming.runner import drain
 from playa.tables import Lakehouse
-from playa.tables.specs import CLOSED_WEEKS, LATE_WEATHER, OPEN_DAYS, RUNNING_WEEKS
+from playa.tables.specs import CLOSED_WEEKS, FORGOTTEN_WEEK_DAYS, LATE_WEATHER, OPEN_DAYS, RUNNING_WEEKS
 
 WAIT_DAYS = 14
 
@@ -19,7 +20,7 @@ def maintain_running_weeks(lake: Lakehouse, fetches: DataFrame, forget_after_day
     """Publish the county weeks that each batch changes. Every fetch counts, however late or repeated.
 
     That takes a row of state for every county week. ``forget_after_days`` bounds it by a watermark: a week
-    that ended that long before the latest observed day is forgotten, and later fetches of it are ignored.
+    that ended that long before the latest observed day is forgotten, and later fetches of it go to quarantine.
     """
     days, week = named_days(fetches), ["county_name", "map_date"]
     if forget_after_days is not None:
@@ -36,7 +37,19 @@ def maintain_running_weeks(lake: Lakehouse, fetches: DataFrame, forget_after_day
         with cached(updated):
             lake.table(RUNNING_WEEKS).merge(updated)
 
-    drain(lake, "running_weeks", weeks, store, output_mode="update")
+    def store_and_set_aside(batch: DataFrame, batch_id: int) -> None:
+        """The fetches that the watermark turned away are those whose week the batch did not update."""
+        with cached(batch):
+            updated, fetched = (batch.where(F.isnotnull(part)).select(f"{part}.*") for part in ("week", "day"))
+            lake.table(RUNNING_WEEKS).merge(updated)
+            ignored = fetched.join(updated, ["county_name", "map_date"], "left_anti")
+            lake.table(FORGOTTEN_WEEK_DAYS).append_new(ignored.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+
+    if forget_after_days is None:
+        drain(lake, "running_weeks", weeks, store, output_mode="update")
+    else:
+        parts = [weeks.selectExpr("struct(*) AS week"), named_days(fetches).selectExpr("struct(*) AS day")]
+        drain(lake, "running_weeks", stack_by_name(parts), store_and_set_aside, output_mode="update")
 
 
 def publish_closed_weeks(lake: Lakehouse, fetches: DataFrame, wait_days: int = WAIT_DAYS) -> None:

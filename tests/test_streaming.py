@@ -11,13 +11,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from playa.jobs import drought
 from playa.jobs.overlapping import SharedSilver
 from playa.schemas import COUNTY_WEATHER, DROUGHT_RECORDS
 from playa.sources.landing import stream_objects
-from playa.sources.raw import stream_raw
+from playa.sources.queries import drought_json_scan
+from playa.sources.raw import read_raw, stream_raw
 from playa.streaming import alerts, queries, replay, silver, weeks
 from playa.streaming.runner import drain
-from playa.tables import specs
+from playa.tables import Lakehouse, specs
 from tests.awkward_feeds import COUNTIES
 from tests.builders import arrow_table, county_zip, drought_file, fetch, record
 from tests.support import Stop, assert_same_rows, files_of, rows_of
@@ -80,6 +82,26 @@ def test_each_drought_file_is_taken_once_however_old(lake, deliver_file, with_re
     assert rows_of(lake.table(specs.CORRUPT_OBJECTS).read().select("raw_text")) == [("[{",)]
 
 
+def test_files_of_zero_bytes_are_set_aside_once(lake, deliver_file):
+    for _ in range(2):
+        silver.ingest_drought_objects(lake, deliver_file("AA/empty.json", 1, b""))
+        silver.ingest_county_archives(lake, deliver_file("AA/empty.zip", 1, b""))
+    assert rows_of(lake.read(specs.CORRUPT_OBJECTS).select("object_key", "raw_text")) == [("AA/empty.json", "")]
+    refused = lake.read(specs.COUNTY_ARCHIVES).where("refusal IS NOT NULL")
+    assert rows_of(refused.select("object_key")) == [("AA/empty.zip",)]
+
+
+@pytest.mark.parametrize("query", [queries.stream_drought_ingest, drought_json_scan])
+def test_stream_and_scan_quarantine_what_the_batch_load_does(spark, lake, sample_dir, monkeypatch, query):
+    drought.append_objects(lake, read_raw(spark, sample_dir, "drought_objects"))
+    other = Lakehouse.scratch(spark)
+    monkeypatch.setattr(Lakehouse, "scratch", lambda _: other)
+    query(spark, sample_dir)
+    expected = rows_of(lake.read(specs.CORRUPT_OBJECTS))
+    assert "" in [raw_text for *_, raw_text in expected]
+    assert_same_rows(other.read(specs.CORRUPT_OBJECTS), expected)
+
+
 def test_only_a_newer_accepted_archive_replaces_its_folder(lake, deliver_file):
     table = lake.table(specs.COUNTY_RECORDS)
     deliver_file("AA/1.zip", 10, county_zip(("Ash", "1", "1")))
@@ -140,6 +162,7 @@ def test_running_weeks_can_forget_old_weeks(lake, deliver_rows):
         weeks.maintain_running_weeks(lake, deliver_rows(COUNTY_WEATHER, *map(fetch, days)), forget_after_days=14)
     counts = lake.table(specs.RUNNING_WEEKS).read().select("map_date", "row_count")
     assert_same_rows(counts, [(date(2025, 12, 30), 1), (date(2026, 1, 6), 2), (date(2026, 1, 20), 1)])
+    assert rows_of(lake.read(specs.FORGOTTEN_WEEK_DAYS).select("date")) == [(date(2026, 1, 5),)]
 
 
 def test_a_backlog_of_old_files_is_taken_in_batches(spark, lake, tmp_path):
