@@ -8,11 +8,14 @@ from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType
 
 from playa.config import Config
-from playa.jobs import counties, drought, full_run, gold, weather
+from playa.jobs import counties, drought, full_run, gold, scheduled, weather
+from playa.jobs.catalog import CatalogSilver, CatalogTarget
 from playa.jobs.overlapping import SharedSilver
 from playa.operators.columns import quoted
+from playa.plans.counties import current_counties
 from playa.registry import Query, all_queries, reports, summary_of
 from playa.schemas import COUNTY_WEATHER, DROUGHT_RECORDS
 from playa.session import build_session
@@ -54,6 +57,10 @@ class Commands:
         config = replace(self._config, steps=self.options.steps or self._config.steps)
         full_run.run(self._spark, config)
 
+    def catch_up(self) -> None:
+        """Load whatever has arrived in any feed up to the given time, and publish gold."""
+        scheduled.catch_up(self._spark, self._config, self.options.moment)
+
     def load_history(self) -> None:
         """Load the county snapshots, the drought history and the fetched weather into keyed silver."""
         records = self._feed("drought_records")
@@ -66,6 +73,14 @@ class Commands:
         drought.append_history(self._lake, self._feed("drought_records"))
         weather.append_fetches(self._lake, self._feed("county_weather"))
 
+    def load_catalog(self) -> None:
+        """Append the drought history and the fetched weather to the configured catalog, and publish gold there."""
+        target = CatalogSilver(self._spark, CatalogTarget(**self._config.catalog))
+        target.append_drought(self._feed("drought_records"))
+        target.append_weather(self._feed("county_weather"))
+        target.replace_counties(current_counties(self._feed("county_attributes")))
+        target.publish_gold()
+
     def append_newest(self) -> None:
         """Append the newest bronze drought file of each state to append-only silver."""
         print(drought.load_newest_objects(self._lake, self._lake.table(specs.BRONZE_DROUGHT).read()))
@@ -109,6 +124,14 @@ class Commands:
         """Delete all rows of a table."""
         self._table().truncate()
 
+    def add_column(self) -> None:
+        """Widen a table, so that it accepts a new column of its feed."""
+        self._table().add_column(self.options.column, DataType.fromDDL(self.options.type))
+
+    def expire_history(self) -> None:
+        """Delete the drought versions that were superseded before a time, and print their number."""
+        print(drought.expire_versions(self._lake, self.options.moment))
+
     def superseded(self) -> None:
         """List the folders that a table no longer reads."""
         for folder in self._table().superseded_folders():
@@ -129,7 +152,7 @@ class Commands:
         self._emit(reader.sql(self.options.statement))
 
     def as_of(self) -> None:
-        """Read the drought index as it stood at an earlier time, from append-only silver."""
+        """Read the drought index as it stood at an earlier time."""
         self._emit(drought.read_as_of(self._lake, self.options.moment))
 
     def report(self) -> None:
@@ -166,7 +189,7 @@ class Commands:
         return self._config.feed(self._spark, name)
 
     def _station_inputs(self) -> tuple[DataFrame, DataFrame, specs.TableSpec]:
-        return self._feed("stations"), self._feed("station_days"), specs.BY_SOURCE[self.options.counties]
+        return self._feed("stations"), self._feed("station_days"), specs.BY_SOURCE[self._config.county_points]
 
     def _stream(self, name: str) -> DataFrame:
         read, form = _STREAM_READERS[name]

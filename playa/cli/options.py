@@ -31,7 +31,9 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_loads(add: _AddCommand) -> None:
     add(Commands.run).add_argument("steps", nargs="*", help=f"only some of {', '.join(STEPS)}")
+    add(Commands.catch_up).add_argument("moment", type=datetime.fromisoformat, help="the run's scheduled time")
     add(Commands.load_history)
+    add(Commands.load_catalog)
     add(Commands.append_history)
     add(Commands.append_newest)
 
@@ -39,9 +41,6 @@ def _add_loads(add: _AddCommand) -> None:
     daily.add_argument("run_at", nargs="+", type=datetime.fromisoformat, help="such as 2026-04-17T05:00")
     backfill.add_argument("start", type=date.fromisoformat)
     backfill.add_argument("end", type=date.fromisoformat)
-    county_tables = [specs.COUNTY_RECORDS.source, specs.COUNTIES.source]
-    for command in (daily, backfill):
-        command.add_argument("--counties", choices=county_tables, default=county_tables[0])
 
     submit = add(Commands.submit)
     submit.add_argument("feed", choices=["drought_records", "county_weather"])
@@ -53,10 +52,14 @@ def _add_loads(add: _AddCommand) -> None:
 
 def _add_maintenance(add: _AddCommand) -> None:
     compact, delete, export = add(Commands.compact), add(Commands.delete), add(Commands.export)
-    for command in (compact, delete, export, add(Commands.truncate), add(Commands.superseded)):
+    widen = add(Commands.add_column)
+    for command in (compact, delete, export, widen, add(Commands.truncate), add(Commands.superseded)):
         command.add_argument("table", choices=specs.BY_SOURCE, metavar="table", help="one of %(choices)s")
     for command in (compact, export):
         command.add_argument("--years", nargs="+", type=int, help="only these partitions")
+    widen.add_argument("column")
+    widen.add_argument("type", help="such as double")
+    add(Commands.expire_history).add_argument("moment", type=datetime.fromisoformat, help="the horizon")
     delete.add_argument("--where", required=True)
     export.add_argument("target", help="such as catalog.database.table")
     export.add_argument("--using", default="iceberg", help="the target's format; default: %(default)s")

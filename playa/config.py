@@ -3,16 +3,29 @@
 import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime
 from pathlib import Path
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playa.functions.dates import instant
 from playa.sources.landing import Extension, read_objects
 from playa.tables import Lakehouse
+from playa.tables.specs import COUNTIES
 
 ALL_STEPS = ("land_drought", "load_drought", "land_counties", "load_counties", "load_weather", "publish_gold")
 
+# The column that tells when a row of each feed arrived.
+ARRIVAL_COLUMNS = {
+    "county_archives": "last_modified",
+    "county_attributes": "snapshot_at",
+    "county_weather": "fetched_at",
+    "drought_objects": "last_modified",
+    "drought_records": "landed_at",
+    "station_days": "fetched_at",
+}
+
 
 @dataclass(frozen=True)
 class Config:
@@ -24,6 +37,9 @@ class Config:
     steps: Sequence[str] = ALL_STEPS
     table_names: Mapping[str, str] = field(default_factory=dict)
     stream_batch_bytes: int | None = None
+    county_points: str = COUNTIES.source
+    catalog: Mapping[str, str] = field(default_factory=dict)
+    arrived_by: datetime | None = None
 
     @classmethod
     def from_file(cls, path: str | Path) -> Self:
@@ -38,10 +54,15 @@ class Config:
         return self.inputs[name]
 
     def feed(self, spark: SparkSession, name: str) -> DataFrame:
-        return spark.read.parquet(self.path_of(name))
+        return self._arrived(name, spark.read.parquet(self.path_of(name)))
 
     def objects(self, spark: SparkSession, name: str, extension: Extension) -> DataFrame:
         """Delivered files, from a folder of them or from a Parquet table with one row per file."""
         if self.path_of(name).endswith(".parquet"):
             return self.feed(spark, name)
-        return read_objects(spark, self.path_of(name), extension)
+        return self._arrived(name, read_objects(spark, self.path_of(name), extension))
+
+    def _arrived(self, name: str, rows: DataFrame) -> DataFrame:
+        if self.arrived_by is None or name not in ARRIVAL_COLUMNS:
+            return rows
+        return rows.where(rows[ARRIVAL_COLUMNS[name]] <= instant(self.arrived_by))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from playa.functions import ColumnOrName
 
 _DATE = r"\A *+(?!0000)\d{4}-\d\d-\d\d(?:[T ]|\z)"
+_WHOLE = r"\A *+[+-]?\d++ *+\z"
 _DECIMAL = r"\A *+[+-]?\d++(?:\.\d++)? *+\z"
 
 
@@ -25,6 +26,11 @@ def parse_truncated_int(text: ColumnOrName) -> Column:
     return F.when(_matches(text, _DECIMAL), whole_part.try_cast("int"))
 
 
+def parse_long(text: ColumnOrName) -> Column:
+    """A whole number, if it fits 64 bits."""
+    return F.when(_matches(text, _WHOLE), F.trim(text).try_cast("long"))
+
+
 def parse_decimal(text: ColumnOrName) -> Column:
     """A number like ``+35.41``. Exponents, ``NaN``, decimal commas and units are unreadable."""
     return F.when(_matches(text, _DECIMAL), F.trim(text).try_cast("double"))

@@ -1,33 +1,35 @@
-"""Loads of the county tables."""
+"""Loads of the county tables. Each of them also brings the keyed table, which all other jobs read, up to date."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playa.concurrency import run_together
 from playa.jobs.bronze import new_objects
-from playa.jobs.findings import report
+from playa.jobs.findings import announce, report
 from playa.plans.counties import (
     archive_records,
     archives_in_force,
     check_archives,
-    current_counties,
+    latest_snapshot_rows,
+    merged_counties,
     refused_snapshots,
 )
 from playa.sources.landing import require_objects
 from playa.tables import Lakehouse
-from playa.tables.specs import COUNTIES, COUNTY_ARCHIVES, COUNTY_RECORDS
+from playa.tables.specs import COUNTIES, COUNTY_ARCHIVES, COUNTY_RECORDS, COUNTY_SNAPSHOTS, REFUSED_SNAPSHOTS
 
 # Folders are spread over a fixed number of partitions, so that the catalog does not grow with them.
 _FOLDER_BUCKETS = 8
 
 
 def load_attributes(lake: Lakehouse, attributes: DataFrame) -> int:
-    """Replace the keyed county table from attribute snapshots. Returns the number of refused ones."""
-    counties = current_counties(attributes)
-    _, refused = run_together(
+    """Take each state's latest accepted snapshot, unless it has an archive. Returns the number of refused ones."""
+    snapshots = latest_snapshot_rows(attributes)
+    *_, refused = run_together(
         lake.spark,
-        lambda: lake.table(COUNTIES).replace(counties),
-        lambda: report(refused_snapshots(attributes), "refused county snapshots"),
+        lambda: lake.table(COUNTY_SNAPSHOTS).replace(snapshots),
+        lambda: lake.table(COUNTIES).replace(merged_counties(snapshots, lake.table(COUNTY_ARCHIVES).read())),
+        lambda: report(refused_snapshots(attributes), "refused county snapshots", lake.table(REFUSED_SNAPSHOTS)),
     )
     return refused
 
@@ -39,21 +41,30 @@ def load_archives(lake: Lakehouse, bronze: DataFrame) -> int:
     """
     require_objects(bronze, "county")
     checked = _check_new_archives(lake, bronze)
-    lake.table(COUNTY_RECORDS).replace(_bucketed(archive_records(archives_in_force(checked))))
-    return _report_refusals(checked)
+    *_, refused = run_together(
+        lake.spark,
+        lambda: lake.table(COUNTY_RECORDS).replace(_bucketed(archive_records(archives_in_force(checked)))),
+        lambda: _update_keyed_table(lake, checked),
+        lambda: _announce_refusals(lake, checked),
+    )
+    return refused
 
 
 def apply_archives(lake: Lakehouse, archives: DataFrame) -> int:
-    """Replace the records of just those folders in which one of ``archives`` comes into force.
+    """Replace the records of just those folders in which one of ``archives``, which may be none, comes into force.
 
     Returns the number of ``archives`` that are refused.
     """
     checked, offered = _check_new_archives(lake, archives), archives.select("object_key")
     winners = archives_in_force(checked).join(offered, "object_key", "left_semi")
-    lake.table(COUNTY_RECORDS).replace_groups(
-        _bucketed(winners.select("folder")), _bucketed(archive_records(winners))
+    folders, records = _bucketed(winners.select("folder")), _bucketed(archive_records(winners))
+    *_, refused = run_together(
+        lake.spark,
+        lambda: lake.table(COUNTY_RECORDS).replace_groups(folders, records),
+        lambda: _update_keyed_table(lake, checked),
+        lambda: _announce_refusals(lake, checked.join(offered, "object_key", "left_semi")),
     )
-    return _report_refusals(checked.join(offered, "object_key", "left_semi"))
+    return refused
 
 
 def _check_new_archives(lake: Lakehouse, archives: DataFrame) -> DataFrame:
@@ -63,9 +74,12 @@ def _check_new_archives(lake: Lakehouse, archives: DataFrame) -> DataFrame:
     return table.read()
 
 
-def _report_refusals(checked: DataFrame) -> int:
-    refused = checked.where("refusal IS NOT NULL").select("object_key", "refusal")
-    return report(refused, "refused county archives")
+def _update_keyed_table(lake: Lakehouse, checked: DataFrame) -> None:
+    lake.table(COUNTIES).replace(merged_counties(lake.table(COUNTY_SNAPSHOTS).read(), checked))
+
+
+def _announce_refusals(lake: Lakehouse, checked: DataFrame) -> int:
+    return announce(checked.where("refusal IS NOT NULL"), "refused county archives", lake.table(COUNTY_ARCHIVES))
 
 
 def _bucketed(rows: DataFrame) -> DataFrame:

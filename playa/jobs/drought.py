@@ -4,22 +4,35 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playa.concurrency import run_together
+from playa.functions.dates import instant
 from playa.operators.columns import stack_labelled
 from playa.plans.drought import clean_records, index_as_of, rejected_records
-from playa.scratch import cached
+from playa.scratch import cached, materialize, temporary_scratch
 from playa.sources.drought_json import scan_drought_objects
 from playa.sources.landing import listed_objects, newest_objects, require_objects
 from playa.tables import Lakehouse
-from playa.tables.specs import CORRUPT_OBJECTS, DROUGHT, DROUGHT_APPENDED, DROUGHT_REJECTS
+from playa.tables.specs import (
+    CORRUPT_OBJECTS,
+    DROUGHT,
+    DROUGHT_APPENDED,
+    DROUGHT_HORIZON,
+    DROUGHT_REJECTS,
+    DROUGHT_VERSIONS,
+)
 
 logger = logging.getLogger(__name__)
 
 
+class HistoryExpiredError(ValueError):
+    """A read asks for a time whose versions are no longer kept."""
+
+
 @dataclass(frozen=True)
 class ScanReport:
     """What a load found in the objects that it read."""
@@ -36,7 +49,18 @@ def append_history(lake: Lakehouse, records: DataFrame) -> None:
 
 def upsert_records(lake: Lakehouse, records: DataFrame) -> None:
     """Merge the readable records into keyed silver; an unreadable revision displaces nothing."""
-    _merge_clean(lake, clean_records(records))
+    lake.table(DROUGHT).merge(clean_records(records).select(*DROUGHT.schema.names))
+
+
+def keep_versions(lake: Lakehouse, records: DataFrame) -> None:
+    """Add the readable records to the history behind :func:`read_as_of`, one for each county week and arrival."""
+    lake.table(DROUGHT_VERSIONS).merge(clean_records(records).select(*DROUGHT.schema.names))
+
+
+def load_records(lake: Lakehouse, records: DataFrame) -> None:
+    """The whole load of raw records: into keyed silver, into its history and, if unreadable, into quarantine."""
+    loads = upsert_records, keep_versions, quarantine_records
+    run_together(lake.spark, *(partial(load, lake, records) for load in loads))
 
 
 def quarantine_records(lake: Lakehouse, records: DataFrame) -> None:
@@ -47,8 +71,30 @@ def quarantine_records(lake: Lakehouse, records: DataFrame) -> None:
 
 
 def read_as_of(lake: Lakehouse, moment: datetime) -> DataFrame:
-    """Keyed silver as it stood at ``moment``, rebuilt from the deliveries in append-only silver."""
-    return index_as_of(lake.table(DROUGHT_APPENDED).read(), moment)
+    """Keyed silver as it stood at ``moment``, which must not lie before the horizon of an expiry."""
+    horizons = lake.table(DROUGHT_HORIZON).read().where(F.col("horizon") > instant(moment))
+    if later := horizons.select(F.col("horizon").cast("string")).head():
+        raise HistoryExpiredError(f"versions before {later.horizon} have expired, so {moment} cannot be reproduced")
+    return index_as_of(lake.read(DROUGHT_VERSIONS), moment)
+
+
+def expire_versions(lake: Lakehouse, horizon: datetime) -> int:
+    """Delete the versions that were superseded at or before ``horizon``, and return their number.
+
+    The horizon is noted first, so that no read can see a history that is partly expired. The space of folders
+    written in this run is freed at once, and that of older ones when the table's superseded folders expire.
+    """
+    lake.table(DROUGHT_HORIZON).append(lake.spark.range(1, numPartitions=1).select(instant(horizon).alias("horizon")))
+    versions, week = lake.table(DROUGHT_VERSIONS), list(DROUGHT.key)
+    old = versions.read().where(F.col("landed_at") <= instant(horizon)).select(*week, "landed_at", "year")
+    with temporary_scratch(lake.spark):
+        in_force = materialize(old.groupBy(*week).agg(F.max("landed_at").alias("landed_at")))
+        expired = materialize(old.join(in_force, in_force.columns, "left_anti"))
+        versions.replace_groups(expired, versions.read([]))
+        count = expired.count()
+    versions.release_superseded()
+    logger.info("expired %d drought versions from before %s", count, horizon)
+    return count
 
 
 def load_newest_objects(lake: Lakehouse, bronze: DataFrame) -> ScanReport:
@@ -63,7 +109,7 @@ def append_objects(lake: Lakehouse, objects: DataFrame) -> ScanReport:
 
 
 def merge_objects(lake: Lakehouse, objects: DataFrame) -> ScanReport:
-    """Merge the objects' records into keyed silver, dated by their object's arrival."""
+    """Merge the objects' records into keyed silver and its history, dated by their object's arrival."""
     return _load_objects(lake, objects, lambda clean: _merge_clean(lake, clean))
 
 
@@ -80,7 +126,8 @@ def merge_outcome(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def _merge_clean(lake: Lakehouse, clean: DataFrame) -> None:
-    lake.table(DROUGHT).merge(clean.select(*DROUGHT.schema.names))
+    rows = clean.select(*DROUGHT.schema.names)
+    run_together(lake.spark, *(partial(lake.table(spec).merge, rows) for spec in (DROUGHT, DROUGHT_VERSIONS)))
 
 
 def _load_objects(lake: Lakehouse, objects: DataFrame, store: Callable[[DataFrame], None]) -> ScanReport:

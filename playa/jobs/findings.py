@@ -4,17 +4,19 @@ import logging
 
 from pyspark.sql import DataFrame
 
-_EXAMPLES = 20
+from playa.tables import Table
 
 logger = logging.getLogger(__name__)
 
 
-def report(findings: DataFrame, what: str) -> int:
-    """Log the number of ``findings`` with some examples, and return the number."""
-    examples = findings.take(_EXAMPLES)
-    count = len(examples) if len(examples) < _EXAMPLES else findings.count()
-    if count:
-        logger.warning("%s: %d", what, count)
-    for row in examples:
-        logger.info("%s: %s", what, row.asDict())
+def report(findings: DataFrame, what: str, table: Table) -> int:
+    """Store all ``findings`` in place of those of the job's last run, and log and return their number."""
+    table.replace(findings)
+    return announce(table.read(), what, table)
+
+
+def announce(findings: DataFrame, what: str, table: Table) -> int:
+    """Log and return the number of ``findings`` that ``table`` holds."""
+    if count := findings.count():
+        logger.warning("%s: %d, see %s", what, count, table.name)
     return count

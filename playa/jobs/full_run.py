@@ -7,13 +7,15 @@ all steps or those from the failed one on.
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from playa.config import Config
-from playa.jobs import counties, drought, gold, weather
+from playa.jobs import counties, drought, estimates, gold, weather
 from playa.jobs.bronze import land_objects, new_objects
 from playa.tables import Lakehouse
-from playa.tables.specs import BRONZE_COUNTIES, BRONZE_DROUGHT, COUNTY_RECORDS, MERGED_OBJECTS
+from playa.tables.specs import BRONZE_COUNTIES, BRONZE_DROUGHT, BY_SOURCE, MERGED_OBJECTS
+
+Step = Callable[[Lakehouse, Config], object]
 
 logger = logging.getLogger(__name__)
 
@@ -65,18 +67,26 @@ def _load_counties(lake: Lakehouse, _: Config) -> None:
 
 def _load_weather(lake: Lakehouse, config: Config) -> None:
     stations, station_days = (config.feed(lake.spark, name) for name in ("stations", "station_days"))
-    weather.merge_station_days(lake, stations, station_days, COUNTY_RECORDS)
+    estimates.merge_station_days(lake, stations, station_days, BY_SOURCE[config.county_points])
 
 
 def _publish_gold(lake: Lakehouse, _: Config) -> None:
     gold.publish_view(lake)
 
 
-STEPS: dict[str, Callable[[Lakehouse, Config], None]] = {
+def _from_feed(name: str, load: Callable[[Lakehouse, DataFrame], object]) -> Step:
+    return lambda lake, config: load(lake, config.feed(lake.spark, name))
+
+
+STEPS: dict[str, Step] = {
     "land_drought": _land_drought,
     "load_drought": _load_drought,
     "land_counties": _land_counties,
     "load_counties": _load_counties,
     "load_weather": _load_weather,
     "publish_gold": _publish_gold,
+    "update_counties": lambda lake, _: counties.apply_archives(lake, lake.table(BRONZE_COUNTIES).read()),
+    "load_snapshots": _from_feed("county_attributes", counties.load_attributes),
+    "load_records": _from_feed("drought_records", drought.load_records),
+    "load_fetches": _from_feed("county_weather", weather.upsert_fetches),
 }

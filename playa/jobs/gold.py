@@ -13,7 +13,7 @@ from playa.plans.gold import gold_statement, weekly_gold
 from playa.plans.weather import named_days
 from playa.scratch import cached
 from playa.tables import Lakehouse, Table
-from playa.tables.specs import DROUGHT, DROUGHT_APPENDED, GOLD, STALE_WEEKS, WEATHER, WEATHER_APPENDED
+from playa.tables.specs import DROUGHT, DROUGHT_APPENDED, DROUGHT_VERSIONS, GOLD, STALE_WEEKS, WEATHER, WEATHER_APPENDED
 
 GOLD_VIEW = "gold_weekly"
 APPENDED_GOLD_VIEW = "gold_as_appended"
@@ -51,7 +51,12 @@ def load_and_refresh(lake: Lakehouse, records: DataFrame, fetches: DataFrame) ->
     drought, weather, days = lake.table(DROUGHT), lake.table(WEATHER), named_days(fetches)
     with cached(clean_records(records)) as indexes:
         lake.table(STALE_WEEKS).append(_weeks_at_stake(drought, indexes, days))
-        run_together(lake.spark, lambda: drought.merge(indexes), lambda: weather.merge(days))
+        run_together(
+            lake.spark,
+            lambda: drought.merge(indexes),
+            lambda: lake.table(DROUGHT_VERSIONS).merge(indexes),
+            lambda: weather.merge(days),
+        )
     refresh(lake)
 
 

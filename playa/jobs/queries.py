@@ -2,18 +2,22 @@
 
 import uuid
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime, time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playa.concurrency import run_together
-from playa.config import Config
-from playa.jobs import counties, drought, full_run, gold, weather
+from playa.config import ARRIVAL_COLUMNS, Config
+from playa.jobs import counties, drought, estimates, full_run, gold, scheduled, weather
 from playa.jobs.bronze import land_objects
+from playa.jobs.catalog import CatalogSilver, CatalogTarget
 from playa.jobs.overlapping import SharedSilver
 from playa.operators.batches import arrival_batches, split_at
 from playa.operators.columns import stack_by_name, stack_labelled
+from playa.plans.counties import archive_records, archives_in_force, check_archives
 from playa.plans.dataset import Dataset
 from playa.plans.runs import successful_runs_of
 from playa.quality.storage import compare_layouts, table_extent
@@ -81,7 +85,7 @@ def drought_time_travel(
 ) -> DataFrame:
     """Silver drought as it stood at the start of each of ``days``."""
     data, lake = Dataset(spark, data_dir), Lakehouse.scratch(spark)
-    drought.append_history(lake, data["drought_records"])
+    drought.keep_versions(lake, data["drought_records"])
     versions = [
         drought.read_as_of(lake, datetime.combine(day, time.min)).withColumn("as_of", F.lit(day))
         for day in days
@@ -89,6 +93,14 @@ def drought_time_travel(
     return stack_by_name(versions).select("as_of", "fips", "map_date", "county", "state", "dsci")
 
 
+def drought_history_expiry(spark: SparkSession, data_dir: str, horizon: datetime = datetime(2026, 1, 1)) -> DataFrame:
+    """The versions of the index that remain once those superseded before ``horizon`` have expired."""
+    data, lake = Dataset(spark, data_dir), Lakehouse.scratch(spark)
+    drought.keep_versions(lake, data["drought_records"])
+    drought.expire_versions(lake, horizon)
+    return lake.read(specs.DROUGHT_VERSIONS).select("fips", "map_date", "landed_at", "county", "state", "dsci")
+
+
 def drought_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table after the initial load: every dropped record and the field at fault."""
     data, lake = Dataset(spark, data_dir), Lakehouse.scratch(spark)
@@ -101,7 +113,15 @@ def counties_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed county table, built from the monthly attribute snapshots."""
     data, lake = Dataset(spark, data_dir), Lakehouse.scratch(spark)
     counties.load_attributes(lake, data["county_attributes"])
-    return lake.table(specs.COUNTIES).read()
+    return lake.read(specs.COUNTIES).drop("object_key")
+
+
+def counties_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyed county table after the monthly archives have replaced the snapshots of their states."""
+    data, lake = Dataset(spark, data_dir), Lakehouse.scratch(spark)
+    counties.load_attributes(lake, data["county_attributes"])
+    counties.apply_archives(lake, data["county_archives"])
+    return lake.read(specs.COUNTIES)
 
 
 def counties_monthly_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,6 +146,20 @@ def weather_silver_upsert(spark: SparkSession, data_dir: str, batches: int = 2)
     return lake.table(specs.WEATHER).read().select(*WEATHER_COLUMNS, "fetched_at")
 
 
+def weather_source_merge(spark: SparkSession, data_dir: str, second_load: datetime = datetime(2026, 3, 1)) -> DataFrame:
+    """Silver weather from fetches and stations after two loads, between which the boundary archives arrived."""
+    data, lake = Dataset(spark, data_dir), Lakehouse.scratch(spark)
+    fetches, readings = (split_at(data[feed], "fetched_at", second_load) for feed in ("county_weather", "station_days"))
+    county_loads = [
+        partial(counties.load_attributes, lake, data["county_attributes"]),
+        partial(counties.apply_archives, lake, data["county_archives"]),
+    ]
+    for load_counties, fetched, read in zip(county_loads, fetches, readings, strict=True):
+        run_together(spark, load_counties, partial(weather.upsert_fetches, lake, fetched))
+        estimates.merge_station_days(lake, data["stations"], read)
+    return lake.read(specs.WEATHER).select(*WEATHER_COLUMNS, "station_id")
+
+
 def county_weather_lookup(
     spark: SparkSession,
     data_dir: str,
@@ -133,8 +167,9 @@ def county_weather_lookup(
     end: datetime = datetime(2026, 4, 14),
 ) -> DataFrame:
     """The fetches of every current county in a range of time, with the county's centre point."""
-    data = Dataset(spark, data_dir)
-    found = weather.look_up_counties(materialize(data.counties), data["county_weather"], start, end)
+    data, lake = Dataset(spark, data_dir), Lakehouse.scratch(spark)
+    counties.load_attributes(lake, data["county_attributes"])
+    found = weather.look_up_counties(lake, data["county_weather"], start, end)
     return found.select("county_name", "lat", "lon", "obs_time", "fetched_at", "tavg", "prcp", "wspd", "pres")
 
 
@@ -254,15 +289,61 @@ def overlapping_silver_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lakehouse_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after a complete run from delivered files and station readings."""
-    inputs = ("drought_objects", "county_archives", "stations", "station_days")
-    config = Config(
-        database=f"playa_{uuid.uuid4().hex}",
-        location=new_folder(spark, "lakehouse"),
-        inputs={name: f"{data_dir}/{name}.parquet" for name in inputs},
-    )
+    config = replace(_scratch_config(spark, data_dir), county_points=specs.COUNTY_RECORDS.source)
     return full_run.run(spark, config).view(gold.GOLD_VIEW)
 
 
+def lakehouse_scheduled_runs(
+    spark: SparkSession,
+    data_dir: str,
+    moments: Sequence[datetime] = (datetime(2026, 1, 1), datetime(2026, 4, 17), datetime.max),
+) -> DataFrame:
+    """Each county's weather, gold and latest index after each of several runs on one lakehouse."""
+    config, statuses = _scratch_config(spark, data_dir), []
+    for moment in moments:
+        lake = scheduled.catch_up(spark, config, moment)
+        statuses.append(materialize(scheduled.county_status(lake)))
+    reports = [
+        scheduled.with_latest_index(status.select(F.lit(number).alias("run_no"), "*"), drought.read_as_of(lake, moment))
+        for number, (status, moment) in enumerate(zip(statuses, moments, strict=True), 1)
+    ]
+    return stack_by_name(reports)
+
+
+def catalog_silver_load(
+    spark: SparkSession,
+    data_dir: str,
+    catalog: str = "spark_catalog",
+    table_format: str = "parquet",
+    second_load: datetime = datetime(2026, 1, 1),
+) -> DataFrame:
+    """What SQL users see by name, year by year, after two loads straight into the tables of a catalog."""
+    data = Dataset(spark, data_dir)
+    target = CatalogTarget(f"playa_{uuid.uuid4().hex}", catalog, table_format, new_folder(spark, "catalog"))
+    silver = CatalogSilver(spark, target)
+    records = split_at(data["drought_records"], "landed_at", second_load)
+    fetches = split_at(data["county_weather"], "fetched_at", second_load)
+    points = data.counties, archive_records(archives_in_force(check_archives(data["county_archives"])))
+
+    def load(number: int) -> None:
+        run_together(
+            spark,
+            lambda: silver.append_drought(records[number]),
+            lambda: silver.append_weather(fetches[number]),
+            lambda: silver.replace_counties(points[number]),
+        )
+
+    load(0)
+    silver.publish_gold()
+    load(1)
+    return silver.inventory()
+
+
+def _scratch_config(spark: SparkSession, data_dir: str) -> Config:
+    inputs = {name: f"{data_dir}/{name}.parquet" for name in (*ARRIVAL_COLUMNS, "stations")}
+    return Config(f"playa_{uuid.uuid4().hex}", new_folder(spark, "lakehouse"), inputs)
+
+
 def _load_keyed_silver(lake: Lakehouse, records: DataFrame, fetches: DataFrame) -> None:
     run_together(
         lake.spark,

@@ -1,20 +1,22 @@
 """Loads of daily weather, from the county feed and from stations."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playa.concurrency import run_together
 from playa.functions.dates import instant
 from playa.jobs.findings import report
 from playa.operators.columns import numbers_as_doubles
 from playa.plans.runs import covered_by_runs
 from playa.plans.stations import best_station_days, imperial_days, rank_stations
 from playa.plans.weather import fetched_days, named_days, observed_between
-from playa.scratch import cached
-from playa.tables import Lakehouse, TableSpec
-from playa.tables.specs import COUNTIES, WEATHER, WEATHER_APPENDED
+from playa.scratch import materialize, temporary_scratch
+from playa.tables import Lakehouse, Table, TableSpec
+from playa.tables.specs import COUNTIES, SKIPPED_BY_DAILY_LOAD, SKIPPED_BY_LOOKUP, WEATHER, WEATHER_APPENDED
 
 
 def append_fetches(lake: Lakehouse, fetches: DataFrame) -> None:
@@ -25,18 +27,18 @@ def append_fetches(lake: Lakehouse, fetches: DataFrame) -> None:
 
 
 def upsert_fetches(lake: Lakehouse, fetches: DataFrame) -> None:
-    """Merge fetched rows into keyed silver; an older fetch never displaces a newer one."""
+    """Merge fetched rows into keyed silver. They displace any station's estimate, but never a newer fetch."""
     lake.table(WEATHER).merge(named_days(fetches))
 
 
-def look_up_counties(counties: DataFrame, fetches: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """Each county's fetched rows from ``start`` to ``end``, with its centre point.
+def look_up_counties(lake: Lakehouse, fetches: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """Each stored county's fetched rows from ``start`` to ``end``, with its centre point.
 
-    Counties without any are reported. ``counties`` should be a stored table: Spark then knows whether it
-    is small enough to broadcast, and can otherwise split a hot county in the join.
+    Counties without any are reported. As they come from a stored table, Spark knows whether they are few enough to
+    broadcast, and can otherwise split a hot county in the join.
     """
-    observed = numbers_as_doubles(observed_between(fetches, start, end))
-    _report_skipped(counties, observed)
+    counties, observed = lake.read(COUNTIES), numbers_as_doubles(observed_between(fetches, start, end))
+    report_skipped(counties, observed, lake.table(SKIPPED_BY_LOOKUP))
     return counties.select("county_name", "lat", "lon").join(observed, "county_name")
 
 
@@ -52,12 +54,13 @@ def load_run_windows(
     ``run_times`` is one time, several, or a frame of them in ``started_at``. Days that silver has stay as
     they are. Returns the number of counties skipped for lack of data.
     """
-    counties = lake.table(county_table).read()
-    readings = covered_by_runs(station_days, _runs(lake, run_times))
-    with cached(_county_days(counties, stations, readings)) as days:
-        table, skipped = lake.table(WEATHER), _report_skipped(counties, days)
-        if not days.isEmpty():
-            table.append_new(days)
+    counties, table = lake.table(county_table).read(), lake.table(WEATHER)
+    with _county_days(counties, stations, lambda: covered_by_runs(station_days, _runs(lake, run_times))) as days:
+        _, skipped = run_together(
+            lake.spark,
+            lambda: days.isEmpty() or table.append_new(days),
+            lambda: report_skipped(counties, days, lake.table(SKIPPED_BY_DAILY_LOAD)),
+        )
     return skipped
 
 
@@ -71,21 +74,28 @@ def backfill(
 ) -> None:
     """Add the county days from ``start`` to ``end``, both inclusive, that silver lacks."""
     first, last = datetime.combine(start, time.min), datetime.combine(end, time.max)
-    readings = observed_between(station_days, first, last)
-    with cached(_county_days(lake.table(county_table).read(), stations, readings)) as days:
+    counties = lake.table(county_table).read()
+    with _county_days(counties, stations, lambda: observed_between(station_days, first, last)) as days:
         lake.table(WEATHER).append_new(days)
 
 
-def merge_station_days(
-    lake: Lakehouse, stations: DataFrame, station_days: DataFrame, county_table: TableSpec = COUNTIES
-) -> None:
-    """Merge every county day that the stations can supply, so that revised readings replace older ones."""
-    with cached(_county_days(lake.table(county_table).read(), stations, station_days)) as days:
-        lake.table(WEATHER).merge(days)
+def report_skipped(counties: DataFrame, observed: DataFrame, table: Table) -> int:
+    """Store the name of every county that ``observed`` lacks, and return their number."""
+    names = counties.select("county_name").dropna().distinct()
+    skipped = names.join(observed.select("county_name").distinct(), "county_name", "left_anti")
+    return report(skipped, "counties without weather", table)
 
 
-def _county_days(counties: DataFrame, stations: DataFrame, station_days: DataFrame) -> DataFrame:
-    return best_station_days(rank_stations(counties, stations), imperial_days(station_days))
+@contextmanager
+def _county_days(counties: DataFrame, stations: DataFrame, readings: Callable[[], DataFrame]) -> Iterator[DataFrame]:
+    """Ranks the stations while it cleans the readings. Each step is stored, since the next reads it twice."""
+    with temporary_scratch(counties.sparkSession):
+        ranked, days = run_together(
+            counties.sparkSession,
+            lambda: materialize(rank_stations(counties, stations)),
+            lambda: materialize(imperial_days(readings())),
+        )
+        yield materialize(best_station_days(ranked, days))
 
 
 def _runs(lake: Lakehouse, run_times: datetime | Iterable[datetime] | DataFrame) -> DataFrame:
@@ -94,9 +104,3 @@ def _runs(lake: Lakehouse, run_times: datetime | Iterable[datetime] | DataFrame)
     moments = [run_times] if isinstance(run_times, datetime) else run_times
     times = F.array(*map(instant, moments)).cast("array<timestamp_ntz>")
     return lake.spark.tvf.explode(times).toDF("started_at")
-
-
-def _report_skipped(counties: DataFrame, observed: DataFrame) -> int:
-    names = counties.select("county_name").dropna().distinct()
-    skipped = names.join(observed.select("county_name").distinct(), "county_name", "left_anti")
-    return report(skipped, "counties without weather")

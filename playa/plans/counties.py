@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playa.functions.geo import is_valid_point
-from playa.functions.parsing import is_malformed_decimal, parse_decimal
-from playa.operators.columns import require_columns
-from playa.operators.ranking import first_per_key
+from playa.functions.object_keys import folder_of
+from playa.functions.parsing import is_malformed_decimal, parse_decimal, parse_long
+from playa.operators.columns import require_columns, stack_by_name
+from playa.operators.ranking import first_per_key, newest_per_key
 from playa.sources.county_zip import decode_archives
-from playa.sources.landing import newest_objects
-from playa.tables.specs import COUNTIES
+from playa.sources.landing import OBJECT_ORDER, newest_objects
+from playa.tables.specs import COUNTY_SNAPSHOTS
 
 SNAPSHOT = ["state", "snapshot_at"]
 
@@ -47,12 +48,36 @@ def snapshot_rows(attributes: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
 
 
+def latest_snapshot_rows(attributes: DataFrame) -> DataFrame:
+    """The rows of each state's latest accepted snapshot."""
+    latest = accepted_snapshots(attributes).groupBy("state").agg(F.max("snapshot_at").alias("snapshot_at"))
+    return snapshot_rows(attributes, latest).select(*COUNTY_SNAPSHOTS.schema.names)
+
+
 def current_counties(attributes: DataFrame) -> DataFrame:
     """One row per county name, from each state's latest accepted snapshot."""
-    latest = accepted_snapshots(attributes).groupBy("state").agg(F.max("snapshot_at").alias("snapshot_at"))
-    named = snapshot_rows(attributes, latest).where("county_name IS NOT NULL")
+    return _one_per_name(latest_snapshot_rows(attributes))
+
+
+def rows_in_force(snapshots: DataFrame, checked: DataFrame) -> DataFrame:
+    """Each state's counties: those of its newest accepted archive or, only without any, those of its snapshot.
+
+    An archive's state is the last part of its folder.
+    """
+    state = F.substring_index(folder_of("object_key"), "/", -1)
+    newest = newest_per_key(checked.where("refusal IS NULL").withColumn("state", state), ["state"], OBJECT_ORDER)
+    archived = newest.select("state", "object_key", F.inline("counties"))
+    return stack_by_name([snapshots.join(newest, "state", "left_anti"), archived])
+
+
+def merged_counties(snapshots: DataFrame, checked: DataFrame) -> DataFrame:
+    """One row per county name among :func:`rows_in_force`."""
+    return _one_per_name(rows_in_force(snapshots, checked))
+
+
+def _one_per_name(rows: DataFrame) -> DataFrame:
     preference = [F.asc_nulls_last(name) for name in ("state", "geoid", "lat", "lon", "aland")]
-    return first_per_key(named, ["county_name"], preference).select(*COUNTIES.schema.names)
+    return first_per_key(rows.where("county_name IS NOT NULL"), ["county_name"], preference)
 
 
 def county_points(counties: DataFrame) -> DataFrame:
@@ -72,6 +97,8 @@ def check_archives(archives: DataFrame) -> DataFrame:
             record.namelsad.alias("county_name"),
             parse_decimal(record.intptlat).alias("lat"),
             parse_decimal(record.intptlon).alias("lon"),
+            record.geoid.alias("geoid"),
+            parse_long(record.aland).alias("aland"),
         )
 
     bad_coordinate = F.when(F.exists("records", is_bad), "a coordinate is not a decimal number")

@@ -4,7 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playa.functions.dates import DAYS_PER_WEEK
-from playa.plans.counties import county_points
+from playa.functions.geo import is_valid_point
+from playa.functions.names import padded_code
+from playa.operators.ranking import first_per_key
+from playa.plans.gold import by_full_code
 
 
 def drill_down_totals(panel: DataFrame) -> DataFrame:
@@ -38,8 +41,10 @@ def drill_down_totals(panel: DataFrame) -> DataFrame:
 def latest_conditions(panel: DataFrame, counties: DataFrame, weeks: int = 4) -> DataFrame:
     """Each county code's latest index, with its change and the rain over ``weeks``, and its place on the map.
 
-    ``share_of_milder_weeks`` tells how unusual that index is in the county's own history.
+    ``share_of_milder_weeks`` tells how unusual that index is in the county's own history. Counties are known by
+    their code alone, since names are misspelt and recur in other states.
     """
+    located = counties.where(is_valid_point("lat", "lon")).select(padded_code("geoid").alias("fips"), "lat", "lon")
     latest = F.max(F.struct("map_date", "state", "county", "dsci")).over(Window.partitionBy("fips"))
     weeks_ago, rise = F.datediff("latest.map_date", "map_date") / DAYS_PER_WEEK, F.col("latest.dsci") - F.col("dsci")
     figures = {
@@ -48,9 +53,10 @@ def latest_conditions(panel: DataFrame, counties: DataFrame, weeks: int = 4) ->
         "recent_precipitation": F.sum(F.when(weeks_ago < weeks, F.col("precipitation"))),
     }
     return (
-        panel.withColumn("latest", latest)
+        by_full_code(panel)
+        .withColumn("latest", latest)
         .groupBy("fips", "latest")
         .agg(*(figure.alias(name) for name, figure in figures.items()))
-        .join(county_points(counties), F.col("latest.county") == F.col("county_name"), "left")
+        .join(first_per_key(located, ["fips"], ["lat", "lon"]), "fips", "left")
         .select("fips", "latest.state", "latest.county", "latest.map_date", "latest.dsci", *figures, "lat", "lon")
     )

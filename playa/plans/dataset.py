@@ -5,8 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from playa.config import Config
-from playa.operators.columns import conform
-from playa.plans.counties import county_points, current_counties
+from playa.plans.counties import current_counties, latest_snapshot_rows, rows_in_force
 from playa.plans.drought import clean_records, current_index
 from playa.plans.gold import week_panel
 from playa.plans.weather import current_days, fetched_days, named_days
@@ -37,6 +36,19 @@ class Dataset:
     def appended_weather(self) -> DataFrame:
         return fetched_days(self["county_weather"])
 
+    @property
+    def loaded_weather(self) -> DataFrame:
+        """What the checks on the loads look at: here every delivery, in a lakehouse what its schedule writes."""
+        return self.appended_weather
+
+    @property
+    def loaded_drought(self) -> DataFrame:
+        return self.appended_drought
+
+    @cached_property
+    def drought_versions(self) -> DataFrame:
+        return self.appended_drought
+
     @cached_property
     def drought(self) -> DataFrame:
         return current_index(self.appended_drought)
@@ -54,6 +66,11 @@ class Dataset:
     def counties(self) -> DataFrame:
         return current_counties(self["county_attributes"])
 
+    @cached_property
+    def county_rows(self) -> DataFrame:
+        """Every county in force, also those that ``counties`` leaves out because another state has their name."""
+        return latest_snapshot_rows(self["county_attributes"])
+
     @cached_property
     def panel(self) -> DataFrame:
         return week_panel(self.drought, self.weather)
@@ -62,46 +79,35 @@ class Dataset:
         return read_raw(self.spark, self.data_dir, name)
 
 
+def _stored(spec: TableSpec) -> cached_property:
+    return cached_property(lambda dataset: dataset.lake.read(spec))
+
+
 class StoredDataset(Dataset):
     """The silver tables of a lakehouse, which spare each report the cleaning and the de-duplication.
 
-    A lakehouse need not keep append-only tables; the keyed ones then stand in for them.
+    Each name always means the same table, and a report on one that was never loaded fails.
     """
 
+    appended_drought = _stored(specs.DROUGHT_APPENDED)
+    appended_weather = _stored(specs.WEATHER_APPENDED)
+    loaded_drought = _stored(specs.DROUGHT)
+    loaded_weather = _stored(specs.WEATHER)
+    drought_versions = _stored(specs.DROUGHT_VERSIONS)
+    weather_versions = _stored(specs.WEATHER)
+    drought = _stored(specs.DROUGHT)
+    weather = _stored(specs.WEATHER)
+    counties = _stored(specs.COUNTIES)
+
     def __init__(self, spark: SparkSession, config: Config):
         super().__init__(spark, config.location)
         self.config, self.lake = config, config.open_lakehouse(spark)
 
     @cached_property
-    def appended_drought(self) -> DataFrame:
-        return self._read(specs.DROUGHT_APPENDED) if self.lake.holds(specs.DROUGHT_APPENDED) else self.drought
-
-    @cached_property
-    def appended_weather(self) -> DataFrame:
-        return self._read(specs.WEATHER_APPENDED) if self.lake.holds(specs.WEATHER_APPENDED) else self.weather
-
-    @cached_property
-    def drought(self) -> DataFrame:
-        return self._read(specs.DROUGHT)
-
-    @cached_property
-    def weather_versions(self) -> DataFrame:
-        return self.weather
-
-    @cached_property
-    def weather(self) -> DataFrame:
-        return self._read(specs.WEATHER)
-
-    @cached_property
-    def counties(self) -> DataFrame:
-        """The keyed county table or, without one, just the names and points of the boundary archives."""
-        if self.lake.holds(specs.COUNTIES):
-            return self._read(specs.COUNTIES)
-        points = county_points(self._read(specs.COUNTY_RECORDS))
-        return conform(points, specs.COUNTIES.schema, optional=("state", "geoid", "aland"))
-
-    def _read(self, spec: TableSpec) -> DataFrame:
-        return self.lake.table(spec).read()
+    def county_rows(self) -> DataFrame:
+        self.lake.require(specs.COUNTIES)
+        snapshots, archives = map(self.lake.table, (specs.COUNTY_SNAPSHOTS, specs.COUNTY_ARCHIVES))
+        return rows_in_force(snapshots.read(), archives.read())
 
     def _read_feed(self, name: str) -> DataFrame:
         return self.config.feed(self.spark, name)

@@ -89,6 +89,12 @@ def week_panel(drought: DataFrame, weather: DataFrame) -> DataFrame:
     )
 
 
+def by_full_code(panel: DataFrame) -> DataFrame:
+    """The panel with lost leading zeros restored. Of a week given under both forms of a code, the full one counts."""
+    one_each = first_per_key(panel, [padded_code("fips"), "map_date"], [F.length("fips").desc()])
+    return one_each.withColumn("fips", padded_code("fips"))
+
+
 def days_with_index(weather: DataFrame, drought: DataFrame) -> DataFrame:
     """Each county day with the latest index dated on or before it, however old."""
     index = first_per_key(drought, led_by_hash(["map_date", "county"]), ["fips"]).selectExpr(

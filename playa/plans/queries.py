@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playa.plans import dashboard, gold, runs, stations, weather
 from playa.plans.dataset import Source, open_dataset
 from playa.schemas import MEASURE_NAMES, STATION_MEASURES
+from playa.scratch import materialize
 from playa.tables.specs import WEATHER_COLUMNS
 
 
@@ -35,7 +36,7 @@ def station_days_imperial(spark: SparkSession, source: Source) -> DataFrame:
 def county_weather_interpolated(spark: SparkSession, source: Source) -> DataFrame:
     """Daily weather at each county's centre point, blended from its nearest stations."""
     data = open_dataset(spark, source)
-    ranked = stations.rank_stations(data.counties, data["stations"])
+    ranked = materialize(stations.rank_stations(data.counties, data["stations"]))
     return stations.blended_days(ranked, stations.imperial_days(data["station_days"]))
 
 
@@ -87,4 +88,4 @@ def dashboard_rollup(spark: SparkSession, source: Source) -> DataFrame:
 def county_current_conditions(spark: SparkSession, source: Source) -> DataFrame:
     """For a map: each county's latest index, how unusual it is, and the change and rain of four weeks."""
     data = open_dataset(spark, source)
-    return dashboard.latest_conditions(data.panel, data.counties)
+    return dashboard.latest_conditions(data.panel, data.county_rows)

@@ -1,6 +1,11 @@
--- uses: county_week_panel, counties_current
+-- uses: panel_by_full_code, accepted_county_rows
 WITH latest AS (
-    SELECT DISTINCT ON (fips) * FROM county_week_panel ORDER BY map_date DESC
+    SELECT DISTINCT ON (fips) * FROM panel_by_full_code ORDER BY map_date DESC
+), points AS (
+    SELECT DISTINCT ON (fips) if(length(geoid) < 5, lpad(geoid, 5, '0'), geoid) AS fips, lat, lon
+    FROM (FROM accepted_county_rows QUALIFY snapshot_at = max(snapshot_at) OVER (PARTITION BY state))
+    WHERE abs(lat) <= 90 AND abs(lon) <= 180
+    ORDER BY lat, lon
 )
 SELECT fips, latest.state, latest.county, latest.map_date, latest.dsci,
        max(latest.dsci - past.dsci) FILTER (past.map_date = latest.map_date - 28) AS dsci_change,
@@ -8,6 +13,6 @@ SELECT fips, latest.state, latest.county, latest.map_date, latest.dsci,
        sum(past.precipitation) FILTER (past.map_date > latest.map_date - 28) AS recent_precipitation,
        lat, lon
 FROM latest
-JOIN county_week_panel past USING (fips)
-LEFT JOIN counties_current ON county_name = latest.county AND abs(lat) <= 90 AND abs(lon) <= 180
+JOIN panel_by_full_code past USING (fips)
+LEFT JOIN points USING (fips)
 GROUP BY ALL

@@ -1,12 +1,14 @@
 """Weather at a county's centre point, from the stations around it."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playa.functions.geo import is_valid_point
 from playa.functions.units import TO_IMPERIAL
 from playa.operators.proximity import nearest
-from playa.operators.ranking import first_per_key, led_by_hash, newest_per_key
+from playa.operators.ranking import newest_per_key
 from playa.plans.counties import county_points
 from playa.plans.weather import daily_readings, with_week_and_year
 from playa.schemas import MAIN_MEASURES
@@ -14,6 +16,7 @@ from playa.tables.specs import WEATHER
 
 STATIONS_PER_COUNTY = 4
 STATION_RADIUS_KM = 35.0
+COUNTIES_PER_SHARE = 64
 
 
 def rank_stations(
@@ -35,10 +38,28 @@ def imperial_days(station_days: DataFrame) -> DataFrame:
     return days.withColumns({name: convert(F.col(name)) for name, convert in TO_IMPERIAL.items()})
 
 
-def best_station_days(ranked: DataFrame, days: DataFrame) -> DataFrame:
-    """Silver weather rows: for each county and date, the whole row of the nearest station that has one."""
-    best = first_per_key(ranked.join(days, "station_id"), led_by_hash(WEATHER.key), ["station_rank"])
-    return with_week_and_year(best.drop("station_rank", "distance_km"))
+def served_days(ranked: DataFrame, days: DataFrame, counties_per_share: int = COUNTIES_PER_SHARE) -> DataFrame:
+    """Each row of ``ranked`` with each day of its station.
+
+    Spark splits a hot key by the size of its input, but here it is the output that is large. So the counties of a
+    station that serves many are dealt into shares, each of which gets its own copy of the station's days.
+    """
+    shares = ranked.groupBy("station_id").agg(F.ceil(F.count("*") / counties_per_share).alias("shares"))
+    dealt = ranked.join(shares, "station_id").withColumn("share", F.pmod(F.xxhash64("county_name"), "shares"))
+    copies = days.join(shares, "station_id").withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
+    return dealt.drop("shares").join(copies.drop("shares"), ["station_id", "share"]).drop("share")
+
+
+def best_station_days(
+    ranked: DataFrame, days: DataFrame, among: Callable[[DataFrame], DataFrame] = lambda offers: offers
+) -> DataFrame:
+    """Silver weather rows: for each county and date, the whole row of the nearest station that has one.
+
+    The station is chosen on keys alone, so only the winner's measures move. ``among`` may narrow the county days.
+    """
+    offers = served_days(ranked.select("county_name", "station_id", "station_rank"), days.select("station_id", "date"))
+    chosen = among(offers).groupBy(*WEATHER.key).agg(F.min_by("station_id", "station_rank").alias("station_id"))
+    return with_week_and_year(chosen.join(days, ["station_id", "date"]))
 
 
 def blended_days(ranked: DataFrame, days: DataFrame) -> DataFrame:
@@ -51,8 +72,7 @@ def blended_days(ranked: DataFrame, days: DataFrame) -> DataFrame:
         return F.expr(f"sum(weight * {name}) / sum(weight) FILTER (WHERE {name} IS NOT NULL) AS {name}")
 
     return (
-        ranked.withColumn("weight", F.expr("1 / pow(greatest(distance_km, 1), 2)"))
-        .join(days, "station_id")
+        served_days(ranked.withColumn("weight", F.expr("1 / pow(greatest(distance_km, 1), 2)")), days)
         .groupBy("county_name", "date")
         .agg(F.count("*").cast("int").alias("station_count"), *map(blend, MAIN_MEASURES))
     )

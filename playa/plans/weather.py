@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playa.functions.dates import instant, map_tuesday
 from playa.functions.geo import mean_bearing
-from playa.operators.columns import numbers_as_doubles, quoted, require_columns, stack_by_name
+from playa.operators.columns import SchemaMismatchError, numbers_as_doubles, quoted, require_columns, stack_by_name
 from playa.operators.ranking import newest_per_key
 from playa.schemas import MEASURE_NAMES
 from playa.tables.specs import WEATHER
@@ -17,17 +17,24 @@ def daily_readings(raw: DataFrame, place: str) -> DataFrame:
     """Give a feed's measures their silver names, as doubles without NaN.
 
     The feed's first column, whatever its name, is the observed time. ``place`` is the column that says
-    where. The tie-breakers ``fetched_at``, if the feed has it, and ``obs_time`` come last.
+    where. The tie-breakers ``fetched_at``, if the feed has it, and ``obs_time`` follow. Unknown columns come
+    last, changed only from NaN to null, so that a table can refuse them rather than lose them unnoticed.
     """
     require_columns(raw, [place])
     observed = quoted(raw.columns[0])
+    unknown = {name: kind for name, kind in raw.dtypes[1:] if name not in (*MEASURE_NAMES, place, "fetched_at")}
+    for name in unknown:
+        if name.lower() in WEATHER.schema.names:
+            raise SchemaMismatchError(name, "is unknown in this feed, but has the name of a column of silver")
     renamed = raw.selectExpr(
         f"CAST({observed} AS date) AS date",
         *(f"{code} AS {name}" for code, name in MEASURE_NAMES.items() if code in raw.columns),
         *(name for name in (place, "fetched_at") if name in raw.columns),
         f"CAST({observed} AS timestamp_ntz) AS obs_time",
+        *map(quoted, unknown),
     )
-    return numbers_as_doubles(renamed, keep=[place])
+    exact = [name for name, kind in unknown.items() if kind not in ("float", "double")]
+    return numbers_as_doubles(renamed, keep=[place, *exact])
 
 
 def with_week_and_year(days: DataFrame) -> DataFrame:
@@ -38,7 +45,8 @@ def with_week_and_year(days: DataFrame) -> DataFrame:
 def fetched_days(raw: DataFrame) -> DataFrame:
     """Every fetched county day in silver's columns, repeats and unnamed rows included."""
     days = with_week_and_year(daily_readings(raw, "county_name"))
-    return days.select(*(name for name in WEATHER.schema.names if name in days.columns))
+    in_order = dict.fromkeys([*WEATHER.schema.names, *days.columns])
+    return days.selectExpr(*(quoted(name) for name in in_order if name in days.columns))
 
 
 def named_days(raw: DataFrame) -> DataFrame:

@@ -10,17 +10,18 @@ from playa.plans.runs import successful_runs_of
 from playa.plans.stations import imperial_days, rank_stations
 from playa.plans.weather import current_days, named_days
 from playa.quality import completeness, history, names, sensors
+from playa.scratch import materialize
 
 
 def silver_freshness(spark: SparkSession, source: Source) -> DataFrame:
     """The latest weather date and the latest map date in silver."""
     data = open_dataset(spark, source)
-    return completeness.freshness(data.appended_weather, data.appended_drought)
+    return completeness.freshness(data.loaded_weather, data.loaded_drought)
 
 
 def weather_daily_counts(spark: SparkSession, source: Source, since: date = date(2026, 4, 14)) -> DataFrame:
     """Weather rows per recent date, in which a missed or doubled load stands out."""
-    return completeness.daily_counts(open_dataset(spark, source).appended_weather, since)
+    return completeness.daily_counts(open_dataset(spark, source).loaded_weather, since)
 
 
 def layer_row_counts(spark: SparkSession, source: Source) -> DataFrame:
@@ -72,7 +73,7 @@ def county_name_suggestions(spark: SparkSession, source: Source) -> DataFrame:
 
 def drought_revision_history(spark: SparkSession, source: Source) -> DataFrame:
     """Every published version of each weekly index, with the period in which it was current."""
-    return history.index_versions(open_dataset(spark, source).appended_drought)
+    return history.index_versions(open_dataset(spark, source).drought_versions)
 
 
 def county_snapshot_changes(spark: SparkSession, source: Source) -> DataFrame:
@@ -108,7 +109,7 @@ def station_reliability(spark: SparkSession, source: Source) -> DataFrame:
 def station_substitution_error(spark: SparkSession, source: Source) -> DataFrame:
     """The error to expect when a station at some distance stands in for a county's fetched weather."""
     data = open_dataset(spark, source)
-    ranked = rank_stations(data.counties, data["stations"])
+    ranked = materialize(rank_stations(data.counties, data["stations"]))
     # Stored silver may itself hold station days, which would be compared with themselves.
     fetched = current_days(named_days(data["county_weather"]))
     return sensors.substitution_errors(ranked, imperial_days(data["station_days"]), fetched)

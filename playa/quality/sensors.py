@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playa.functions.plausibility import PLAUSIBLE_RANGES, if_plausible
+from playa.plans.stations import served_days
 from playa.schemas import MAIN_MEASURES
 
 DISTANCE_BAND_KM = 10
@@ -65,7 +66,7 @@ def substitution_errors(ranked: DataFrame, days: DataFrame, weather: DataFrame)
     band = F.floor(F.col("distance_km") / DISTANCE_BAND_KM).cast("int") * DISTANCE_BAND_KM
     errors = [(F.col(f"station_{measure}") - if_plausible(measure)).alias(measure) for measure in MAIN_MEASURES]
     return (
-        ranked.join(at_station, "station_id")
+        served_days(ranked, at_station)
         .join(weather.select("county_name", "date", *MAIN_MEASURES), ["county_name", "date"])
         .select(band.alias("from_km"), *errors)
         .unpivot("from_km", list(MAIN_MEASURES), "measure", "error")

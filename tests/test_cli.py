@@ -11,7 +11,7 @@ import pytest
 from playa import cli
 from playa.registry import all_queries
 from playa.schemas import COUNTY_WEATHER
-from tests.builders import arrow_table, at, county_zip, drought_file, fetch, reading, record, write_feeds
+from tests.builders import arrow_table, at, coded_zip, drought_file, fetch, reading, record, write_feeds
 from tests.support import assert_same_rows, rows_of
 
 
@@ -20,7 +20,7 @@ def playa(spark, tmp_path, capsys):
     """Runs a command on a lakehouse with one county and one week, and returns what it printed."""
     (tmp_path / "landing" / "AA").mkdir(parents=True)
     (tmp_path / "landing/AA/1.json").write_text(drought_file(record("2026-01-06", 250)))
-    (tmp_path / "landing/AA/1.zip").write_bytes(county_zip(("Ash County", "35", "-117")))
+    (tmp_path / "landing/AA/1.zip").write_bytes(coded_zip(("01001", "Ash County", "35", "-117", "3000000")))
     write_feeds(
         tmp_path,
         stations=[(1, None, 35.1, -117.0, None)],
@@ -74,9 +74,9 @@ def test_from_delivered_files_to_sql(playa, result_of):
 
 def test_history_backfill_and_maintenance(playa, result_of):
     playa("load-history")
-    playa("weather-backfill", "2026-01-01", "2026-01-07", "--counties", "silver_counties")
+    playa("weather-backfill", "2026-01-01", "2026-01-07")
     playa("compact", "silver_weather", "--years", "2026")
-    assert playa("superseded", "silver_weather").endswith("/generation=1/year=2026\n")
+    assert playa("superseded", "silver_weather").endswith("/generation=1/year=2026/month=4\n")
     playa("store-gold")
     playa("truncate", "silver_weather")
     statement = "SELECT dsci, weekly_percipitation, (SELECT count(*) FROM silver_weather) AS n FROM gold_weekly_stored"
@@ -91,14 +91,25 @@ def test_silver_drought_is_rebuilt_once_its_ledger_is_emptied_too(playa, result_
         assert result_of("sql", "SELECT dsci FROM silver_drought") == expected
 
 
-def test_append_only_loads_and_the_past(playa, result_of):
+def test_append_only_loads(playa, result_of):
     playa("append-history")
     playa("run", "land_drought")
     assert "kept_records=1" in playa("append-newest")
     playa("stream", "drought")
     gold = result_of("sql", "SELECT dsci, weekly_percipitation FROM gold_as_appended")
     assert_same_rows(gold, [(100, 0.5), (200, 0.5), (250, 0.5)])
+
+
+def test_the_documented_schedule_feeds_the_reports(playa, result_of):
+    playa("catch-up", "2026-01-31")
+    assert result_of("report", "silver_freshness") == [(None, date(2026, 1, 6))]
+    playa("catch-up", "2100-01-01")
+    assert result_of("report", "silver_freshness") == [(date(2026, 4, 20), date(2026, 1, 6))]
+    assert result_of("report", "weather_daily_counts") == [(date(2026, 4, 20), 1)]
+    assert result_of("report", "state_area_by_band") == [("AA", date(2026, 1, 6), 3.0, 0, 0, 1, 0, 0, 0)]
+    assert result_of("sql", "SELECT dsci, weekly_percipitation FROM report") == [(250, 2.5)]
     assert [row[3] for row in result_of("as-of", "2026-01-31")] == [100]
+    assert playa("expire-history", "2026-02-01") == "1\n"
 
 
 def test_submitted_batches_show_in_live_gold_before_they_are_merged(playa, result_of, tmp_path):

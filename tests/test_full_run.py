@@ -7,6 +7,7 @@ import pytest
 
 from playa.config import ALL_STEPS, Config
 from playa.jobs import full_run, gold, queries
+from playa.jobs.scheduled import SCHEDULED_STEPS
 from playa.sql_definitions import load_sql
 from playa.tables import specs
 from tests.awkward_feeds import COUNTIES
@@ -53,7 +54,7 @@ def test_full_run_equals_the_definitions(spark, awkward_dir, expected_gold):
 
 def test_a_failed_run_names_its_step_and_can_be_restarted(spark, lake, awkward_dir, expected_gold):
     inputs = {name: f"{awkward_dir}/{name}.parquet" for name in FEEDS}
-    config = Config(lake.database, lake.location, inputs)
+    config = Config(lake.database, lake.location, inputs, county_points=specs.COUNTY_RECORDS.source)
     with pytest.raises(full_run.StepFailedError) as failure:
         full_run.run(spark, replace(config, inputs=inputs | {"stations": f"{awkward_dir}/absent"}))
     assert failure.value.step == "load_weather"
@@ -77,5 +78,6 @@ def test_a_bad_step_list_is_refused_before_any_work(spark, tmp_path, steps):
 
 def test_the_example_configuration_is_complete():
     config = Config.from_file(Path(__file__).parents[1] / "config" / "lakehouse.toml")
-    assert tuple(config.steps) == ALL_STEPS == tuple(full_run.STEPS)
+    assert tuple(config.steps) == ALL_STEPS
+    assert {*ALL_STEPS, *SCHEDULED_STEPS} == full_run.STEPS.keys()
     assert config.inputs.keys() == FEEDS.keys()

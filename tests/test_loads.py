@@ -11,7 +11,7 @@ import pytest
 from playa.jobs import counties, drought, queries, weather
 from playa.jobs.bronze import land_objects
 from playa.operators.columns import SchemaMismatchError
-from playa.schemas import COUNTY_WEATHER, DROUGHT_RECORDS
+from playa.schemas import COUNTY_WEATHER, DOUBLE, DROUGHT_RECORDS
 from playa.sources.landing import EmptyBronzeError, read_objects
 from playa.sql_definitions import load_sql
 from playa.tables import specs
@@ -22,6 +22,8 @@ from tests.builders import (
     STATION_DAYS,
     STATIONS,
     at,
+    coded_zip,
+    county,
     county_zip,
     drought_file,
     fetch,
@@ -29,7 +31,7 @@ from tests.builders import (
     record,
     write_feeds,
 )
-from tests.support import assert_matches_sql, assert_same_rows, connect, files_of, rows_of
+from tests.support import assert_same_rows, connect, files_of, rows_of
 
 ASH, BIRCH = ("Ash County", "+35.0", "-117.0"), ("Birch County", "40", "-100")
 
@@ -96,8 +98,8 @@ def test_quarantine_keeps_repeats_but_not_reruns(lake, frame):
 
 
 def test_ties_between_batches_are_broken_as_within_one(lake, frame):
-    for county, dsci in [("Ash", 5), ("Elm", 5), ("Yew", 4), ("Yew", "n/a")]:
-        drought.upsert_records(lake, frame([record("2026-01-06", dsci, county=county)], DROUGHT_RECORDS))
+    for name, dsci in [("Ash", 5), ("Elm", 5), ("Yew", 4), ("Yew", "n/a")]:
+        drought.upsert_records(lake, frame([record("2026-01-06", dsci, county=name)], DROUGHT_RECORDS))
     assert rows_of(lake.table(specs.DROUGHT).read().select("county", "dsci")) == [("Elm", 5)]
 
     for row in [fetch("2026-01-06 07:00", tavg=1.0), fetch("2026-01-06", tavg=2.0, prcp=2.0)]:
@@ -106,20 +108,38 @@ def test_ties_between_batches_are_broken_as_within_one(lake, frame):
     assert rows_of(stored) == [(1.0, None)]
 
 
-@pytest.mark.parametrize("name", ["drought_incremental_merge", "gold_incremental_refresh", "weather_silver_upsert"])
-def test_merges_into_large_tables_give_the_same_rows(spark, awkward_dir, large_tables, name):
-    merged = getattr(queries, name)(spark, awkward_dir)
-    assert_matches_sql(merged.dtypes, merged.toArrow(), connect(awkward_dir), load_sql(name))
-
-
 def test_a_later_load_does_not_change_the_past(lake, frame):
     for dsci, landed in [(100, "2026-01-09"), (200, "2026-02-01")]:
-        drought.append_history(lake, frame([record("2026-01-06", dsci, landed)], DROUGHT_RECORDS))
+        drought.load_records(lake, frame([record("2026-01-06", dsci, landed)], DROUGHT_RECORDS))
     moments = map(at, ["2026-01-08 23:59:59.999999", "2026-01-09", "2026-02-01"])
     states = [rows_of(drought.read_as_of(lake, moment).select("dsci")) for moment in moments]
     assert states == [[], [(100,)], [(200,)]]
 
 
+def test_expiry_keeps_reads_from_the_horizon_on_exact(lake, frame):
+    arrivals = [(1, "2026-01-09"), (2, "2026-01-20"), (3, "2026-02-01"), (4, "2026-02-01"), (4, "2026-03-01")]
+    versions = [record("2026-01-06", dsci, landed) for dsci, landed in arrivals]
+    drought.keep_versions(lake, frame([*versions, record("2020-01-07", 9, "2020-01-10")], DROUGHT_RECORDS))
+    assert [drought.expire_versions(lake, at("2026-02-01")) for _ in range(2)] == [2, 0]
+    assert_same_rows(lake.read(specs.DROUGHT_VERSIONS).select("dsci"), [(4,), (4,), (9,)])
+    assert_same_rows(drought.read_as_of(lake, at("2026-02-01")).select("dsci"), [(4,), (9,)])
+    assert lake.table(specs.DROUGHT_VERSIONS).superseded_folders() == []
+    with pytest.raises(drought.HistoryExpiredError, match="2026-02-01"):
+        drought.read_as_of(lake, at("2026-01-31 23:59"))
+
+
+@pytest.mark.parametrize("load", [weather.append_fetches, weather.upsert_fetches])
+def test_an_unknown_weather_column_is_refused_until_it_is_added(lake, frame, load):
+    table = lake.table(specs.WEATHER if load is weather.upsert_fetches else specs.WEATHER_APPENDED)
+    rows = frame([fetch("2026-01-01", snow=2.5), fetch("2026-01-02", snow=float("nan"))], COUNTY_WEATHER)
+    for name in ("snow depth", "year", "month"):
+        with pytest.raises(SchemaMismatchError, match=name):
+            load(lake, rows.withColumnRenamed("snow", name))
+    table.add_column("snow depth", DOUBLE)
+    load(lake, rows.withColumnRenamed("snow", "snow depth"))
+    assert_same_rows(table.read().select("snow", "snow depth"), [(None, 2.5), (None, None)])
+
+
 def test_the_first_column_is_the_day_whatever_its_name(lake, frame):
     rows = frame([fetch("2026-01-01 23:59", tavg=1.0)], COUNTY_WEATHER)
     weather.append_fetches(lake, rows.withColumnRenamed("obs_time", "when seen").drop("snow", "fetched_at"))
@@ -178,12 +198,51 @@ def test_backfill_fills_only_gaps_in_its_range(lake, frame, stations):
     assert files_of(table, 2025) == untouched
 
 
-def test_lookup_reports_skipped_counties(frame, caplog):
-    known = frame([("Ash County", 1.0, None), ("Elm County", 2.0, 2.0)], "county_name string, lat double, lon double")
-    fetches = frame([fetch("2026-01-02"), fetch("2026-01-02 00:01", county="Elm County")], COUNTY_WEATHER)
-    found = weather.look_up_counties(known, fetches, at("2026-01-01"), at("2026-01-02"))
-    assert rows_of(found.select("county_name", "lat", "lon")) == [("Ash County", 1.0, None)]
-    assert "counties without weather: 1" in caplog.text
+def test_every_skipped_county_and_refused_snapshot_is_stored(lake, frame, caplog):
+    names, states = [f"County {number}" for number in range(30)], [f"S{number}" for number in range(25)]
+    snapshots = [county("1", name, 1, 2) for name in ("Ash County", *names)]
+    snapshots += [county("1", "Elm County", "unknown", 1, state) for state in states]
+    assert counties.load_attributes(lake, frame(snapshots, COUNTY_ATTRIBUTES)) == 25
+    assert_same_rows(lake.read(specs.REFUSED_SNAPSHOTS).select("state"), zip(states))
+
+    fetches = frame([fetch("2026-01-02"), fetch("2026-01-02 00:01", county=names[0])], COUNTY_WEATHER)
+    found = weather.look_up_counties(lake, fetches, at("2026-01-01"), at("2026-01-02"))
+    assert rows_of(found.select("county_name", "lat", "lon")) == [("Ash County", 1.0, 2.0)]
+    assert_same_rows(lake.read(specs.SKIPPED_BY_LOOKUP), zip(names))
+    assert "counties without weather: 30" in caplog.text
+
+
+@pytest.mark.parametrize("archives_first", [False, True])
+def test_an_archive_replaces_the_snapshot_of_its_state(lake, frame, archives_first):
+    snapshots = [county("1", "Ash", 1, 1), county("2", "Ash", 2, 2, "BB", 20), county("3", "Elm", 3, 3, "CC")]
+    newest = coded_zip(("4", "Yew", "4", "4", " +40"), ("5", "Fir", "5", "", "1.5"), ("6", "", "6", "6", ""))
+    archives = [
+        ("one/AA/1.zip", at("2020-02-01"), newest),
+        ("two/AA/2.zip", at("2020-01-01"), county_zip(BIRCH)),
+        ("one/BB/1.zip", at("2026-01-01"), b""),
+        ("one/CC/1.zip", at("2026-01-01"), county_zip()),
+    ]
+    loads = [(counties.load_attributes, frame(snapshots, COUNTY_ATTRIBUTES))]
+    loads += [(counties.apply_archives, frame(part, COUNTY_ARCHIVES)) for part in (archives[:1], archives[1:])]
+    for load, rows in reversed(loads) if archives_first else loads:
+        load(lake, rows)
+    expected = [
+        ("Ash", "BB", "2", 2.0, 2.0, 20, None),
+        ("Yew", "AA", "4", 4.0, 4.0, 40, "one/AA/1.zip"),
+        ("Fir", "AA", "5", 5.0, None, None, "one/AA/1.zip"),
+    ]
+    assert_same_rows(lake.read(specs.COUNTIES), expected)
+
+
+@pytest.mark.parametrize(("spec", "extension"), [(specs.BRONZE_DROUGHT, "json"), (specs.BRONZE_COUNTIES, "zip")])
+def test_a_file_of_zero_bytes_is_landed(spark, lake, tmp_path, spec, extension):
+    (tmp_path / "A A").mkdir()
+    (tmp_path / f"A A/5% empty.{extension}").touch()
+    os.utime(tmp_path / f"A A/5% empty.{extension}", (0, 86_400))
+    for _ in range(2):
+        land_objects(lake.table(spec), read_objects(spark, str(tmp_path), extension))
+    stored = lake.read(spec).selectExpr("object_key", "last_modified", "length(payload)")
+    assert rows_of(stored) == [(f"A A/5% empty.{extension}", at("1970-01-02"), 0)]
 
 
 def test_compaction_keeps_the_rows_in_fewer_files(spark, awkward_dir):

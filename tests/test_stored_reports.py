@@ -10,6 +10,7 @@ from playa.jobs import counties, drought, weather
 from playa.registry import reports
 from playa.sql_definitions import load_sql
 from playa.tables import Lakehouse
+from playa.tables.lakehouse import MissingTableError
 from tests.builders import FEEDS
 from tests.support import assert_matches_sql, connect, plan_of
 
@@ -22,7 +23,7 @@ def config(spark, awkward_dir):
     run_together(
         spark,
         lambda: counties.load_attributes(lake, config.feed(spark, "county_attributes")),
-        lambda: drought.upsert_records(lake, records),
+        lambda: drought.load_records(lake, records),
         lambda: drought.append_history(lake, records),
         lambda: weather.upsert_fetches(lake, fetches),
         lambda: weather.append_fetches(lake, fetches),
@@ -40,3 +41,9 @@ def test_a_report_reads_only_stored_tables(spark, config, awkward_dir, name):
 
 def test_recent_counts_skip_older_years(spark, config):
     assert "PartitionFilters: [isnotnull(year" in plan_of(reports()["weather_daily_counts"](spark, config))
+
+
+@pytest.mark.parametrize("name", ["duplicate_keys", "silver_freshness", "state_area_by_band"])
+def test_a_report_on_a_table_that_was_never_loaded_fails(spark, lake, name):
+    with pytest.raises(MissingTableError, match="no load has written silver_"):
+        reports()[name](spark, Config(lake.database, lake.location, {}))
