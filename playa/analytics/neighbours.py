@@ -1,10 +1,10 @@
 """Analyses over chains of neighbouring counties: those whose centre points are at most 50 km apart."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playa.operators.components import connected_components
-from playa.operators.harmonic import harmonic_values
+from playa.operators.harmonic import TERMS_PER_TASK, harmonic_values
 from playa.operators.neighbourhoods import neighbourhoods
 from playa.operators.proximity import linked_patches
 from playa.plans.counties import county_points
@@ -12,7 +12,7 @@ from playa.plans.drought import MAX_DSCI, SEVERE_DSCI
 from playa.scratch import materialize, materialize_together
 
 NEIGHBOUR_RADIUS_KM = 50.0
-INFILL_TOLERANCE_DEGREES = 0.01
+INFILL_TOLERANCE_DEGREES = 1e-9
 
 
 def severe_regions(drought: DataFrame, counties: DataFrame, radius_km: float = NEIGHBOUR_RADIUS_KM) -> DataFrame:
@@ -36,13 +36,18 @@ def severe_regions(drought: DataFrame, counties: DataFrame, radius_km: float = N
     return labelled.join(materialize(regions), ["map_date", "region"]).drop("region")
 
 
-def infill_temperature(weather: DataFrame, counties: DataFrame, radius_km: float = NEIGHBOUR_RADIUS_KM) -> DataFrame:
+def infill_temperature(
+    weather: DataFrame,
+    counties: DataFrame,
+    radius_km: float = NEIGHBOUR_RADIUS_KM,
+    terms_per_task: int = TERMS_PER_TASK,
+) -> DataFrame:
     """A mean temperature for every county and week: ``observed``, ``estimated`` or ``missing``.
 
     An estimate is the mean of the county's neighbours, estimated ones included, so observations spread
     along chains of any length.
     """
-    numbered = county_points(counties).withColumn("node", F.monotonically_increasing_id())
+    numbered = county_points(counties).orderBy(_z_order()).withColumn("node", F.monotonically_increasing_id())
     weekly_means = weather.groupBy("map_date", "county_name").agg(F.avg("temperature_average").alias("value"))
     points, means = materialize_together(numbered, weekly_means)
 
@@ -56,8 +61,15 @@ def infill_temperature(weather: DataFrame, counties: DataFrame, radius_km: float
     )
     county_weeks, surroundings = materialize_together(county_weeks, neighbourhoods(points, radius_km))
 
-    estimates = harmonic_values(county_weeks, surroundings, ["map_date"], INFILL_TOLERANCE_DEGREES)
+    estimates = harmonic_values(county_weeks, surroundings, ["map_date"], INFILL_TOLERANCE_DEGREES, terms_per_task)
     origin = F.when(F.isnotnull("value"), "observed").when(F.isnotnull("estimate"), "estimated").otherwise("missing")
     return county_weeks.join(estimates.withColumnRenamed("value", "estimate"), ["map_date", "node"], "left").select(
         "county_name", "map_date", origin.alias("origin"), F.coalesce("value", "estimate").alias("temperature")
     )
+
+
+def _z_order(bits: int = 20) -> Column:
+    """A position along a curve that fills the map: the bits of latitude and longitude, taken in turn."""
+    lat, lon = (f"floor(({name} + 180) / 361 * {1 << bits})" for name in ("lat", "lon"))
+    pair = f"shiftleft(2L * getbit({lat}, bit) + getbit({lon}, bit), 2 * bit)"
+    return F.expr(f"aggregate(sequence(0, {bits - 1}), 0L, (position, bit) -> position + {pair})")

@@ -20,6 +20,7 @@ _TRAITS = {
     "mean_wind": "avg(wind_speed)",
 }
 _LARGEST_SQUARABLE = 1e150
+_MOST_STEPS = 5000
 
 
 def county_climates(weather: DataFrame, fewest_days: int = FEWEST_DAYS) -> DataFrame:
@@ -43,9 +44,11 @@ def climate_types(climates: DataFrame, count: int = 4, starts: int = 4) -> DataF
     if not scores:
         return climates.withColumn("cluster_id", F.lit(0))
     with cached(climates.withColumn("features", array_to_vector(F.array(*scores)))) as points:
-        attempts = [KMeans(k=count, seed=seed, initSteps=5, tol=0.0, maxIter=100) for seed in range(starts)]
+        attempts = [KMeans(k=count, seed=seed, initSteps=5, tol=1e-9, maxIter=_MOST_STEPS) for seed in range(starts)]
         models = run_together(points.sparkSession, *(partial(attempt.fit, points) for attempt in attempts))
     best = min(models, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= _MOST_STEPS:
+        raise ArithmeticError(f"k-means did not settle in {_MOST_STEPS} steps")
     centres = [tuple(centre) for centre in best.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     return best.transform(points).select(*climates.columns, numbers[F.col("prediction")].alias("cluster_id"))

@@ -5,29 +5,40 @@ That is one linear equation per unknown node, over its neighbours and itself::
     degree * value - sum(values of the unknown ones) = anchor_total, the sum of the known ones
 
 Each connected set of unknown nodes is a *system*, which has one solution if any of its nodes has a known
-neighbour. All are solved by conjugate gradients, with the degrees as preconditioner: side by side within a
-task while they are small, and by joins beyond that. No entry of a system's inverse exceeds its number of
-nodes, so that number times the sum of the absolute residuals bounds the error of every value.
+neighbour. All are solved by conjugate gradients: side by side within a task while they are small, and by joins
+beyond that. No entry of a system's inverse exceeds its number of nodes, so that number times the sum of the
+absolute residuals bounds the error of every value. The same bound stops both methods.
 """
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from playa.operators.components import connected_components, smallest_reachable
+from playa.operators.ordered import value_positions
 from playa.operators.sizing import split_by_size
-from playa.scratch import materialize
+from playa.scratch import cached, leaves_only_result, materialize, own_scratch
 
 TERMS_PER_TASK = 1_000_000
 
-# Within a task a step costs so little that systems are solved almost to the last digit.
-_IN_TASK_TOLERANCE = 1e-10
+# How exactly a block is solved, relative to its largest residual.
+_BLOCK_TOLERANCE = 1e-12
 
 
+class StalledError(ArithmeticError):
+    """A system took far more steps than it has nodes, which would be enough in exact arithmetic."""
+
+
+def _steps(node_count: int) -> Iterator[int]:
+    yield from range(10 * node_count + 100)
+    raise StalledError(f"the values of a system of {node_count} nodes do not settle")
+
+
+@leaves_only_result
 def harmonic_values(
     nodes: DataFrame,
     neighbourhoods: DataFrame,
@@ -39,13 +50,14 @@ def harmonic_values(
 
     ``nodes`` has ``group``, ``node`` and a ``value`` that is null where unknown. ``neighbourhoods`` holds for
     every group and is laid out as in :mod:`playa.operators.neighbourhoods`. A system that borders on an
-    infinite value has no finite solution, and its values are null.
+    infinite value has no finite solution, and its values are null. Large systems are solved fastest if
+    nodes that lie close together have close numbers.
     """
     equations = materialize(_equations(nodes.join(neighbourhoods, "node"), group))
     return split_by_size(
         equations,
         _sizes(equations, group).where(F.col("terms") > terms_per_task).select(*group),
-        small=lambda part: _solve_in_tasks(part.withColumn("bundle", F.lit(0)), group),
+        small=lambda part: _solve_in_tasks(part.withColumn("bundle", F.lit(0)), group, tolerance),
         large=lambda part: _solve_by_system(part, group, tolerance, terms_per_task),
     )
 
@@ -90,95 +102,121 @@ def _solve_by_system(equations: DataFrame, group: Sequence[str], tolerance: floa
     return split_by_size(
         labelled,
         _sizes(labelled, system).where(F.col("terms") > terms_per_task).select(*system),
-        small=lambda part: _solve_in_tasks(part, group),
-        large=lambda part: _solve_by_joins(part, group, tolerance),
+        small=lambda part: _solve_in_tasks(part, group, tolerance),
+        large=lambda part: _solve_by_joins(part, group, tolerance, terms_per_task),
     )
 
 
-def _solve_in_tasks(equations: DataFrame, group: Sequence[str]) -> DataFrame:
+def _solve_in_tasks(equations: DataFrame, group: Sequence[str], tolerance: float) -> DataFrame:
     def solve(bundle: pd.DataFrame) -> pd.DataFrame:
-        return _solve_bundle(bundle)[[*group, "node", "value"]]
+        value, system = _solve(bundle, bundle["anchor_total"].to_numpy(), tolerance)
+        is_anchored = np.bincount(system, bundle["anchors"])[system] > 0
+        return bundle.assign(value=value).loc[is_anchored, [*group, "node", "value"]]
 
     schema = equations.select(*group, "node", F.col("anchor_total").alias("value")).schema
-    # A stated number of tasks keeps Spark from merging bundles, which are small in bytes but not in work.
+    return _in_tasks(equations, [*group, "bundle"]).applyInPandas(solve, schema)
+
+
+def _in_tasks(equations: DataFrame, key: Sequence[str]) -> GroupedData:
+    """A stated number of tasks keeps Spark from merging groups that are small in bytes but not in work."""
     tasks = int(equations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return equations.repartition(tasks, *group, "bundle").groupBy(*group, "bundle").applyInPandas(solve, schema)
+    return equations.repartition(tasks, *key).groupBy(*key)
 
 
-def _solve_bundle(equations: pd.DataFrame) -> pd.DataFrame:
-    """The equations of the anchored systems, with their ``value``."""
+def _solve(equations: pd.DataFrame, totals: np.ndarray, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's value for these right-hand sides, and the number of its system. Absent nodes count as 0."""
     count, degree = len(equations), equations["degree"].to_numpy()
     member, reacher = (np.repeat(np.arange(count), equations[name].map(len)) for name in ("homes", "reaches"))
     cells, first, home = np.unique(np.concatenate(equations["homes"].tolist()), return_index=True, return_inverse=True)
-    reached = np.searchsorted(cells, np.concatenate(equations["reaches"].tolist()))
+    wanted = np.concatenate(equations["reaches"].tolist())
+    is_present = np.isin(wanted, cells)
+    reacher, reached = reacher[is_present], np.searchsorted(cells, wanted[is_present])
     system = smallest_reachable(np.column_stack([reacher, member[first][reached]]), count)
 
     def system_sum(values: np.ndarray) -> np.ndarray:
         return np.bincount(system, values)[system]
 
     value, direction, last_energy = np.zeros(count), np.zeros(count), np.ones(count)
-    residual, size = equations["anchor_total"].to_numpy(), np.bincount(system)[system]
+    residual, size = totals, np.bincount(system)[system]
     with np.errstate(all="ignore"):
-        while (is_open := size * system_sum(abs(residual)) > _IN_TASK_TOLERANCE).any():
+        for _ in _steps(count):
+            if not (is_open := size * system_sum(abs(residual)) >= tolerance).any():
+                break
             energy = system_sum(residual * residual / degree)
             direction = np.where(is_open, residual / degree + energy / last_energy * direction, 0)
-            effect = degree * direction - np.bincount(reacher, np.bincount(home, direction[member])[reached])
+            effect = degree * direction - np.bincount(reacher, np.bincount(home, direction[member])[reached], count)
             step = np.where(is_open, energy / system_sum(direction * effect), 0)
             value, residual, last_energy = value + step * direction, residual - step * effect, energy
     value[np.isnan(system_sum(residual))] = np.nan
-    return equations.assign(value=value)[system_sum(equations["anchors"].to_numpy()) > 0]
+    return value, system
 
 
-def _solve_by_joins(equations: DataFrame, group: Sequence[str], tolerance: float) -> DataFrame:
-    """Step all systems at once; each one stops as soon as its error bound is small enough."""
-    system, node = [*group, "component"], [*group, "node"]
+def _solve_by_joins(equations: DataFrame, group: Sequence[str], tolerance: float, terms_per_task: int) -> DataFrame:
+    """Step all systems at once; each one stands still as soon as its error bound is small enough.
+
+    A step first solves blocks of neighbouring nodes exactly, each in a task, so the number of steps follows the number
+    of blocks across a system and not of nodes. Only the last step's state is kept in the shared folder.
+    """
+    system = [*group, "component"]
     anchored = materialize(equations.where("anchors > 0").select(*system).distinct())
-    state = equations.join(anchored, system, "left_semi").selectExpr(
-        *system, "node", "degree", "anchor_total AS residual", "0D AS value", "0D AS direction", "1D AS last_energy"
-    )
-    solved = state.select(*node, "value").limit(0)
-    is_open = F.col("error_bound").between(tolerance, sys.float_info.max)
-    while True:
-        state = materialize(state)
-        progress = materialize(
-            state.groupBy(*system).agg(
-                F.expr("sum(residual * residual / degree)").alias("energy"),
-                F.expr("count(*) * sum(abs(residual))").alias("error_bound"),
-            )
-        )
-        any_open, all_open = progress.agg(F.bool_or(is_open), F.bool_and(is_open)).first()
-        if not all_open:
-            value = F.when(F.col("error_bound") < tolerance, F.col("value"))
-            finished = state.join(progress.where(~is_open), system)
-            solved = solved.unionByName(finished.select(*node, value.alias("value")))
-        if not any_open:
-            return solved
-        state = _descend(state.join(progress.where(is_open), system), equations, group)
-
-
-def _descend(state: DataFrame, equations: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Choose the next conjugate direction and move each system's values to the best point on it."""
-    system, node = [*group, "component"], [*group, "node"]
-    state = state.withColumn("direction", F.expr("residual / degree + energy / last_energy * direction"))
-    cell_totals = (
-        state.join(equations.select(*node, F.explode("homes").alias("cell")), node)
-        .groupBy(*group, "cell")
-        .agg(F.sum("direction").alias("total"))
-    )
-    pulls = (
-        equations.select(*node, F.explode("reaches").alias("cell"))
-        .join(materialize(cell_totals), [*group, "cell"])
-        .groupBy(*node)
-        .agg(F.sum("total").alias("pull"))
-    )
-    state = materialize(state.join(pulls, node).withColumn("effect", F.expr("degree * direction - pull")))
-    steps = state.groupBy(*system).agg(F.expr("max(energy) / sum(direction * effect)").alias("step"))
-    return state.join(materialize(steps), system).selectExpr(
+    solvable = equations.join(anchored, system, "left_semi").withColumn("count", F.size("reaches"))
+    state = value_positions(solvable, system, "node").selectExpr(
         *system,
-        "node",
-        "degree",
-        "residual - step * effect AS residual",
-        "value + step * direction AS value",
-        "direction",
-        "energy AS last_energy",
+        *("node", "degree", "homes", "reaches", f"below DIV {terms_per_task} AS block", "anchor_total AS residual"),
+        *(f"0D AS {name}" for name in ("value", "direction", "effect", "last_energy", "last_step")),
+    )
+    figures = {
+        "energy": "sum(residual * guess)",
+        "curvature": "sum(guess * guess_effect)",
+        "error_bound": "count(*) * sum(abs(coalesce(residual, double('nan'))))",
+    }
+    is_open, earlier = F.col("error_bound").between(tolerance, sys.float_info.max), None
+    for _ in _steps(equations.count()):
+        with own_scratch(equations.sparkSession) as written, cached(_with_block_guesses(state, system)) as guessed:
+            state = materialize(_with_guess_effects(guessed, group))
+            progress = state.groupBy(*system).agg(*(F.expr(sql).alias(name) for name, sql in figures.items()))
+            progress = materialize(progress.withColumn("is_open", is_open))
+        if earlier:
+            earlier.release()
+        if progress.where("is_open").isEmpty():
+            break
+        state, earlier = _descend(state.join(progress, system)).drop(*figures), written
+    value = F.when(F.col("error_bound") < tolerance, F.col("value"))
+    solved = materialize(state.join(progress, system).select(*group, "node", value.alias("value")))
+    written.release()
+    return solved
+
+
+def _with_block_guesses(state: DataFrame, system: Sequence[str]) -> DataFrame:
+    """Add the ``guess``: the change that would remove a block's residuals if all other nodes stayed as they are."""
+
+    def solve(block: pd.DataFrame) -> pd.DataFrame:
+        scale = block["residual"].abs().max() or 1.0
+        return block.assign(guess=scale * _solve(block, (block["residual"] / scale).to_numpy(), _BLOCK_TOLERANCE)[0])
+
+    schema = state.withColumn("guess", F.col("residual")).schema.toNullable()
+    return _in_tasks(state, [*system, "block"]).applyInPandas(solve, schema)
+
+
+def _with_guess_effects(state: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Add the left-hand side of each equation for the guesses."""
+    node, cell = [*group, "node"], [*group, "cell"]
+    totals = state.withColumn("cell", F.explode("homes")).groupBy(*cell).agg(F.sum("guess").alias("total"))
+    reached = state.select(*node, F.explode("reaches").alias("cell")).join(materialize(totals), cell)
+    pulls = reached.groupBy(*node).agg(F.sum("total").alias("pull"))
+    return state.join(pulls, node).withColumn("guess_effect", F.expr("degree * guess - pull")).drop("pull")
+
+
+def _descend(state: DataFrame) -> DataFrame:
+    """One step in the form of Chronopoulos and Gear (1989), which needs all its sums at the same time."""
+    return (
+        state.withColumn("carried", F.expr("if(is_open AND last_energy > 0, energy / last_energy, 0)"))
+        .withColumn("bend", F.expr("curvature - if(carried > 0, carried * energy / last_step, 0)"))
+        .withColumn("last_step", F.expr("if(is_open, energy / bend, 0)"))
+        .withColumn("last_energy", F.col("energy"))
+        .withColumn("direction", F.expr("guess + carried * direction"))
+        .withColumn("effect", F.expr("guess_effect + carried * effect"))
+        .withColumn("value", F.expr("value + last_step * direction"))
+        .withColumn("residual", F.expr("residual - last_step * effect"))
+        .drop("carried", "bend", "guess", "guess_effect", "is_open")
     )

@@ -4,13 +4,16 @@ import itertools
 import random
 import re
 import unicodedata
+from functools import partial
 
 import pandas as pd
 import pytest
 
 from playa.analytics import queries
 from playa.analytics.neighbours import infill_temperature
+from playa.folders import find
 from playa.quality.queries import county_name_suggestions
+from playa.scratch import shared_folder
 from tests.brute_force import distance_km, edit_distance, settle
 from tests.builders import at
 from tests.support import assert_same_rows, defined, rows_of
@@ -50,11 +53,15 @@ def test_infill_equals_the_exact_solution(spark, data_dir):
     assert_same_rows(queries.weekly_temperature_infill(spark, data_dir), expected)
 
 
-def test_infill_runs_straight_along_a_long_chain(frame):
+@pytest.mark.parametrize("terms_per_task", [10_000, 400], ids=["in one task", "by joins"])
+def test_infill_runs_straight_along_a_long_chain(spark, frame, terms_per_task):
+    stages = partial(find, spark, f"{shared_folder(spark)}/stage-*")
+    stages_before = len(stages())
     week, last = at("2026-01-06").date(), 400
     chain = [(str(place), 0.0, place * 0.4) for place in range(last + 1)]
     ends = [("0", week, 0.0), (str(last), week, float(last))]
-    filled = infill_temperature(frame(ends, WEEKS), frame(chain, POINTS))
+    filled = infill_temperature(frame(ends, WEEKS), frame(chain, POINTS), terms_per_task=terms_per_task)
+    assert len(stages()) - stages_before < 10
     found = dict(rows_of(filled.select("county_name", "temperature")))
     assert found == pytest.approx({name: float(name) for name, _, _ in chain}, abs=0.01)
 
