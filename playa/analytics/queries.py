@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playa.analytics import climate, correlation, neighbours, severity, sketches, water
+from playa.analytics import climate, correlation, neighbours, severity, sketches, spi, water
 from playa.plans.dataset import Source, open_dataset
+from playa.plans.drought import regular_weeks
+from playa.plans.weather import named_days
 
 
 def drought_weather_correlation(spark: SparkSession, source: Source) -> DataFrame:
@@ -49,8 +51,8 @@ def drought_episodes(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def drought_duration_curve(spark: SparkSession, source: Source) -> DataFrame:
-    """How long severe droughts last, by the season of their onset, allowing for those that have not ended."""
-    return severity.duration_curve(severity.severe_episodes(open_dataset(spark, source).panel))
+    """How long severe droughts last, by the season of their onset, allowing for those whose end was not seen."""
+    return severity.duration_curve(severity.episodes_seen_to_begin(regular_weeks(open_dataset(spark, source).drought)))
 
 
 def drought_band_transitions(spark: SparkSession, source: Source, weeks: int = 4) -> DataFrame:
@@ -89,6 +91,13 @@ def monthly_climate_anomalies(spark: SparkSession, source: Source) -> DataFrame:
     return climate.monthly_anomalies(open_dataset(spark, source).weather)
 
 
+def standardized_precipitation_index(spark: SparkSession, source: Source) -> DataFrame:
+    """Each county's rain over 1, 3, 6 and 12 months as a standard score against its climate of 1991 to 2020."""
+    data = open_dataset(spark, source)
+    archive, recent = (named_days(data[feed]) for feed in ("county_rain_history", "county_weather"))
+    return spi.precipitation_index(spi.monthly_rain(archive, recent))
+
+
 def approx_weather_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """The estimated monthly spread of rain, temperature, wind and pressure across all counties."""
     return sketches.monthly_quantiles(open_dataset(spark, source).weather)

@@ -7,6 +7,7 @@ from playa.functions.dates import DAYS_PER_WEEK
 from playa.operators.ranking import top_per_group
 from playa.operators.series import run_id, value_at
 from playa.plans.drought import BAND_WIDTH, MAX_DSCI, SEVERE_DSCI, dsci_band, dsci_in_range, regular_weeks
+from playa.plans.gold import by_full_code
 
 
 def state_index(drought: DataFrame, counties: DataFrame) -> DataFrame:
@@ -69,18 +70,41 @@ def severe_episodes(panel: DataFrame, threshold: int = SEVERE_DSCI) -> DataFrame
     )
 
 
+def episodes_seen_to_begin(panel: DataFrame, threshold: int = SEVERE_DSCI) -> DataFrame:
+    """The severe runs that follow a milder week. One has ``ended`` only if a milder week follows it too.
+
+    A run that begins with the record, or after a missing week, may be the rest of a longer one and is left out.
+    """
+    before, after = (value_at("dsci", "fips", "map_date", days) for days in (-DAYS_PER_WEEK, DAYS_PER_WEEK))
+    return (
+        by_full_code(panel)
+        .withColumns({"begins": before < threshold, "ends": F.coalesce(after < threshold, F.lit(False))})
+        .where(F.col("dsci") >= threshold)
+        .withColumn("episode", run_id("fips", "map_date", DAYS_PER_WEEK))
+        .groupBy("fips", "episode")
+        .agg(
+            F.min("map_date").alias("start_date"),
+            F.count("*").cast("int").alias("week_count"),
+            F.bool_or("begins").alias("began"),
+            F.bool_or("ends").alias("ended"),
+        )
+        .where("began")
+        .drop("episode", "began")
+    )
+
+
 def duration_curve(episodes: DataFrame) -> DataFrame:
     """The share of episodes that outlast each length, by the quarter of the year in which they began.
 
-    This is the Kaplan-Meier estimate: an ongoing episode counts for the weeks that it has outlasted, and no
-    further. Treating it as ended, or leaving it out, would make droughts look shorter than they are.
+    This is the Kaplan-Meier estimate: an episode that is still going on, or runs into a missing week, counts for the
+    weeks that it has outlasted and no further. Treating it as ended would make droughts look shorter than they are.
     """
     by_length = Window.partitionBy("start_quarter").orderBy("week_count")
     longer = by_length.rowsBetween(1, Window.unboundedFollowing)
     going_on = F.col("continued") / (F.col("continued") + F.col("ended"))
     return (
         episodes.groupBy(F.quarter("start_date").alias("start_quarter"), "week_count")
-        .agg(F.count_if(~F.col("ongoing")).alias("ended"), F.count("*").alias("episodes"))
+        .agg(F.count_if("ended").alias("ended"), F.count("*").alias("episodes"))
         .withColumn("continued", F.zeroifnull(F.sum("episodes").over(longer)))
         .where("ended > 0")
         .withColumn("share_lasting_longer", F.product(going_on).over(by_length))
