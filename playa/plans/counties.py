@@ -116,5 +116,5 @@ def archives_in_force(checked: DataFrame) -> DataFrame:
 
 
 def archive_records(in_force: DataFrame) -> DataFrame:
-    """Every record of the given archives, repeats and unnamed ones included."""
-    return in_force.select(F.inline("counties"), "object_key", "folder")
+    """The name and point of every record of the given archives, repeats and unnamed ones included."""
+    return in_force.select(F.inline("counties"), "object_key", "folder").drop("geoid", "aland")
