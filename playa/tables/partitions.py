@@ -122,8 +122,10 @@ class PartitionFolders:
         if self.columns and moved.keys() - self._registered.keys():
             listed = {self._numbers(f"/{name}") for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
             if new := {partition: moved.pop(partition) for partition in moved.keys() - listed}:
-                additions = " ".join(f"{self._clause(partition)} LOCATION ?" for partition in new)
-                self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {additions}", list(new.values()))
+                # Named, since Spark 4.1 mixes up the order of many positional parameters.
+                paths = {f"path{number}": path for number, path in enumerate(new.values())}
+                additions = [f"{self._clause(part)} LOCATION :{name}" for part, name in zip(new, paths, strict=True)]
+                self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(additions)}", paths)
         for partition, path in moved.items():
             self.spark.sql(f"ALTER TABLE {self.name} {self._clause(partition)} SET LOCATION ?", [path])
         self._registered = current

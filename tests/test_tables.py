@@ -267,6 +267,13 @@ def test_replacing_one_year_cannot_clobber_another(table, notes):
     assert_holds(table, STORED)
 
 
+def test_the_catalog_points_each_of_many_partitions_at_its_own_folder(lake, notes):
+    rows = [("a", year, year, None) for year in range(1990, 2020)]
+    lake.table(NOTES).merge(notes(rows))
+    lake.table(NOTES).append(notes(rows))
+    assert_holds(lake.table(NOTES), rows * 2)
+
+
 def test_a_new_catalog_finds_the_stored_rows(spark, lake, table, notes):
     table.merge(notes(BATCH))
     table.append(notes([("d", 2025, 1, None)]))
