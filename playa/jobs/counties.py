@@ -24,11 +24,14 @@ _FOLDER_BUCKETS = 8
 
 def load_attributes(lake: Lakehouse, attributes: DataFrame) -> int:
     """Take each state's latest accepted snapshot, unless it has an archive. Returns the number of refused ones."""
-    snapshots = latest_snapshot_rows(attributes)
-    *_, refused = run_together(
+
+    def store() -> None:
+        lake.table(COUNTY_SNAPSHOTS).replace(latest_snapshot_rows(attributes))
+        _update_keyed_table(lake, lake.table(COUNTY_ARCHIVES).read())
+
+    _, refused = run_together(
         lake.spark,
-        lambda: lake.table(COUNTY_SNAPSHOTS).replace(snapshots),
-        lambda: lake.table(COUNTIES).replace(merged_counties(snapshots, lake.table(COUNTY_ARCHIVES).read())),
+        store,
         lambda: report(refused_snapshots(attributes), "refused county snapshots", lake.table(REFUSED_SNAPSHOTS)),
     )
     return refused
@@ -79,7 +82,8 @@ def _update_keyed_table(lake: Lakehouse, checked: DataFrame) -> None:
 
 
 def _announce_refusals(lake: Lakehouse, checked: DataFrame) -> int:
-    return announce(checked.where("refusal IS NOT NULL"), "refused county archives", lake.table(COUNTY_ARCHIVES))
+    refused = checked.where("refusal IS NOT NULL").count()
+    return announce(refused, "refused county archives", lake.table(COUNTY_ARCHIVES))
 
 
 def _bucketed(rows: DataFrame) -> DataFrame:

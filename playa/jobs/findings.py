@@ -2,7 +2,8 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from playa.tables import Table
 
@@ -11,12 +12,13 @@ logger = logging.getLogger(__name__)
 
 def report(findings: DataFrame, what: str, table: Table) -> int:
     """Store all ``findings`` in place of those of the job's last run, and log and return their number."""
-    table.replace(findings)
-    return announce(table.read(), what, table)
+    written = Observation()
+    table.replace(findings.observe(written, F.count("*").alias("rows")))
+    return announce(written.get["rows"], what, table)
 
 
-def announce(findings: DataFrame, what: str, table: Table) -> int:
-    """Log and return the number of ``findings`` that ``table`` holds."""
-    if count := findings.count():
+def announce(count: int, what: str, table: Table) -> int:
+    """Log and return the number of findings that ``table`` holds."""
+    if count:
         logger.warning("%s: %d, see %s", what, count, table.name)
     return count

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playa.concurrency import run_together
 from playa.functions.dates import instant
 from playa.jobs.findings import report
-from playa.operators.columns import numbers_as_doubles
+from playa.operators.columns import numbers_as_doubles, stack_labelled
 from playa.plans.runs import covered_by_runs
 from playa.plans.stations import best_station_days, imperial_days, rank_stations
 from playa.plans.weather import fetched_days, named_days, observed_between
@@ -81,8 +81,9 @@ def backfill(
 
 def report_skipped(counties: DataFrame, observed: DataFrame, table: Table) -> int:
     """Store the name of every county that ``observed`` lacks, and return their number."""
-    names = counties.select("county_name").dropna().distinct()
-    skipped = names.join(observed.select("county_name").distinct(), "county_name", "left_anti")
+    names = stack_labelled("side", listed=counties.select("county_name"), seen=observed.select("county_name"))
+    unseen = names.dropna().groupBy("county_name").agg(F.every(F.col("side") == "listed").alias("unseen"))
+    skipped = unseen.where("unseen").select("county_name")
     return report(skipped, "counties without weather", table)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playa.functions.dates import days, map_tuesday
 from playa.functions.object_keys import file_name_at
-from playa.operators.sizing import broadcast_if_few
+from playa.operators.sizing import BROADCAST_ROWS, broadcast_if_few
 from playa.plans.weather import observed_between
 
 # The weather feed is complete only after some days, so a run looks from ten to nine days back.
@@ -58,12 +58,14 @@ def covered_by_runs(observations: DataFrame, runs: DataFrame) -> DataFrame:
     start, end = with_windows(runs).agg(F.min("window_start"), F.max("window_end")).first()
     if start is None:
         return observations.limit(0)
-    return observed_between(observations, start, end).join(_daily_limits(runs), _is_covered(), "left_semi")
+    limits = _daily_limits(runs)
+    limits = F.broadcast(limits) if (end - start).days < BROADCAST_ROWS else limits
+    return observed_between(observations, start, end).join(limits, _is_covered(), "left_semi")
 
 
 def missed_by_runs(observations: DataFrame, runs: DataFrame) -> DataFrame:
     """The observations that :func:`covered_by_runs` leaves out."""
-    return observations.join(_daily_limits(runs), _is_covered(), "left_anti")
+    return observations.join(broadcast_if_few(_daily_limits(runs)), _is_covered(), "left_anti")
 
 
 def window_contents(runs: DataFrame, observations: DataFrame) -> DataFrame:
@@ -74,7 +76,7 @@ def window_contents(runs: DataFrame, observations: DataFrame) -> DataFrame:
     stamps = observations.groupBy("obs_time", "county_name").count()
     inside = F.expr("to_date(obs_time) = obs_date AND obs_time BETWEEN window_start AND window_end")
     contents = (
-        stamps.join(_window_dates(runs), inside)
+        stamps.join(_with_dates(with_windows(runs).select(*_WINDOW).distinct()), inside)
         .groupBy(*_WINDOW)
         .agg(
             F.sum("count").alias("row_count"),
@@ -90,15 +92,14 @@ def window_contents(runs: DataFrame, observations: DataFrame) -> DataFrame:
 def _daily_limits(runs: DataFrame) -> DataFrame:
     """For each date, the time until which one window covers it, and that from which another does."""
     start, end = (F.when(F.to_date(limit) == F.col("obs_date"), F.col(limit)) for limit in _WINDOW)
-    dates = _window_dates(runs).groupBy("obs_date")
-    return broadcast_if_few(dates.agg(F.min(start).alias("since"), F.max(end).alias("until")))
+    dates = _with_dates(with_windows(runs)).groupBy("obs_date")
+    return dates.agg(F.min(start).alias("since"), F.max(end).alias("until"))
 
 
 def _is_covered() -> Column:
     return F.expr("to_date(obs_time) = obs_date AND (obs_time <= until OR obs_time >= since)")
 
 
-def _window_dates(runs: DataFrame) -> DataFrame:
-    """One row for each of the two dates of each distinct window."""
-    dates = F.array(*map(F.to_date, _WINDOW))
-    return with_windows(runs).select(*_WINDOW).distinct().withColumn("obs_date", F.explode(dates))
+def _with_dates(windows: DataFrame) -> DataFrame:
+    """One row for each of the two dates of each window."""
+    return windows.withColumn("obs_date", F.explode(F.array(*map(F.to_date, _WINDOW))))

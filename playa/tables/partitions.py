@@ -6,7 +6,6 @@ a row, and a running reader keeps the files that it started with.
 """
 
 import re
-from collections import defaultdict
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 

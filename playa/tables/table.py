@@ -158,14 +158,17 @@ class Table:
 
     def replace(self, rows: DataFrame, partitions: Selection = None) -> None:
         """Replace the whole table, or the given partitions, by ``rows``."""
-        self._swap_in(self._laid_out(rows), partitions)
+        has_layout = self._partitioning or self.spec.sort_by
+        self._swap_in(self._laid_out(rows) if has_layout else self._checked(rows), partitions)
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame, on: Collection[str] = ()) -> None:
         """Replace the stored rows that match a row of ``groups``, ``on`` some or else all its columns, by ``rows``.
 
         Few groups are broadcast, so that the other rows of their partitions are copied without a shuffle.
         """
-        if touched := self.partitions_of(groups):
+        if not self.partitions():
+            self.replace(rows)
+        elif touched := self.partitions_of(groups):
             kept = self.read(touched).join(groups, list(on or groups.columns), "left_anti")
             self._swap_in(self._sorted(self._checked(kept).union(self._clustered(rows))), touched)
 

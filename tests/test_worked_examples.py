@@ -92,7 +92,8 @@ def test_area_shares_leave_out_counties_of_unknown_area(run):
 
 def test_a_dry_spell_takes_fourteen_known_dry_days(run):
     rain = [0.0] * 13 + [0.04] + [0.039] * 14 + [None] + [0.0] * 13
-    assert rows_of(run("dry_spells", county_weather=daily("prcp", rain))) == [("Ash County", day(14), day(27), 14, None)]
+    found = run("dry_spells", county_weather=daily("prcp", rain))
+    assert rows_of(found) == [("Ash County", day(14), day(27), 14, None)]
 
 
 def test_a_heat_wave_takes_three_of_the_hottest_days_in_a_row(run):
@@ -129,9 +130,8 @@ def test_the_water_balance_agrees_with_a_textbook_day(run):
 
 def test_a_misspelt_week_is_recovered_through_its_code(run):
     records = [*weekly(100), *weekly(None, 200, fips="1001", county="ASH COUNTY")]
-    found = run(
-        "gold_recovered_by_code", drought_records=records, county_attributes=[ASH], county_weather=daily("prcp", [1.0] * 9)
-    )
+    fetches = daily("prcp", [1.0] * 9)
+    found = run("gold_recovered_by_code", drought_records=records, county_attributes=[ASH], county_weather=fetches)
     assert rows_of(found) == [("1001", week(1), "ASH COUNTY", "Ash County", 200, 2.0, None, None, None)]
 
 
