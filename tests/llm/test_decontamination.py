@@ -37,7 +37,8 @@ def test_every_occurrence_within_the_budget_is_found(frame, search):
     def edited(words):
         for _ in range(chance.randint(0, len(words) // 2)):
             place = chance.randint(0, len(words))
-            words = words[:place] + chance.choices("abz", k=chance.randint(0, 1)) + words[place + chance.randint(0, 1) :]
+            inserted = chance.choices("abz", k=chance.randint(0, 1))
+            words = words[:place] + inserted + words[place + chance.randint(0, 1) :]
         return chance.choices("abcz", k=chance.randint(0, 9)) + words + chance.choices("cdez", k=chance.randint(0, 9))
 
     docs = [edited(item) for item in items * 15]

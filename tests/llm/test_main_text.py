@@ -33,7 +33,7 @@ def test_blocks(page, texts):
 
 
 def test_a_block_knows_its_ancestors_despite_missing_end_tags():
-    page = '<nav><li><a href="/">home<li>plain</nav><article><p class="AdSlot">buy<p>a <a>link</a><p hidden>x</article>y'
+    page = '<nav><li><a>home<li>plain</nav><article><p class="AdSlot">buy<p>a <a>link</a><p hidden>x</article>y'
     found = [(block.element.hint, block.link_chars, "article" in block.element.ancestry) for block in leaf_blocks(page)]
     inside = [("advert", 0, True), ("content", 4, True), ("hidden", 0, True)]
     assert found == [("menu", 4, False), ("menu", 0, False), *inside, ("none", 0, False)]
@@ -104,8 +104,8 @@ def test_held_out_pages_are_extracted_exactly(frame, model):
 
 
 def test_odd_pages(frame, model):
-    line = f"{prose(1, 20)}."
-    rows = [(None, ""), ("", ""), *[labelled_page(7)] * 2, ("<article>" + f"<p>{line}" * 20_000, "\n".join([line] * 20_000))]
+    lines = [f"{prose(1, 20)}."] * 20_000
+    rows = [(None, ""), ("", ""), *[labelled_page(7)] * 2, ("<p>".join(["<article>", *lines]), "\n".join(lines))]
     extracted = extract_main_text(frame(rows, LABELLED).selectExpr("*", "1 AS text"), model)
     assert_same_rows(extracted, [(*row, row[1]) for row in rows])
 

@@ -44,7 +44,8 @@ def test_concentration_finds_the_subset_of_least_volume():
 @pytest.mark.parametrize("block_rows", [10_000, 500])
 def test_a_fifth_of_outliers_and_a_crowd_of_copies_do_not_move_the_fit(frame, block_rows):
     chance, scatter = np.random.default_rng(2), np.array([[4.0, 1.8], [1.8, 1.0]])
-    points = [chance.multivariate_normal([1, 2], scatter, 4000), chance.normal([-2, 6], 0.3, (1000, 2)), [[0, 1]] * 9000]
+    points = [chance.multivariate_normal([1, 2], scatter, 4000), chance.normal([-2, 6], 0.3, (1000, 2))]
+    points.append([[0, 1]] * 9000)
     rows = [("large", point) for point in np.vstack(points).tolist()] + [("small", [0.0, 0.0])]
     (fit,) = fit_groups(frame(rows, "group string, vector array<double>"), [0.01] * 2, 10, block_rows).collect()
     assert fit.centre == pytest.approx([1, 2], abs=0.1)

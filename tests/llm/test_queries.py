@@ -37,7 +37,8 @@ def test_every_verbatim_benchmark_item_is_found(spark, sample_dir, connection):
 
 def test_held_out_languages_are_right(spark, sample_dir):
     predicted = queries.predicted_languages(spark, sample_dir).join(read_raw(spark, sample_dir, "documents"), "doc_id")
-    share, accuracy = predicted.selectExpr("avg(int(held_out))", "avg(int(lang_pred = lang)) FILTER (WHERE held_out)").first()
+    figures = "avg(int(held_out))", "avg(int(lang_pred = lang)) FILTER (WHERE held_out)"
+    share, accuracy = predicted.selectExpr(*figures).first()
     assert 0.2 < share < 0.3 and accuracy > 0.98
 
 

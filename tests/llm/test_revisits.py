@@ -107,7 +107,8 @@ def test_only_permitted_headers_are_merged_and_odd_records_do_no_harm(frame):
 def test_a_long_history_is_joined_across_slices(frame, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     chance = random.Random(3)
-    visits = [(f"{n:04d}", f"http://a.example/{chance.choice([0, 0, n % 40])}", chance.randrange(99)) for n in range(900)]
+    urls = [f"http://a.example/{chance.choice([0, 0, n % 40])}" for n in range(900)]
+    visits = [(f"{n:04d}", url, chance.randrange(99)) for n, url in enumerate(urls)]
     full = [visit for visit in visits if chance.random() < (0.005 if visit[1].endswith("/0") else 0.4)]
     records = [response(*visit, body=visit[0].encode()) for visit in full] + [revisit(*visit) for visit in visits]
     expected = []
