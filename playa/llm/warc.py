@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playa.operators.columns import computed_once
+
 _BLANK_LINE = "\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
 _CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,10})\s*$", re.IGNORECASE | re.MULTILINE)
@@ -40,27 +42,33 @@ def parse_records(records: DataFrame) -> DataFrame:
 
     A field that is missing or unreadable is null. Headers are arrays of ``name`` and ``value``, in their order.
     """
-    fields, block = F.col("fields"), F.col("block")
-    block_bytes = F.coalesce(header(fields, "content-length").try_cast("int"), F.lit(0))
-    is_reply = F.startswith(block, F.lit(b"HTTP/"))
-    return (
-        records.select("record", _head(F.col("record")).alias("head"))
+
+    def field(name: str) -> Column:
+        return F.get("fields", F.array_position("names", name).cast("int") - 1)["value"]
+
+    block, http_head = F.col("block"), F.col("http_head")
+    block_bytes = F.coalesce(field("content-length").try_cast("int"), F.lit(0))
+    opened = (
+        computed_once(records.select("record"), record=F.col("record"))
+        .withColumn("head", _head(F.col("record")))
         .withColumn("fields", _fields(F.col("head")))
+        .withColumn("names", F.transform("fields", lambda each: F.lower(each["name"])))
         .withColumn("block", F.substr("record", _after(F.col("head")), block_bytes))
-        .withColumn("http_head", F.when(is_reply, _head(block)))
-        .select(
-            header(fields, "warc-record-id").alias("record_id"),
-            F.lower(header(fields, "warc-type")).alias("warc_type"),
-            F.btrim(header(fields, "warc-target-uri"), F.lit("<>")).alias("target_uri"),
-            header(fields, "warc-date").try_cast("timestamp_ntz").alias("warc_date"),
-            header(fields, "warc-profile").alias("profile"),
-            header(fields, "warc-payload-digest").alias("payload_digest"),
-            F.coalesce(*(header(fields, f"warc-{n}") for n in ("truncated", "segment-number"))).alias("incomplete"),
-            F.regexp_extract("http_head", r"\AHTTP/\S+ +(\d{3})", 1).try_cast("int").alias("http_status"),
-            _fields(F.col("http_head")).alias("http_headers"),
-            F.when(is_reply, F.substr(block, _after(F.col("http_head")))).otherwise(block).alias("payload"),
-        )
+        .withColumn("http_head", F.when(F.startswith(block, F.lit(b"HTTP/")), _head(block)))
     )
+    columns = {
+        "record_id": field("warc-record-id"),
+        "warc_type": F.lower(field("warc-type")),
+        "target_uri": F.btrim(field("warc-target-uri"), F.lit("<>")),
+        "warc_date": field("warc-date").try_cast("timestamp_ntz"),
+        "profile": field("warc-profile"),
+        "payload_digest": field("warc-payload-digest"),
+        "incomplete": F.coalesce(field("warc-truncated"), field("warc-segment-number")),
+        "http_status": F.regexp_extract(http_head, r"\AHTTP/\S+ +(\d{3})", 1).try_cast("int"),
+        "http_headers": _fields(http_head),
+        "payload": F.coalesce(F.substr(block, _after(http_head)), block),
+    }
+    return computed_once(opened, **columns).select(*columns)
 
 
 def header(headers: Column, name: str) -> Column:
