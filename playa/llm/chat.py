@@ -165,10 +165,11 @@ def _cut_into_parts(rows: DataFrame, part_chars: int) -> DataFrame:
 
 
 def _assemble(parts: DataFrame, template: ChatTemplate, loss_roles: Sequence[str]) -> DataFrame:
-    earlier = Window.partitionBy(*_PART).orderBy("source").rowsBetween(Window.unboundedPreceding, -1)
-    # Escaping follows the shuffle, which so carries each text once.
+    in_order = Window.partitionBy(*_PART).orderBy("source")
+    earlier = Window.partitionBy(*_PART).orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    # Numbering comes first, so that the only shuffle carries each text once and not in all its forms.
     gathered = (
-        parts.repartition(*_PART)
+        parts.withColumn("position", F.row_number().over(in_order))
         .withColumn("plain", _turn(F.col("source.role"), F.col("source.text")))
         .withColumn("escaped", template.escape(F.col("source.role"), F.col("source.text")))
         .withColumn("rendered", template.render(F.col("escaped.role"), F.col("escaped.text")))
