@@ -6,6 +6,7 @@ distance of Myers (1999). Nothing within the budget is missed, and the documents
 """
 
 import math
+import pickle
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -14,7 +15,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -97,7 +98,17 @@ def _matches_by_block(benchmark: DataFrame, search: EditSearch) -> Iterator[Colu
     blocks = math.ceil(total_bytes / search.block_bytes)
     for block in range(blocks):
         table = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        yield _matches(benchmark.sparkSession.sparkContext.broadcast(_PieceIndex(table, search)))
+        yield _matches(benchmark.sparkSession.sparkContext.broadcast(_WithItsCode(_PieceIndex(table, search))))
+
+
+class _WithItsCode:
+    """Unpickles as ``value``. A broadcast would send only the name of its class, which executors need not have."""
+
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self):
+        return pickle.loads, (self._pickled,)
 
 
 def _matches(index: Broadcast) -> Column:

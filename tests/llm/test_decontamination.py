@@ -1,6 +1,9 @@
 """Benchmark items in documents, against the plain table of edit distances."""
 
+import pickle
 import random
+import subprocess
+import sys
 
 import pytest
 from hypothesis import given, settings
@@ -78,3 +81,13 @@ def test_empty_tables(frame):
     docs = frame([(1, "some text")], TEXTS)
     assert find_benchmark_items(docs, frame([], ITEMS)).isEmpty()
     assert find_benchmark_items(docs.limit(0), frame([(1, "some text")], ITEMS)).isEmpty()
+
+
+def test_executors_need_no_copy_of_the_package(spark, frame, monkeypatch):
+    sent = []
+    monkeypatch.setattr(spark.sparkContext, "broadcast", sent.append)
+    find_benchmark_items(frame([], TEXTS), frame([(1, "some text")], ITEMS))
+    program = """import pickle, sys, pyarrow
+sys.modules["playa"] = None
+assert pickle.load(sys.stdin.buffer).matches(pyarrow.array(["Some text."])).to_pylist()[0]"""
+    subprocess.run([sys.executable, "-c", program], input=pickle.dumps(sent[0]), check=True)
