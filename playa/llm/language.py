@@ -130,8 +130,12 @@ def identify_language(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame, profiles: LanguageProfiles, min_score: float = CHANCE_SCORE) -> DataFrame:
-    """The rows of :func:`identify_language` that resemble a learned language by more than chance."""
-    return identify_language(docs, profiles).where(F.col("score") > min_score)
+    """The rows of :func:`identify_language` that resemble a learned language by more than chance.
+
+    If no language was learned there is nothing to judge by, and all rows with a letter stay.
+    """
+    is_known = F.col("score") > min_score if profiles.languages else F.col("text").rlike(r"\p{L}")
+    return identify_language(docs, profiles).where(is_known)
 
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -55,3 +55,4 @@ def test_empty_tables(frame, profiles):
     assert identify_language(frame([], TEXTS), profiles).isEmpty()
     untrained = learn_profiles(frame([], LABELLED))
     assert rows_of(identify_language(frame([(1, "ka")], TEXTS), untrained)) == [(1, "ka", "und", 0.0)]
+    assert rows_of(in_known_language(frame([(1, "ka"), (2, "12")], TEXTS), untrained).select("doc_id")) == [(1,)]
