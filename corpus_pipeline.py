@@ -1,7 +1,8 @@
 """From raw documents to a training mix, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the input tables.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given, whatever their names. Texts of any length are processed
+whole, and an empty table gives an empty one.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,30 +20,46 @@ from playa.sources.raw import read_raw
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, drop those in none of them, and label the unlabelled."""
+    """Learn the languages from the labelled documents, drop those in none of them, and label the unlabelled.
+
+    A null, empty or letterless text goes. Repeated rows, and nulls in the other columns, pass.
+    """
     known = in_known_language(_packed(docs), learn_profiles(docs))
     return _unpacked(known, docs, lang=F.coalesce("others.lang", "lang_pred"))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the lines that many documents share. A document that loses all its words goes."""
+    """Cut out the lines that many documents share. A document that loses all its words goes.
+
+    Rows that share an id count once, a row without an id loses nothing, and a null text becomes empty.
+    """
     cleaned = drop_repeated_lines(_packed(docs))
     remaining = cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(WORD))
     return _unpacked(remaining, docs, n_chars=F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of documents that share most of their five-word shingles."""
+    """Keep the smallest id of each group of documents that share most of their five-word shingles.
+
+    Of rows that share an id, one stays. Rows without an id or without words all stay.
+    """
     return drop_near_duplicates(docs, Similarity(shingle_words=5, percent=80))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, unchanged or lightly edited."""
+    """Drop the documents that hold a benchmark item, unchanged or lightly edited.
+
+    Each row is judged by its text alone, and a null or empty one stays.
+    """
     return without_benchmark_items(docs, read_raw(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the training mix: one row for each use of a document."""
+    """Draw the training mix: one row for each use of a document.
+
+    Rows without an id or without words are never drawn, and a null language or source counts as ``unknown``. The
+    added columns (``domain``, ``epoch``, ``draw``, ``n_tokens``, ``tokens_taken``) replace any of those names.
+    """
     return mix_for_training(docs)
 
 
