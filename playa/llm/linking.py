@@ -18,18 +18,24 @@ from playa.scratch import leaves_only_result, materialize
 # Given the rows of whole tiles, a relation returns a test for pairs of their row numbers.
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 Relation = Callable[[pa.Table], PairTest]
+# Given members with their ``component`` so far, returns them in smaller groups that part no link still to be found.
+Regrouping = Callable[[DataFrame], DataFrame]
 
 _PIVOTS = 4
+# Meeting so many blocks of outsiders copies a group at most twice as many times.
+_FEW_OUTER_BLOCKS = 4
 
 
 @leaves_only_result
-def link_within_groups(members: DataFrame, relation: Relation, block_weight: int) -> DataFrame:
+def link_within_groups(
+    members: DataFrame, relation: Relation, block_weight: int, regroup: Regrouping | None = None
+) -> DataFrame:
     """``doc_id`` and ``component``, the smallest id reachable, of each document related to another in some group.
 
     ``members`` holds ``group``, ``doc_id``, a positive ``weight``, a ``centrality`` and what the relation reads.
     A group heavier than ``block_weight`` is cut into blocks, and its most central members visit every block. That
     connects a crowd of copies in linear work. Then the members left outside the group's main component meet all
-    other blocks, so that no link is lost.
+    other blocks, so that no link is lost. That is quadratic if they are many, so such groups go to ``regroup``.
     """
     sizes = materialize(members.groupBy("group").agg(_blocks(F.col("weight"), block_weight).alias("blocks")))
     placed = members.join(sizes, "group").withColumn("component", F.col("doc_id"))
@@ -45,7 +51,13 @@ def link_within_groups(members: DataFrame, relation: Relation, block_weight: int
 
     labelled = crowds.drop("component").join(first, "doc_id", "left")
     labelled = materialize(labelled.withColumn("component", F.coalesce("component", "doc_id")))
-    further = _spanning_edges(_tiles_with_outsiders(labelled, block_weight), relation)
+    layout = materialize(_layout(labelled, block_weight).where("outer > 0"))
+    is_mixed = F.col("outer") > _FEW_OUTER_BLOCKS
+    if regroup and not layout.where(is_mixed).isEmpty():
+        mixed = labelled.join(layout.where(is_mixed), "group", "left_semi")
+        first = first.union(link_within_groups(regroup(mixed), relation, block_weight))
+        layout = layout.where(~is_mixed)
+    further = _spanning_edges(_tiles_with_outsiders(labelled, layout), relation)
     return _components(further.union(first.where("doc_id != component")))
 
 
@@ -57,17 +69,21 @@ def _block_among(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("group", "doc_id"), blocks)
 
 
-def _tiles_with_outsiders(crowds: DataFrame, block_weight: int) -> DataFrame:
-    """A tile for every two blocks of a group, unless both hold only members of its main component."""
+def _layout(crowds: DataFrame, block_weight: int) -> DataFrame:
+    """Each group's ``main`` component, the ``inner`` blocks that it fills, and the ``outer`` ones of all others."""
     weights = crowds.groupBy("group", "component").agg(F.sum("weight").alias("weight"))
-    layout = weights.groupBy("group").agg(
+    return weights.groupBy("group").agg(
         F.max_by("component", F.struct("weight", "component")).alias("main"),
         F.ceil(F.max("weight") / block_weight).alias("inner"),
         F.ceil((F.sum("weight") - F.max("weight")) / block_weight).alias("outer"),
     )
+
+
+def _tiles_with_outsiders(crowds: DataFrame, layout: DataFrame) -> DataFrame:
+    """A tile for every two blocks of a group, unless both hold only members of its main component."""
     inside, inner, outer = F.col("component") == F.col("main"), F.col("inner"), F.col("outer")
     return (
-        crowds.join(materialize(layout.where(outer > 0)), "group")
+        crowds.join(layout, "group")
         .withColumn("block", F.when(inside, outer + _block_among(inner)).otherwise(_block_among(outer)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)))
         .where("block != other")

@@ -61,6 +61,9 @@ class Similarity:
         words = text.lower().split()
         return set(zip(*(words[place:] for place in range(self.shingle_words)), strict=False)) or {tuple(words)}
 
+    def shingle_hashes(self, texts: pa.Array) -> pa.Array:
+        return pa.array([hashes.view(np.int64) for hashes in self._hashed_sets(texts)], pa.list_(pa.int64()))
+
     def _hashed_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """:meth:`shingles` of each text as sorted 64-bit hashes."""
         words = split_words(pc.ascii_lower(texts))

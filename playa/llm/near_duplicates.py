@@ -2,7 +2,8 @@
 
 Documents with equal sets are first reduced to one. Those that share a band's bucket and whose odd sketches are close
 form *neighbourhoods*; this step moves 64 bytes per document and no text. Only the texts of a neighbourhood are then
-brought together, to confirm its links on the full sets.
+brought together, to confirm its links on the full sets. A large bucket or neighbourhood whose members mostly prove
+unlinked, as pages of one template do, is divided by their rare shingles.
 """
 
 from functools import partial
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from playa.llm.identity import one_row_per_id
 from playa.llm.linking import PairTest, link_within_groups
 from playa.llm.minhash import SIGNATURE_FIELDS, Similarity, sketch_matrix
+from playa.llm.rare_shingles import rare_shingle_groups
 from playa.llm.texts import with_text_fields
 from playa.operators.sizing import broadcast_if_few
 from playa.scratch import leaves_only_result, materialize
@@ -56,7 +58,8 @@ def _groups(docs: DataFrame, similarity: Similarity, block_documents: int) -> Da
     candidates = _in_shared_buckets(originals)
 
     by_bucket = candidates.selectExpr("explode(buckets) AS group", "doc_id", "1 AS weight", "centrality", "sketch")
-    neighbourhoods = link_within_groups(by_bucket, partial(_close_sketches, similarity), block_documents)
+    finer_buckets = partial(_finer_buckets, similarity, texts)
+    neighbourhoods = link_within_groups(by_bucket, partial(_close_sketches, similarity), block_documents, finer_buckets)
 
     weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_WEIGHT).alias("weight")
     neighbours = candidates.join(neighbourhoods, "doc_id").select(
@@ -64,7 +67,8 @@ def _groups(docs: DataFrame, similarity: Similarity, block_documents: int) -> Da
     )
     with_texts = materialize(texts.join(broadcast_if_few(materialize(neighbours)), "doc_id"))
     with_texts = with_texts.withColumn("text", F.make_valid_utf8("text").cast("binary"))
-    linked = link_within_groups(with_texts, partial(_alike_sets, similarity), block_documents)
+    finer_neighbourhoods = partial(_finer_neighbourhoods, similarity, block_documents)
+    linked = link_within_groups(with_texts, partial(_alike_sets, similarity), block_documents, finer_neighbourhoods)
 
     return (
         signed.join(copies, "doc_id", "left")
@@ -94,6 +98,24 @@ def _in_shared_buckets(signed: DataFrame) -> DataFrame:
     return materialize(memberships.join(signed.select("doc_id", "n_shingles", "sketch"), "doc_id"))
 
 
+def _finer_buckets(similarity: Similarity, texts: DataFrame, crowds: DataFrame) -> DataFrame:
+    members = materialize(crowds.select("doc_id", "component", "sketch").distinct())
+    groups = rare_shingle_groups(texts.join(broadcast_if_few(members), "doc_id"), similarity)
+    return _with_sketches(groups, members)
+
+
+def _finer_neighbourhoods(similarity: Similarity, block_documents: int, crowds: DataFrame) -> DataFrame:
+    groups = rare_shingle_groups(crowds.withColumn("text", F.col("text").cast("string")), similarity)
+    finer = link_within_groups(_with_sketches(groups, crowds), partial(_close_sketches, similarity), block_documents)
+    centralities = groups.groupBy("doc_id").agg(F.max("centrality").alias("centrality"))
+    places = materialize(finer.withColumnRenamed("component", "group").join(centralities, "doc_id"))
+    return materialize(crowds.select("doc_id", "weight", "sketch", "text").join(broadcast_if_few(places), "doc_id"))
+
+
+def _with_sketches(groups: DataFrame, members: DataFrame) -> DataFrame:
+    return materialize(groups.join(members.selectExpr("doc_id", "1 AS weight", "sketch"), "doc_id"))
+
+
 def _close_sketches(similarity: Similarity, rows: pa.Table) -> PairTest:
     sketches = sketch_matrix(rows["sketch"])
     return lambda left, right: similarity.is_plausible(sketches[left], sketches[right])

@@ -7,9 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from playa.llm import near_duplicates
 from playa.llm.linking import link_within_groups
 from playa.llm.minhash import Similarity, sketch_matrix
 from playa.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from playa.llm.rare_shingles import rare_shingle_groups
 from tests.llm.prose import TEXTS, ascii_lower, prose, with_words_replaced, words_of
 from tests.support import assert_same_rows
 
@@ -71,6 +73,42 @@ def test_a_crowded_group_loses_no_link_that_its_pivots_lack(frame, setting):
     assert_same_rows(link_within_groups(members, neighbours, 10), smallest_linked(sum(links, ()), links).items())
 
 
+def own_words(owner, count):
+    return " ".join(f"{owner}/{number}" for number in range(count))
+
+
+@pytest.mark.parametrize(("own", "divided"), [(40, "_finer_buckets"), (14, "_finer_neighbourhoods")])
+def test_pages_of_one_template_are_divided_and_lose_no_link(frame, monkeypatch, own, divided):
+    divide, calls = getattr(near_duplicates, divided), []
+    monkeypatch.setattr(near_duplicates, divided, lambda *arguments: calls.append(1) or divide(*arguments))
+    template = own_words("template", 100)
+    texts = [f"{template} {own_words(page, own + page % 5)}" for page in range(150)]
+    texts += [f"{text} {own_words(f'reply{page}', 24 + page)}" for page, text in enumerate(texts[:16])]
+    texts += [f"{template} {own_words('short', 10)}"]
+    rows = list(enumerate(texts))
+    assert_same_rows(near_duplicate_groups(frame(rows, TEXTS), block_documents=2), groups_by_hand(rows, 5))
+    assert calls
+
+
+def test_rare_shingles_keep_every_alike_pair_together(frame):
+    chance = random.Random(3)
+    sets = [set(chance.sample(range(13), chance.randint(1, 12))) for _ in range(200)]
+    rows = [(doc_id, " ".join(map(str, words)), doc_id) for doc_id, words in enumerate(sets)]
+    found = rare_shingle_groups(frame(rows, f"{TEXTS}, component long"), Similarity(shingle_words=1)).collect()
+    groups = [{row.group for row in found if row.doc_id == doc_id} for doc_id in range(len(sets))]
+    pairs = itertools.combinations(range(len(sets)), 2)
+    alike = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    assert len(alike) > 100 and all(groups[a] & groups[b] for a, b in alike)
+
+
+def test_rare_shingles_leave_out_a_template_and_known_links(frame):
+    pages = [f"{own_words('template', 100)} {own_words(page, 14)}" for page in range(50)]
+    rows = [(page, text, page) for page, text in enumerate(pages)]
+    rows += [(100, f"{pages[0]} more", 100), (101, f"{pages[1]} more", 1)]
+    found = rare_shingle_groups(frame(rows, f"{TEXTS}, component long"), Similarity())
+    assert_same_rows(found.select("doc_id").distinct(), [(0,), (100,)])
+
+
 def test_odd_documents(frame):
     long = prose("long", 300_000)
     kept = [(1, long), (3, "twice"), (4, "first form"), (None, "twice"), (None, "twice"), (6, None)]
