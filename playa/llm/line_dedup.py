@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from playa.llm.sorted_runs import SortedRuns
 from playa.llm.texts import WHITE_SPACE
+from playa.operators.columns import stack_by_name
 from playa.scratch import leaves_only_result, materialize, new_folder
 
 _HASH = ["hash_high", "hash_low"]
@@ -42,7 +43,7 @@ class LineIndex:
 
     def clean(self, docs: DataFrame) -> DataFrame:
         """Like :func:`drop_repeated_lines` for documents that were added, judged by all batches so far."""
-        return _without(docs, _lost_lines(_keyed_lines(docs, self.rule), self.repeated()))
+        return _without(docs, _lost_by_index(docs, self))
 
     def add_lines(self, lines: DataFrame) -> None:
         self.runs.append(self.news(lines))
@@ -58,9 +59,16 @@ class LineIndex:
             news = news.join(known, same_line & (F.expr("holder = doc_id") | outranked), "left_anti")
         return news
 
-    def repeated(self) -> DataFrame:
-        """The hash of each repeated line, with the id of its ``keeper``."""
-        holders = self._largest_holders(self.runs.read_together(self.runs.live()))
+    def holders_of(self, lines: DataFrame) -> DataFrame:
+        """What the runs hold on ``lines``. The runs are searched in place, so only the lines' hashes move."""
+        wanted = lines.select(*_HASH).distinct()
+        found = [self.runs.read(run).join(wanted, _HASH, "left_semi") for run in self.runs.live()]
+        return stack_by_name(found) if found else self.runs.read_together([])
+
+    def repeated(self, among: DataFrame | None = None) -> DataFrame:
+        """The hash of each repeated line, or of those ``among`` some lines, with the id of its ``keeper``."""
+        known = self.runs.read_together(self.runs.live()) if among is None else materialize(self.holders_of(among))
+        holders = self._largest_holders(known)
         lines = holders.groupBy(*_HASH).agg(F.max("doc_id").alias("keeper"), F.max("place").alias("holders"))
         return materialize(lines.where(F.col("holders") == self.rule.min_documents).drop("holders"))
 
@@ -93,6 +101,12 @@ def _lost_in_batches(docs: DataFrame, rule: LineRule, batches: int) -> DataFrame
     return _lost_lines(lines, index.repeated())
 
 
+@leaves_only_result
+def _lost_by_index(docs: DataFrame, index: LineIndex) -> DataFrame:
+    lines = materialize(_keyed_lines(docs, index.rule))
+    return _lost_lines(lines, index.repeated(among=lines))
+
+
 def _keyed_lines(docs: DataFrame, rule: LineRule) -> DataFrame:
     """Each long enough line by its hash and number. ``text_hash`` tells apart texts that share an id."""
     texts = docs.where(F.isnotnull("doc_id")).select(

@@ -73,3 +73,19 @@ def test_an_index_grows_by_batches_in_any_order_and_across_runs(spark, frame, tm
     index.add(batches[2])
     assert [run[1:4] for run in index.runs.live()] == [(2, 0, 3)]
     assert_same_rows(index.clean(frame(rows, TEXTS)).select("doc_id", "text"), cleaned_by_hand(rows, rule))
+
+
+def test_one_batch_is_cleaned_without_shuffling_the_index(spark, frame, setting, tmp_path):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    chance, rule = random.Random(6), LineRule(min_chars=2)
+    rows = [(doc_id, "\n".join(str(chance.randrange(80)) for _ in range(5))) for doc_id in range(40)]
+    earlier, batch = frame(rows[::2], TEXTS), frame(rows[1::2], TEXTS)
+    index = LineIndex(spark, str(tmp_path), rule)
+    assert_same_rows(index.clean(batch).select("doc_id", "text"), rows[1::2])
+
+    index.add(earlier)
+    index.add(batch)
+    assert_same_rows(index.clean(batch).select("doc_id", "text"), cleaned_by_hand(rows, rule)[1::2])
+    plan = plan_of(index.holders_of(spark.range(9).selectExpr("id % 5 AS hash_high", "id % 3 AS hash_low")))
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput .*", plan, re.MULTILINE)
+    assert shuffled and not any("doc_id" in columns for columns in shuffled)
