@@ -2,7 +2,7 @@
 
 An item that may differ by ``k`` word edits is cut into ``k + 1`` pieces. The edits cannot touch them all, so every
 occurrence holds one piece unchanged. Only the surroundings of such hits are verified, by the bit-parallel edit
-distance of Myers (1999). Nothing within the budget is missed, and the documents are never shuffled.
+distance of Myers (1999). Nothing within the budget is missed, and the search shuffles no document.
 """
 
 import math
@@ -10,7 +10,6 @@ import pickle
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playa.llm.texts import Words, of_text, split_words
+from playa.operators.columns import stack_by_name
+from playa.operators.sizing import broadcast_if_few
 from playa.scratch import materialize
 
 _MATCH_FIELDS = ("item_id", "item_words", "distance", "start_word", "end_word")
@@ -57,15 +58,22 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, search: EditSear
     A null or wordless text or item matches nothing, and an empty table gives no rows. Null ids are reported as null.
     A repeated document is reported each time, a repeated item once. Other columns are ignored.
     """
-    scans = [docs.select("doc_id", F.inline(matches)) for matches in _matches_by_block(benchmark, search)]
-    return reduce(DataFrame.unionByName, scans)
+    return stack_by_name([docs.select("doc_id", F.inline(matches)) for matches in _matches_by_block(benchmark, search)])
 
 
 def without_benchmark_items(docs: DataFrame, benchmark: DataFrame, search: EditSearch = EditSearch()) -> DataFrame:
-    """The rows of ``docs``, with all their columns, in which :func:`find_benchmark_items` finds nothing."""
-    for block, matches in enumerate(_matches_by_block(benchmark, search)):
-        docs = (materialize(docs) if block else docs).where(F.size(matches) == 0)
-    return docs
+    """The rows of ``docs``, with all their columns, in which :func:`find_benchmark_items` finds nothing.
+
+    A benchmark of one block is a plain filter. Each further block notes only the digests of the texts that it hits.
+    """
+    first, *further = _matches_by_block(benchmark, search)
+    clean = docs.where(F.size(first) == 0)
+    if not further:
+        return clean
+    digest = F.unhex(F.sha2("text", 256))
+    hits = [docs.where(F.size(matches) > 0).select(digest.alias("digest")) for matches in further]
+    leaked = broadcast_if_few(materialize(stack_by_name(hits).distinct()))
+    return clean.join(leaked, digest == leaked["digest"], "left_anti")
 
 
 def best_occurrence(pattern: Sequence, text: Sequence) -> tuple[int, int]:

@@ -91,3 +91,14 @@ def test_executors_need_no_copy_of_the_package(spark, frame, monkeypatch):
 sys.modules["playa"] = None
 assert pickle.load(sys.stdin.buffer).matches(pyarrow.array(["Some text."])).to_pylist()[0]"""
     subprocess.run([sys.executable, "-c", program], input=pickle.dumps(sent[0]), check=True)
+
+
+def test_a_benchmark_of_several_blocks_filters_the_documents_where_they_lie(spark, frame, tmp_path):
+    items = [(item_id, prose(f"item {item_id}", 30)) for item_id in range(9)]
+    clean = [(0, prose("clean", 50)), (20, None), (21, ""), *[(None, prose("twice", 50))] * 2]
+    leaks = [(item_id, f"{prose(item_id, 20)} {with_words_replaced(text, 1, 2)}") for item_id, text in items]
+    frame([*clean, *leaks, (None, items[0][1])], TEXTS).selectExpr("*", "1 AS digest").write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    kept = without_benchmark_items(docs, frame(items, "item_id long, text string"), EditSearch(block_bytes=600))
+    assert_same_rows(kept, [(*row, 1) for row in clean])
+    assert set(docs.inputFiles()) < set(kept.inputFiles())
