@@ -3,6 +3,9 @@
 An item that may differ by ``k`` word edits is cut into ``k + 1`` pieces. The edits cannot touch them all, so every
 occurrence holds one piece unchanged. Only the surroundings of such hits are verified, by the bit-parallel edit
 distance of Myers (1999). Nothing within the budget is missed, and the search shuffles no document.
+
+Items often share a stock phrase, and one hit on it then proposes thousands of them. Each word of an item that the
+document lacks costs an edit, so most of these are ruled out together, before any distance is computed.
 """
 
 import math
@@ -10,6 +13,8 @@ import pickle
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -140,13 +145,19 @@ def _window_keys(codes: np.ndarray, lengths: Sequence[int]) -> Iterator[tuple[in
             yield length, keys
 
 
+def _joined_ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The ``sizes`` numbers from each of ``starts`` on, in a row."""
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+
+
 class _PieceIndex:
     """The pieces of one block of items, sorted by hash, behind a bitmap that turns most positions away."""
 
     def __init__(self, items: pa.Table, search: EditSearch):
-        self._search = search
         self._ids = items["item_id"].to_pylist()
         self._items = _folded_words(items["text"].combine_chunks())
+        self._sizes = np.diff(self._items.bounds)
+        self._budgets = np.array([search.budget(size) for size in self._sizes.tolist()], np.int64)
         item_no, offset, length = np.array(list(self._pieces()), np.int64).reshape(-1, 3).T
         self._lengths = np.unique(length).tolist()
         keys = np.zeros(len(length), np.uint64)
@@ -160,20 +171,20 @@ class _PieceIndex:
     def matches(self, texts: pa.Array) -> pa.Array:
         words = _folded_words(texts)
         codes = pc.index_in(words.vocabulary, self._items.vocabulary).fill_null(-1).to_numpy()[words.codes]
-        alignments = defaultdict(set)
-        for position, item_no, offset in self._hits(codes):
-            text_no = words.text_no[position]
-            alignments[text_no, item_no].add(int(position - words.bounds[text_no] - offset))
+        positions, pieces = self._hits(codes)
+        hit_bounds = np.searchsorted(positions, words.bounds)
         found = [[] for _ in range(len(texts))]
-        for (text_no, item_no), starts in alignments.items():
-            text = codes[words.bounds[text_no] : words.bounds[text_no + 1]]
-            if match := self._verify(item_no, text, sorted(starts)):
-                found[text_no].append(match)
+        for text_no in np.flatnonzero(np.diff(hit_bounds)).tolist():
+            start, end = words.bounds[text_no : text_no + 2]
+            text, own = codes[start:end], slice(*hit_bounds[text_no : text_no + 2])
+            for item_no, starts in self._alignments(text, positions[own] - start, pieces[own]):
+                if match := self._verify(item_no, text, starts):
+                    found[text_no].append(match)
         return pa.array(found, pa.list_(pa.struct([(name, pa.int64()) for name in _MATCH_FIELDS])))
 
     def _pieces(self) -> Iterator[tuple[int, int, int]]:
-        for item_no, size in enumerate(np.diff(self._items.bounds).tolist()):
-            count = min(size, self._search.budget(size) + 1)
+        for item_no, (size, budget) in enumerate(zip(self._sizes.tolist(), self._budgets.tolist(), strict=True)):
+            count = min(size, budget + 1)
             for piece in range(count):
                 start, end = size * piece // count, size * (piece + 1) // count
                 yield item_no, start, min(end - start, _ANCHOR_WORDS)
@@ -182,19 +193,45 @@ class _PieceIndex:
     def _slots(keys: np.ndarray) -> np.ndarray:
         return (keys >> np.uint64(64 - _FILTER_BITS)).view(np.int64)
 
-    def _hits(self, codes: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Each position at which a piece occurs, with the piece's item and its offset there."""
+    def _hits(self, codes: np.ndarray) -> np.ndarray:
+        """Two rows: the ascending positions at which a piece occurs, and the first of the pieces with that hash."""
+        found = [np.zeros((2, 0), np.int64)]
         for _, keys in _window_keys(codes, self._lengths):
             positions = np.flatnonzero(self._filter[self._slots(keys)])
-            firsts, lasts = (np.searchsorted(self._keys, keys[positions], side) for side in ("left", "right"))
-            for position, first, last in np.column_stack([positions, firsts, lasts])[firsts < lasts].tolist():
-                for item_no, offset in self._origins[first:last].tolist():
-                    yield position, item_no, offset
+            pieces = np.searchsorted(self._keys, keys[positions]).clip(max=len(self._keys) - 1)
+            found.append(np.stack([positions, pieces])[:, self._keys[pieces] == keys[positions]])
+        hits = np.hstack(found)
+        return hits[:, np.argsort(hits[0])]
+
+    def _alignments(self, text: np.ndarray, positions: np.ndarray, pieces: np.ndarray) -> Iterator[tuple[int, list]]:
+        """Each item that the hits in one text propose and that may be within its budget, with its ascending starts.
+
+        Starts are listed for one item at a time, so memory grows with the hits plus the pieces, not their product.
+        """
+        places = defaultdict(list)
+        for position, piece in zip(positions.tolist(), pieces.tolist(), strict=True):
+            places[piece].append(position)
+        firsts = np.array(list(places))
+        sharers = np.searchsorted(self._keys, self._keys[firsts], "right") - firsts
+        proposals = np.column_stack([self._origins[_joined_ranges(firsts, sharers)], np.repeat(firsts, sharers)])
+        items, item_of = np.unique(proposals[:, 0], return_inverse=True)
+        is_possible = self._words_lacking(items, text) <= self._budgets[items]
+        for item_no, own in groupby(sorted(proposals[is_possible[item_of]].tolist()), itemgetter(0)):
+            yield item_no, sorted({position - offset for _, offset, first in own for position in places[first]})
+
+    def _words_lacking(self, items: np.ndarray, text: np.ndarray) -> np.ndarray:
+        """For each of ``items``, how many of its words occur nowhere in ``text``."""
+        # The spare last place takes the code -1 of the words that no item has.
+        lacks = np.ones(len(self._items.vocabulary) + 1, bool)
+        lacks[text] = False
+        sizes = self._sizes[items]
+        words = self._items.codes[_joined_ranges(self._items.bounds[items], sizes)]
+        return np.add.reduceat(lacks[words], np.cumsum(sizes) - sizes, dtype=np.int64)
 
     def _verify(self, item_no: int, text: np.ndarray, starts: list[int]) -> tuple | None:
         """The best occurrence of the item near any of the ascending ``starts``, if it is within the budget."""
         item = self._items.codes[self._items.bounds[item_no] : self._items.bounds[item_no + 1]].tolist()
-        budget = self._search.budget(len(item))
+        budget = int(self._budgets[item_no])
         windows: list[list[int]] = []
         for start in starts:
             if not windows or start - budget > windows[-1][1]:

@@ -5,10 +5,12 @@ import random
 import subprocess
 import sys
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from playa.llm import decontamination
 from playa.llm.decontamination import EditSearch, best_occurrence, find_benchmark_items, without_benchmark_items
 from tests.llm.prose import TEXTS, prose, with_words_replaced
 from tests.support import assert_same_rows, plan_of
@@ -102,3 +104,21 @@ def test_a_benchmark_of_several_blocks_filters_the_documents_where_they_lie(spar
     kept = without_benchmark_items(docs, frame(items, "item_id long, text string"), EditSearch(block_bytes=600))
     assert_same_rows(kept, [(*row, 1) for row in clean])
     assert set(docs.inputFiles()) < set(kept.inputFiles())
+
+
+def test_a_phrase_that_all_items_share_does_not_have_them_all_verified(monkeypatch):
+    preamble, verified = prose("preamble", 12), []
+    items = [f"{preamble} {prose(item_id, 48)}" for item_id in range(500)]
+    at_the_budget = f"{preamble} {with_words_replaced(prose(7, 48), 1, 15)}"
+    beyond_it = f"{preamble} {with_words_replaced(prose(7, 48), 1, 16)}"
+    texts = [at_the_budget, beyond_it, *(f"{prose(f'doc {number}', 200)} {preamble}" for number in range(20))]
+
+    def counted(pattern, text):
+        verified.append(pattern)
+        return best_occurrence(pattern, text)
+
+    monkeypatch.setattr(decontamination, "best_occurrence", counted)
+    index = decontamination._PieceIndex(pa.table({"item_id": range(500), "text": items}), EditSearch())
+    first, *others = index.matches(pa.array(texts)).to_pylist()
+    assert [(match["item_id"], match["distance"]) for match in first] == [(7, 15)] and not any(others)
+    assert len(verified) < len(texts)
