@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playa.operators.columns import quoted
 from playa.operators.ranking import first_per_key
 from playa.operators.sizing import split_by_size
 
@@ -13,9 +14,11 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", ids: DataFrame | None =
     Only the keys are shuffled unless one repeats. ``ids`` may supply them from a cheaper source than ``rows``.
     """
     counts = (rows if ids is None else ids).select(key).dropna().groupBy(key).count()
-    return split_by_size(
-        rows,
-        counts.where("count > 1").select(key),
-        small=lambda unique: unique,
-        large=lambda repeated: first_per_key(repeated, [key], [F.to_json(F.struct("*"))]),
-    ).select(*(f"`{name}`" for name in rows.columns))
+
+    def firsts(repeated: DataFrame) -> DataFrame:
+        # Packed, so that the ranking's own column cannot replace one of the same name.
+        packed = repeated.select(F.col(key).alias("id"), F.struct("*").alias("row"))
+        return first_per_key(packed, ["id"], [F.to_json("row")]).select("row.*")
+
+    unique = split_by_size(rows, counts.where("count > 1").select(key), small=lambda single: single, large=firsts)
+    return unique.select(*map(quoted, rows.columns))
