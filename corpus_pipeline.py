@@ -15,6 +15,7 @@ from playa.llm.minhash import Similarity
 from playa.llm.near_duplicates import drop_near_duplicates
 from playa.llm.queries import mix_for_training
 from playa.llm.texts import WORD
+from playa.operators.columns import quoted
 from playa.scratch import materialize, own_scratch
 from playa.sources.raw import read_raw
 
@@ -86,7 +87,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _packed(docs: DataFrame) -> DataFrame:
     """Put all but the id and the text into one struct, where no column that an operator adds can replace them."""
-    others = [f"`{name}`" for name in docs.columns if name != "text"]
+    others = [quoted(name) for name in docs.columns if name != "text"]
     return docs.select("doc_id", "text", F.struct(*others).alias("others"))
 
 
