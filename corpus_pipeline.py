@@ -48,7 +48,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, unchanged or lightly edited.
+    """Drop the documents that hold a benchmark item or a passage of one, unchanged or lightly edited.
 
     Each row is judged by its text alone, and a null or empty one stays.
     """

@@ -4,14 +4,18 @@ An item that may differ by ``k`` word edits is cut into ``k + 1`` pieces. The ed
 occurrence holds one piece unchanged. Only the surroundings of such hits are verified, by the bit-parallel edit
 distance of Myers (1999). Nothing within the budget is missed, and the search shuffles no document.
 
+A document may also hold only a passage of an item, so every window of a longer item is a pattern too, with its own
+budget. The windows share their pieces: the item is cut so finely that each window covers ``k + 1`` whole ones.
+
 Items often share a stock phrase, and one hit on it then proposes thousands of them. Each word of an item that the
 document lacks costs an edit, so most of these are ruled out together, before any distance is computed.
+The windows that remain are verified side by side.
 """
 
 import math
 import pickle
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -32,6 +36,7 @@ _MATCH_FIELDS = ("item_id", "item_words", "distance", "start_word", "end_word")
 # A longer piece is looked up by its first words; the verification covers the rest.
 _ANCHOR_WORDS = 8
 _FILTER_BITS = 22
+_WINDOWS_AT_ONCE = 1 << 14
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -39,27 +44,36 @@ _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 class EditSearch:
     """An item may differ by ``error_rate`` edits per word, as long as ``intact_words`` of its words remain.
 
-    Shorter items must occur unchanged. The benchmark is broadcast in blocks of about ``block_bytes``, with one scan
-    of the documents for each.
+    Shorter items must occur unchanged. A window of an item may differ at the same rate, and is so long that
+    ``passage_words`` of its words then remain: by default 13 of 17, be they in a row or not.
+    The benchmark is broadcast in blocks of about ``block_bytes``, with one scan of the documents for each.
     """
 
     error_rate: float = 0.25
     intact_words: int = 8
     block_bytes: int = 16 << 20
+    passage_words: int = 13
 
     def __post_init__(self):
         if not 0 <= self.error_rate < 1:
             raise ValueError("error_rate must be at least 0 and below 1")
+        if self.passage_words < 1:
+            raise ValueError("passage_words must be at least 1")
+
+    @property
+    def window_words(self) -> int:
+        return int(max(self.passage_words, self.intact_words) / (1 - self.error_rate))
 
     def budget(self, item_words: int) -> int:
         return max(0, min(int(self.error_rate * item_words), item_words - self.intact_words))
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, search: EditSearch = EditSearch()) -> DataFrame:
-    """One row for each document and each item (``item_id``, ``text``) that it holds within the item's budget.
+    """One row for each document and each item (``item_id``, ``text``) that it holds, whole or a passage of it.
 
     The row has ``doc_id``, ``item_id``, ``item_words``, the least ``distance`` and the first span of words with that
     distance, from ``start_word`` up to ``end_word``. Case, punctuation, spacing and Unicode form are ignored.
+    Distance and span are those of the whole item if that is within its budget, and otherwise of its closest window.
     A null or wordless text or item matches nothing, and an empty table gives no rows. Null ids are reported as null.
     A repeated document is reported each time, a repeated item once. Other columns are ignored.
     """
@@ -82,26 +96,46 @@ def without_benchmark_items(docs: DataFrame, benchmark: DataFrame, search: EditS
 
 
 def best_occurrence(pattern: Sequence, text: Sequence) -> tuple[int, int]:
-    """The least edit distance of ``pattern`` to any stretch of ``text``, and where the first such stretch ends.
-
-    The bits of ``rises`` and ``falls`` say where one column of the distance table grows and shrinks from row to row.
-    """
+    """The least edit distance of ``pattern`` to any stretch of ``text``, and where the first such stretch ends."""
     places = defaultdict(int)
     for place, symbol in enumerate(pattern):
         places[symbol] |= 1 << place
-    every_row, last_row = (1 << len(pattern)) - 1, 1 << (len(pattern) - 1)
-    rises, falls, distance = every_row, 0, len(pattern)
-    best = (distance, 0)
-    for end, symbol in enumerate(text, 1):
-        equal = places.get(symbol, 0) | falls
+    distances = [len(pattern), *_distances(len(pattern), (places.get(symbol, 0) for symbol in text))]
+    least = min(distances)
+    return least, distances.index(least)
+
+
+def _distances(size: int, symbol_places: Iterable) -> Iterator:
+    """After each symbol of a text, the least edit distance of a pattern of ``size`` to a stretch that ends there.
+
+    A symbol comes as the bits of its places in the pattern: a number, or an array of them for many patterns and texts.
+    The bits of ``rises`` and ``falls`` say where one column of the distance table grows and shrinks from row to row.
+    """
+    every_row, last_row = (1 << size) - 1, size - 1
+    rises, falls, distance = every_row, 0, size
+    for places in symbol_places:
+        equal = places | falls
         level = (((equal & rises) + rises) ^ rises) | equal
         gains, losses = falls | ~(level | rises), rises & level
-        distance += bool(gains & last_row) - bool(losses & last_row)
+        distance = distance + (gains >> last_row & 1) - (losses >> last_row & 1)
         rises = (losses << 1 | ~(level | gains << 1)) & every_row
         falls = gains << 1 & level & every_row
-        if distance < best[0]:
-            best = (distance, end)
-    return best
+        yield distance
+
+
+def _best_occurrences(patterns: np.ndarray, text: np.ndarray, lows: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """:func:`best_occurrence` for each row of ``patterns``, in ``width`` words of ``text`` from its one of ``lows``."""
+    size = patterns.shape[1]
+    bits = np.array([1 << place for place in range(size)], np.int64 if size < 63 else object)
+    places = lows + np.arange(width)[:, None]
+    symbols = np.where((places >= 0) & (places < len(text)), text.take(places, mode="clip"), -1)
+    distances = np.array(list(_distances(size, ((patterns == step[:, None]) @ bits for step in symbols))), np.int64)
+    return distances.min(axis=0), lows + distances.argmin(axis=0) + 1
+
+
+def _start_of(pattern: list[int], text: np.ndarray, distance: int, end: int) -> int:
+    """Where the shortest stretch begins that has ``distance`` to ``pattern`` and ends at ``end``."""
+    return end - best_occurrence(pattern[::-1], text[max(0, end - len(pattern) - distance) : end][::-1].tolist())[1]
 
 
 def _matches_by_block(benchmark: DataFrame, search: EditSearch) -> Iterator[Column]:
@@ -150,6 +184,15 @@ def _joined_ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
 
 
+def _ranges_in_parts(starts: np.ndarray, ends: np.ndarray, most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Of all numbers from ``starts`` up to ``ends``, ``most`` at a time: which range each is of, and the numbers."""
+    bounds = np.append(0, np.cumsum(ends - starts))
+    for first in range(0, bounds[-1], most):
+        places = np.arange(first, min(first + most, bounds[-1]))
+        range_no = np.searchsorted(bounds, places, "right") - 1
+        yield range_no, starts[range_no] + places - bounds[range_no]
+
+
 class _PieceIndex:
     """The pieces of one block of items, sorted by hash, behind a bitmap that turns most positions away."""
 
@@ -158,13 +201,16 @@ class _PieceIndex:
         self._items = _folded_words(items["text"].combine_chunks())
         self._sizes = np.diff(self._items.bounds)
         self._budgets = np.array([search.budget(size) for size in self._sizes.tolist()], np.int64)
-        item_no, offset, length = np.array(list(self._pieces()), np.int64).reshape(-1, 3).T
+        self._window, self._window_budget = search.window_words, search.budget(search.window_words)
+        self._window_piece = (self._window + 1) // (self._window_budget + 2)
+        item_no, offset, length, of_window = np.fromiter(self._pieces(), (np.int64, 4)).T
         self._lengths = np.unique(length).tolist()
         keys = np.zeros(len(length), np.uint64)
         for words, window_keys in _window_keys(self._items.codes, self._lengths):
             keys[length == words] = window_keys[(self._items.bounds[item_no] + offset)[length == words]]
         order = np.argsort(keys)
         self._keys, self._origins = keys[order], np.column_stack([item_no, offset])[order]
+        self._of_window = of_window.astype(bool)[order]
         self._filter = np.zeros(1 << _FILTER_BITS, bool)
         self._filter[self._slots(keys)] = True
 
@@ -177,17 +223,18 @@ class _PieceIndex:
         for text_no in np.flatnonzero(np.diff(hit_bounds)).tolist():
             start, end = words.bounds[text_no : text_no + 2]
             text, own = codes[start:end], slice(*hit_bounds[text_no : text_no + 2])
-            for item_no, starts in self._alignments(text, positions[own] - start, pieces[own]):
-                if match := self._verify(item_no, text, starts):
-                    found[text_no].append(match)
+            found[text_no] = self._matches_in(text, positions[own] - start, pieces[own])
         return pa.array(found, pa.list_(pa.struct([(name, pa.int64()) for name in _MATCH_FIELDS])))
 
-    def _pieces(self) -> Iterator[tuple[int, int, int]]:
+    def _pieces(self) -> Iterator[tuple[int, int, int, bool]]:
         for item_no, (size, budget) in enumerate(zip(self._sizes.tolist(), self._budgets.tolist(), strict=True)):
             count = min(size, budget + 1)
             for piece in range(count):
                 start, end = size * piece // count, size * (piece + 1) // count
-                yield item_no, start, min(end - start, _ANCHOR_WORDS)
+                yield item_no, start, min(end - start, _ANCHOR_WORDS), False
+            if size > self._window:
+                for start in range(0, size - self._window_piece + 1, self._window_piece):
+                    yield item_no, start, min(self._window_piece, _ANCHOR_WORDS), True
 
     @staticmethod
     def _slots(keys: np.ndarray) -> np.ndarray:
@@ -203,43 +250,88 @@ class _PieceIndex:
         hits = np.hstack(found)
         return hits[:, np.argsort(hits[0])]
 
-    def _alignments(self, text: np.ndarray, positions: np.ndarray, pieces: np.ndarray) -> Iterator[tuple[int, list]]:
-        """Each item that the hits in one text propose and that may be within its budget, with its ascending starts.
+    def _matches_in(self, text: np.ndarray, positions: np.ndarray, pieces: np.ndarray) -> list[tuple]:
+        """The match of each item that the hits in one text propose: the whole item, or else its closest window.
 
-        Starts are listed for one item at a time, so memory grows with the hits plus the pieces, not their product.
+        A proposal is an item, the offset of a piece in it, and the range of ``positions`` at which that piece occurs.
+        Ranges are spelt out a few at a time, so memory grows with the hits plus the pieces, not their product.
         """
-        places = defaultdict(list)
-        for position, piece in zip(positions.tolist(), pieces.tolist(), strict=True):
-            places[piece].append(position)
-        firsts = np.array(list(places))
+        order = np.argsort(pieces, kind="stable")
+        positions = positions[order]
+        firsts, begins, counts = np.unique(pieces[order], return_index=True, return_counts=True)
         sharers = np.searchsorted(self._keys, self._keys[firsts], "right") - firsts
-        proposals = np.column_stack([self._origins[_joined_ranges(firsts, sharers)], np.repeat(firsts, sharers)])
+        proposed = _joined_ranges(firsts, sharers)
+        proposals = np.column_stack([self._origins[proposed], *np.repeat([begins, begins + counts], sharers, axis=1)])
+        of_window = self._of_window[proposed]
+        found = dict(self._whole_items(text, positions, proposals[~of_window]))
+        found.update(self._passages(text, positions, proposals[of_window & ~np.isin(proposals[:, 0], list(found))]))
+        return [
+            (self._ids[item_no], int(self._sizes[item_no]), distance, _start_of(pattern, text, distance, end), end)
+            for item_no, (distance, end, pattern) in sorted(found.items())
+        ]
+
+    def _whole_items(self, text: np.ndarray, positions: np.ndarray, proposals: np.ndarray) -> Iterator[tuple]:
+        """Each proposed item within its budget, with the distance and end of its best occurrence, and its words."""
         items, item_of = np.unique(proposals[:, 0], return_inverse=True)
-        is_possible = self._words_lacking(items, text) <= self._budgets[items]
+        lacking, bounds = self._words_lacking(items, text)
+        is_possible = np.diff(lacking[bounds]) <= self._budgets[items]
         for item_no, own in groupby(sorted(proposals[is_possible[item_of]].tolist()), itemgetter(0)):
-            yield item_no, sorted({position - offset for _, offset, first in own for position in places[first]})
-
-    def _words_lacking(self, items: np.ndarray, text: np.ndarray) -> np.ndarray:
-        """For each of ``items``, how many of its words occur nowhere in ``text``."""
+            starts = {start for _, offset, begin, end in own for start in (positions[begin:end] - offset).tolist()}
+            if occurrence := self._verify(item_no, text, sorted(starts)):
+                yield item_no, occurrence
+
+    def _passages(self, text: np.ndarray, positions: np.ndarray, proposals: np.ndarray) -> dict[int, tuple]:
+        """For each proposed item with a window within its budget, the distance, end and words of the closest one."""
+        best: dict[int, tuple] = {}
+        size, budget = self._window, self._window_budget
+        windows, offsets, begins, ends = self._possible_windows(text, proposals)
+        for rows, hits in _ranges_in_parts(begins, ends, _WINDOWS_AT_ONCE):
+            # Several pieces of a window mostly agree on its start.
+            pairs = np.unique(windows[rows] * (len(text) + size) + positions[hits] - offsets[rows] + size)
+            firsts, stops = np.divmod(pairs, len(text) + size)
+            patterns, lows = self._items.codes[firsts[:, None] + np.arange(size)], stops - size - budget
+            distances, stops = _best_occurrences(patterns, text, lows, size + 2 * budget)
+            items = np.searchsorted(self._items.bounds, firsts, "right") - 1
+            for row in np.flatnonzero(distances <= budget):
+                item_no, occurrence = int(items[row]), (int(distances[row]), int(stops[row]), patterns[row].tolist())
+                best[item_no] = min(occurrence, best.get(item_no, occurrence))
+        return best
+
+    def _possible_windows(self, text: np.ndarray, proposals: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The proposed pieces of the windows that may be within their budget.
+
+        Each has its window's place among the words of all items, its offset in the window and its range of positions.
+        """
+        proposals = proposals[np.lexsort((proposals[:, 1], proposals[:, 0]))]
+        items, item_of = np.unique(proposals[:, 0], return_inverse=True)
+        lacking, bounds = self._words_lacking(items, text)
+        lows = np.flatnonzero(lacking[self._window :] - lacking[: -self._window] <= self._window_budget)
+        lows = lows[lows + self._window <= bounds[np.searchsorted(bounds, lows, "right")]]
+        spots = bounds[item_of] + proposals[:, 1]
+        first, beyond = np.searchsorted(spots, [lows, lows + self._window - self._window_piece + 1])
+        covered = _joined_ranges(first, beyond - first)
+        in_window = spots[covered] - np.repeat(lows, beyond - first)
+        item_no, in_item, begins, ends = proposals[covered].T
+        return self._items.bounds[item_no] + in_item - in_window, in_window, begins, ends
+
+    def _words_lacking(self, items: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Over the words of ``items`` in a row, the running count of those not in ``text``, and the items' bounds."""
         # The spare last place takes the code -1 of the words that no item has.
         lacks = np.ones(len(self._items.vocabulary) + 1, bool)
         lacks[text] = False
         sizes = self._sizes[items]
         words = self._items.codes[_joined_ranges(self._items.bounds[items], sizes)]
-        return np.add.reduceat(lacks[words], np.cumsum(sizes) - sizes, dtype=np.int64)
+        return np.append(0, np.cumsum(lacks[words])), np.append(0, np.cumsum(sizes))
 
     def _verify(self, item_no: int, text: np.ndarray, starts: list[int]) -> tuple | None:
         """The best occurrence of the item near any of the ascending ``starts``, if it is within the budget."""
         item = self._items.codes[self._items.bounds[item_no] : self._items.bounds[item_no + 1]].tolist()
         budget = int(self._budgets[item_no])
-        windows: list[list[int]] = []
+        stretches: list[list[int]] = []
         for start in starts:
-            if not windows or start - budget > windows[-1][1]:
-                windows.append([max(0, start - budget), 0])
-            windows[-1][1] = start + len(item) + budget
-        occurrences = [(best_occurrence(item, text[low:high].tolist()), low) for low, high in windows]
+            if not stretches or start - budget > stretches[-1][1]:
+                stretches.append([max(0, start - budget), 0])
+            stretches[-1][1] = start + len(item) + budget
+        occurrences = [(best_occurrence(item, text[low:high].tolist()), low) for low, high in stretches]
         distance, end = min((distance, low + end) for (distance, end), low in occurrences)
-        if distance > budget:
-            return None
-        _, span = best_occurrence(item[::-1], text[max(0, end - len(item) - distance) : end][::-1].tolist())
-        return self._ids[item_no], len(item), distance, end - span, end
+        return (distance, end, item) if distance <= budget else None

@@ -52,9 +52,24 @@ def test_every_occurrence_within_the_budget_is_found(frame, search):
         frame(list(enumerate(map(" ".join, docs))), TEXTS), frame(list(enumerate(map(" ".join, items))), ITEMS), search
     )
     expected = [row for row in distances if row[2] <= search.budget(len(items[row[1]]))]
+    size = search.window_words
+    for d, i, _ in set(distances) - set(expected):
+        closest = [best_by_table(items[i][low : low + size], docs[d])[0] for low in range(len(items[i]) - size + 1)]
+        if closest and min(closest) <= search.budget(size):
+            expected.append((d, i, min(closest)))
     assert_same_rows(found.select("doc_id", "item_id", "distance"), expected)
 
 
+def test_a_passage_is_found_wherever_it_lies_in_its_item(frame):
+    words = [f"w{number}" for number in range(100)]
+    passages = [words[low : low + 13] for low in range(88)]
+    edited = ["other" if place % 5 == 4 else word for place, word in enumerate(words[40:70])]
+    too_short = [words[low : low + 12] for low in range(89)]
+    texts = [f"{prose(1, 9)} {' '.join(part)} {prose(2, 9)}" for part in (*passages, edited, *too_short)]
+    found = find_benchmark_items(frame(list(enumerate(texts)), TEXTS), frame([(7, " ".join(words))], ITEMS))
+    assert_same_rows(found, [*((doc_id, 7, 100, 4, 9, 22) for doc_id in range(88)), (88, 7, 100, 3, 9, 26)])
+
+
 def test_odd_documents_and_items(frame):
     item = prose("item", 20, "south")
     rows = [
@@ -119,6 +134,8 @@ def test_a_phrase_that_all_items_share_does_not_have_them_all_verified(monkeypat
 
     monkeypatch.setattr(decontamination, "best_occurrence", counted)
     index = decontamination._PieceIndex(pa.table({"item_id": range(500), "text": items}), EditSearch())
-    first, *others = index.matches(pa.array(texts)).to_pylist()
+    first, second, *others = index.matches(pa.array(texts)).to_pylist()
     assert [(match["item_id"], match["distance"]) for match in first] == [(7, 15)] and not any(others)
+    closest = min(best_by_table(items[7].split()[low : low + 17], beyond_it.split())[0] for low in range(44))
+    assert [(match["item_id"], match["distance"]) for match in second] == [(7, closest)]
     assert len(verified) < len(texts)

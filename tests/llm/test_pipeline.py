@@ -53,3 +53,14 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, write_corpus):
 
 def test_an_empty_corpus_runs_through(spark, write_corpus):
     assert corpus_pipeline.run(spark, write_corpus([])).isEmpty()
+
+
+def test_a_leak_that_lost_its_repeated_lines_is_still_removed(spark, frame, tmp_path):
+    lines = [prose(f"line {number}", words) for number, words in enumerate((13, 20, 20, 6))]
+    item = "\n".join(lines)
+    frame([(0, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = [*(f"{prose(number, 40)} {item} {prose(-number, 40)}" for number in (1, 2, 3)), prose("clean", 80)]
+    docs = frame([(doc_id, text, "north", "src1", len(text)) for doc_id, text in enumerate(texts)], DOCUMENTS)
+    cut = materialize(corpus_pipeline.remove_repeated_lines(spark, docs, str(tmp_path)))
+    assert sorted(row.doc_id for row in cut.collect() if lines[0] in row.text and lines[1] not in row.text) == [0, 1]
+    assert [row.doc_id for row in corpus_pipeline.remove_benchmark_leaks(spark, cut, str(tmp_path)).collect()] == [3]
