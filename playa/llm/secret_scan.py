@@ -36,6 +36,8 @@ _EXAMPLE_PATH = r"(?i)(?<![a-z])(?:docs?|examples?|fixtures?|mocks?|readme|sampl
 _CHECKSUM_PATH = r"(?i)lock\b|\.sum\b|manifest"
 
 _CANDIDATES_PER_BLOCK = 64
+# A candidate has 8 characters or more, so no context reaches beyond so many of its neighbours.
+_NEIGHBOURS = -(-CONTEXT_CHARS // 8)
 
 
 @dataclass(frozen=True)
@@ -47,25 +49,33 @@ class SecretFilter:
 def find_candidates(docs: DataFrame) -> DataFrame:
     """Each match of ``CANDIDATE`` in the whole ``text``, with the ``doc_id`` and ``path`` of its document.
 
-    The row has its ``start`` from 0, its ``value``, and the text ``before`` and ``after`` it up to the next candidate.
+    The row has its ``start`` from 0, its ``value``, and the ``CONTEXT_CHARS`` characters ``before`` and ``after``
+    it. These include other candidates, as the long name of a key is one itself.
     """
-    size = _CANDIDATES_PER_BLOCK
+    size, near = _CANDIDATES_PER_BLOCK, _NEIGHBOURS
     text = F.make_valid_utf8("text")
     values, gaps = F.regexp_extract_all(text, F.lit(CANDIDATE), 0), F.split(text, CANDIDATE)
+    # Contexts are joined from short parts, since a substring of the text would be sought from its start each time.
+    tails = f"""concat(array_repeat('', {near}),
+        transform(values, (value, i) -> right(concat(gaps[i], value), {CONTEXT_CHARS})))"""
+    heads = f"transform(values, (value, i) -> left(concat(value, gaps[i + 1]), {CONTEXT_CHARS}))"
     # Offsets are sums of lengths. Summing by blocks keeps that fast for a text with a great many candidates.
     blocks = f"""inline(transform(sequence(0, greatest(size(values) - 1, 0), {size}), first -> struct(
         aggregate(slice(steps, 1, first), 0, (total, step) -> total + step) AS offset,
         slice(steps, first + 1, {size}) AS steps,
         slice(values, first + 1, {size}) AS values,
+        slice(tails, first + 1, {size + near}) AS tails,
+        slice(heads, first + 2, {size + near}) AS heads,
         slice(gaps, first + 1, {size} + 1) AS gaps)))"""
     candidates = f"""inline(transform(values, (value, i) -> struct(
         aggregate(slice(steps, 1, i), offset, (total, step) -> total + step) + length(gaps[i]) AS start,
         value AS value,
-        right(gaps[i], {CONTEXT_CHARS}) AS before,
-        left(gaps[i + 1], {CONTEXT_CHARS}) AS after)))"""
+        right(concat_ws('', slice(tails, i + 1, {near}), gaps[i]), {CONTEXT_CHARS}) AS before,
+        left(concat_ws('', gaps[i + 1], slice(heads, i + 1, {near})), {CONTEXT_CHARS}) AS after)))"""
     return (
         docs.select("doc_id", "path", values.alias("values"), gaps.alias("gaps"))
         .withColumn("steps", F.expr("transform(values, (value, i) -> length(gaps[i]) + length(value))"))
+        .withColumns({"tails": F.expr(tails), "heads": F.expr(heads)})
         .selectExpr("doc_id", "path", blocks)
         .selectExpr("doc_id", "path", candidates)
     )

@@ -59,6 +59,24 @@ def test_every_candidate_of_a_very_long_text_has_its_place(frame):
     assert_same_rows(found.select("start", "value"), [(2 + 19 * n, value) for n, value in enumerate(values)])
 
 
+def test_the_context_is_the_text_around_a_candidate_with_its_neighbours(frame):
+    chance = random.Random(4)
+    parts = [chance.choice([f",:{n:08d}", f" {n:016d}", f" é😀 {n:070d}", f" {prose(n, 12)}"]) for n in range(400)]
+    text = "".join([*parts, *(f",:{n:08d}" for n in range(150))])
+    found = find_candidates(frame([(1, None, text)], FILES)).collect()
+    assert len(found) > 400
+    for row in found:
+        assert (row.before, row.after) == (text[: row.start][-48:], text[row.start + len(row.value) :][:48])
+
+
+def test_a_secret_after_a_long_name_is_found(frame, model):
+    # Made up for the test.
+    secret = hashlib.sha1(b"made up").hexdigest()
+    leads = ["AWS_SECRET_ACCESS_KEY=", "DATABASE_PASSWORD: ", 'oauth_client_secret = "']
+    found = scan_secrets(frame([(n, ".env", lead + secret) for n, lead in enumerate(leads)], FILES), model)
+    assert_same_rows(found.select("doc_id", "start", "length"), [(n, len(lead), 40) for n, lead in enumerate(leads)])
+
+
 def test_odd_documents(frame, model):
     secret = hashlib.sha1(b"made up").hexdigest()
     text = f'é😀 token = "{secret}"'
