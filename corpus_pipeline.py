@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playa.llm.decontamination import without_benchmark_items
-from playa.llm.language import in_known_language, learn_profiles
+from playa.llm.language import CHANCE_SCORE, in_known_language, learn_min_score, learn_profiles
 from playa.llm.line_dedup import drop_repeated_lines
 from playa.llm.minhash import Similarity
 from playa.llm.near_duplicates import drop_near_duplicates
@@ -23,9 +23,14 @@ from playa.sources.raw import read_raw
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, drop those in none of them, and label the unlabelled.
 
+    A text is held against the labelled ones of its length. Where its own label confirms the prediction it need only
+    beat chance, since repetitive text scores low in its own language too.
     A null, empty or letterless text goes. Repeated rows, and nulls in the other columns, pass.
     """
-    known = in_known_language(_packed(docs), learn_profiles(docs))
+    profiles = learn_profiles(docs)
+    is_confirmed = F.col("others.lang").cast("string") == F.col("lang_pred")
+    min_score = F.when(is_confirmed, CHANCE_SCORE).otherwise(learn_min_score(docs, profiles))
+    known = in_known_language(_packed(docs), profiles, min_score)
     return _unpacked(known, docs, lang=F.coalesce("others.lang", "lang_pred"))
 
 

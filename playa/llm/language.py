@@ -5,13 +5,14 @@ and multiplied. A text bundles its trigrams by adding them up, and a language's
 The model is one vector per language, however large the corpus and its alphabets are.
 """
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playa.llm.texts import chunks, scramble, with_text_fields
@@ -20,10 +21,13 @@ UNDETERMINED = "und"
 MOST_LANGUAGES = 1000
 # Unrelated vectors of 2,048 components have cosines of about 0 +- 0.022.
 CHANCE_SCORE = 0.05
+# Halfway between an unrelated text and a typical one of the language.
+SHARE_OF_TYPICAL = 0.5
 
 _GRAM = 3
 _GRAMS_AT_ONCE = 2048
 _LETTERS_AT_ONCE = 1 << 21
+_LENGTH_CLASSES = 32
 
 
 @dataclass(frozen=True)
@@ -129,15 +133,58 @@ def identify_language(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
     return with_text_fields(docs, profiles.classify, "lang_pred string, score double")
 
 
-def in_known_language(docs: DataFrame, profiles: LanguageProfiles, min_score: float = CHANCE_SCORE) -> DataFrame:
-    """The rows of :func:`identify_language` that resemble a learned language by more than chance.
+def learn_min_score(docs: DataFrame, profiles: LanguageProfiles) -> Column:
+    """The score that a ``text`` must exceed to be in its ``lang_pred``, learned from all rows that have a ``lang``.
 
+    Languages of one script share trigrams, and scores grow with length, so no single number would do. The cut is a
+    share of the median score of a language's texts with about as many letters, and never below chance.
+    """
+    labelled = docs.select(F.col("lang").cast("string"), "text").where(F.isnotnull("lang"))
+    scored = identify_language(labelled, profiles).where(F.col("score") > 0)
+    # Rounded, so that the exact median needs only a count for each of a thousand values.
+    medians = scored.groupBy("lang", _length_class()).agg(F.median(F.round("score", 3)))
+    seen: dict[str, dict[int, float]] = {language: {} for language in profiles.languages}
+    for language, length_class, median in medians.where(F.col("lang").isin(list(seen))).collect():
+        seen[language][length_class] = median
+    cuts = {name: (SHARE_OF_TYPICAL * _typical_scores(own)).clip(CHANCE_SCORE).tolist() for name, own in seen.items()}
+    by_language = F.from_json(F.lit(json.dumps(cuts)), "map<string, array<double>>")
+    return F.get(F.try_element_at(by_language, F.col("lang_pred")), _length_class())
+
+
+def in_known_language(
+    docs: DataFrame, profiles: LanguageProfiles, min_score: float | Column = CHANCE_SCORE
+) -> DataFrame:
+    """The rows of :func:`identify_language` that resemble a learned language by more than ``min_score``.
+
+    Chance rules out only other scripts. To rule out other languages of the same script, pass :func:`learn_min_score`.
     If no language was learned there is nothing to judge by, and all rows with a letter stay.
     """
     is_known = F.col("score") > min_score if profiles.languages else F.col("text").rlike(r"\p{L}")
     return identify_language(docs, profiles).where(is_known)
 
 
+def _typical_scores(medians: dict[int, float]) -> np.ndarray:
+    """A score for every length class, from the ``medians`` of those seen. Junk cannot pull one below a shorter one's.
+
+    A text is its language plus noise whose relative variance halves as the length doubles. That fills the
+    classes above a seen one. Below the shortest, the score falls as fast as it can: by the root of the length.
+    """
+    typical, score = np.zeros(_LENGTH_CLASSES), 0.0
+    for seen, median in sorted(medians.items()):
+        growth = 2.0 ** (np.arange(_LENGTH_CLASSES) - seen)
+        if not score:
+            typical[:seen] = median * np.sqrt(growth[:seen])
+        score = max(score, median)
+        typical[seen:] = score / np.sqrt(score**2 + (1 - score**2) / growth[seen:])
+    return typical
+
+
+def _length_class() -> Column:
+    """Grows by one each time that the letters of ``text`` double."""
+    letters = F.length(F.regexp_replace(F.make_valid_utf8("text"), r"\P{L}+", ""))
+    return F.floor(F.log2(F.greatest(letters, F.lit(1)))).cast("int")
+
+
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The alphabet of ``texts`` with the blank first, their letters as places in it, and each letter's text."""
     padded = [f" {text} " for text in texts.to_pylist()]

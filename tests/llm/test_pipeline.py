@@ -1,8 +1,12 @@
 """The five stages together, on a small corpus with one planted case for each."""
 
+import random
+import string
+
 import pytest
 
 import corpus_pipeline
+from playa.llm.language import CHANCE_SCORE, identify_language, learn_profiles
 from playa.scratch import materialize
 from tests.llm.prose import DOCUMENTS, prose, with_words_replaced
 
@@ -64,3 +68,16 @@ def test_a_leak_that_lost_its_repeated_lines_is_still_removed(spark, frame, tmp_
     cut = materialize(corpus_pipeline.remove_repeated_lines(spark, docs, str(tmp_path)))
     assert sorted(row.doc_id for row in cut.collect() if lines[0] in row.text and lines[1] not in row.text) == [0, 1]
     assert [row.doc_id for row in corpus_pipeline.remove_benchmark_leaks(spark, cut, str(tmp_path)).collect()] == [3]
+
+
+def test_unlearned_languages_in_a_learned_script_are_dropped(spark, frame):
+    # Made up for the test: a few words of Italian, and random letters.
+    italian = "la mattina mia sorella si mise a camminare tra i prati, ma tornata a casa rimase tutta la sera sola"
+    noise = "".join(random.Random(1).choices(string.ascii_lowercase + " " * 5, k=15_000))
+    labelled = [(prose(n, words, name), name) for name in ("north", "south") for words in (8, 300) for n in range(9)]
+    known = [*labelled, ("ru " * 300, "north"), *((prose("new", words), None) for words in (3, 40, 5000))]
+    rows = [*enumerate(known), (-1, (italian, None)), (-2, (noise, None))]
+    docs = frame([(doc_id, text, name, "src1", len(text)) for doc_id, (text, name) in rows], DOCUMENTS)
+    assert all(row.score > CHANCE_SCORE for row in identify_language(docs, learn_profiles(docs)).collect())
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert {row.doc_id: row.lang for row in kept} == {n: name or "north" for n, (_, name) in enumerate(known)}
