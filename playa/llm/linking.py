@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playa.operators.components import connected_components, smallest_reachable
+from playa.operators.components import components_of_one_graph, smallest_reachable
 from playa.operators.ranking import top_per_group
 from playa.scratch import leaves_only_result, materialize
 
@@ -92,8 +92,7 @@ def _tiles_with_outsiders(crowds: DataFrame, layout: DataFrame) -> DataFrame:
 
 
 def _components(edges: DataFrame) -> DataFrame:
-    labels = connected_components(edges.distinct().withColumn("graph", F.lit(0)), ["graph"])
-    return labels.selectExpr("node AS doc_id", "component")
+    return components_of_one_graph(edges).selectExpr("node AS doc_id", "component")
 
 
 def _spanning_edges(tiled: DataFrame, relation: Relation) -> DataFrame:

@@ -1,9 +1,10 @@
-"""Connected components of many graphs at once, one graph per group."""
+"""Connected components of many graphs at once, one graph per group, or of a single large one."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,22 @@ def connected_components(
     )
 
 
+def components_of_one_graph(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component`` as in :func:`connected_components`, without ever gathering the graph in one task.
+
+    Each task contracts the edges that it holds to stars, and joins connect these, at every size.
+    """
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes, ends = np.unique(np.column_stack([batch["src"], batch["dst"]]), return_inverse=True)
+            centres = nodes[smallest_reachable(ends.reshape(-1, 2), len(nodes))]
+            yield pa.record_batch({"src": nodes[nodes != centres], "dst": centres[nodes != centres]})
+
+    ends = edges.select(F.col("src").cast("long"), F.col("dst").cast("long"))
+    return _label_by_stars(materialize(ends.mapInArrow(contract, "src long, dst long").distinct()), [])
+
+
 def _label_in_tasks(edges: DataFrame, group: Sequence[str]) -> DataFrame:
     def label(key, graph):
         nodes, ends = np.unique(graph[["src", "dst"]].to_numpy().ravel(), return_inverse=True)

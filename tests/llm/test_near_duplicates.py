@@ -12,6 +12,7 @@ from playa.llm.linking import link_within_groups
 from playa.llm.minhash import Similarity, sketch_matrix
 from playa.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from playa.llm.rare_shingles import rare_shingle_groups
+from playa.operators import components
 from tests.llm.prose import TEXTS, ascii_lower, prose, with_words_replaced, words_of
 from tests.support import assert_same_rows
 
@@ -120,3 +121,14 @@ def test_odd_documents(frame):
 @pytest.mark.parametrize("rows", [[], [(1, None)]], ids=["no rows", "no words"])
 def test_nothing_to_link(frame, rows):
     assert_same_rows(near_duplicate_groups(frame(rows, TEXTS)), groups_by_hand(rows, 5))
+
+
+def test_links_across_groups_are_joined_without_gathering_them_in_one_task(frame, setting, monkeypatch):
+    monkeypatch.setattr(components, "_label_in_tasks", lambda *_: pytest.fail("one task got the whole graph"))
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    nodes = random.Random(3).sample(range(-30, 30), 60)
+    links = [*itertools.pairwise(nodes[:40]), *((nodes[40], leaf) for leaf in nodes[41:])]
+    rows = [(group, doc_id, 1, 0) for group, link in enumerate(links) for doc_id in link]
+    members = frame(rows, "group long, doc_id long, weight long, centrality long")
+    found = link_within_groups(members, lambda _: lambda left, right: np.ones(len(left), bool), 10)
+    assert_same_rows(found, list(smallest_linked(nodes, links).items()))
