@@ -6,10 +6,10 @@ week from that day on, so their results show how they would have fared in use.
 
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playa.functions.statistics import clamp
@@ -50,10 +50,22 @@ def worsening_risk(panel: DataFrame, test_from: date, horizon_weeks: int = 4, ri
         if 0 < rate < 1:
             # An example of a rare outcome carries less information, so the penalty is scaled to match.
             logistic = LogisticRegression(regParam=PRIOR_EXAMPLES * rate * (1 - rate) / count, tol=1e-4)
-            testing, risk = logistic.fit(outcomes).transform(testing), vector_to_array("probability")[1]
+            risk = _probability(logistic.fit(outcomes))
     return testing.select("fips", "map_date", "dsci", worsened.alias("worsened"), risk.alias("risk"))
 
 
+def _probability(model: LogisticRegressionModel) -> Column:
+    """The model's probability for ``features``, from its coefficients.
+
+    ``transform`` would send the model to the tasks, and with its training summary the session, which Spark 4.1
+    cannot serialize once any job has used an ``Observation``.
+    """
+    weights = F.lit(model.coefficients.toArray().tolist())
+    terms = F.zip_with(vector_to_array("features"), weights, lambda value, weight: value * weight)
+    margin = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term) + model.intercept
+    return 1 / (1 + F.exp(-margin))
+
+
 def _split(panel: DataFrame, test_from: date, horizon_weeks: int) -> tuple[DataFrame, DataFrame]:
     weeks = examples(panel, horizon_weeks)
     settled = F.col("map_date") < test_from - timedelta(weeks=horizon_weeks)
