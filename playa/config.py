@@ -1,7 +1,7 @@
 """The settings of one lakehouse: where it lives, where its input lies, and which steps a run takes."""
 
 import tomllib
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from pathlib import Path
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playa.functions.dates import instant
 from playa.sources.landing import Extension, read_objects
+from playa.sources.raw import read_feed
 from playa.tables import Lakehouse
 from playa.tables.specs import COUNTIES
 
@@ -40,6 +41,7 @@ class Config:
     county_points: str = COUNTIES.source
     catalog: Mapping[str, str] = field(default_factory=dict)
     arrived_by: datetime | None = None
+    unloaded: Callable[[str, DataFrame], DataFrame] | None = None
 
     @classmethod
     def from_file(cls, path: str | Path) -> Self:
@@ -54,7 +56,8 @@ class Config:
         return self.inputs[name]
 
     def feed(self, spark: SparkSession, name: str) -> DataFrame:
-        return self._arrived(name, spark.read.parquet(self.path_of(name)))
+        rows = self._arrived(name, read_feed(spark, self.path_of(name)))
+        return self.unloaded(name, rows) if self.unloaded else rows
 
     def objects(self, spark: SparkSession, name: str, extension: Extension) -> DataFrame:
         """Delivered files, from a folder of them or from a Parquet table with one row per file."""

@@ -55,6 +55,13 @@ def empty_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
             yield status.getPath().toString(), status.getModificationTime()
 
 
+def count_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of all files at or below the paths that match a glob pattern."""
+    file_system, location = _resolve(spark, pattern)
+    found = file_system.globStatus(location) or []
+    return sum(file_system.getContentSummary(status.getPath()).getLength() for status in found)
+
+
 def count_files(spark: SparkSession, folder: str) -> int:
     file_system, location = _resolve(spark, folder)
     return file_system.getContentSummary(location).getFileCount()

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from playa.config import Config
 from playa.jobs import full_run, gold
+from playa.jobs.arrivals import ArrivalLedger
 from playa.operators.ranking import newest_per_key
+from playa.scratch import temporary_scratch
 from playa.tables import Lakehouse
 from playa.tables.specs import COUNTIES, WEATHER
 
@@ -30,7 +32,11 @@ def catch_up(spark: SparkSession, config: Config, moment: datetime) -> Lakehouse
 
     Rows that are stored already change nothing, so a run may be repeated, and a feed may have nothing new.
     """
-    return full_run.run(spark, replace(config, steps=SCHEDULED_STEPS, arrived_by=moment))
+    ledger = ArrivalLedger(config.open_lakehouse(spark))
+    with temporary_scratch(spark):
+        lake = full_run.run(spark, replace(config, steps=SCHEDULED_STEPS, arrived_by=moment, unloaded=ledger.unloaded))
+        ledger.commit()
+    return lake
 
 
 def county_status(lake: Lakehouse) -> DataFrame:

@@ -4,13 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from playa.folders import count_bytes
+from playa.tasks import fit_tasks_to
+
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The feed ``<data_dir>/<name>.parquet``, with the files' own schema.
 
     A declared schema would turn a missing column into nulls, where the loads must fail on it.
     """
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return read_feed(spark, f"{data_dir}/{name}.parquet")
+
+
+def read_feed(spark: SparkSession, path: str) -> DataFrame:
+    """The Parquet files at ``path``, in tasks of a bounded number of rows; see :func:`fit_tasks_to`."""
+    return fit_tasks_to(spark.read.parquet(path), count_bytes(spark, path))
 
 
 def stream_raw(spark: SparkSession, folder: str, schema: StructType, batch_bytes: int | None = None) -> DataFrame:

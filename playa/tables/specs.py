@@ -50,6 +50,11 @@ BRONZE_COUNTIES = TableSpec(
 )
 MERGED_OBJECTS = TableSpec("bronze_drought_merged", struct_of(object_key=STRING), key=("object_key",))
 
+# What had arrived on each day when the last scheduled run ended, and the state in which that run left silver.
+LOADED_ARRIVALS = TableSpec(
+    "state_loaded_arrivals", struct_of(feed=STRING, day=INT, row_count=BIGINT, checksum=STRING, silver=STRING)
+)
+
 # Keyed silver: the current version of each row.
 DROUGHT = TableSpec(
     "silver_drought",

@@ -10,6 +10,7 @@ overlap go through :mod:`playa.tables.inbox`.
 import logging
 from collections.abc import Collection
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,9 +22,12 @@ from playa.operators.columns import SchemaMismatchError, conform, quoted, requir
 from playa.operators.ranking import first_per_key, led_by_hash
 from playa.scratch import materialize, temporary_scratch
 from playa.tables.partitions import Partition, PartitionFolders, Selection
+from playa.tasks import TASK, deal_to_tasks
 
 # A month is written by one task for every so many shuffle partitions, or by more if it is large.
 _PARTITIONS_PER_MONTH_WRITER = 64
+# A merge holds its rows twice, sorted for ranking and for writing.
+_ROWS_PER_MERGE_TASK = 500_000
 
 logger = logging.getLogger(__name__)
 
@@ -60,10 +64,17 @@ class TableSpec:
         others = [quoted(name) for name in self.schema.names if name not in (*self.key, *self.version)]
         return [*self.precedence, *self.version, *others]
 
-    def winners(self, rows: DataFrame) -> DataFrame:
-        """The highest-ranking row of each key, in the table's columns."""
-        order = [F.expr(value).desc() for value in self.ranking]
-        return first_per_key(conform(rows, self.schema, self.optional), led_by_hash(self.key), order)
+    def winners(self, rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+        """The highest-ranking row of each key, if it outranks the ``stored`` one, clustered as the table's files."""
+        rivals = conform(rows, self.schema, self.optional).withColumn("_is_new", F.lit(True))
+        if stored is not None:
+            rivals = rivals.unionByName(stored.withColumn("_is_new", F.lit(False)))
+        order = [*(F.expr(value).desc() for value in self.ranking), "_is_new"]
+        partition = F.hash(self.partition_by or F.lit(0), F.month(self.month_of) if self.month_of else F.lit(0))
+        key = [name for name in dict.fromkeys([*self.sort_by, *self.key]) if name in self.key]
+        thin = partial(first_per_key, key=led_by_hash(key), order=order)
+        best = first_per_key(deal_to_tasks(rivals, partition, key[:1], _ROWS_PER_MERGE_TASK, thin), [*key, TASK], order)
+        return best.where("_is_new").drop("_is_new", TASK)
 
     def widened(self, added: StructType) -> Self:
         return replace(self, schema=StructType([*self.schema, *added]), optional=(*self.optional, *added.names))
@@ -91,6 +102,10 @@ class Table:
     def partitions(self) -> list[Partition]:
         return list(self._folders.current())
 
+    def folders(self) -> list[str]:
+        """Where the table's rows lie now. Any write that removes or replaces a row changes this list."""
+        return list(self._folders.current().values())
+
     def read(self, partitions: Selection = None) -> DataFrame:
         """The table, or some of its partitions, as it stands now. Later writes leave the frame as it is."""
         columns = [quoted(name) for name in self.spec.schema.names]
@@ -123,14 +138,12 @@ class Table:
         return rows.join(self.read_near(rows).select(*key).distinct(), key, "left_anti")
 
     def changes(self, rows: DataFrame) -> DataFrame:
-        """What :meth:`merge` would store: the winners among ``rows`` that are new or outrank the stored row."""
-        incoming = self.spec.winners(rows)
-        if not self.partitions():
-            return incoming
-        key, rank = list(self.spec.key), F.struct(*map(F.expr, self.spec.ranking))
-        stored = self.read_near(rows).select(*key, rank.alias("_stored_rank"))
-        compared = incoming.join(stored, key, "left")
-        return compared.where(F.isnull("_stored_rank") | (rank > F.col("_stored_rank"))).drop("_stored_rank")
+        """What :meth:`merge` would store: the winners among ``rows`` that are new or outrank the stored row.
+
+        One shuffle serves to rank the rows, to compare them with the stored ones and to cluster them for writing.
+        """
+        batch = conform(rows, self.spec.schema, self.spec.optional)
+        return self.spec.winners(batch, self.read_near(batch) if self.partitions() else None)
 
     def append(self, rows: DataFrame) -> None:
         """Add all ``rows``. A batch that does not fit the table's schema is refused before any write."""
@@ -150,11 +163,17 @@ class Table:
         Only partitions in which a row changes are rewritten, all in one swap. A repeated batch writes nothing.
         """
         if not self.partitions():
-            self.replace(self.changes(rows))
+            self._swap_in(self._sorted(self._checked(self.changes(rows))), None)
             return
         with temporary_scratch(self.spark):
-            changes = materialize(self.changes(rows))
-            self.replace_groups(changes, changes, on=self.spec.key)
+            self.store_changes(materialize(self.changes(rows)))
+
+    def store_changes(self, changes: DataFrame) -> None:
+        """Complete a merge from the written-down result of :meth:`changes`, which is clustered already."""
+        if not self.partitions():
+            self._swap_in(self._sorted(self._checked(changes)), None)
+        else:
+            self._swap_groups(changes, self._checked(changes), self.spec.key)
 
     def replace(self, rows: DataFrame, partitions: Selection = None) -> None:
         """Replace the whole table, or the given partitions, by ``rows``."""
@@ -168,9 +187,8 @@ class Table:
         """
         if not self.partitions():
             self.replace(rows)
-        elif touched := self.partitions_of(groups):
-            kept = self.read(touched).join(groups, list(on or groups.columns), "left_anti")
-            self._swap_in(self._sorted(self._checked(kept).union(self._clustered(rows))), touched)
+        else:
+            self._swap_groups(groups, self._clustered(rows), on or groups.columns)
 
     def delete_where(self, condition: Column | str) -> int:
         """Delete the rows for which ``condition`` is true, not merely unknown, and return their number."""
@@ -242,6 +260,12 @@ class Table:
         order = [*self._partitioning, *self.spec.sort_by]
         return rows.sortWithinPartitions(*order) if order else rows
 
+    def _swap_groups(self, groups: DataFrame, clustered: DataFrame, on: Collection[str]) -> None:
+        if touched := self.partitions_of(groups):
+            is_stored = [self._partition_values() == F.lit(list(part)) for part in self._folders.current(touched)]
+            kept = self.read(touched).join(groups.where(_any_of(is_stored)), list(on), "left_anti")
+            self._swap_in(self._sorted(self._checked(kept).union(clustered)), touched)
+
     def _swap_in(self, rows: DataFrame, replaced: Selection) -> None:
         with self._folders.swapping(replaced) as folder:
             rows.write.partitionBy(*self._partitioning).parquet(folder)
