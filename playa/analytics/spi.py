@@ -6,6 +6,7 @@ dry years set apart as a share of zeros. The index is the normal score with the
 
 import math
 from collections.abc import Sequence
+from functools import partial
 from statistics import NormalDist
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from playa.operators.ranking import newest_per_key
 from playa.schemas import DOUBLE
 from playa.tables.specs import WEATHER
+from playa.tasks import TASK, deal_to_tasks
 
 SCALES_IN_MONTHS = (1, 3, 6, 12)
 BASELINE_YEARS = (1991, 2020)
@@ -24,19 +26,24 @@ FEWEST_YEARS, FEWEST_WET_YEARS = 20, 10
 LARGEST_SCORE = 3.09
 
 _LEAST_SKEW = 1e-6
+_FETCHES_PER_TASK = 2_000_000
 
 
 def monthly_rain(archive: DataFrame, recent: DataFrame) -> DataFrame:
     """The rain of each county month with enough readings, scaled up to all its days.
 
     Both inputs are fetched county days. On a day that both have, ``recent`` counts, even without a reading.
+
+    The fetches are shuffled once, unsorted and by county month, for both the choice of a day's fetch and the sum.
     """
-    columns = [*WEATHER.key, *WEATHER.version, "precipitation"]
+    month = ["county_name", "month_start"]
+    columns = ["county_name", F.trunc("date", "month").alias("month_start"), *WEATHER.version, "precipitation"]
     fetches = archive.select(*columns, F.lit(0).alias("feed")).union(recent.select(*columns, F.lit(1)))
+    dealt = deal_to_tasks(fetches, F.lit(0), month, _FETCHES_PER_TASK, partial(_current_fetches, month=month))
     return (
-        newest_per_key(fetches, WEATHER.key, ["feed", *WEATHER.version])
+        _current_fetches(dealt, [TASK, *month])
         .where("precipitation >= 0 AND precipitation < double('inf')")
-        .groupBy("county_name", F.trunc("date", "month").alias("month_start"))
+        .groupBy(TASK, *month)
         .agg(F.avg("precipitation").alias("daily"), F.count("*").alias("days"))
         .where(F.col("days") >= FEWEST_DAYS_IN_MONTH)
         .selectExpr("county_name", "month_start", "daily * day(last_day(month_start)) AS total")
@@ -81,6 +88,11 @@ def gamma_probability(shape: np.ndarray, value: np.ndarray) -> np.ndarray:
         return total * np.exp(shape * np.log(value) - value - np.fromiter(map(math.lgamma, shape + 1), float))
 
 
+def _current_fetches(fetches: DataFrame, month: Sequence[str]) -> DataFrame:
+    days = fetches.withColumn("date", F.to_date("obs_time"))
+    return newest_per_key(days, [*month, "date"], ["feed", *WEATHER.version]).drop("date")
+
+
 def _run_of(scale: int) -> Column:
     month_no = 12 * F.year("month_start") + F.month("month_start")
     run = Window.partitionBy("county_name").orderBy(month_no).rangeBetween(1 - scale, 0)

@@ -59,3 +59,9 @@ def test_a_county_that_would_overfill_a_task_is_thinned_first(frame, monkeypatch
     assert shuffles_of("precipitation", plan_of(winners)) == 2
     expected = [("Ash County", 29.0), *((name, 1.0) for name in "abcdefgh")]
     assert_same_rows(winners.select("county_name", "precipitation"), expected)
+
+
+def test_daily_rain_is_neither_sorted_before_its_shuffle_nor_shuffled_again(spark, feeds):
+    plan = plan_of(QUERIES["standardized_precipitation_index"](spark, feeds))
+    assert plan.index(") Exchange") < plan.index(") Sort")
+    assert plan.count(") Exchange") <= 3
