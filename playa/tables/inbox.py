@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 from playa import folders
-from playa.operators.columns import quoted
+from playa.operators.columns import conform, quoted
 from playa.schemas import STRING
 from playa.tables.lakehouse import Lakehouse
 from playa.tables.partitions import COMPLETE_MARKER
@@ -53,9 +53,12 @@ class Inbox:
         lake.create_view(self.live_source, statement, replace=False)
 
     def submit(self, rows: DataFrame) -> None:
-        """Store a batch and show it to readers. Any number of writers may do so at once."""
-        load_id = uuid.uuid4().hex
-        self.table.spec.winners(rows).write.parquet(self._folder(load_id))
+        """Store a batch and show it to readers. Any number of writers may do so at once.
+
+        Readers and the merge rank all versions of a key anyway, so the batch is written without a shuffle.
+        """
+        load_id, spec = uuid.uuid4().hex, self.table.spec
+        conform(rows, spec.schema, spec.optional).write.parquet(self._folder(load_id))
         folders.touch(self.spark, f"{self._folder(load_id)}/{COMPLETE_MARKER}")
         self._show(load_id)
 

@@ -61,6 +61,17 @@ def test_a_county_that_would_overfill_a_task_is_thinned_first(frame, monkeypatch
     assert_same_rows(winners.select("county_name", "precipitation"), expected)
 
 
+@pytest.mark.parametrize(
+    ("name", "shuffles"),
+    [
+        ("overlapping_silver_loads", 0),
+    ],
+)
+def test_a_batch_of_weather_is_shuffled_once_at_most(spark, feeds, written, name, shuffles):
+    QUERIES[name](spark, feeds)
+    assert written and shuffles_of("snow", *written) == shuffles
+
+
 def test_daily_rain_is_neither_sorted_before_its_shuffle_nor_shuffled_again(spark, feeds):
     plan = plan_of(QUERIES["standardized_precipitation_index"](spark, feeds))
     assert plan.index(") Exchange") < plan.index(") Sort")
