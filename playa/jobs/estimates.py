@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from playa.concurrency import run_together
 from playa.jobs.weather import report_skipped
 from playa.operators.columns import conform
-from playa.plans.stations import best_station_days, imperial_days, rank_stations, served_days
-from playa.plans.weather import with_week_and_year
+from playa.plans.stations import best_station_days, in_imperial_units, rank_stations, served_days
+from playa.plans.weather import daily_readings, with_week_and_year
 from playa.scratch import materialize, materialize_together, temporary_scratch
 from playa.tables import Lakehouse, Table, TableSpec
 from playa.tables.specs import COUNTIES, COUNTIES_WITHOUT_WEATHER, COUNTY_STATIONS, STATION_DAYS, WEATHER
@@ -29,11 +29,12 @@ def merge_station_days(
     """
     weather, readings, ranking = map(lake.table, (WEATHER, STATION_DAYS, COUNTY_STATIONS))
     counties = lake.table(county_table).read()
+    delivered = with_week_and_year(in_imperial_units(daily_readings(station_days, "station_id")))
     with temporary_scratch(lake.spark):
         ranked, fresh = run_together(
             lake.spark,
             lambda: materialize(rank_stations(counties, stations).select(*COUNTY_STATIONS.schema.names)),
-            lambda: materialize(readings.changes(with_week_and_year(imperial_days(station_days)))),
+            lambda: materialize(readings.changes(delivered)),
         )
         if weather.partitions():
             _revise(weather, readings, ranked, _reranked(ranking.read(), ranked), fresh)
@@ -42,7 +43,7 @@ def merge_station_days(
             weather.replace(best_station_days(ranked, known))
         *_, skipped = run_together(
             lake.spark,
-            lambda: readings.replace_groups(fresh, fresh, on=STATION_DAYS.key),
+            lambda: readings.store_changes(fresh),
             lambda: ranking.replace(ranked),
             lambda: report_skipped(counties, weather.read(), lake.table(COUNTIES_WITHOUT_WEATHER)),
         )
@@ -59,30 +60,43 @@ def _latest(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 
 
 def _revise(weather: Table, readings: Table, ranked: DataFrame, reranked: DataFrame, fresh: DataFrame) -> None:
-    """Recompute every day of the reranked counties, and of the others the days that have a fresh reading."""
+    """Recompute every day of the reranked counties, and of the others the days that have a fresh reading.
+
+    Of the counties' own fetches only the keys are read, and only in the months that have readings.
+    """
     touched = served_days(ranked, fresh.select("station_id", "date", "year")).select(*_COUNTY_DAY, "year").distinct()
     reranked, touched = materialize_together(reranked, touched)
     if reranked.isEmpty():
         known, stored = readings.read_near(fresh), weather.read_near(fresh)
+        in_reach = stored
     else:
         known, stored = readings.read(), weather.read()
+        in_reach = weather.read({*readings.partitions(), *readings.partitions_of(fresh)})
+    own = in_reach.where("station_id IS NULL").selectExpr(*_COUNTY_DAY, "true AS _own")
 
     def at_stake(days: DataFrame) -> DataFrame:
-        of_others = days.join(reranked, "county_name", "left_anti").join(touched, _COUNTY_DAY, "left_semi")
-        return days.join(reranked, "county_name", "left_semi").unionByName(of_others)
+        return (
+            days.join(reranked.withColumn("_reranked", F.lit(True)), "county_name", "left")
+            .join(touched.selectExpr(*_COUNTY_DAY, "true AS _touched"), _COUNTY_DAY, "left")
+            .where("_reranked OR _touched")
+            .drop("_reranked", "_touched")
+        )
+
+    def to_estimate(days: DataFrame) -> DataFrame:
+        # Spark would move an anti join below the others, where it needs a shuffle of its own.
+        return at_stake(days).join(own, _COUNTY_DAY, "left").where("_own IS NULL")
 
-    estimates = best_station_days(ranked, _latest(known, fresh), among=at_stake)
-    differences = materialize(_differences(at_stake(stored), estimates, weather.spec))
+    estimates = best_station_days(ranked, _latest(known, fresh), among=to_estimate)
+    differences = materialize(_differences(at_stake(stored.where("station_id IS NOT NULL")), estimates, weather.spec))
     revised = differences.where("estimate IS NOT NULL").select("estimate.*")
     weather.replace_groups(with_week_and_year(differences), revised, on=_COUNTY_DAY)
 
 
 def _differences(stored: DataFrame, estimates: DataFrame, spec: TableSpec) -> DataFrame:
-    """The county days without a fetch of their own whose ``estimate``, null if there is none, is not as stored."""
+    """The county days whose ``estimate``, null if there is none, is not the stored one."""
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
         return conform(rows, spec.schema, spec.optional).select(*_COUNTY_DAY, F.struct("*").alias(name))
 
     compared = packed(stored, "stored").join(packed(estimates, "estimate"), _COUNTY_DAY, "full")
-    is_own = F.isnotnull("stored") & F.isnull("stored.station_id")
-    return compared.where(~is_own & ~F.col("stored").eqNullSafe(F.col("estimate"))).drop("stored")
+    return compared.where(~F.col("stored").eqNullSafe(F.col("estimate"))).drop("stored")

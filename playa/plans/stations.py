@@ -35,6 +35,10 @@ def rank_stations(
 def imperial_days(station_days: DataFrame) -> DataFrame:
     """The latest fetch of each station day, in silver's names and units."""
     days = newest_per_key(daily_readings(station_days, "station_id"), ["station_id", "date"], WEATHER.version)
+    return in_imperial_units(days)
+
+
+def in_imperial_units(days: DataFrame) -> DataFrame:
     return days.withColumns({name: convert(F.col(name)) for name, convert in TO_IMPERIAL.items()})
 
 

@@ -76,3 +76,10 @@ def test_daily_rain_is_neither_sorted_before_its_shuffle_nor_shuffled_again(spar
     plan = plan_of(QUERIES["standardized_precipitation_index"](spark, feeds))
     assert plan.index(") Exchange") < plan.index(") Sort")
     assert plan.count(") Exchange") <= 3
+
+
+def test_estimates_are_compared_with_stored_estimates_only(spark, awkward_dir, written):
+    QUERIES["weather_source_merge"](spark, awkward_dir)
+    steps = [step for plan in written if "FullOuter" in plan for step in plan.split("\n\n")]
+    scans = [step for step in steps if re.search("ReadSchema: .*snow.*county_name", step)]
+    assert scans and all("IsNotNull(station_id)" in scan for scan in scans)
