@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playa.concurrency import run_together
 from playa.functions.dates import DAYS_PER_WEEK
 from playa.operators.columns import stack_by_name
+from playa.operators.sizing import BROADCAST_ROWS
 from playa.plans.drought import clean_records
 from playa.plans.gold import gold_statement, weekly_gold
 from playa.plans.weather import named_days
@@ -71,12 +72,11 @@ def refresh(lake: Lakehouse) -> None:
     years = set(year_of_week.values())
     in_weeks = F.col("map_date").isin([F.lit(week).cast("date") for week in year_of_week])
     drought = lake.table(DROUGHT).read(years).where(in_weeks).join(stale, ["map_date", "county"], "left_semi")
-    weather = (
-        lake.table(WEATHER)
-        .read(years | {year + 1 for year in years})
-        .where(in_weeks)
-        .join(stale.withColumnRenamed("county", "county_name"), ["map_date", "county_name"], "left_semi")
-    )
+    weather = lake.table(WEATHER).read(years | {year + 1 for year in years}).where(in_weeks)
+    # Picking the days of many county weeks would shuffle them. Gold's join then picks among their weekly sums.
+    if stale.count() <= BROADCAST_ROWS:
+        few = F.broadcast(stale.withColumnRenamed("county", "county_name"))
+        weather = weather.join(few, ["map_date", "county_name"], "left_semi")
     lake.table(GOLD).replace_groups(stale, _with_year(weekly_gold(drought, weather)))
     notes.truncate()
 

@@ -65,6 +65,7 @@ def test_a_county_that_would_overfill_a_task_is_thinned_first(frame, monkeypatch
     ("name", "shuffles"),
     [
         ("overlapping_silver_loads", 0),
+        ("stream_gold_weekly", 2),
     ],
 )
 def test_a_batch_of_weather_is_shuffled_once_at_most(spark, feeds, written, name, shuffles):
@@ -83,3 +84,11 @@ def test_estimates_are_compared_with_stored_estimates_only(spark, awkward_dir, w
     steps = [step for plan in written if "FullOuter" in plan for step in plan.split("\n\n")]
     scans = [step for step in steps if re.search("ReadSchema: .*snow.*county_name", step)]
     assert scans and all("IsNotNull(station_id)" in scan for scan in scans)
+
+
+def test_many_stale_weeks_are_refreshed_without_shuffling_their_days(spark, feeds, written, setting, monkeypatch):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr("playa.jobs.gold.BROADCAST_ROWS", 0)
+    assert_same_rows(QUERIES["stream_gold_weekly"](spark, feeds).select("dsci", "weekly_percipitation"), [(100, 2.0)])
+    refreshes = [plan for plan in written if "avg(wind_speed" in plan]
+    assert refreshes and shuffles_of("wind_speed", *refreshes) == 0
