@@ -17,12 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, StructField, StructType
 
-from playa.folders import find, qualified
+from playa.folders import count_bytes, find, qualified
 from playa.operators.columns import SchemaMismatchError, conform, quoted, require_schema
 from playa.operators.ranking import first_per_key, led_by_hash
 from playa.scratch import materialize, temporary_scratch
 from playa.tables.partitions import Partition, PartitionFolders, Selection
-from playa.tasks import TASK, deal_to_tasks
+from playa.tasks import TASK, deal_to_tasks, fit_tasks_to
 
 # A month is written by one task for every so many shuffle partitions, or by more if it is large.
 _PARTITIONS_PER_MONTH_WRITER = 64
@@ -191,11 +191,16 @@ class Table:
             self._swap_groups(groups, self._clustered(rows), on or groups.columns)
 
     def delete_where(self, condition: Column | str) -> int:
-        """Delete the rows for which ``condition`` is true, not merely unknown, and return their number."""
+        """Delete the rows for which ``condition`` is true, not merely unknown, and return their number.
+
+        The other rows of their partitions are clustered already, so they are copied without a shuffle.
+        """
         matches = F.expr(condition) if isinstance(condition, str) else condition
         counts = self.read().where(matches).groupBy(self._partition_values()).count().collect()
         if touched := [tuple(partition) for partition, _ in counts]:
-            self.replace(self.read(touched).where(~matches.eqNullSafe(True)), touched)
+            size = sum(count_bytes(self.spark, folder) for folder in self._folders.current(touched).values())
+            kept = fit_tasks_to(self.read(touched), size).where(~matches.eqNullSafe(True))
+            self._swap_in(self._sorted(self._checked(kept)), touched)
         deleted = sum(count for _, count in counts)
         logger.info("deleted %d rows from %s", deleted, self.name)
         return deleted
