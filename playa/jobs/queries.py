@@ -205,7 +205,7 @@ def weather_truncate_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     appended = table_extent(table.read())
     table.truncate()
     emptied = table_extent(table.read())
-    table.append(data.weather.select(*WEATHER_COLUMNS))
+    table.append(specs.WEATHER.winners(data.weather_versions).select(*WEATHER_COLUMNS))
     return stack_labelled("stage", appended=appended, emptied=emptied, reloaded=table_extent(table.read()))
 
 

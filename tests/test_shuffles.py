@@ -95,3 +95,23 @@ def test_many_stale_weeks_are_refreshed_without_shuffling_their_days(spark, feed
     assert_same_rows(QUERIES["stream_gold_weekly"](spark, feeds).select("dsci", "weekly_percipitation"), [(100, 2.0)])
     refreshes = [plan for plan in written if "avg(wind_speed" in plan]
     assert refreshes and shuffles_of("wind_speed", *refreshes) == 0
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "weather_truncate_reload",
+    ],
+)
+def test_a_large_feed_is_cut_into_tasks_by_its_rows(spark, feeds, monkeypatch, name):
+    monkeypatch.setattr(tasks, "SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 1000)
+    fetches = [fetch("2026-01-01") | {"county_name": str(number)} for number in range(10_000)]
+    path, session = f"{feeds}/county_weather.parquet", spark.newSession()
+    pq.write_table(arrow_table(fetches, COUNTY_WEATHER), path, row_group_size=500)
+    # Otherwise Spark makes one task of any shuffle below a megabyte.
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    QUERIES[name](session, feeds).collect()
+    scanned = session.read.parquet(path)
+    assert largest_task(scanned) <= 2000
+    assert largest_task(scanned.repartition("county_name")) <= 2000
