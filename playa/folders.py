@@ -2,7 +2,9 @@
 
 import uuid
 from collections.abc import Iterable, Iterator
+from urllib.parse import quote
 
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -46,13 +48,17 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def empty_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
-    """The qualified path and the time in epoch milliseconds of each file of zero bytes, at any depth."""
-    file_system, location = _resolve(spark, folder)
-    for status in file_system.listStatus(location):
-        if status.isDirectory():
-            yield from empty_files(spark, status.getPath().toString())
-        elif not status.getLen():
-            yield status.getPath().toString(), status.getModificationTime()
+    """The qualified path and the time in epoch milliseconds of each file of zero bytes, at any depth.
+
+    Arrow lists a folder in one call. Only a store that it cannot reach takes several calls into the JVM for each file.
+    """
+    folder = qualified(spark, folder)
+    try:
+        store, path = FileSystem.from_uri(quote(folder, safe=":/@"))
+        files = store.get_file_info(FileSelector(path, recursive=True))
+    except (OSError, ValueError):
+        return _empty_files_by_hadoop(spark, folder)
+    return ((folder + file.path.removeprefix(path), file.mtime_ns // 1_000_000) for file in files if file.size == 0)
 
 
 def count_bytes(spark: SparkSession, pattern: str) -> int:
@@ -78,6 +84,15 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def _empty_files_by_hadoop(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
+    file_system, location = _resolve(spark, folder)
+    for status in file_system.listStatus(location):
+        if status.isDirectory():
+            yield from _empty_files_by_hadoop(spark, status.getPath().toString())
+        elif not status.getLen():
+            yield status.getPath().toString(), status.getModificationTime()
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -14,6 +14,7 @@ from playa.operators.ordered import with_previous
 from playa.operators.ranking import newest_per_key
 from playa.scratch import materialize
 from playa.sources.raw import file_stream
+from playa.tasks import limit_setting
 
 Extension = Literal["json", "zip"]
 
@@ -46,9 +47,15 @@ def read_objects(spark: SparkSession, folder: str, extension: Extension) -> Data
 def stream_objects(
     spark: SparkSession, folder: str, extension: Extension, batch_bytes: int | None = None
 ) -> ObjectStream:
-    """:func:`read_objects` as a stream."""
+    """:func:`read_objects` as a stream.
+
+    Left to itself, Spark starts a task for each file of a batch to look up its size, and one for every few files in
+    each job that follows. Here both are held to the width of a shuffle.
+    """
     folder = qualified(spark, folder)
-    arrivals = _objects(file_stream(spark, batch_bytes), folder, extension)
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    limit_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
+    arrivals = _objects(file_stream(spark, batch_bytes), folder, extension).coalesce(tasks)
     return ObjectStream(arrivals, _empty_objects(spark, folder, extension))
 
 

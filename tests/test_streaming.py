@@ -230,3 +230,16 @@ def test_alerts_keep_the_times_of_any_year(lake, deliver_rows):
     alerts.raise_alerts(lake, deliver_rows(DROUGHT_RECORDS, *records))
     stored = lake.table(specs.DROUGHT_ALERTS).read().selectExpr("alert", "string(landed_at)")
     assert_same_rows(stored, zip(["enter", "leave"], times, strict=True))
+
+
+def test_many_small_files_make_few_tasks(spark, lake, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", "1m")
+    tasks, sizes = max(spark.sparkContext.defaultParallelism, 8), []
+    for number in range(3 * tasks):
+        (tmp_path / f"{number}.json").write_text("[]")
+
+    def measure(batch, _):
+        sizes.extend(size for _, size in batch.selectExpr("spark_partition_id() AS id").groupBy("id").count().collect())
+
+    drain(lake, "sizes", stream_objects(spark, str(tmp_path), "json").arrivals, measure)
+    assert len(sizes) <= tasks and sum(sizes) == 3 * tasks
