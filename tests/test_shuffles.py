@@ -104,6 +104,7 @@ def test_many_stale_weeks_are_refreshed_without_shuffling_their_days(spark, feed
     "name",
     [
         "weather_truncate_reload",
+        "stream_closed_weeks",
     ],
 )
 def test_a_large_feed_is_cut_into_tasks_by_its_rows(spark, feeds, monkeypatch, name):
