@@ -72,6 +72,7 @@ def test_a_county_that_would_overfill_a_task_is_thinned_first(frame, monkeypatch
         ("gold_weekly", 1),
         ("gold_year_extract", 1),
         ("stream_weather_upsert", 2),
+        ("weather_silver_upsert", 2),
     ],
 )
 def test_a_batch_of_weather_is_shuffled_once_at_most(spark, feeds, written, name, shuffles):
