@@ -110,6 +110,7 @@ def test_many_stale_weeks_are_refreshed_without_shuffling_their_days(spark, feed
         "weather_run_windows",
         "approx_weather_quantiles",
         "layer_row_counts",
+        "weather_arrival_lag",
     ],
 )
 def test_a_large_feed_is_cut_into_tasks_by_its_rows(spark, feeds, monkeypatch, name):
