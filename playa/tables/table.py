@@ -8,18 +8,20 @@ overlap go through :mod:`playa.tables.inbox`.
 """
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import accumulate
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, StructField, StructType
 
 from playa.folders import count_bytes, find, qualified
 from playa.operators.columns import SchemaMismatchError, conform, quoted, require_schema
 from playa.operators.ranking import first_per_key, led_by_hash
+from playa.operators.sizing import BROADCAST_ROWS
 from playa.scratch import materialize, temporary_scratch
 from playa.tables.partitions import Partition, PartitionFolders, Selection
 from playa.tasks import TASK, deal_to_tasks, fit_tasks_to
@@ -119,12 +121,9 @@ class Table:
 
         They are those that lie, partition by partition, in the range of the rows' first key column.
         """
-        first = F.col(self.spec.key[0])
-        # The bounds come back as text, since not every date survives the way through Python's own type.
-        bounds = F.min(first).cast("string"), F.max(first).cast("string")
-        spans = rows.groupBy(self._partition_values()).agg(*bounds).collect()
-        in_spans = [first.between(lowest, highest) for _, lowest, highest in spans]
-        return self.read([tuple(partition) for partition, _, _ in spans]).where(_any_of(in_spans))
+        # Without the count, Spark can skip a grouping that ``rows`` come from.
+        spans = self._spans(rows).drop("rows").collect()
+        return self.read([tuple(span.partition) for span in spans]).where(self._within(spans))
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions, stored or not, into which some of ``rows`` fall."""
@@ -143,7 +142,7 @@ class Table:
         One shuffle serves to rank the rows, to compare them with the stored ones and to cluster them for writing.
         """
         batch = conform(rows, self.spec.schema, self.spec.optional)
-        return self.spec.winners(batch, self.read_near(batch) if self.partitions() else None)
+        return self.spec.winners(batch, self._contested_by(batch) if self.partitions() else None)
 
     def append(self, rows: DataFrame) -> None:
         """Add all ``rows``. A batch that does not fit the table's schema is refused before any write."""
@@ -183,7 +182,8 @@ class Table:
     def replace_groups(self, groups: DataFrame, rows: DataFrame, on: Collection[str] = ()) -> None:
         """Replace the stored rows that match a row of ``groups``, ``on`` some or else all its columns, by ``rows``.
 
-        Few groups are broadcast, so that the other rows of their partitions are copied without a shuffle.
+        The columns matched on must decide the partition. Where a partition has few groups they are broadcast,
+        so that its other rows are copied without a shuffle, however many groups the other partitions have.
         """
         if not self.partitions():
             self.replace(rows)
@@ -240,6 +240,32 @@ class Table:
     def _partition_values(self) -> Column:
         return F.expr(f"array({', '.join(self._partitioning.values())})")
 
+    def _spans(self, rows: DataFrame) -> DataFrame:
+        """For each partition of ``rows``, their number and the range of their first key column."""
+        first = F.col(self.spec.key[0])
+        # The bounds come back as text, since not every date survives the way through Python's own type.
+        bounds = F.min(first).cast("string").alias("lowest"), F.max(first).cast("string").alias("highest")
+        return rows.groupBy(self._partition_values().alias("partition")).agg(F.count("*").alias("rows"), *bounds)
+
+    def _within(self, spans: Collection[Row]) -> Column:
+        return _any_of([F.col(self.spec.key[0]).between(span.lowest, span.highest) for span in spans])
+
+    def _sparse_and_dense(self, counts: Mapping[Partition, int]) -> tuple[list[Partition], list[Partition]]:
+        """The stored partitions with the lowest ``counts``, as many as fit one broadcast, and the other stored ones."""
+        stored = sorted(self._folders.current(counts), key=counts.get)
+        fitting = sum(total <= BROADCAST_ROWS for total in accumulate(map(counts.get, stored)))
+        return stored[:fitting], stored[fitting:]
+
+    def _keys_in(self, rows: DataFrame, partitions: Collection[Partition], key: Collection[str]) -> DataFrame:
+        return rows.where(self._partition_values().isin([F.lit(list(part)) for part in partitions])).select(*key)
+
+    def _contested_by(self, batch: DataFrame) -> DataFrame:
+        """Like :meth:`read_near`, but by key where a partition gets few rows, as two late days may span a month."""
+        key, spans = list(self.spec.key), self._spans(batch).collect()
+        sparse, dense = self._sparse_and_dense({tuple(span.partition): span.rows for span in spans})
+        matched = self.read(sparse).join(F.broadcast(self._keys_in(batch, sparse, key)), key, "left_semi")
+        return self.read(dense).unionByName(matched).where(self._within(spans))
+
     def _checked(self, rows: DataFrame) -> DataFrame:
         batch = conform(rows, self.spec.schema, self.spec.optional)
         values = {
@@ -266,10 +292,12 @@ class Table:
         return rows.sortWithinPartitions(*order) if order else rows
 
     def _swap_groups(self, groups: DataFrame, clustered: DataFrame, on: Collection[str]) -> None:
-        if touched := self.partitions_of(groups):
-            is_stored = [self._partition_values() == F.lit(list(part)) for part in self._folders.current(touched)]
-            kept = self.read(touched).join(groups.where(_any_of(is_stored)), list(on), "left_anti")
-            self._swap_in(self._sorted(self._checked(kept).union(clustered)), touched)
+        counts = groups.groupBy(self._partition_values()).count().collect()
+        if touched := {tuple(partition): count for partition, count in counts}:
+            sparse, dense = self._sparse_and_dense(touched)
+            copied = self.read(sparse).join(F.broadcast(self._keys_in(groups, sparse, on)), list(on), "left_anti")
+            joined = self.read(dense).join(self._keys_in(groups, dense, on), list(on), "left_anti")
+            self._swap_in(self._sorted(self._checked(copied.union(joined)).union(clustered)), list(touched))
 
     def _swap_in(self, rows: DataFrame, replaced: Selection) -> None:
         with self._folders.swapping(replaced) as folder:

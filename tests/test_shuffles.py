@@ -61,6 +61,39 @@ def test_a_county_that_would_overfill_a_task_is_thinned_first(frame, monkeypatch
     assert_same_rows(winners.select("county_name", "precipitation"), expected)
 
 
+@pytest.fixture
+def late_batch(lake, frame, setting, monkeypatch):
+    """Revises two days of a stored January, and more days of a stored February than can be broadcast."""
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr("playa.tables.table.BROADCAST_ROWS", 3, raising=False)
+    january, february = ([f"2026-{month}-{day}" for day in range(10, 20)] for month in ("01", "02"))
+    stored = [fetch(day, "2026-03-01", prcp=1.0) for day in january + february]
+    lake.table(specs.WEATHER).merge(named_days(frame(stored, COUNTY_WEATHER)))
+    revised = [fetch(day, "2026-03-02", prcp=2.0) for day in (january[0], january[-1], *february[:4])]
+    outdated = fetch(january[1], "2026-02-01", prcp=9.0)
+    return named_days(frame([*revised, outdated], COUNTY_WEATHER))
+
+
+def test_few_late_days_are_ranked_against_their_stored_rivals_only(lake, late_batch, monkeypatch):
+    dealt = []
+
+    def note_and_deal(rows, *arguments):
+        dealt.append(rows.where("NOT _is_new AND month(date) = 1").count())
+        return tasks.deal_to_tasks(rows, *arguments)
+
+    monkeypatch.setattr("playa.tables.table.deal_to_tasks", note_and_deal)
+    assert_same_rows(lake.table(specs.WEATHER).changes(late_batch).select("precipitation"), [(2.0,)] * 6)
+    assert dealt == [3]
+
+
+def test_a_month_with_few_changes_is_not_shuffled_beside_one_with_many(lake, late_batch, written):
+    table = lake.table(specs.WEATHER)
+    table.merge(late_batch)
+    assert re.findall(r"(\w+Join) LeftAnti", written[-1]) == ["BroadcastHashJoin", "SortMergeJoin"]
+    months = table.read().groupBy(F.month("date")).agg(F.count("*"), F.sum("precipitation"))
+    assert_same_rows(months, [(1, 10, 12.0), (2, 10, 14.0)])
+
+
 @pytest.mark.parametrize(
     ("name", "shuffles"),
     [
@@ -80,6 +113,18 @@ def test_a_batch_of_weather_is_shuffled_once_at_most(spark, feeds, written, name
     assert written and shuffles_of("snow", *written) == shuffles
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "gold_incremental_refresh",
+    ],
+)
+def test_a_late_day_does_not_shuffle_its_stored_month(spark, feeds, written, setting, name):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    QUERIES[name](spark, feeds)
+    assert shuffles_of("snow", *written) == 2
+
+
 def test_daily_rain_is_neither_sorted_before_its_shuffle_nor_shuffled_again(spark, feeds):
     plan = plan_of(QUERIES["standardized_precipitation_index"](spark, feeds))
     assert plan.index(") Exchange") < plan.index(") Sort")
