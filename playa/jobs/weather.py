@@ -72,11 +72,19 @@ def backfill(
     station_days: DataFrame,
     county_table: TableSpec = COUNTIES,
 ) -> None:
-    """Add the county days from ``start`` to ``end``, both inclusive, that silver lacks."""
+    """Add the county days from ``start`` to ``end``, both inclusive, that silver lacks.
+
+    Most days of the range are usually stored. They are ruled out on keys alone, before they are given any measures.
+    """
     first, last = datetime.combine(start, time.min), datetime.combine(end, time.max)
-    counties = lake.table(county_table).read()
-    with _county_days(counties, stations, lambda: observed_between(station_days, first, last)) as days:
-        lake.table(WEATHER).append_new(days)
+    counties, table = lake.table(county_table).read(), lake.table(WEATHER)
+    stored = table.read(range(start.year, end.year + 1)).where(F.col("date").between(start, end))
+
+    def gaps(offers: DataFrame) -> DataFrame:
+        return offers.join(stored, list(WEATHER.key), "left_anti")
+
+    with _county_days(counties, stations, lambda: observed_between(station_days, first, last), gaps) as days:
+        table.append_new(days)
 
 
 def report_skipped(counties: DataFrame, observed: DataFrame, table: Table) -> int:
@@ -88,7 +96,12 @@ def report_skipped(counties: DataFrame, observed: DataFrame, table: Table) -> in
 
 
 @contextmanager
-def _county_days(counties: DataFrame, stations: DataFrame, readings: Callable[[], DataFrame]) -> Iterator[DataFrame]:
+def _county_days(
+    counties: DataFrame,
+    stations: DataFrame,
+    readings: Callable[[], DataFrame],
+    among: Callable[[DataFrame], DataFrame] = lambda offers: offers,
+) -> Iterator[DataFrame]:
     """Ranks the stations while it cleans the readings. Each step is stored, since the next reads it twice."""
     with temporary_scratch(counties.sparkSession):
         ranked, days = run_together(
@@ -96,7 +109,7 @@ def _county_days(counties: DataFrame, stations: DataFrame, readings: Callable[[]
             lambda: materialize(rank_stations(counties, stations)),
             lambda: materialize(imperial_days(readings())),
         )
-        yield materialize(best_station_days(ranked, days))
+        yield materialize(best_station_days(ranked, days, among))
 
 
 def _runs(lake: Lakehouse, run_times: datetime | Iterable[datetime] | DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ _SHUFFLE_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _FILES_PER_SPLIT = 32
 # What a narrow row, such as a key with a count, takes in a compressed shuffle.
 _SHUFFLED_ROW_BYTES = 16
+_COUNTED_BUCKETS = 1024
 
 
 def fit_tasks_to(files: DataFrame, size: int) -> DataFrame:
@@ -49,16 +50,19 @@ def deal_to_tasks(
 
     Rows of a part that are equal in ``together`` share a task, so a window or a grouping that includes ``TASK``
     shuffles no more. Groups that alone would overfill a task first pass through ``thin``.
+
+    Every input task may meet every group, so counts by group would grow with the product of the two. Rows are
+    therefore counted by buckets of groups, and by group only in the buckets that could hold such a crowd.
     """
     group = F.xxhash64(*together)
-    sizes = rows.groupBy(part.alias("part"), group.alias("group")).count()
-    crowds = F.collect_list(F.when(F.col("count") > task_rows, F.col("group")))
-    spans, tasks, crowded = [], 0, set()
-    for value, count, groups in sizes.groupBy("part").agg(F.sum("count"), crowds).collect():
+    bucket = F.pmod(group, _COUNTED_BUCKETS)
+    counts, full = _counts_and_crowds(rows, part, bucket, task_rows)
+    crowded = _counts_and_crowds(rows.where(bucket.isin(*full)), part, group, task_rows)[1] if full else set()
+    spans, tasks = [], 0
+    for value, count in counts.items():
         needed = math.ceil(count / task_rows)
         spans.append(f"{value}, array({tasks}, {needed})")
         tasks += needed
-        crowded.update(groups)
     if not tasks:
         return rows.withColumn(TASK, F.lit(0))
     if crowded:
@@ -73,3 +77,11 @@ def limit_setting(spark: SparkSession, name: str, most: int) -> None:
     number = value.rstrip("kmgtp")
     if int(number) * 1024 ** ["", *"kmgtp"].index(value.removeprefix(number)) > most:
         spark.conf.set(name, most)
+
+
+def _counts_and_crowds(rows: DataFrame, part: Column, group: Column, most: int) -> tuple[dict[int, int], set[int]]:
+    """The number of rows in each part, and the groups that have over ``most`` rows in some part."""
+    sizes = rows.groupBy(part.alias("part"), group.alias("group")).count()
+    crowds = F.collect_list(F.when(F.col("count") > most, F.col("group")))
+    parts = sizes.groupBy("part").agg(F.sum("count"), crowds).collect()
+    return {value: count for value, count, _ in parts}, {crowd for *_, groups in parts for crowd in groups}

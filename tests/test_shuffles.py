@@ -12,8 +12,9 @@ from playa import tasks
 from playa.plans.weather import named_days
 from playa.registry import all_queries
 from playa.schemas import COUNTY_WEATHER
+from playa.scratch import materialize
 from playa.tables import specs
-from tests.builders import arrow_table, fetch, record, write_feeds
+from tests.builders import arrow_table, county, fetch, reading, record, write_feeds
 from tests.support import assert_same_rows, plan_of
 
 QUERIES = all_queries()
@@ -43,6 +44,22 @@ def written(monkeypatch):
     return plans
 
 
+@pytest.fixture
+def counted(spark, monkeypatch):
+    """The number of rows in each shuffle of the frames that are collected during the test."""
+    sizes, printing, frames = [], Lock(), type(spark.range(0))
+    collect = frames.collect
+
+    def collect_and_note(rows):
+        result = collect(rows)
+        with printing:
+            sizes.extend(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan_of(rows))))
+        return result
+
+    monkeypatch.setattr(frames, "collect", collect_and_note)
+    return sizes
+
+
 def shuffles_of(column, *plans):
     return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", "".join(plans)))
 
@@ -61,6 +78,49 @@ def test_a_county_that_would_overfill_a_task_is_thinned_first(frame, monkeypatch
     assert_same_rows(winners.select("county_name", "precipitation"), expected)
 
 
+def test_small_groups_in_the_bucket_of_a_crowd_are_not_thinned(frame, monkeypatch):
+    monkeypatch.setattr(tasks, "_COUNTED_BUCKETS", 1)
+    rows = frame(list(zip("aaaaaabbbbbc")), "name string")
+    dealt = tasks.deal_to_tasks(rows, F.lit(0), ["name"], 5, lambda crowd: crowd.distinct())
+    assert_same_rows(dealt.select("name"), zip("abbbbbc"))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "weather_backfill",
+    ],
+)
+def test_sizing_a_merge_does_not_shuffle_a_count_for_every_county(spark, tmp_path, counted, name):
+    names = [str(number) for number in range(10_000)]
+    fetches = [fetch(day, day, place) for day in ("2025-12-30", "2025-12-31") for place in names]
+    records = [record("2025-12-30", 100, county=place, fips=place) for place in names]
+    QUERIES[name](spark, write_feeds(tmp_path, county_weather=fetches, drought_records=records))
+    assert 0 < max(counted) < len(names) / 3
+
+
+def test_a_backfill_gives_measures_to_missing_days_only(spark, tmp_path, monkeypatch):
+    staged = []
+
+    def note_and_materialize(rows):
+        if {"county_name", "precipitation"} <= set(rows.columns):
+            staged.append(rows.count())
+        return materialize(rows)
+
+    monkeypatch.setattr("playa.jobs.weather.materialize", note_and_materialize)
+    days = ["2026-01-01", "2026-01-02", "2026-04-30"]
+    feeds = write_feeds(
+        tmp_path,
+        county_weather=[fetch(days[0]), fetch(days[1], county="Elm County"), fetch(days[2])],
+        county_attributes=[county("01001", "Ash County", 35, -120)],
+        stations=[{"station_id": 7, "latitude": 35.0, "longitude": -120.0}],
+        station_days=[reading(7, day, tavg=0.0) for day in days],
+    )
+    added = QUERIES["weather_backfill"](spark, feeds).selectExpr("string(date)", "station_id", "temperature_average")
+    assert_same_rows(added, [(days[1], 7, 32.0)])
+    assert staged == [1]
+
+
 @pytest.fixture
 def late_batch(lake, frame, setting, monkeypatch):
     """Revises two days of a stored January, and more days of a stored February than can be broadcast."""
