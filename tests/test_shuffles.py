@@ -90,6 +90,7 @@ def test_small_groups_in_the_bucket_of_a_crowd_are_not_thinned(frame, monkeypatc
     [
         "weather_backfill",
         "gold_weekly",
+        "gold_year_extract",
     ],
 )
 def test_sizing_a_merge_does_not_shuffle_a_count_for_every_county(spark, tmp_path, counted, name):
