@@ -1,5 +1,6 @@
 """Connected components of many graphs at once, one graph per group, or of a single large one."""
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -36,6 +37,9 @@ def components_of_one_graph(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` as in :func:`connected_components`, without ever gathering the graph in one task.
 
     Each task contracts the edges that it holds to stars, and joins connect these, at every size.
+
+    The edges are stored first. If they come from a Python step, a task that ran both steps would start a second
+    Python worker, which its executor would then keep, with all its memory, for the rest of the session.
     """
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,8 +48,9 @@ def components_of_one_graph(edges: DataFrame) -> DataFrame:
             centres = nodes[smallest_reachable(ends.reshape(-1, 2), len(nodes))]
             yield pa.record_batch({"src": nodes[nodes != centres], "dst": centres[nodes != centres]})
 
-    ends = edges.select(F.col("src").cast("long"), F.col("dst").cast("long"))
-    return _label_by_stars(materialize(ends.mapInArrow(contract, "src long, dst long").distinct()), [])
+    ends = materialize(edges.select(F.col("src").cast("long"), F.col("dst").cast("long")))
+    stars = ends.mapInArrow(contract, "src long, dst long").distinct()
+    return _label_by_stars(materialize(stars.coalesce(_tasks_for(ends))), [])
 
 
 def _label_in_tasks(edges: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -80,30 +85,36 @@ def _label_by_stars(edges: DataFrame, group: Sequence[str]) -> DataFrame:
     grows, and a long chain takes a logarithmic number of steps. Edges point from ``high`` to ``low``.
     """
     links = edges.selectExpr(*group, "greatest(src, dst) AS high", "least(src, dst) AS low")
-    while True:
-        links = materialize(_small_star(materialize(_large_star(links, group)), group))
-        if _all_stars(links, group):
-            centres = links.selectExpr(*group, "low AS node", "low AS component").distinct()
-            return links.selectExpr(*group, "high AS node", "low AS component").unionByName(centres)
+    tasks = _tasks_for(edges)
+    while not _all_stars(links, group, tasks):
+        links = _small_star(_large_star(links, group, tasks), group, tasks)
+    centres = links.selectExpr(*group, "low AS node", "low AS component").distinct().coalesce(tasks)
+    return links.selectExpr(*group, "high AS node", "low AS component").unionByName(centres)
+
+
+def _tasks_for(edges: DataFrame) -> int:
+    """A task for each core, or more for a large graph. One for each shuffle partition would write mostly tiny files."""
+    return max(edges.sparkSession.sparkContext.defaultParallelism, math.ceil(edges.count() / EDGES_PER_TASK))
 
 
-def _large_star(links: DataFrame, group: Sequence[str]) -> DataFrame:
+def _large_star(links: DataFrame, group: Sequence[str], tasks: int) -> DataFrame:
     """Link each node's larger neighbours to the smallest of its neighbourhood."""
     lowest = links.groupBy(*group, F.col("high").alias("low")).agg(F.min("low").alias("lowest"))
     # Stored first: Spark splits the hot centre of a star only if no aggregate sits below the join.
-    linked = links.join(materialize(lowest), [*group, "low"], "left")
-    return linked.selectExpr(*group, "high", "coalesce(lowest, low) AS low")
+    linked = links.join(materialize(lowest.coalesce(tasks)), [*group, "low"], "left")
+    return materialize(linked.selectExpr(*group, "high", "coalesce(lowest, low) AS low").coalesce(tasks))
 
 
-def _small_star(links: DataFrame, group: Sequence[str]) -> DataFrame:
+def _small_star(links: DataFrame, group: Sequence[str], tasks: int) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    lowest = materialize(links.groupBy(*group, "high").agg(F.min("low").alias("lowest")))
+    lowest = materialize(links.groupBy(*group, "high").agg(F.min("low").alias("lowest")).coalesce(tasks))
     linked = links.join(lowest, [*group, "high"])
-    return linked.selectExpr(*group, "if(low = lowest, high, low) AS high", "lowest AS low").distinct()
+    relinked = linked.selectExpr(*group, "if(low = lowest, high, low) AS high", "lowest AS low").distinct()
+    return materialize(relinked.coalesce(tasks))
 
 
-def _all_stars(links: DataFrame, group: Sequence[str]) -> bool:
+def _all_stars(links: DataFrame, group: Sequence[str], tasks: int) -> bool:
     """In a star, a node that points to a centre has no other edge."""
     ends = links.selectExpr(*group, "stack(2, high, true, low, false) AS (node, points)")
     unsettled = F.expr("any(points) AND count(*) > 1 AS unsettled")
-    return ends.groupBy(*group, "node").agg(unsettled).where("unsettled").isEmpty()
+    return ends.groupBy(*group, "node").agg(unsettled).where("unsettled").coalesce(tasks).isEmpty()

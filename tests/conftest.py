@@ -1,15 +1,17 @@
 import os
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
+from threading import Lock
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from playa.session import build_session
 from playa.tables import Lakehouse
 from tests import awkward_feeds
 from tests.builders import arrow_table, write_feeds
+from tests.support import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -81,3 +83,21 @@ def setting(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     yield change
     for name, value in former.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The plans of all frames that are written during the test."""
+    plans, printing = [], Lock()
+
+    def noting(write):
+        def note_and_write(writer, *arguments):
+            with printing:
+                plans.append(plan_of(writer._df))
+            write(writer, *arguments)
+
+        return note_and_write
+
+    for method in ("parquet", "insertInto"):
+        monkeypatch.setattr(DataFrameWriter, method, noting(getattr(DataFrameWriter, method)))
+    return plans

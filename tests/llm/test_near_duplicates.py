@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from playa.llm.minhash import Similarity, sketch_matrix
 from playa.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from playa.llm.rare_shingles import rare_shingle_groups
 from playa.operators import components
+from playa.scratch import materialize
 from tests.llm.prose import TEXTS, ascii_lower, prose, with_words_replaced, words_of
 from tests.support import assert_same_rows
 
@@ -132,3 +134,26 @@ def test_links_across_groups_are_joined_without_gathering_them_in_one_task(frame
     members = frame(rows, "group long, doc_id long, weight long, centrality long")
     found = link_within_groups(members, lambda _: lambda left, right: np.ones(len(left), bool), 10)
     assert_same_rows(found, list(smallest_linked(nodes, links).items()))
+
+
+def test_no_task_needs_a_second_python_worker(frame, written):
+    text = prose("base", 200)
+    rows = [(1, text), (2, with_words_replaced(text, 1, 1)), (3, prose("other", 200))]
+    assert_same_rows(drop_near_duplicates(frame(rows, TEXTS)).select("doc_id"), [(1,), (3,)])
+    assert max(len(re.findall(r"\) (MapInArrow|ArrowEvalPython)", plan)) for plan in written) == 1
+
+
+def test_a_small_graph_is_not_stored_in_a_file_for_every_shuffle_partition(spark, setting, monkeypatch):
+    cores, files = spark.sparkContext.defaultParallelism, []
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    setting("spark.sql.shuffle.partitions", str(4 * cores))
+
+    def materialize_and_note(rows):
+        stored = materialize(rows)
+        files.append(len(stored.inputFiles()))
+        return stored
+
+    monkeypatch.setattr(components, "materialize", materialize_and_note)
+    chains = spark.range(1000, numPartitions=cores).selectExpr("id AS src", "id + 500 AS dst")
+    assert_same_rows(components.components_of_one_graph(chains), [(node, node % 500) for node in range(1500)])
+    assert max(files) <= cores

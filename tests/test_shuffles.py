@@ -5,7 +5,6 @@ from threading import Lock
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from playa import tasks
@@ -26,24 +25,6 @@ def feeds(tmp_path):
     return write_feeds(tmp_path, county_weather=fetches, drought_records=[record("2025-12-30", 100, "2025-12-31")])
 
 
-@pytest.fixture
-def written(monkeypatch):
-    """The plans of all frames that are written during the test."""
-    plans, printing = [], Lock()
-
-    def noting(write):
-        def note_and_write(writer, *arguments):
-            with printing:
-                plans.append(plan_of(writer._df))
-            write(writer, *arguments)
-
-        return note_and_write
-
-    for method in ("parquet", "insertInto"):
-        monkeypatch.setattr(DataFrameWriter, method, noting(getattr(DataFrameWriter, method)))
-    return plans
-
-
 @pytest.fixture
 def counted(spark, monkeypatch):
     """The number of rows in each shuffle of the frames that are collected during the test."""
