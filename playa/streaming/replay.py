@@ -21,10 +21,14 @@ from playa.sources.raw import stream_raw
 
 
 def replay_rows(rows: DataFrame, schema: StructType, arrival: str, batches: int) -> Iterator[DataFrame]:
-    """Deliver a raw feed as Parquet files, in order of its ``arrival`` column."""
+    """Deliver a raw feed as Parquet files, in order of its ``arrival`` column.
+
+    In that order a file holds every place, and many thousands of names outgrow Parquet's dictionary. They are then
+    stored in full, which Zstandard compresses far better than the default codec.
+    """
     folder = new_folder(rows.sparkSession, "replay")
     for batch in arrival_batches(rows, arrival, batches):
-        batch.write.mode("append").parquet(folder)
+        batch.write.mode("append").option("compression", "zstd").parquet(folder)
         yield stream_raw(rows.sparkSession, folder, schema)
 
 

@@ -12,6 +12,7 @@ from playa.plans.weather import named_days
 from playa.registry import all_queries
 from playa.schemas import COUNTY_WEATHER
 from playa.scratch import materialize
+from playa.streaming.replay import replay_rows
 from playa.tables import specs
 from tests.builders import arrow_table, county, fetch, reading, record, write_feeds
 from tests.support import assert_same_rows, plan_of
@@ -217,3 +218,14 @@ def test_a_large_feed_is_cut_into_tasks_by_its_rows(spark, feeds, monkeypatch, n
     scanned = session.read.parquet(path)
     assert largest_task(scanned) <= 2000
     assert largest_task(scanned.repartition("county_name")) <= 2000
+
+
+def test_a_replay_of_many_counties_is_about_as_small_as_the_compressed_feed(spark, tmp_path, monkeypatch):
+    feed, replayed = tmp_path / "feed.parquet", tmp_path / "replayed"
+    monkeypatch.setattr("playa.streaming.replay.new_folder", lambda *_: str(replayed))
+    day = fetch("2026-01-01", "2026-01-02")
+    fetches = [day | {"county_name": f"Upper Ash {number} County"} for number in range(60_000)]
+    pq.write_table(arrow_table(fetches, COUNTY_WEATHER), feed, compression="zstd")
+    list(replay_rows(spark.read.parquet(str(feed)), COUNTY_WEATHER, "fetched_at", 1))
+    assert spark.read.parquet(str(replayed)).count() == len(fetches)
+    assert sum(file.stat().st_size for file in replayed.glob("*.parquet")) < 1.2 * feed.stat().st_size
